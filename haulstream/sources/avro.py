@@ -1,0 +1,151 @@
+"""Avro's binary encoding of flat records, applied to one Arrow batch inside a Spark task.
+
+Each step handles one field for all rows of the batch, so Python never loops over rows. A layout is a sequence
+of ``(name, primitive type, union branches)``. The module imports nothing from the package, because it travels
+to the executors inside the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Layout = Sequence[tuple[str, str, tuple[str, ...]]]
+
+_FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
+
+# The well-formed UTF-8 byte sequences, as listed in RFC 3629.
+_UTF8 = (
+    r"^(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2})*$"
+)
+
+
+def encode(columns: Sequence[pa.Array], layout: Layout) -> pa.Array:
+    """One record body per row; null where a required field is null."""
+    nothing = pa.scalar(b"", pa.large_binary())
+    parts = []
+    for values, (_, kind, union) in zip(columns, layout):
+        body = _encode_values(values, kind)
+        if "null" in union:
+            absent = values.is_null().to_numpy(zero_copy_only=False)
+            parts.append(_varints(np.where(absent, union.index("null"), union.index(kind))))
+            parts.extend(pc.if_else(absent, nothing, part) for part in body)
+        else:
+            branch = pa.scalar(b"\0" if union else b"", pa.large_binary())
+            parts.extend([pc.if_else(pc.or_(values.is_valid(), kind == "null"), branch, None), *body])
+    return pc.binary_join_element_wise(*parts, nothing).cast(pa.binary())
+
+
+def decode(schema_ids: pa.Array, bodies: pa.Array, writers: dict[int, Layout], wanted: pa.StructType) -> pa.Array:
+    """Read each body by the layout of its schema id; null unless it holds a whole, valid record.
+
+    Fields match ``wanted`` by name. The others are checked and dropped, and absent ones are null.
+    """
+    ids = schema_ids.fill_null(-1).to_numpy()
+    records, places = [pa.nulls(1, wanted)], np.zeros(len(ids), np.int64)
+    for schema_id, layout in writers.items():
+        rows = np.flatnonzero(ids == schema_id)
+        if rows.size:
+            cursor = _Cursor(bodies.take(rows).cast(pa.large_binary()))
+            found = {name: cursor.field(kind, union) for name, kind, union in layout}
+            columns = [found.get(field.name, pa.nulls(rows.size)).cast(field.type, safe=False) for field in wanted]
+            places[rows] = np.where(cursor.valid, sum(map(len, records)) + np.arange(rows.size), 0)
+            records.append(pa.StructArray.from_arrays(columns, fields=list(wanted)))
+    return pa.concat_arrays(records).take(places)
+
+
+def _encode_values(values: pa.Array, kind: str) -> list[pa.Array]:
+    if kind == "null":
+        return []
+    if kind in ("int", "long"):
+        return [_varints(values.fill_null(0).to_numpy())]
+    if kind in _FIXED_WIDTH:
+        numbers = values.fill_null(pa.scalar(0).cast(values.type)).to_numpy(zero_copy_only=False)
+        numbers = numbers.astype(_FIXED_WIDTH[kind])
+        return [_slices(numbers, np.arange(len(values) + 1) * numbers.itemsize)]
+    return [_varints(pc.binary_length(values).fill_null(0).to_numpy()), values.cast(pa.large_binary())]
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    """Zigzag numbers in groups of seven bits, lowest first; the eighth bit says that more follow."""
+    numbers = numbers.astype(np.int64)
+    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    rest = zigzag[:, None] >> np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    used = rest > 0
+    used[:, 0] = True
+    groups = (rest & 0x7F).astype(np.uint8) | ((rest > 0x7F).astype(np.uint8) << 7)
+    return _slices(groups[used], np.append(0, used.sum(axis=1).cumsum()))
+
+
+def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between successive bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+class _Cursor:
+    """A read position in every body of a batch. A body that breaks a rule stops moving and is not ``valid``."""
+
+    def __init__(self, bodies: pa.Array):
+        _, bounds, data = bodies.buffers()
+        bounds = np.frombuffer(bounds, np.int64, len(bodies) + 1)
+        self._data = np.frombuffer(data if data is not None and data.size else b"\0", np.uint8)
+        self._at, self._end = bounds[:-1], bounds[1:]
+        self.valid = np.ones(len(bodies), bool)
+
+    def field(self, kind: str, union: tuple[str, ...]) -> pa.Array:
+        present = self.valid.copy()
+        if union:
+            branch = self._varint(present)
+            self.valid &= (branch >= 0) & (branch < len(union))
+            present = branch == union.index(kind)
+        if kind == "null":
+            return pa.nulls(len(present))
+        if kind in ("bytes", "string"):
+            return self._sized(present, is_text=kind == "string")
+        numbers = self._fixed(present, np.dtype(_FIXED_WIDTH[kind])) if kind in _FIXED_WIDTH else self._varint(present)
+        if kind in ("boolean", "int"):
+            narrowed = numbers.astype(bool if kind == "boolean" else np.int32)
+            self.valid &= ~present | (narrowed == numbers)
+            numbers = narrowed
+        return pa.array(numbers, mask=~present)
+
+    def _advance(self, sizes: np.ndarray) -> np.ndarray:
+        start = self._at
+        self.valid &= (sizes >= 0) & (sizes <= self._end - start)
+        self._at = start + sizes * self.valid
+        return start
+
+    def _varint(self, reading: np.ndarray) -> np.ndarray:
+        zigzag = np.zeros(len(reading), np.uint64)
+        for shift in range(0, 64, 7):
+            byte = self._data.take(self._advance(reading), mode="clip") * reading
+            zigzag |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            if shift == 63:
+                self.valid &= byte <= 1
+            reading = (byte > 0x7F) & self.valid
+            if not reading.any():
+                break
+        return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
+
+    def _fixed(self, present: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        start = self._advance(present * dtype.itemsize)
+        return self._data.take(start[:, None] + np.arange(dtype.itemsize), mode="clip").view(dtype).ravel()
+
+    def _sized(self, present: np.ndarray, is_text: bool) -> pa.Array:
+        start = self._advance(self._varint(present))
+        values_and_gaps = _slices(self._data, np.column_stack([start, self._at]).ravel())
+        values = values_and_gaps.take(pa.array(np.arange(0, 2 * len(start), 2), mask=~present))
+        if not is_text:
+            return values
+        try:
+            return values.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            well_formed = pc.match_substring_regex(values, _UTF8).fill_null(True)
+            self.valid &= well_formed.to_numpy(zero_copy_only=False)
+            return pc.if_else(well_formed, values, None).cast(pa.large_string())
