@@ -1,7 +1,8 @@
 """The jobs that run on a data folder, and the plain SQL that states what they return.
 
 A ``.sql`` file beside a job holds one DuckDB query over the input tables. Tests compare the two. Its first line
-may name other ``.sql`` files that it reads as views: ``-- uses: stored_trips``.
+may name other ``.sql`` files that it reads as views, under their own name or another:
+``-- uses: order_wire_values as wire_values, encoded_frames``.
 """
 
 from __future__ import annotations
@@ -34,13 +35,16 @@ def sql_statements() -> dict[str, str]:
     """For each job that has one, its SQL with all the views it needs."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in _ROOT.rglob("*.sql")}
 
-    def needed(name: str) -> list[str]:
+    def views(entry: str) -> dict[str, str]:
+        name, _, alias = entry.partition(" as ")
         uses = re.match(r"-- uses: (.*)", texts[name])
-        views = uses.group(1).split(", ") if uses else []
-        return list(dict.fromkeys([*(each for view in views for each in needed(view)), name]))
+        found = {}
+        for used in uses.group(1).split(", ") if uses else []:
+            found |= views(used)
+        return found | {alias or name: texts[name]}
 
     def statement(name: str) -> str:
-        views = ",\n".join(f"{view} AS (\n{texts[view]})" for view in needed(name))
-        return f"WITH {views}\nSELECT * FROM {name}"
+        definitions = ",\n".join(f"{view} AS (\n{text})" for view, text in views(name).items())
+        return f"WITH {definitions}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in jobs() if name in texts}
