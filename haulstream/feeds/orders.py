@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.functions.cells import canonical_uuid, parse_timestamp
+from haulstream.functions.cells import canonical_uuid, is_uuid, parse_timestamp
 from haulstream.functions.records import composite_key
 from haulstream.functions.times import days_between, month_start, order_hour, order_weekday
 from haulstream.operators import cleaning
@@ -34,15 +34,20 @@ COLUMNS = (*FIELDS, "orderhour", "orderdayofweek")
 PLACEHOLDER = "UNKNOWN"
 
 
+def clean_orders(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Read export rows into the ``keep`` columns and the order fields, as text with missing cells null."""
+    return cleaning.null_tokens(cleaning.stringify_codes(raw.select(*keep, *FIELDS), FIELDS), FIELDS)
+
+
 def fill_all(rows: DataFrame) -> DataFrame:
-    """Put the placeholder into every missing order cell."""
-    return cleaning.fill_required(cleaning.null_tokens(rows, FIELDS), FIELDS, PLACEHOLDER)
+    """Put the placeholder into every null order field."""
+    return cleaning.fill_required(rows, FIELDS, PLACEHOLDER)
 
 
 def prepare_orders(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Conform export rows to the wire and add ``msg_key``. Ids and times are checked by the consumer."""
-    rows = fill_all(cleaning.stringify_codes(raw.select(*keep, *FIELDS), FIELDS))
-    return rows.withColumn("msg_key", composite_key(F.col("order_id"), F.col("customer_id")))
+    key = composite_key(F.col("order_id"), F.col("customer_id"))
+    return fill_all(clean_orders(raw, keep)).withColumn("msg_key", key)
 
 
 def field_faults() -> dict[str, Column]:
@@ -50,9 +55,10 @@ def field_faults() -> dict[str, Column]:
 
     def fault(name: str) -> Column:
         cell = F.col(name)
-        parsed, unreadable = (canonical_uuid(cell), "bad_uuid") if name in IDS else (parse_timestamp(cell), "bad_time")
-        if_missing = "missing" if name in (*IDS, PURCHASED) else None
-        return F.when(cell.isNull() | (cell == PLACEHOLDER), if_missing).when(parsed.isNull(), unreadable)
+        gap = F.when(F.coalesce(cell == PLACEHOLDER, F.lit(True)), "missing" if name in (*IDS, PURCHASED) else None)
+        if name in IDS:
+            return gap.when(~is_uuid(cell), "bad_uuid")
+        return gap.when(parse_timestamp(cell).isNull(), "bad_time")
 
     return {name: fault(name) for name in (*IDS, *TIMES)}
 
@@ -71,9 +77,14 @@ def enrich_orders(records: DataFrame) -> Split:
     return Split(typed.withColumns(calendar), invalid)
 
 
+def invalid_rows(raw: DataFrame) -> DataFrame:
+    """The cleaned export rows that :func:`enrich_orders` rejects, each with the row as it was as ``source``."""
+    return enrich_orders(clean_orders(raw, [F.struct("*").alias("source")])).rejected
+
+
 def current_orders(raw: DataFrame) -> DataFrame:
     """One row per order of an export: its last valid row, by ``row_id``."""
-    valid = enrich_orders(prepare_orders(raw, ["row_id"])).accepted
+    valid = enrich_orders(clean_orders(raw, ["row_id"])).accepted
     return latest_per_key(valid.select("row_id", *COLUMNS), ["order_id"], ["row_id"]).drop("row_id")
 
 

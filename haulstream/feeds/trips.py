@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.geo import usable_position
+from haulstream.functions.records import message_key
 from haulstream.functions.times import hours_between, month_start
 from haulstream.operators import cleaning
 from haulstream.operators.cleaning import Split
@@ -82,12 +83,13 @@ def fill_coordinates(rows: DataFrame) -> DataFrame:
     return rows.fillna(0.0, list(COORDINATES))
 
 
-def prepare_trips(
+def clean_trips(
     raw: DataFrame, keep: Sequence[str] = (), required: Sequence[str] = REQUIRED, fault: Column | None = None
 ) -> Split:
-    """Conform export rows to the wire: the ``keep`` columns, then the trip fields.
+    """Read export rows into the ``keep`` columns and the trip fields, with numbers typed and missing text null.
 
-    A row is rejected, with all its original cells, if ``fault`` names a reason or a required field has no value.
+    A row is rejected, with all its original cells, if ``fault`` names a reason, or if a required field has no value
+    and takes no placeholder.
     """
     raw = cleaning.rename_columns(raw, HEADER_ALIASES)
     fields = list(dict.fromkeys([*FIELDS, *required]))
@@ -97,13 +99,21 @@ def prepare_trips(
     rows = cleaning.project_schema(raw, fields, [*keep, F.struct("*").alias("_source"), fault.alias("_fault")])
     rows = cleaning.null_tokens(cleaning.stringify_codes(rows, fields), fields)
     rows = fill_coordinates(cleaning.coerce_numeric(rows, NUMBERS))
-    rows = cleaning.fill_required(rows, _FILLED, PLACEHOLDER)
 
     unfilled = [name for name in required if name not in (*_FILLED, *COORDINATES)]
     accepted, rejected = cleaning.split_rejects(rows, F.coalesce("_fault", cleaning.missing_field_reason(unfilled)))
     return Split(accepted.drop("_source", "_fault"), rejected.select("_source.*", "reason"))
 
 
+def prepare_trips(
+    raw: DataFrame, keep: Sequence[str] = (), required: Sequence[str] = REQUIRED, fault: Column | None = None
+) -> Split:
+    """:func:`clean_trips` for the wire: with placeholders, and with the vehicle as ``msg_key``."""
+    accepted, rejected = clean_trips(raw, keep, required, fault)
+    filled = cleaning.fill_required(accepted, _FILLED, PLACEHOLDER)
+    return Split(filled.withColumn("msg_key", message_key(F.col("vehicle_no"))), rejected)
+
+
 def has_no_fix() -> Column:
     """Both coordinates at 0 mean a lost signal, not a truck in the Gulf of Guinea."""
     return F.col("curr_lat").eqNullSafe(0.0) & F.col("curr_lon").eqNullSafe(0.0)
@@ -128,7 +138,7 @@ def enrich_trips(records: DataFrame) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of a data folder as the store would hold it, with ``row_id``."""
-    return enrich_trips(prepare_trips(read_table(spark, data_dir, "trips_raw"), ["row_id"]).accepted)
+    return enrich_trips(clean_trips(read_table(spark, data_dir, "trips_raw"), ["row_id"]).accepted)
 
 
 def is_delayed() -> Column:

@@ -72,13 +72,18 @@ def _rebuild_time(text: Column, layout: str) -> Column:
     return F.when(parts[-1] < 60, F.try_make_timestamp_ntz(*parts))
 
 
+def is_uuid(cell: Column) -> Column:
+    """Whether the text is 32 hex digits, apart from a leading ``urn:uuid:``, braces at the ends and any hyphens."""
+    return cell.rlike(_UUID)
+
+
 def canonical_uuid(cell: Column) -> Column:
-    """32 hex digits in lower case, grouped 8-4-4-4-12. Accepts ``urn:uuid:``, braces and any hyphens."""
+    """A UUID in lower case, grouped 8-4-4-4-12, however it was spelled."""
     digits = F.btrim(F.substring_index(cell, ":", -1), F.lit("{}"))
-    grouped = F.lower(F.replace(digits, F.lit("-")))
+    grouped = F.lower(F.replace(digits, F.lit("-"))).cast("binary")
     for position in (21, 17, 13, 9):
-        grouped = F.overlay(grouped, F.lit("-"), position, 0)
-    return F.when(cell.rlike(_UUID), grouped)
+        grouped = F.overlay(grouped, F.lit(b"-"), position, 0)
+    return F.when(is_uuid(cell), grouped.cast("string"))
 
 
 def parse_point(cell: Column) -> Column:

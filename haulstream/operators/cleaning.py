@@ -38,9 +38,9 @@ def stringify_codes(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def null_tokens(rows: DataFrame, columns: Iterable[str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Set cells that are exactly one of the tokens to null."""
-    literals = [F.lit(token) for token in tokens]
-    cells = {name: F.col(name) for name in columns}
-    return rows.withColumns({name: F.when(~cell.isin(literals), cell) for name, cell in cells.items()})
+    listed = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in tokens)
+    # As SQL text, a wide table takes one call into the JVM per column instead of one per column and token.
+    return rows.withColumns({name: F.expr(f"if(`{name}` IN ({listed}), NULL, `{name}`)") for name in columns})
 
 
 def coerce_numeric(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -54,9 +54,9 @@ def fill_required(rows: DataFrame, columns: Iterable[str], placeholder: str) ->
 
 
 def restore_nulls(rows: DataFrame, columns: Iterable[str], placeholder: str) -> DataFrame:
-    """Undo :func:`fill_required` in those of the columns that are present. The match is exact."""
-    present = set(rows.columns)
-    return rows.replace(placeholder, None, [name for name in columns if name in present])
+    """Undo :func:`fill_required` in those of the columns that are present and text. The match is exact."""
+    types = dict(rows.dtypes)
+    return null_tokens(rows, [name for name in columns if types.get(name) == "string"], [placeholder])
 
 
 def first_null(columns: Iterable[str]) -> Column:

@@ -8,23 +8,21 @@ slice, which are folded in order and broadcast back. The sample steers the balan
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-# Inputs of up to this many rows fit one task and are not cut.
-SLICE_ROWS_SETTING = "spark.haulstream.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+from haulstream.workspace import materialize
+
+# Inputs of up to this many rows fit one task, and go through a plain window.
+PLAIN_WINDOW_SETTING = "spark.haulstream.plainWindowRows"
+_PLAIN_WINDOW_ROWS = 50_000
 
 # Bounds the cut points, their sample and the broadcast summaries, whatever the size of the input.
-MAX_SLICES = 50_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+MAX_SLICES = 32_768
+_SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -86,61 +84,55 @@ def ordered_scan(
     """
     total = rows.count() if at_most is None else at_most
     settings = rows.sparkSession.conf
-    slices = min(
-        math.ceil(total / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))),
-        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
-        MAX_SLICES,
-    )
-    if slices <= 1:
+    plain_rows = int(settings.get(PLAIN_WINDOW_SETTING, str(_PLAIN_WINDOW_ROWS)))
+    if total <= plain_rows:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(whole) for name, measure in measures.items()})
 
+    slices = min(8 * total // plain_rows, 2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     group = F.struct(*keys) if keys else F.lit(0)
-    placed = rows.withColumn("_position", F.struct(group.alias("_group"), *order))
-    cuts, cut_count = _cut_points(placed, min(1.0, slices * _SAMPLES_PER_SLICE / total), slices)
-    sliced = placed.withColumn("_slice", _cuts_passed(cuts, cut_count))
+    placed = rows.withColumn("_group", group).withColumn("_position", F.struct("_group", *order))
+    cuts = _cut_points(placed, min(1.0, slices * _SAMPLES_PER_SLICE / total), slices)
 
+    sliced = _with_slice(placed, cuts, slices).drop("_group", "_position").repartitionById(slices, "_slice")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    scanned = sliced.withColumns({name: measure.within(within) for name, measure in measures.items()})
-    carries = _carries(sliced.withColumn("_group", group), cuts, measures)
     return (
-        scanned.withColumn("_group", group)
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
+        sliced.withColumns({name: measure.within(within) for name, measure in measures.items()})
+        .withColumn("_group", group)
+        .join(F.broadcast(_carries(placed, cuts, slices, measures)), ["_group", "_slice"], "left")
         .withColumns({name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()})
         .select(*rows.columns, *measures)
     )
 
 
-def _cut_points(placed: DataFrame, fraction: float, slices: int) -> tuple[Column, int]:
-    """Fewer than ``slices`` evenly spaced positions as a sorted constant array, and their number."""
+def _cut_points(placed: DataFrame, fraction: float, slices: int) -> DataFrame:
+    """One row with a sorted array of fewer than ``slices`` evenly spaced positions, stored so that it stays fixed."""
     sample = placed.select("_position").sample(fraction, seed=0)
     ranked = sample.agg(F.sort_array(F.collect_list("_position")).alias("sample"))
     step = F.ceil(F.size("sample") / slices)
-    picked = ranked.select(F.filter("sample", lambda _, index: (index > 0) & (index % step == 0)).alias("cuts"))
-    text, count = picked.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema[0].dataType), _JSON_OPTIONS)), count
-
-
-def _cuts_passed(cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before the row, by binary search."""
-    strides = [1 << power for power in reversed(range(max(cut_count, 1).bit_length()))]
+    return materialize(ranked.select(F.filter("sample", lambda _, at: (at > 0) & (at % step == 0)).alias("cuts")))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= F.col("_position"), passed + stride).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice(placed: DataFrame, cuts: DataFrame, slices: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, by a binary search unrolled into generated code."""
+    points, passed = cuts.scalar(), F.col("_slice")
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for stride in (1 << power for power in reversed(range((slices - 1).bit_length()))):
+        is_beyond = F.get(points, passed + stride - 1) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", passed + F.when(is_beyond, stride).otherwise(0))
+    return sliced
 
 
-def _carries(sliced: DataFrame, cuts: Column, measures: dict[str, Measure]) -> DataFrame:
-    """What the other slices contribute, for the groups at the two ends of each slice."""
-    ends = [F.get(cuts, F.col("_slice") + side)["_group"] == F.col("_group") for side in (-1, 0)]
+def _carries(placed: DataFrame, cuts: DataFrame, slices: int, measures: dict[str, Measure]) -> DataFrame:
+    """For each slice of a group that a cut runs through: what the group's other slices contribute."""
+    cut_groups = cuts.select(F.explode("cuts._group").alias("_group"))
     summaries = (
-        sliced.where(ends[0] | ends[1])
+        _with_slice(placed.join(F.broadcast(cut_groups), "_group", "left_semi"), cuts, slices)
         .groupBy("_group", "_slice")
         .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
     )
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    carry = F.struct(*[measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()])
+    in_order = Window.partitionBy("_group").orderBy("_slice")
+    carry = F.struct(*[measure.carry(F.col(name), in_order).alias(name) for name, measure in measures.items()])
     return summaries.select("_group", "_slice", carry.alias("_carry"))
 
 

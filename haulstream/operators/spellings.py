@@ -27,7 +27,7 @@ _SLIP_RARITY = 3
 
 def fold_name(name: Column) -> Column:
     """The name without case, accents, spaces and punctuation; unchanged if nothing else is in it."""
-    folded = F.regexp_replace(F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN), r"[^\p{L}\p{M}\p{N}]|[̀-ͯ]", "")
+    folded = F.regexp_replace(F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN), r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")
     return F.when(folded == "", name).otherwise(folded)
 
 

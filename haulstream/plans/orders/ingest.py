@@ -26,8 +26,7 @@ def publish_orders(raw: DataFrame, topic: Topic, subject: Subject, label: str) -
 
 def load_orders(raw: DataFrame, table: KeyedTable, quarantine: AppendTable, label: str) -> None:
     """Backfill the table from an export, in which an order's last valid row wins. Any message outranks it."""
-    invalid = orders.enrich_orders(orders.prepare_orders(raw, [F.struct("*").alias("source")])).rejected
-    quarantine.append(invalid.select("source.*", "reason"), label)
+    quarantine.append(orders.invalid_rows(raw).select("source.*", "reason"), label)
     table.upsert(orders.current_orders(raw).withColumn("written_at", F.array().cast("array<bigint>")), label)
 
 

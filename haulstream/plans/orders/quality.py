@@ -20,11 +20,6 @@ from haulstream.workspace import materialize, new_workspace
 REPAIR_FORMATS = ("MM/dd/yyyy HH:mm", "yyyy/MM/dd HH:mm:ss", "yyyyMMdd'T'HHmmss")
 
 
-def _invalid_rows(raw: DataFrame) -> DataFrame:
-    """The wire records that the consumer would reject, each with its export row as ``source``."""
-    return feed.enrich_orders(feed.prepare_orders(raw, [F.struct("*").alias("source")])).rejected
-
-
 def order_rejects(raw: DataFrame) -> DataFrame:
     """The export rows that cannot be stored, with their first faulty field and the number of faulty fields."""
     checks = [
@@ -33,7 +28,7 @@ def order_rejects(raw: DataFrame) -> DataFrame:
     ]
     faults = F.filter(F.array(*checks), lambda check: check["reason"].isNotNull())
     return (
-        _invalid_rows(raw)
+        feed.invalid_rows(raw)
         .select("source", faults.alias("faults"))
         .withColumn("first", F.get("faults", 0))
         .select("source.*", "first.*", F.size("faults").alias("failed_fields"))
@@ -47,7 +42,7 @@ def repair_order_times(raw: DataFrame, formats: Sequence[str] = REPAIR_FORMATS)
     """
     faults = feed.field_faults()
     repairable = faults["order_id"].isNull() & faults["customer_id"].isNull() & (F.col(feed.PURCHASED) != feed.PLACEHOLDER)
-    attempts = _invalid_rows(raw).where(repairable).select(
+    attempts = feed.invalid_rows(raw).where(repairable).select(
         "source.*",
         sum(faults[name].isNotNull().cast("int") for name in feed.TIMES).alias("unreadable"),
         F.array(*[parse_formatted_timestamp(F.col(name), formats).cast("string") for name in feed.TIMES]).alias("repairs"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds import trips
 from haulstream.functions.cells import MISSING_TOKENS
-from haulstream.functions.records import message_key
 from haulstream.sources import csv_files
 from haulstream.sources.datasets import read_subject, read_table
 from haulstream.sources.frames import encode_records, frame_hex
@@ -24,10 +23,9 @@ def scan_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def validate_trip_files(files: DataFrame) -> DataFrame:
     """Check files (``file_id``, ``csv_text``) before publishing: header drift, and how many records would pass."""
-    records = csv_files.split_records(files.select("file_id", "csv_text"))
-    records = records.withColumn("header", csv_files.resolve_aliases(F.col("header"), trips.HEADER_ALIASES))
+    records = csv_files.split_records(files.select("file_id", "csv_text"), ["trip_start_date"], trips.HEADER_ALIASES)
     surplus = F.array_size("cells") - F.array_size("header")
-    has_start = ~csv_files.cell_under("trip_start_date").isin(*MISSING_TOKENS)
+    has_start = ~csv_files.field_cell(0).isin(*MISSING_TOKENS)
     counts = records.groupBy("file_id", "header").agg(
         F.count("record_no").alias("record_count"),
         F.count_if(surplus < 0).alias("short_records"),
@@ -61,13 +59,12 @@ def publish_trips(
     """
     accepted, rejected = trips.prepare_trips(raw, ["source_position"], subject.latest.required, fault)
     quarantine.append(rejected, label)
-    keyed = accepted.withColumn("msg_key", message_key(F.col("vehicle_no")))
-    topic.publish(encode_records(keyed, subject.latest), label)
+    topic.publish(encode_records(accepted, subject.latest), label)
 
 
 def load_trips(raw: DataFrame, store: AppendTable, quarantine: AppendTable, label: str) -> None:
     """Backfill the store from an export by the rules of the live flow. Loading ``label`` again adds nothing."""
-    accepted, rejected = trips.prepare_trips(raw, ["row_id"])
+    accepted, rejected = trips.clean_trips(raw, ["row_id"])
     quarantine.append(rejected, label)
     store.append(trips.enrich_trips(accepted), label)
 

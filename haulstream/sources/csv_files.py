@@ -11,52 +11,36 @@ they were last modified.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.operators.cleaning import null_tokens
 from haulstream.operators.ordered import ordered_scan, row_number, running_sum
+from haulstream.session import temporary_defaults
 from haulstream.workspace import materialize
 
 # A file up to this size is cut by one task without a shuffle. Larger ones are read in blocks by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# A record runs up to a line end outside quotes. A cell runs up to such a comma; the group leaves out its quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_FILE = ("file_path", "file_id")
+_CELL = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILE = ["file_path", "file_id"]
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_id`` and ``csv_text`` out to a new folder, one file per row."""
-    archive.select("file_id", "csv_text").write.partitionBy("file_id").text(folder)
+    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    archive.select("file_id", "csv_text").repartition(tasks, "file_id").write.partitionBy("file_id").text(folder)
 
 
-def read_records(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record under ``paths``: ``file_path``, ``file_id``, ``header``, ``record_no`` and ``cells``."""
-    files = _files(spark).format("binaryFile").load(paths)
-    is_small = F.col("length") <= whole_file_bytes
-    records = split_records(files.where(is_small).select(*_file_columns(), F.col("content").cast("string").alias("csv_text")))
-    records = records.where(F.isnotnull("record_no"))
-    if files.where(~is_small).count() == 0:
-        return records
-    lines = _files(spark).text(paths, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records.unionByName(_assemble_records(lines))
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``csv_text`` by rows of ``header``, ``record_no`` (from 1) and ``cells``.
-
-    A file without records keeps one row, in which the last two are null.
-    """
-    others = [name for name in files.columns if name != "csv_text"]
-    lines = F.regexp_extract_all(_without_mark(F.col("csv_text")), F.lit(_RECORD), 0)
-    return (
-        files.select(*others, lines.alias("lines"))
-        .withColumn("header", F.coalesce(_cells(F.get("lines", 0)), F.array()))
-        .select(*others, "header", F.posexplode_outer(F.slice("lines", 2, F.size("lines"))))
-        .select(*others, "header", (F.col("pos") + 1).cast("long").alias("record_no"), _cells(F.col("col")).alias("cells"))
-    )
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many files with one task per core, where Spark would start one per file."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return temporary_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def csv_scan(
@@ -71,34 +55,44 @@ def csv_scan(
     Absent fields and missing cells are null. Each row also has ``file_path``, ``file_id``, ``record_no``,
     ``overlong`` (more cells than the header) and ``absent_fields`` (those that its header lacks).
     """
-    records = read_records(spark, paths, whole_file_bytes)
-    records = records.withColumn("header", resolve_aliases(F.col("header"), aliases or {}))
+    with quick_listing(spark):
+        files = _reader(spark).format("binaryFile").load(paths)
+    is_small = F.col("length") <= whole_file_bytes
+    texts = files.where(is_small).select(*_file_columns(), F.col("content").cast("string").alias("csv_text"))
+    records = split_records(texts, fields, aliases).where(F.isnotnull("record_no"))
+    if files.where(~is_small).count():
+        lines = _reader(spark).text(paths, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+        records = records.unionByName(_assemble_records(lines, fields, aliases))
     table = records.select(
         *_FILE,
         "record_no",
         (F.size("cells") > F.size("header")).alias("overlong"),
-        F.array_except(F.lit(list(fields)), "header").alias("absent_fields"),
-        *[cell_under(name).alias(name) for name in fields],
+        "absent_fields",
+        *[field_cell(number).alias(name) for number, name in enumerate(fields)],
     )
     return null_tokens(table, fields)
 
 
-def cell_under(name: str) -> Column:
-    """A record's cell in the first column of that name; null if the header or the record lacks it."""
-    return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+def split_records(files: DataFrame, fields: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace each file's ``csv_text`` by rows of ``record_no`` (from 1) and ``cells``, beside its ``header``.
+
+    A file without records keeps one row, in which the first two are null.
+    """
+    lines = F.regexp_extract_all(_without_mark(F.col("csv_text")), F.lit(_RECORD), 0)
+    files = _with_header(files.withColumn("lines", lines).drop("csv_text"), F.get("lines", 0), fields, aliases)
+    kept = [name for name in files.columns if name != "lines"]
+    records = files.select(*kept, F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("place", "line"))
+    return records.select(*kept, (F.col("place") + 1).cast("long").alias("record_no"), _cells(F.col("line")))
 
 
-def resolve_aliases(header: Column, aliases: Mapping[str, str]) -> Column:
-    """The header with each alias replaced by its field name."""
-    if not aliases:
-        return header
-    names = F.create_map(*[F.lit(name) for pair in aliases.items() for name in pair])
-    return F.transform(header, lambda name: F.coalesce(F.try_element_at(names, name), name))
+def field_cell(number: int) -> Column:
+    """A record's text for one of the fields that it was split for; null if the header or the record lacks it."""
+    return F.expr(f"""replace(get(cells, places[{number}]), '""', '"')""")
 
 
 def layout_fault(required: Sequence[str]) -> Column:
     """Why a row of :func:`csv_scan` cannot be trusted: ``absent:<field>`` or ``overlong``; else null."""
-    absent = F.get(F.array_intersect("absent_fields", F.lit(list(required))), 0)
+    absent = F.get(F.array_intersect(F.lit(list(required)), "absent_fields"), 0)
     return F.coalesce(F.concat(F.lit("absent:"), absent), F.when(F.col("overlong"), "overlong"))
 
 
@@ -107,52 +101,61 @@ def record_position() -> Column:
     return F.array("file_id", F.xxhash64("file_path"), "record_no")
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Records from the lines of large files. A line that ends after an odd number of quotes is continued."""
+def _with_header(files: DataFrame, line: Column, fields: Sequence[str], aliases: Mapping[str, str] | None) -> DataFrame:
+    """Read the header once per file: its names, the first place of each field in it, and the fields it lacks."""
+
+    def field_name(cell: Column) -> Column:
+        name = F.replace(cell, F.lit('""'), F.lit('"'))
+        return F.coalesce(*[F.when(name == alias, field) for alias, field in (aliases or {}).items()], name)
+
+    wanted = F.lit(list(fields))
+    places = F.transform(wanted, lambda field: (F.array_position("header", field) - 1).cast("int"))
+    named = files.withColumn("header", F.coalesce(F.transform(_cells(line), field_name), F.array()))
+    return named.withColumns({"places": places, "absent_fields": F.array_except(wanted, "header")})
+
+
+def _assemble_records(lines: DataFrame, fields: Sequence[str], aliases: Mapping[str, str] | None) -> DataFrame:
+    """:func:`split_records` for large files, from their lines.
+
+    A line with an odd number of quotes opens a record that spans lines, and the next such line closes it.
+    """
     block, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    lines = materialize(lines.select(*_file_columns(), block.alias("block"), place.alias("place"), "value"))
-    order = ["block", "place"]
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counted = ordered_scan(lines, _FILE, order, line_no=row_number(), toggles=running_sum(quotes % 2))
+    lines = materialize(lines.select(*_file_columns(), F.array(block, place).alias("place"), "value"))
+    toggle = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+    counted = ordered_scan(lines, _FILE, ["place"], line_no=row_number(), toggles=running_sum(toggle))
     text = F.when(F.col("line_no") == 1, _without_mark(F.col("value"))).otherwise(F.col("value"))
     counted = materialize(counted.select(*_FILE, "line_no", "toggles", text.alias("value")))
 
-    is_whole = (quotes % 2 == 0) & (F.col("toggles") % 2 == 0)
+    stands_alone = (toggle == 0) & (F.col("toggles") % 2 == 0)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     rejoined = (
-        counted.where(~is_whole)
+        counted.where(~stands_alone)
         .groupBy(*_FILE, F.ceil(F.col("toggles") / 2).alias("toggles"))
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["value"], "\n").alias("value"))
     )
-    texts = counted.where(is_whole & ~F.col("value").isin("", "\r")).unionByName(rejoined)
-    numbered = ordered_scan(texts, _FILE, ["line_no"], number=row_number())
-    cells = _cells(F.regexp_replace("value", r"\r\z", ""))
-    headers = texts.groupBy(*_FILE).agg(F.min_by("value", "line_no").alias("value")).select(*_FILE, cells.alias("header"))
-    return (
-        numbered.where(F.col("number") > 1)
-        .join(materialize(headers), list(_FILE))
-        .select(*_FILE, "header", (F.col("number") - 1).alias("record_no"), cells.alias("cells"))
-    )
+    records = counted.where(stands_alone & ~F.col("value").isin("", "\r")).unionByName(rejoined)
 
+    line = F.regexp_replace("value", r"\r\z", "")
+    first_lines = records.groupBy(*_FILE).agg(F.min_by("value", "line_no").alias("value"))
+    headers = materialize(_with_header(first_lines, line, fields, aliases).drop("value"))
+    numbered = ordered_scan(records, _FILE, ["line_no"], number=row_number()).where(F.col("number") > 1)
+    return numbered.join(headers, _FILE).select(*headers.columns, (F.col("number") - 1).alias("record_no"), _cells(line))
 
-def _files(spark: SparkSession) -> DataFrameReader:
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
 def _file_columns() -> list[Column]:
     path = F.col("_metadata.file_path")
-    numbered = F.regexp_extract(path, r"/file_id=(-?\d+)", 1).try_cast("long")
+    numbered = F.nullif(F.regexp_extract(path, r".*/file_id=(-?\d+)", 1), F.lit("")).try_cast("long")
     modified = F.unix_micros("_metadata.file_modification_time")
-    return [path.alias("file_path", metadata={}), F.coalesce(numbered, modified).alias("file_id")]
+    return [path.alias("file_path"), F.coalesce(numbered, modified).alias("file_id")]
 
 
 def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
-def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1), unquoted)
+def _cells(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1).alias("cells")

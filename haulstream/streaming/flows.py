@@ -29,6 +29,8 @@ from haulstream.workspace import cached, new_workspace
 # Bounds the list of paths that one micro-batch brings back from the executors.
 FILES_PER_BATCH = 10_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Callable[[list[str], str], None]) -> None:
     """Call ``handle(paths, label)`` for batches of the files under ``folder`` that the checkpoint has not seen."""
@@ -38,9 +40,10 @@ def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Cal
         if paths:
             handle(paths, label)
 
-    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(folder)
-    start_stream(files.select("path"), process, checkpoint)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    with csv_files.quick_listing(spark):
+        files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(folder)
+        start_stream(files.select("path"), process, checkpoint)
 
 
 def trip_flow(source: str, topic: Topic, store: AppendTable, subject: Subject, state: str) -> None:

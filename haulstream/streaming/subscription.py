@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulstream.session import temporary_defaults, temporary_settings
 from haulstream.sources.datasets import open_topic, read_subject
 from haulstream.sources.files import Folder
 from haulstream.sources.frames import decode_records, skip_empty
@@ -45,13 +45,13 @@ def start_stream(
             # State must advance once per batch, even if the handler finds that it has nothing left to write.
             batch.count()
             # Spark turns adaptive execution off for stateful streams, but the handler's joins need it against skew.
-            with _settings(batch.sparkSession, adaptive):
+            with temporary_settings(batch.sparkSession, adaptive):
                 handle(batch, f"{progress.read_json('metadata')['id']}-{batch_id:010d}")
 
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(process).outputMode(mode).trigger(**trigger)
-    with _settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+    with temporary_defaults(spark, defaults):
         query = writer.option("checkpointLocation", checkpoint).start()
     if interval is None:
         query.awaitTermination()
@@ -91,18 +91,3 @@ class Subscription:
 def subscribe(spark: SparkSession, data_dir: str, topic: str, workspace: str) -> Subscription:
     """A subscription to one topic of a data folder, with its checkpoint in ``workspace``."""
     return Subscription(open_topic(spark, data_dir, topic), read_subject(spark, data_dir, topic), f"{workspace}/checkpoint")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
