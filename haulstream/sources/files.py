@@ -1,4 +1,4 @@
-"""The few file operations that tables need, through Hadoop, so that they work on any Spark path."""
+"""The few file operations that tables and topics need. They work on any path that Spark can read."""
 
 from __future__ import annotations
 
@@ -8,7 +8,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Bounds the work of one micro-batch, and the list of paths that describes it.
+FILES_PER_BATCH = 10_000
+
+
+def stream_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
+    """A stream over all files under ``path``, including those that arrive with an old modification time."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "36500d"}
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
 class Folder:

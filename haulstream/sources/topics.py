@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from haulstream.functions.records import key_partition
 from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.operators.ordered import ordered_scan, row_number
-from haulstream.sources.files import Folder
+from haulstream.sources.files import Folder, stream_files
 from haulstream.sources.tables import checked_label
 
 ENVELOPE = (
@@ -69,19 +69,11 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 class FileTopic:
     """A topic as Parquet files of envelopes. Each published batch is a folder that appears atomically."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str,
-        partitions: int = DEFAULT_PARTITIONS,
-        files_per_batch: int = 10_000,
-    ):
+    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = DEFAULT_PARTITIONS):
         self.spark = spark
         self.name = name
         self.partitions = partitions
         self.folder = Folder(spark, path)
-        self._files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
         """Append messages after the current end of each partition, unless the batch ``label`` is already there."""
@@ -112,9 +104,7 @@ class FileTopic:
 
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
         """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
-        reader = self.spark.readStream.schema(ENVELOPE)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self._files_per_batch)
-        stream = reader.parquet(self._existing_path())
+        stream = stream_files(self.spark, self._existing_path(), "parquet", ENVELOPE)
         skipped = self._start_position(Folder(self.spark, checkpoint), start)
         return stream.where(F.col("msg_offset") >= _offset_of_partition(skipped)) if skipped else stream
 

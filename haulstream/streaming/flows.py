@@ -18,6 +18,7 @@ from haulstream.plans.products.capture import TIME_COLUMN, publish_changes, read
 from haulstream.plans.trips.ingest import publish_trips, scan_trip_files
 from haulstream.sources import csv_files
 from haulstream.sources.datasets import read_subject, read_table
+from haulstream.sources.files import stream_files
 from haulstream.sources.polling import Poller, PollSource
 from haulstream.sources.registry import Subject
 from haulstream.sources.tables import AppendTable, KeyedTable
@@ -26,9 +27,6 @@ from haulstream.streaming.consumers import consume_orders, consume_products, con
 from haulstream.streaming.subscription import Subscription, start_stream
 from haulstream.workspace import cached, new_workspace
 
-# Bounds the list of paths that one micro-batch brings back from the executors.
-FILES_PER_BATCH = 10_000
-
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -40,9 +38,8 @@ def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Cal
         if paths:
             handle(paths, label)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     with csv_files.quick_listing(spark):
-        files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(folder)
+        files = stream_files(spark, folder, "binaryFile", _FILE_LISTING)
         start_stream(files.select("path"), process, checkpoint)
 
 
