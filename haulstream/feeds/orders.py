@@ -63,29 +63,38 @@ def field_faults() -> dict[str, Column]:
     return {name: fault(name) for name in (*IDS, *TIMES)}
 
 
+def first_fault() -> Column:
+    """``<fault>:<field>`` for the first of the :func:`field_faults`; null for a valid record."""
+    return F.coalesce(*[F.concat(fault, F.lit(f":{name}")) for name, fault in field_faults().items()])
+
+
+def typed_orders(valid: DataFrame) -> DataFrame:
+    """Type valid wire records, and add the hour and weekday of the purchase."""
+    ids = {name: canonical_uuid(F.col(name)) for name in IDS}
+    times = {name: F.col(name).try_cast("timestamp_ntz") for name in TIMES}
+    typed = cleaning.restore_nulls(valid, FIELDS, PLACEHOLDER).withColumns(ids | times)
+    bought = F.col(PURCHASED)
+    return typed.withColumns({"orderhour": order_hour(bought), "orderdayofweek": order_weekday(bought)})
+
+
 def enrich_orders(records: DataFrame) -> Split:
-    """Type wire records and add the hour and weekday of the purchase.
+    """Turn wire records into stored orders.
 
     A record without two UUIDs and a purchase time, or with any unreadable time, is rejected as it came.
     """
-    reason = F.coalesce(*[F.concat(fault, F.lit(f":{name}")) for name, fault in field_faults().items()])
-    valid, invalid = cleaning.split_rejects(records, reason)
-    typed = cleaning.restore_nulls(valid, ["order_status"], PLACEHOLDER).withColumns(
-        {name: canonical_uuid(F.col(name)) for name in IDS} | {name: parse_timestamp(F.col(name)) for name in TIMES}
-    )
-    calendar = {"orderhour": order_hour(F.col(PURCHASED)), "orderdayofweek": order_weekday(F.col(PURCHASED))}
-    return Split(typed.withColumns(calendar), invalid)
+    valid, invalid = cleaning.split_rejects(records, first_fault())
+    return Split(typed_orders(valid), invalid)
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The cleaned export rows that :func:`enrich_orders` rejects, each with the row as it was as ``source``."""
-    return enrich_orders(clean_orders(raw, [F.struct("*").alias("source")])).rejected
+    return cleaning.split_rejects(clean_orders(raw, [F.struct("*").alias("source")]), first_fault()).rejected
 
 
-def current_orders(raw: DataFrame) -> DataFrame:
+def current_orders(raw: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """One row per order of an export: its last valid row, by ``row_id``."""
     valid = enrich_orders(clean_orders(raw, ["row_id"])).accepted
-    return latest_per_key(valid.select("row_id", *COLUMNS), ["order_id"], ["row_id"]).drop("row_id")
+    return latest_per_key(valid.select("row_id", *COLUMNS), keys, ["row_id"]).drop("row_id")
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:

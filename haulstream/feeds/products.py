@@ -42,10 +42,13 @@ def prepare_products(rows: DataFrame) -> Split:
     return Split(complete.withColumns(shaped), rejected)
 
 
-def category_discount(records: DataFrame, category: str = DISCOUNTED_CATEGORY, factor: float = DISCOUNT_FACTOR) -> DataFrame:
+def category_discount(
+    records: DataFrame, category: str = DISCOUNTED_CATEGORY, factor: float = DISCOUNT_FACTOR
+) -> DataFrame:
     """Scale the prices of one category and round them to cents. Other prices are not rounded."""
     price = F.col("price")
-    return records.withColumn("price", F.when(F.col("category") == category, round_cents(price * factor)).otherwise(price))
+    discounted = F.when(F.col("category") == category, round_cents(price * factor))
+    return records.withColumn("price", discounted.otherwise(price))
 
 
 def reprice_products(records: DataFrame) -> DataFrame:
@@ -54,8 +57,13 @@ def reprice_products(records: DataFrame) -> DataFrame:
     return category_discount(records.withColumns(normalised))
 
 
+def timed_records(records: DataFrame) -> DataFrame:
+    """The wire records whose ``last_updated`` is a time, with that time and the price typed."""
+    typed = {"last_updated": parse_timestamp(F.col("last_updated")), "price": wire_price(F.col("price"))}
+    return records.withColumns(typed).where(F.isnotnull("last_updated"))
+
+
 def product_versions(records: DataFrame) -> DataFrame:
-    """One row per product and ``last_updated`` time, from the last message that carries it. Works on streams."""
-    typed = records.withColumns({"last_updated": parse_timestamp(F.col("last_updated")), "price": wire_price(F.col("price"))})
-    timed = typed.where(F.isnotnull("last_updated")).select(*[name for name in FIELDS if name in typed.columns], *LOG_ORDER)
+    """One row per product and ``last_updated`` time, from the last message that carries it."""
+    timed = timed_records(records).select(*FIELDS, *LOG_ORDER)
     return latest_per_key(timed, ["product_id", "last_updated"], LOG_ORDER).drop(*LOG_ORDER)

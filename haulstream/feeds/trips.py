@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.functions.cells import parse_timestamp
@@ -151,6 +151,11 @@ def with_route(trips: DataFrame) -> DataFrame:
     return trips.withColumnsRenamed({"origin_location": "origin", "destination_location": "destination"})
 
 
+def group_by_route(trips: DataFrame) -> GroupedData:
+    """Group by directed route. An unknown end is a value like any other."""
+    return with_route(trips).groupBy(*ROUTE)
+
+
 def on_known_routes(trips: DataFrame) -> DataFrame:
     """:func:`with_route` for the trips of which both ends are known."""
     return with_route(trips).where(F.isnotnull("origin") & F.isnotnull("destination"))

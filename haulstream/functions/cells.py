@@ -52,24 +52,23 @@ def parse_timestamp(cell: Column) -> Column:
     return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
 
 
-def parse_formatted_timestamp(cell: Column, formats: Sequence[str]) -> Column:
-    """A zero-padded time in the first of the numeric datetime patterns that fits it."""
+def parse_formatted_timestamp(cell: Column, layouts: Sequence[str]) -> Column:
+    """A zero-padded time in the first layout that fits it, such as ``MM/dd/yyyy HH:mm``.
 
-    def attempt(pattern: str) -> Column:
-        shape = re.escape(pattern.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
-        shape = re.sub("[yMdHms]", "[0-9]", shape)
-        return F.when(cell.rlike(rf"^ *{shape} *\z"), _rebuild_time(F.trim(cell), pattern.replace("'", "")))
+    The parts are picked out by position, because ``try_to_timestamp`` would read them in the session's zone.
+    """
+    text = F.trim(cell)
 
-    return F.coalesce(*[attempt(pattern) for pattern in formats])
+    def part(layout: str, name: str) -> Column:
+        return F.substring(text, layout.index(name) + 1, len(name)).try_cast("int") if name in layout else F.lit(0)
 
+    def attempt(layout: str) -> Column:
+        shape = re.sub("[yMdHms]", "[0-9]", re.escape(layout))
+        year, *middle, second = [part(layout, name) for name in ("yyyy", "MM", "dd", "HH", "mm", "ss")]
+        fits = text.rlike(rf"^{shape}\z") & (year > 0) & (second < 60)
+        return F.when(fits, F.try_make_timestamp_ntz(year, *middle, second))
 
-def _rebuild_time(text: Column, layout: str) -> Column:
-    """Pick the parts out by position, which unlike ``try_to_timestamp`` ignores the session's zone."""
-    parts = [
-        F.substring(text, layout.index(part) + 1, len(part)).try_cast("int") if part in layout else F.lit(0)
-        for part in ("yyyy", "MM", "dd", "HH", "mm", "ss")
-    ]
-    return F.when(parts[-1] < 60, F.try_make_timestamp_ntz(*parts))
+    return F.coalesce(*map(attempt, layouts))
 
 
 def is_uuid(cell: Column) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
@@ -47,8 +46,7 @@ def iso_timestamp(time: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact number of microseconds from ``start`` to ``end``."""
-    seconds = (end - start).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(time: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.sources.files import Folder
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 _FOLDS = 5
 _HASHED_FEATURES = 512
@@ -59,7 +59,9 @@ class EffectsModel:
             learner = LogisticRegression(maxIter=40, tol=1e-4) if self.binary else LinearRegression(solver="normal")
             learner.setRegParam(_PENALTY / size).setStandardization(False).fit(features).save(folder.child("weights"))
         default = 0.5 if self.binary else 0.0
-        folder.write_json("summary.json", {"rows": size, "mean": default if mean is None else mean, "has_weights": bool(varies)})
+        folder.write_json(
+            "summary.json", {"rows": size, "mean": default if mean is None else mean, "has_weights": bool(varies)}
+        )
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """Add ``prediction`` from a saved model. One that saw no variation in the label predicts its mean."""
@@ -79,7 +81,9 @@ class EffectsModel:
             effects = rows.sparkSession.read.schema(f"{entity} string, {entity}_effects array<double>")
             rows = rows.join(effects.parquet(folder.child(f"effects/{entity}")), entity, "left")
             inputs[f"{entity}_effect"] = F.coalesce(F.get(f"{entity}_effects", left_out) * 10, F.lit(0.0))
-        hasher = FeatureHasher(inputCols=[*inputs, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES)
+        hasher = FeatureHasher(
+            inputCols=[*inputs, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES
+        )
         return hasher.transform(rows.withColumns(inputs))
 
 

@@ -11,7 +11,7 @@ from haulstream.feeds.orders import DELIVERED, ESTIMATED, PURCHASED, delivered,
 from haulstream.functions.numbers import clamp
 from haulstream.functions.times import days_between, hours_between, time_literal
 from haulstream.models.effects import EffectsModel
-from haulstream.workspace import materialize, new_workspace
+from haulstream.staging import materialize, new_path
 
 DELIVERY_MODEL = EffectsModel(numbers=("log_promised_days",), categories=("orderdayofweek",))
 
@@ -38,26 +38,32 @@ def predict_delivery_days(orders: DataFrame, path: str) -> DataFrame:
     return DELIVERY_MODEL.predict(_with_promise(orders), path).withColumn("predicted_days", days).drop("prediction")
 
 
-def order_volume_forecast(orders: DataFrame, start: date, horizon: timedelta = timedelta(weeks=4), history_weeks: int = 26) -> DataFrame:
+def order_volume_forecast(
+    orders: DataFrame, start: date, horizon: timedelta = timedelta(weeks=4), history_weeks: int = 26
+) -> DataFrame:
     """For each hour of the horizon: the orders that came in, and a forecast made from those before ``start``.
 
     The forecast is a linear trend of weekly totals, shared out by the usual weight of the weekday and the hour.
     """
     spark, origin = orders.sparkSession, time_literal(datetime.combine(start, time()))
     hour = F.col("hour")
-    counts = orders.groupBy(F.floor(hours_between(origin, F.col(PURCHASED))).alias("hour")).agg(F.count("*").alias("actual_orders"))
+    purchase_hour = F.floor(hours_between(origin, F.col(PURCHASED))).alias("hour")
+    counts = orders.groupBy(purchase_hour).agg(F.count("*").alias("actual_orders"))
     calendar = spark.range(-history_weeks * _HOURS_PER_WEEK, horizon // timedelta(hours=1)).toDF("hour")
     hours = materialize(
         calendar.join(counts, "hour", "left")
         .fillna(0)
-        .withColumns({"week": F.floor(hour / _HOURS_PER_WEEK), "day": F.pmod(F.floor(hour / 24), 7), "clock": F.pmod(hour, 24)})
+        .withColumns(
+            {"week": F.floor(hour / _HOURS_PER_WEEK), "day": F.pmod(F.floor(hour / 24), 7), "clock": F.pmod(hour, 24)}
+        )
     )
 
     past = hours.where(hour < 0)
     total, first_week = past.where(F.col("actual_orders") > 0).agg(F.sum("actual_orders"), F.min("week")).first()
     weeks = past.where(F.col("week") >= first_week).groupBy("week").agg(F.sum("actual_orders").alias("volume"))
     level, growth = weeks.agg(
-        F.coalesce(F.regr_intercept("volume", "week"), F.avg("volume")), F.coalesce(F.regr_slope("volume", "week"), F.lit(0.0))
+        F.coalesce(F.regr_intercept("volume", "week"), F.avg("volume")),
+        F.coalesce(F.regr_slope("volume", "week"), F.lit(0.0)),
     ).first()
 
     future = hours.where(hour >= 0)
@@ -71,9 +77,11 @@ def order_volume_forecast(orders: DataFrame, start: date, horizon: timedelta = t
     )
 
 
-def run_order_delivery_model(spark: SparkSession, data_dir: str, holdout_start: datetime = datetime(2024, 10, 1)) -> DataFrame:
+def run_order_delivery_model(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = datetime(2024, 10, 1)
+) -> DataFrame:
     """Learn delivery times, and score the later orders with the saved model."""
-    path, orders = new_workspace(spark, "delivery-model"), read_orders(spark, data_dir)
+    path, orders = new_path(spark, "delivery-model"), read_orders(spark, data_dir)
     orders = materialize(orders.select("order_id", PURCHASED, DELIVERED, ESTIMATED, "orderdayofweek"))
     held_out = F.col(PURCHASED) >= time_literal(holdout_start)
     train_delivery_model(orders.where(~held_out), path)

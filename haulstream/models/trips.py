@@ -13,7 +13,7 @@ from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.numbers import clamp
 from haulstream.functions.times import hours_between, time_literal
 from haulstream.models.effects import EffectsModel
-from haulstream.workspace import new_workspace
+from haulstream.staging import new_path
 
 HOLDOUT_START = datetime(2024, 10, 1)
 
@@ -61,7 +61,8 @@ def predict_delays(trips: DataFrame, path: str) -> DataFrame:
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Learn from :func:`departures` by what factor trips miss their plan, and save the model."""
-    DURATION_MODEL.fit(with_actual_hours(trips), _bounded(F.log(F.col("actual_hours") / F.col("planned_hours"))), _booking(), path)
+    log_factor = F.log(F.col("actual_hours") / F.col("planned_hours"))
+    DURATION_MODEL.fit(with_actual_hours(trips), _bounded(log_factor), _booking(), path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
@@ -81,7 +82,7 @@ def _booking() -> Column:
 
 def run_trip_delay_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Learn which departures are delayed, and score the later ones with the saved model."""
-    path, trips = new_workspace(spark, "delay-model"), departures(read_trips(spark, data_dir))
+    path, trips = new_path(spark, "delay-model"), departures(read_trips(spark, data_dir))
     held_out = F.col("start_time") >= time_literal(holdout_start)
     train_delay_model(trips.where(~held_out), path)
     scored = predict_delays(trips.where(held_out & (F.col("status") != NO_STATUS)), path)
@@ -90,7 +91,7 @@ def run_trip_delay_model(spark: SparkSession, data_dir: str, holdout_start: date
 
 def run_trip_duration_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Learn how long trips take, and score the later ones with the saved model."""
-    path, trips = new_workspace(spark, "duration-model"), departures(read_trips(spark, data_dir))
+    path, trips = new_path(spark, "duration-model"), departures(read_trips(spark, data_dir))
     held_out = F.col("start_time") >= time_literal(holdout_start)
     train_duration_model(trips.where(~held_out), path)
     scored = predict_durations(with_actual_hours(trips.where(held_out)), path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds.trips import COORDINATES, located, read_trips
 from haulstream.sources.files import Folder
-from haulstream.workspace import materialize, new_workspace
+from haulstream.staging import materialize, new_path
 
 
 def learn_zones(positions: DataFrame, path: str, zones: int = 20, seed: int = 0) -> None:
@@ -34,7 +34,7 @@ def assign_zones(positions: DataFrame, path: str) -> DataFrame:
 
 def run_gps_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the reported positions into 20 zones, and assign each to its zone."""
-    path = new_workspace(spark, "zones")
+    path = new_path(spark, "zones")
     positions = materialize(located(read_trips(spark, data_dir)).select("row_id", *COORDINATES))
     learn_zones(positions, path)
     return assign_zones(positions, path)

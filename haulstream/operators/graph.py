@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulstream.workspace import materialize, materialize_and_measure
+from haulstream.staging import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = None
     while remaining != 0:
         ends = [F.col("source"), F.col("target")]
-        lowest = F.least(*[F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), end.alias("id")) for end in ends])
+        lowest = F.least(
+            *[F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), end.alias("id")) for end in ends]
+        )
         offers = links.select(F.explode(F.array(*ends)).alias("node"), lowest.alias("lowest"))
         merge = materialize(offers.groupBy("node").agg(F.min("lowest")["id"].alias("component")))
         merges.append(merge)
@@ -66,7 +68,9 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without outgoing links spreads its score evenly over all nodes.
     """
     ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
-    nodes, node_count = materialize_and_measure(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), F.count("*"))
+    nodes, node_count = materialize_and_measure(
+        ends.groupBy("node").agg(F.sum("weight").alias("outflow")), F.count("*")
+    )
     even_share = 1 / max(node_count, 1)
     stranded_score = F.coalesce(F.sum(F.when(F.col("outflow") == 0, F.col("score"))), F.lit(0.0))
 
@@ -76,6 +80,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         passed = links.join(scores.withColumnRenamed("node", "source"), "source").select(
             "target", F.lit(0), damping * F.col("score") * F.col("weight") / F.col("outflow")
         )
-        totals = base.union(passed).groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("score").alias("score"))
+        totals = (
+            base.union(passed)
+            .groupBy("node")
+            .agg(F.sum("outflow").alias("outflow"), F.sum("score").alias("score"))
+        )
         scores, stranded = materialize_and_measure(totals, stranded_score)
     return scores.drop("outflow")

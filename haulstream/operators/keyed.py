@@ -24,7 +24,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     )
 
 
-def keyed_upsert(target: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def keyed_upsert(
+    target: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite whole rows by key, nulls included, and add new keys.
 
     The row that is last in ``order`` wins; among equals, the one from the later set of changes.

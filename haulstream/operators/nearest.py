@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from haulstream.functions.geo import cartesian_km, great_circle_km
-from haulstream.workspace import materialize, materialize_and_measure
+from haulstream.staging import materialize, materialize_and_measure
 
 _AXES = ("x", "y", "z")
 
@@ -34,7 +34,9 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
     for axis in _AXES:
         span = F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
         sites = sites.withColumn(f"cell_{axis}", F.explode(span))
-    sites = materialize(sites.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{a}" for a in _AXES]).alias("box")))
+    sites = materialize(
+        sites.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{a}" for a in _AXES]).alias("box"))
+    )
     probes = positions.select("id", "point").withColumns(cartesian_km(F.col("point")))
     probes = probes.withColumn("box", F.xxhash64(*_cell(edge)))
 
@@ -51,7 +53,9 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
         probes = materialize(_descend(probes, sites, reach))
         sites = sites.drop("parent")
 
-    measured = reduce(DataFrame.unionByName, candidates).withColumn("site_km", great_circle_km(F.col("point"), F.col("site")))
+    measured = reduce(DataFrame.unionByName, candidates).withColumn(
+        "site_km", great_circle_km(F.col("point"), F.col("site"))
+    )
     nearest = F.min(F.when(F.col("site_km") <= radius_km, F.struct("site_km", "site_name")))
     return measured.groupBy("id").agg(nearest.alias("nearest")).select("id", "nearest.site_name", "nearest.site_km")
 

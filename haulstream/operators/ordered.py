@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # Inputs of up to this many rows fit one task, and go through a plain window.
 PLAIN_WINDOW_SETTING = "spark.haulstream.plainWindowRows"
@@ -49,7 +49,9 @@ def running_sum(value: Column) -> Measure:
 
 def group_sum(value: Column) -> Measure:
     """Sum of a value over the row's whole group."""
-    return Measure(lambda rows: _sum_all(value, rows), F.sum(value), _sum_all, lambda own, whole: F.coalesce(whole, own))
+    return Measure(
+        lambda rows: _sum_all(value, rows), F.sum(value), _sum_all, lambda own, whole: F.coalesce(whole, own)
+    )
 
 
 def max_before(value: Column) -> Measure:

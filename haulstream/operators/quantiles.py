@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.operators.ordered import group_sum, ordered_scan, running_sum
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # Maps the size of a group to a place among its sorted values, counted from 0.
 Place = Callable[[Column], Column]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.operators.graph import connected_components
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # Accented Latin letters and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -27,7 +27,11 @@ _SLIP_RARITY = 3
 
 def fold_name(name: Column) -> Column:
     """The name without case, accents, spaces and punctuation; unchanged if nothing else is in it."""
-    folded = F.regexp_replace(F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN), r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")
+    folded = F.regexp_replace(
+        F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN),
+        r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}",
+        "",
+    )
     return F.when(folded == "", name).otherwise(folded)
 
 
@@ -68,7 +72,9 @@ def _variant_links(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
     They are compared only with the most used spelling of the block, so a large block costs no more than its size.
     """
     name = F.col("folded")
-    shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
+    shortened = F.transform(
+        F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1))
+    )
     by_clue = F.array_compact(F.array(*[F.when(F.isnotnull(clue), F.xxhash64(F.lit(clue), clue)) for clue in clues]))
     members = spellings.select(
         F.struct("mentions", "folded", *clues).alias("own"),

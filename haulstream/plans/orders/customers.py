@@ -9,22 +9,30 @@ from haulstream.feeds.orders import PURCHASED, purchase_month, read_orders
 from haulstream.functions.numbers import percentage
 from haulstream.functions.times import WEEKDAYS, days_between, month_number
 from haulstream.operators.ordered import group_sum, ordered_scan, previous_row, row_number
-from haulstream.sources.tables import KeyedTable
-from haulstream.workspace import materialize, new_workspace
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import materialize
 
 
 def orders_by_hour_weekday(orders: DataFrame) -> DataFrame:
     """Orders and customers in each of the 168 hours of the week, empty hours included."""
     slot = ["orderdayofweek", "orderhour"]
     week = orders.sparkSession.range(24).select(F.explode(F.lit(list(WEEKDAYS))), F.col("id").cast("int")).toDF(*slot)
-    counts = orders.groupBy(*slot).agg(F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"))
+    counts = orders.groupBy(*slot).agg(
+        F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")
+    )
     all_orders = F.sum("order_count").over(Window.partitionBy())
-    return week.join(counts, slot, "left").fillna(0).withColumn("share_pct", percentage(F.col("order_count"), all_orders))
+    return (
+        week.join(counts, slot, "left")
+        .fillna(0)
+        .withColumn("share_pct", percentage(F.col("order_count"), all_orders))
+    )
 
 
 def orders_by_customer(orders: DataFrame) -> DataFrame:
     """Each customer's orders in sequence, with the days since the one before."""
-    purchases = materialize(orders.select("customer_id", "order_id", "order_status", F.col(PURCHASED).alias("purchased_at")))
+    purchases = materialize(
+        orders.select("customer_id", "order_id", "order_status", F.col(PURCHASED).alias("purchased_at"))
+    )
     sequenced = ordered_scan(
         purchases,
         ["customer_id"],
@@ -35,7 +43,13 @@ def orders_by_customer(orders: DataFrame) -> DataFrame:
     )
     pause = days_between(F.col("previous.purchased_at"), F.col("purchased_at"))
     return sequenced.select(
-        "customer_id", "order_no", "order_id", "order_status", "purchased_at", pause.alias("days_since_previous"), "customer_orders"
+        "customer_id",
+        "order_no",
+        "order_id",
+        "order_status",
+        "purchased_at",
+        pause.alias("days_since_previous"),
+        "customer_orders",
     )
 
 
@@ -58,7 +72,7 @@ def run_orders_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a second order table, sorted for lookups by customer, and read it back."""
-    table = KeyedTable(spark, new_workspace(spark, "orders-by-customer"), ["customer_id", "order_no"])
+    table = Workspace.new(spark, "orders-by-customer").keyed_table("orders", ["customer_id", "order_no"])
     table.replace(orders_by_customer(read_orders(spark, data_dir)).sortWithinPartitions("customer_id"))
     return table.read()
 

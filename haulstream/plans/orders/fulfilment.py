@@ -9,10 +9,10 @@ from haulstream.feeds import orders as feed
 from haulstream.functions.numbers import percentage
 from haulstream.functions.times import hours_between
 from haulstream.operators.ordered import ordered_scan, previous_row
-from haulstream.sources.datasets import open_topic, read_subject
+from haulstream.sources.datasets import read_messages, read_subject
 from haulstream.sources.frames import decode_records
 from haulstream.sources.topics import LOG_ORDER
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # Quantile estimates are off by at most one part in this many of a group's orders.
 _QUANTILE_ACCURACY = 10_000
@@ -54,12 +54,13 @@ def order_status_transitions(records: DataFrame) -> DataFrame:
 
     Successive messages with the same status form one stay, which begins with the first of them.
     """
+    status, earlier_status = F.col("order_status"), F.col("previous.order_status")
     states = feed.enrich_orders(records).accepted.where(F.isnotnull("order_status"))
     states = materialize(states.select("order_id", "order_status", *LOG_ORDER).distinct())
     marked = ordered_scan(states, ["order_id"], LOG_ORDER, previous=previous_row("order_status"))
-    stays = materialize(marked.where(~F.col("previous.order_status").eqNullSafe(F.col("order_status"))).drop("previous"))
+    stays = materialize(marked.where(~earlier_status.eqNullSafe(status)).drop("previous"))
     moves = ordered_scan(stays, ["order_id"], LOG_ORDER, previous=previous_row("order_status", "msg_time"))
-    return moves.groupBy(F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status")).agg(
+    return moves.groupBy(earlier_status.alias("from_status"), status.alias("to_status")).agg(
         F.count("*").alias("transition_count"),
         F.avg(hours_between(F.col("previous.msg_time"), F.col("msg_time"))).alias("avg_wait_hours"),
     )
@@ -77,5 +78,5 @@ def run_approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the status changes in the order topic, which the keyed table overwrites."""
-    messages = open_topic(spark, data_dir, feed.TOPIC).read()
+    messages = read_messages(spark, data_dir, feed.TOPIC)
     return order_status_transitions(decode_records(messages, read_subject(spark, data_dir, feed.TOPIC), feed.FIELDS))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders
-from haulstream.sources.datasets import open_topic, read_subject, read_table
-from haulstream.sources.frames import DEAD_LETTER_COLUMNS, align_to_latest, encode_records, frame_hex, skip_empty, split_unreadable
+from haulstream.sources.datasets import read_messages, read_subject, read_table
+from haulstream.sources.frames import align_to_latest, encode_records, skip_empty, split_dead_letters, value_hex
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import AppendTable, KeyedTable
-from haulstream.sources.topics import FileTopic, Topic, drop_redeliveries, log_position
-from haulstream.workspace import cached, new_workspace
+from haulstream.sources.tables import AppendSink, KeyedTable, UpsertSink
+from haulstream.sources.topics import Topic, drop_redeliveries, log_position
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
+
+# The column that says which of two writes to an order is the later one.
+SEQUENCE = "written_at"
 
 
-def order_table(spark: SparkSession, path: str, keys: tuple[str, ...] = ("order_id",)) -> KeyedTable:
+def order_table(spark: SparkSession, path: str, keys: Sequence[str] = ("order_id",)) -> KeyedTable:
     """The order table. Rows remember their place in the source or log, so a late message cannot undo a newer one."""
-    return KeyedTable(spark, path, keys, sequence="written_at")
+    return KeyedTable(spark, path, keys, SEQUENCE)
 
 
 def publish_orders(raw: DataFrame, topic: Topic, subject: Subject, label: str) -> None:
@@ -24,62 +30,67 @@ def publish_orders(raw: DataFrame, topic: Topic, subject: Subject, label: str) -
     topic.publish(encode_records(orders.prepare_orders(raw, ["source_position"]), subject.latest), label)
 
 
-def load_orders(raw: DataFrame, table: KeyedTable, quarantine: AppendTable, label: str) -> None:
+def load_orders(raw: DataFrame, table: UpsertSink, quarantine: AppendSink, label: str) -> None:
     """Backfill the table from an export, in which an order's last valid row wins. Any message outranks it."""
     quarantine.append(orders.invalid_rows(raw).select("source.*", "reason"), label)
-    table.upsert(orders.current_orders(raw).withColumn("written_at", F.array().cast("array<bigint>")), label)
+    before_all_messages = F.array().cast("array<bigint>")
+    table.upsert(orders.current_orders(raw, table.keys).withColumn(SEQUENCE, before_all_messages), label)
+
+
+def check_messages(messages: DataFrame, subject: Subject) -> DataFrame:
+    """Decode order messages, and give the unreadable and the invalid ones a ``reason``."""
+    aligned = align_to_latest(skip_empty(messages), subject, orders.FIELDS)
+    return aligned.withColumn("reason", F.coalesce("reason", orders.first_fault()))
+
+
+def upsert_checked(checked: DataFrame, table: UpsertSink, quarantine: AppendSink, label: str) -> None:
+    """Write the output of :func:`check_messages` to the table or, where it has a reason, to the quarantine."""
+    records, dead_letters = split_dead_letters(checked)
+    quarantine.append(drop_redeliveries(dead_letters), label)
+    # Two spellings of one id can go to different partitions, so the producer's own order counts where it is known.
+    sequence = F.coalesce("source_position", log_position()).alias(SEQUENCE)
+    table.upsert(orders.typed_orders(records).select(*orders.COLUMNS, sequence), label)
 
 
-def upsert_messages(messages: DataFrame, subject: Subject, table: KeyedTable, quarantine: AppendTable, label: str) -> None:
-    """Write a batch of order messages to the table, and quarantine the unreadable and the invalid ones."""
-    with cached(align_to_latest(skip_empty(messages), subject, orders.FIELDS)) as aligned:
-        records, unreadable = split_unreadable(aligned)
-        valid, invalid = orders.enrich_orders(records)
-        quarantine.append(drop_redeliveries(unreadable.unionByName(invalid.select(*DEAD_LETTER_COLUMNS))), label)
-        # Two spellings of one id can go to different partitions, so the producer's own order counts where known.
-        written_at = F.coalesce("source_position", log_position())
-        table.upsert(valid.select(*orders.COLUMNS, written_at.alias("written_at")), label)
+def merge_messages(
+    messages: DataFrame, subject: Subject, table: UpsertSink, quarantine: AppendSink, label: str
+) -> None:
+    """Merge a backlog of messages into the table. Merging it again, under any label, changes nothing."""
+    with cached(check_messages(messages, subject)) as checked:
+        upsert_checked(checked, table, quarantine, label)
 
 
 def merge_outcome(table: KeyedTable, label: str) -> DataFrame:
     """The table with ``change_kind``: how each order differs from what it was before the batch ``label``."""
-    if not table.exists(before=label):
-        return table.read().withColumn("change_kind", F.lit("inserted"))
-    whole_row = F.struct(*orders.COLUMNS)
-    before = table.read(before=label).select(*table.keys, whole_row.alias("before"))
+    whole_row, merged = F.struct(*orders.COLUMNS), table.read()
+    before = table.read(before=label, like=merged).select(*table.keys, whole_row.alias("before"))
     kind = F.when(F.isnull("before"), "inserted").when(F.col("before") == whole_row, "unchanged").otherwise("updated")
-    return table.read().join(before, table.keys, "left").select(*orders.COLUMNS, kind.alias("change_kind"))
+    return merged.join(before, table.keys, "left").select(*orders.COLUMNS, kind.alias("change_kind"))
 
 
-def _loaded_table(spark: SparkSession, data_dir: str, workspace: str) -> KeyedTable:
-    table = order_table(spark, f"{workspace}/orders")
-    load_orders(read_table(spark, data_dir, "orders_raw"), table, AppendTable(spark, f"{workspace}/quarantine"), "export")
+def _loaded_table(work: Workspace, data_dir: str) -> KeyedTable:
+    table = order_table(work.spark, work.path("orders"))
+    load_orders(read_table(work.spark, data_dir, "orders_raw"), table, work.table("rejects"), "export")
     return table
 
 
 def run_orders_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order export and list the messages that the topic then holds."""
-    topic = FileTopic(spark, f"{new_workspace(spark, 'orders-publish')}/{orders.TOPIC}", orders.TOPIC)
+    topic = Workspace.new(spark, "orders-publish").topic(orders.TOPIC)
     raw = read_table(spark, data_dir, "orders_raw").withColumn("source_position", F.array("row_id"))
     publish_orders(raw, topic, read_subject(spark, data_dir, orders.TOPIC), "export")
-    return topic.read().select(
-        F.col("source_position")[0].alias("row_id"),
-        "msg_key",
-        "msg_partition",
-        "msg_offset",
-        frame_hex(F.col("msg_value")).alias("value_hex"),
-    )
+    row_id = F.col("source_position")[0].alias("row_id")
+    return topic.read().select(row_id, "msg_key", "msg_partition", "msg_offset", value_hex())
 
 
 def run_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an order table from the export and read it back."""
-    return _loaded_table(spark, data_dir, new_workspace(spark, "orders-load")).read()
+    return _loaded_table(Workspace.new(spark, "orders-load"), data_dir).read()
 
 
 def run_orders_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog of order messages into the loaded table, and tell inserts from updates."""
-    workspace = new_workspace(spark, "orders-merge")
-    table = _loaded_table(spark, data_dir, workspace)
-    messages, subject = open_topic(spark, data_dir, orders.TOPIC).read(), read_subject(spark, data_dir, orders.TOPIC)
-    upsert_messages(messages, subject, table, AppendTable(spark, f"{workspace}/dead-letters"), "backlog")
+    work = Workspace.new(spark, "orders-merge")
+    table, subject = _loaded_table(work, data_dir), read_subject(spark, data_dir, orders.TOPIC)
+    merge_messages(read_messages(spark, data_dir, orders.TOPIC), subject, table, work.table("dead-letters"), "backlog")
     return merge_outcome(table, "backlog")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from haulstream.feeds import orders as feed
 from haulstream.functions.cells import canonical_uuid, parse_formatted_timestamp, parse_timestamp
 from haulstream.sources.datasets import read_table
-from haulstream.sources.tables import AppendTable
-from haulstream.workspace import materialize, new_workspace
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import materialize
 
-# Other ways in which shops write times, as Spark datetime patterns.
-REPAIR_FORMATS = ("MM/dd/yyyy HH:mm", "yyyy/MM/dd HH:mm:ss", "yyyyMMdd'T'HHmmss")
+# Other ways in which shops write times.
+REPAIR_FORMATS = ("MM/dd/yyyy HH:mm", "yyyy/MM/dd HH:mm:ss", "yyyyMMddTHHmmss")
 
 
 def order_rejects(raw: DataFrame) -> DataFrame:
@@ -41,17 +41,16 @@ def repair_order_times(raw: DataFrame, formats: Sequence[str] = REPAIR_FORMATS)
     ``repaired_cells`` counts the rewrites. Rows that are ``recovered`` have no fault left and can be loaded.
     """
     faults = feed.field_faults()
-    repairable = faults["order_id"].isNull() & faults["customer_id"].isNull() & (F.col(feed.PURCHASED) != feed.PLACEHOLDER)
-    attempts = feed.invalid_rows(raw).where(repairable).select(
-        "source.*",
-        sum(faults[name].isNotNull().cast("int") for name in feed.TIMES).alias("unreadable"),
-        F.array(*[parse_formatted_timestamp(F.col(name), formats).cast("string") for name in feed.TIMES]).alias("repairs"),
-    )
+    has_ids = faults["order_id"].isNull() & faults["customer_id"].isNull()
+    repairable = feed.invalid_rows(raw).where(has_ids & (F.col(feed.PURCHASED) != feed.PLACEHOLDER))
+    unreadable = sum(faults[name].isNotNull().cast("int") for name in feed.TIMES)
+    repairs = F.array(*[parse_formatted_timestamp(F.col(name), formats).cast("string") for name in feed.TIMES])
+    attempts = repairable.select("source.*", unreadable.alias("unreadable"), repairs.alias("repairs"))
+
     repaired_cells = F.size(F.array_compact("repairs"))
-    return (
-        attempts.withColumns({name: F.coalesce(F.get("repairs", place), name) for place, name in enumerate(feed.TIMES)})
-        .select(*raw.columns, repaired_cells.alias("repaired_cells"), (repaired_cells == F.col("unreadable")).alias("recovered"))
-    )
+    times = {name: F.coalesce(F.get("repairs", place), name) for place, name in enumerate(feed.TIMES)}
+    outcome = {"repaired_cells": repaired_cells, "recovered": repaired_cells == F.col("unreadable")}
+    return attempts.withColumns(times | outcome).drop("unreadable", "repairs")
 
 
 def order_timeline_audit(orders: DataFrame) -> DataFrame:
@@ -71,17 +70,17 @@ def order_timeline_audit(orders: DataFrame) -> DataFrame:
 
 def run_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the order rows that cannot be stored, and list the field at fault."""
-    quarantine = AppendTable(spark, new_workspace(spark, "order-quarantine"))
+    quarantine = Workspace.new(spark, "order-rejects").table("rejects")
     quarantine.append(order_rejects(read_table(spark, data_dir, "orders_raw")), "export")
     return quarantine.read().select("row_id", "field_name", "reason", "raw_value", "failed_fields")
 
 
 def run_order_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover rejected orders whose times are only in another format, and set them aside for loading."""
-    workspace = new_workspace(spark, "order-repair")
+    work = Workspace.new(spark, "order-repair")
     attempts = materialize(repair_order_times(read_table(spark, data_dir, "orders_raw")))
-    AppendTable(spark, f"{workspace}/recovered").append(attempts.where(F.col("recovered")), "export")
-    AppendTable(spark, f"{workspace}/still-rejected").append(attempts.where(~F.col("recovered")), "export")
+    work.table("recovered").append(attempts.where(F.col("recovered")), "export")
+    work.table("still-rejected").append(attempts.where(~F.col("recovered")), "export")
     return attempts.select(
         "row_id",
         canonical_uuid(F.col("order_id")).alias("order_id"),

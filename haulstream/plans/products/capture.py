@@ -15,17 +15,17 @@ from haulstream.feeds import products
 from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.plans.products.catalogue import daily_snapshots
 from haulstream.sources.datasets import read_subject, read_table
-from haulstream.sources.frames import encode_records, frame_hex
+from haulstream.sources.frames import encode_records, value_hex
 from haulstream.sources.polling import Poll, Poller, PollSource, order_changes
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import AppendTable
-from haulstream.sources.topics import FileTopic, Topic
-from haulstream.workspace import new_workspace
+from haulstream.sources.tables import AppendSink, AppendTable
+from haulstream.sources.topics import Topic
+from haulstream.sources.workspace import Workspace
 
 TIME_COLUMN = "last_updated"
 
 
-def snapshot_products(source: PollSource, poller: Poller, snapshot: AppendTable, quarantine: AppendTable) -> None:
+def snapshot_products(source: PollSource, poller: Poller, snapshot: AppendSink, quarantine: AppendSink) -> None:
     """Write what a poll reads in its wire shape. A new poller reads the whole table and stores the first mark."""
 
     def deliver(poll: Poll) -> None:
@@ -36,7 +36,7 @@ def snapshot_products(source: PollSource, poller: Poller, snapshot: AppendTable,
     poller.catch_up(source, deliver)
 
 
-def extract_changes(source: PollSource, poller: Poller, changes: AppendTable) -> None:
+def extract_changes(source: PollSource, poller: Poller, changes: AppendSink) -> None:
     """Write the rows changed since the stored mark, numbered oldest first, and then advance the mark."""
 
     def deliver(poll: Poll) -> None:
@@ -46,7 +46,7 @@ def extract_changes(source: PollSource, poller: Poller, changes: AppendTable) ->
     poller.catch_up(source, deliver)
 
 
-def publish_changes(source: PollSource, poller: Poller, topic: Topic, subject: Subject, quarantine: AppendTable) -> None:
+def publish_changes(source: PollSource, poller: Poller, topic: Topic, subject: Subject, quarantine: AppendSink) -> None:
     """Publish changed products keyed by id, oldest first in each partition. Rows with a null are quarantined."""
 
     def deliver(poll: Poll) -> None:
@@ -70,7 +70,8 @@ def send_with_lookback(source: PollSource, poller: Poller, sent: AppendTable) ->
         if sent.exists():
             fresh = fresh.join(poller.unread(sent.read(), poll.mark), version, "left_anti")
         recovered = F.coalesce(F.col(TIME_COLUMN) <= time_literal(poll.mark), F.lit(False))
-        sent.append(fresh.select(F.lit(poll.number).alias("poll_no"), *version, recovered.alias("recovered")), poll.label)
+        poll_no = F.lit(poll.number).alias("poll_no")
+        sent.append(fresh.select(poll_no, *version, recovered.alias("recovered")), poll.label)
 
     poller.catch_up(source, deliver)
 
@@ -82,44 +83,37 @@ def read_daily_snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def run_products_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first full extract of the product table, in its wire shape."""
-    workspace = new_workspace(spark, "products-snapshot")
-    snapshot, quarantine = AppendTable(spark, f"{workspace}/snapshot"), AppendTable(spark, f"{workspace}/quarantine")
-    poller = Poller(spark, f"{workspace}/poller", TIME_COLUMN)
-    snapshot_products(read_table(spark, data_dir, "products"), poller, snapshot, quarantine)
+    work = Workspace.new(spark, "products-snapshot")
+    poller, snapshot = Poller(spark, work.path("poller"), TIME_COLUMN), work.table("snapshot")
+    snapshot_products(read_table(spark, data_dir, "products"), poller, snapshot, work.table("rejects"))
     return snapshot.read()
 
 
-def run_products_incremental_extract(spark: SparkSession, data_dir: str, mark: datetime = datetime(2024, 10, 1)) -> DataFrame:
+def run_products_incremental_extract(
+    spark: SparkSession, data_dir: str, mark: datetime = datetime(2024, 10, 1)
+) -> DataFrame:
     """Extract the products changed since a stored mark, oldest first."""
-    workspace = new_workspace(spark, "products-extract")
-    changes = AppendTable(spark, f"{workspace}/changes")
-    poller = Poller(spark, f"{workspace}/poller", TIME_COLUMN, first_mark=mark)
+    work = Workspace.new(spark, "products-extract")
+    poller, changes = Poller(spark, work.path("poller"), TIME_COLUMN, first_mark=mark), work.table("changes")
     extract_changes(read_table(spark, data_dir, "products"), poller, changes)
     return changes.read()
 
 
 def run_products_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the product table day by day, publish its changes, and list the messages."""
-    workspace = new_workspace(spark, "products-publish")
-    topic = FileTopic(spark, f"{workspace}/{products.TOPIC}", products.TOPIC)
-    publish_changes(
-        read_daily_snapshots(spark, data_dir),
-        Poller(spark, f"{workspace}/poller", TIME_COLUMN),
-        topic,
-        read_subject(spark, data_dir, products.TOPIC),
-        AppendTable(spark, f"{workspace}/quarantine"),
-    )
-    return topic.read().select(
-        F.col("source_position")[0].cast("int").alias("poll_no"),
-        F.col("msg_key").cast("long").alias("product_id"),
-        "msg_key",
-        frame_hex(F.col("msg_value")).alias("value_hex"),
-    )
-
-
-def run_products_poll_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=24)) -> DataFrame:
+    work = Workspace.new(spark, "products-publish")
+    poller, topic = Poller(spark, work.path("poller"), TIME_COLUMN), work.topic(products.TOPIC)
+    subject = read_subject(spark, data_dir, products.TOPIC)
+    publish_changes(read_daily_snapshots(spark, data_dir), poller, topic, subject, work.table("rejects"))
+    poll_no = F.col("source_position")[0].cast("int").alias("poll_no")
+    return topic.read().select(poll_no, F.col("msg_key").cast("long").alias("product_id"), "msg_key", value_hex())
+
+
+def run_products_poll_lookback(
+    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Poll the product table day by day with a look-back that catches late commits."""
-    workspace = new_workspace(spark, "products-lookback")
-    sent = AppendTable(spark, f"{workspace}/sent")
-    send_with_lookback(read_daily_snapshots(spark, data_dir), Poller(spark, f"{workspace}/poller", TIME_COLUMN, lookback), sent)
+    work = Workspace.new(spark, "products-lookback")
+    poller, sent = Poller(spark, work.path("poller"), TIME_COLUMN, lookback), work.table("sent")
+    send_with_lookback(read_daily_snapshots(spark, data_dir), poller, sent)
     return sent.read()

@@ -14,7 +14,8 @@ from haulstream.functions.records import upper_category
 from haulstream.operators.keyed import apply_updates, assign_ids, latest_per_key
 from haulstream.sources.datasets import read_table
 from haulstream.sources.tables import AppendTable, KeyedTable
-from haulstream.workspace import materialize, new_workspace
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import materialize
 
 
 def append_requested_products(catalogue: AppendTable, requests: DataFrame) -> None:
@@ -22,7 +23,8 @@ def append_requested_products(catalogue: AppendTable, requests: DataFrame) -> No
     existing = catalogue.read()
     pending = requests.join(existing.select("request_id").dropna(), "request_id", "left_anti")
     numbered = assign_ids(existing, materialize(pending), "product_id", ["requested_at", "request_id"])
-    catalogue.append(numbered.withColumnRenamed("requested_at", "last_updated").select(*existing.columns), uuid.uuid4().hex)
+    added = numbered.withColumnRenamed("requested_at", "last_updated")
+    catalogue.append(added.select(*existing.columns), uuid.uuid4().hex)
 
 
 def update_prices(catalogue: KeyedTable, updates: DataFrame) -> None:
@@ -51,11 +53,12 @@ def daily_states(products: DataFrame, updates: DataFrame) -> DataFrame:
 def daily_snapshots(products: DataFrame, updates: DataFrame) -> list[DataFrame]:
     """The table before the updates, and then at the end of each day with commits. The join is done once for all."""
     states = materialize(daily_states(products, updates))
-    since, until = F.col("since"), F.col("until")
-    later = [
-        states.where((since.isNull() | (since <= day)) & (until.isNull() | (until > day))) for day in commit_days(updates)
-    ]
-    return [snapshot.select(*FIELDS) for snapshot in (products, *later)]
+
+    def at_end_of(day: date) -> DataFrame:
+        begun, ended = F.col("since") <= day, F.col("until") <= day
+        return states.where((F.isnull("since") | begun) & (F.isnull("until") | ~ended)).select(*FIELDS)
+
+    return [products.select(*FIELDS), *map(at_end_of, commit_days(updates))]
 
 
 def category_daily_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -115,15 +118,16 @@ def product_discount_impact(products: DataFrame) -> DataFrame:
 
 def run_products_append_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue, append the requested products under new ids, and read it back."""
-    catalogue = AppendTable(spark, new_workspace(spark, "catalogue"))
-    catalogue.append(read_table(spark, data_dir, "products").withColumn("request_id", F.lit(None).cast("long")), "initial")
+    catalogue = Workspace.new(spark, "products-append").table("catalogue")
+    products = read_table(spark, data_dir, "products")
+    catalogue.append(products.withColumn("request_id", F.lit(None).cast("long")), "initial")
     append_requested_products(catalogue, read_table(spark, data_dir, "new_products"))
     return catalogue.read()
 
 
 def run_products_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue, apply the log of price changes, and read it back."""
-    catalogue = KeyedTable(spark, new_workspace(spark, "catalogue"), ["product_id"])
+    catalogue = Workspace.new(spark, "products-update").keyed_table("catalogue", ["product_id"])
     catalogue.replace(read_table(spark, data_dir, "products").withColumn("update_count", F.lit(0).cast("long")))
     update_prices(catalogue, read_table(spark, data_dir, "price_updates"))
     return catalogue.read()

@@ -9,10 +9,10 @@ from haulstream.feeds.products import FIELDS, TOPIC, product_versions, reprice_p
 from haulstream.functions.numbers import wire_price
 from haulstream.operators.keyed import latest_per_key
 from haulstream.operators.ordered import group_sum, next_row, ordered_scan, previous_row, row_number
-from haulstream.sources.datasets import open_topic, read_subject, read_table
+from haulstream.sources.datasets import read_messages, read_subject, read_table
 from haulstream.sources.frames import decode_records
-from haulstream.sources.tables import KeyedTable
-from haulstream.workspace import materialize, new_workspace
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import materialize
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -40,7 +40,11 @@ def product_price_history(versions: DataFrame) -> DataFrame:
     periods = ordered_scan(openings, ["product_id"], ["valid_from"], following=next_row("valid_from", "version_no"))
     version_count = F.coalesce("following.version_no", F.col("versions") + 1) - F.col("version_no")
     return periods.select(
-        "product_id", "valid_from", F.col("following.valid_from").alias("valid_to"), *terms, version_count.alias("version_count")
+        "product_id",
+        "valid_from",
+        F.col("following.valid_from").alias("valid_to"),
+        *terms,
+        version_count.alias("version_count"),
     )
 
 
@@ -70,20 +74,20 @@ def product_reconcile(products: DataFrame, versions: DataFrame) -> DataFrame:
 
 def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product versions in the change log of a data folder."""
-    messages = open_topic(spark, data_dir, TOPIC).read()
+    messages = read_messages(spark, data_dir, TOPIC)
     return product_versions(decode_records(messages, read_subject(spark, data_dir, TOPIC), FIELDS))
 
 
 def run_product_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the current, repriced catalogue from the change log."""
-    table = KeyedTable(spark, new_workspace(spark, "current-products"), ["product_id"])
+    table = Workspace.new(spark, "product-state").keyed_table("products", ["product_id"])
     table.replace(product_current_state(read_versions(spark, data_dir)))
     return table.read()
 
 
 def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the change log into a table of validity periods for price and category."""
-    table = KeyedTable(spark, new_workspace(spark, "price-history"), ["product_id", "valid_from"])
+    table = Workspace.new(spark, "price-history").keyed_table("periods", ["product_id", "valid_from"])
     table.replace(product_price_history(read_versions(spark, data_dir)))
     return table.read()
 

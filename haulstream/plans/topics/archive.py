@@ -2,70 +2,101 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.feeds import trips
-from haulstream.sources.datasets import MESSAGE_TABLES, open_topic, read_subject
-from haulstream.sources.frames import align_to_latest, decode_records, encode_records, frame_hex, split_unreadable
+from haulstream.sources.datasets import MESSAGE_TABLES, read_messages, read_subject
+from haulstream.sources.frames import align_to_latest, decode_records, record_frame, split_dead_letters, value_hex
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import AppendTable
+from haulstream.sources.tables import AppendSink
 from haulstream.sources.topics import MESSAGE_ID, drop_redeliveries
-from haulstream.workspace import cached, new_workspace
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 
 _ADDRESS = (*MESSAGE_ID, "msg_time", "msg_key")
 
 
-def archive_messages(messages: DataFrame, subject: Subject) -> DataFrame:
-    """Each readable message once, as an uncleaned row of the latest schema."""
-    records = decode_records(drop_redeliveries(messages), subject)
-    return records.select("msg_partition", "msg_offset", "msg_time", "msg_key", "schema_id", *subject.latest.names)
+def archive_messages(messages: DataFrame, subject: Subject, fields: Sequence[str]) -> DataFrame:
+    """Each readable message once, as an uncleaned row of ``fields`` with the types of the latest schema."""
+    records = decode_records(drop_redeliveries(messages), subject, fields)
+    return records.select("msg_partition", "msg_offset", "msg_time", "msg_key", "schema_id", *fields)
 
 
 def dead_letters(messages: DataFrame, subject: Subject) -> DataFrame:
     """Each unreadable message once, with the reason and its bytes. Only these few rows are shuffled."""
     checked = align_to_latest(messages, subject, subject.latest.names[:1])
-    return drop_redeliveries(split_unreadable(checked).rejected)
+    return drop_redeliveries(split_dead_letters(checked).rejected)
 
 
-def migrate_messages(messages: DataFrame, subject: Subject, target: AppendTable, quarantine: AppendTable, label: str) -> None:
+def schema_version_usage(messages: DataFrame, subject: Subject) -> DataFrame:
+    """Per schema version with readable messages: how many, and when. One that has fallen silent can be retired."""
+    readable = decode_records(messages, subject, subject.latest.names[:1]).select(*MESSAGE_ID, "schema_id", "msg_time")
+    usage = readable.distinct().groupBy("topic", "schema_id")
+    return usage.agg(
+        (F.col("schema_id") == subject.latest.id).alias("is_latest"),
+        F.count("*").alias("message_count"),
+        F.min("msg_time").alias("first_used"),
+        F.max("msg_time").alias("last_used"),
+    )
+
+
+def migrate_messages(
+    messages: DataFrame, subject: Subject, target: AppendSink, quarantine: AppendSink, label: str
+) -> None:
     """Rewrite a topic under its latest schema, keeping offsets and tombstones. The target reads as a file topic.
 
     Unreadable messages are quarantined, and so are ``incompatible`` ones, which lack a field it requires.
     """
-    aligned = align_to_latest(drop_redeliveries(messages), subject).withColumnRenamed("msg_value", "original")
-    reason = F.coalesce("reason", F.when(F.isnotnull("original") & F.isnull("msg_value"), "incompatible"))
-    value = F.when(F.isnull("original") | reason.isNotNull(), F.col("original")).otherwise(F.col("msg_value"))
-    rewritten = encode_records(aligned, subject.latest).withColumns({"reason": reason, "msg_value": value})
-    with cached(rewritten.drop("original")) as outcome:
-        quarantine.append(split_unreadable(outcome).rejected, label)
-        target.append(outcome.where(F.isnull("reason")).drop("reason").withColumnRenamed("schema_id", "old_schema_id"), label)
+    aligned = align_to_latest(drop_redeliveries(messages), subject)
+    readable = F.isnotnull("msg_value") & F.isnull("reason")
+    rewritten = aligned.withColumn("frame", F.when(readable, record_frame(subject.latest, aligned.columns)))
+    outcome = rewritten.withColumns(
+        {
+            "reason": F.when(readable & F.isnull("frame"), "incompatible").otherwise(F.col("reason")),
+            "msg_value": F.coalesce("frame", "msg_value"),
+        }
+    )
+    with cached(outcome.select(*messages.columns, "schema_id", "reason")) as checked:
+        quarantine.append(split_dead_letters(checked).rejected, label)
+        migrated = checked.where(F.isnull("reason")).drop("reason")
+        target.append(migrated.withColumnRenamed("schema_id", "old_schema_id"), label)
+
+
+def _over_all_topics(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Subject], DataFrame]) -> DataFrame:
+    inputs = [(read_messages(spark, data_dir, topic), read_subject(spark, data_dir, topic)) for topic in MESSAGE_TABLES]
+    return reduce(DataFrame.unionByName, [job(messages, subject) for messages, subject in inputs])
 
 
 def run_trip_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the trip topic as a typed table, with all schema versions aligned to the latest."""
-    archive = AppendTable(spark, new_workspace(spark, "trip-archive"))
-    messages = open_topic(spark, data_dir, trips.TOPIC).read()
-    archive.append(archive_messages(messages, read_subject(spark, data_dir, trips.TOPIC)), trips.TOPIC)
+    archive = Workspace.new(spark, "trip-archive").table("trips")
+    messages, subject = read_messages(spark, data_dir, trips.TOPIC), read_subject(spark, data_dir, trips.TOPIC)
+    archive.append(archive_messages(messages, subject, trips.FIELDS), trips.TOPIC)
     return archive.read()
 
 
 def run_message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the undecodable messages of all topics in a dead-letter table."""
-    table = AppendTable(spark, new_workspace(spark, "dead-letters"))
-    found = [dead_letters(open_topic(spark, data_dir, topic).read(), read_subject(spark, data_dir, topic)) for topic in MESSAGE_TABLES]
-    table.append(reduce(DataFrame.unionByName, found), "all-topics")
-    return table.read().select(*_ADDRESS, "reason", "schema_id", frame_hex(F.col("msg_value")).alias("value_hex"))
+    table = Workspace.new(spark, "dead-letters").table("messages")
+    table.append(_over_all_topics(spark, data_dir, dead_letters), "all-topics")
+    return table.read().select(*_ADDRESS, "reason", "schema_id", value_hex())
+
+
+def run_schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which schema versions the producers of each topic have used, and until when."""
+    return _over_all_topics(spark, data_dir, schema_version_usage)
 
 
 def run_messages_migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all topics under their latest schemas, so that old versions can be retired."""
-    workspace = new_workspace(spark, "migration")
-    quarantine = AppendTable(spark, f"{workspace}/quarantine")
-    targets = {topic: AppendTable(spark, f"{workspace}/{topic}") for topic in MESSAGE_TABLES}
+    work = Workspace.new(spark, "migration")
+    targets = {topic: work.table(topic) for topic in MESSAGE_TABLES}
     for topic, target in targets.items():
-        migrate_messages(open_topic(spark, data_dir, topic).read(), read_subject(spark, data_dir, topic), target, quarantine, topic)
+        messages, subject = read_messages(spark, data_dir, topic), read_subject(spark, data_dir, topic)
+        migrate_messages(messages, subject, target, work.table("dead-letters"), topic)
     migrated = reduce(DataFrame.unionByName, [target.read() for target in targets.values()])
-    return migrated.select(*_ADDRESS, "old_schema_id", frame_hex(F.col("msg_value")).alias("value_hex"))
+    return migrated.select(*_ADDRESS, "old_schema_id", value_hex())

@@ -12,20 +12,28 @@ from haulstream.functions.records import key_partition
 from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.sources.datasets import read_all_messages, read_table
 from haulstream.sources.topics import DEFAULT_PARTITIONS, MESSAGE_ID
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 
 def key_balance(rows: DataFrame, strategies: Mapping[str, Column], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """For each candidate key and each partition, empty ones included: the load that the key would put on it."""
-    keys = rows.select(*[key.alias(name) for name, key in strategies.items()]).unpivot([], list(strategies), "strategy", "key")
-    tally = keys.groupBy("strategy", "key").count()
+    keys = rows.select(*[key.alias(name) for name, key in strategies.items()])
+    tally = keys.unpivot([], list(strategies), "strategy", "key").groupBy("strategy", "key").count()
     loads = tally.groupBy("strategy", key_partition(F.col("key"), partitions).alias("msg_partition")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("key_count"), F.max("count").alias("top_key_rows")
     )
     slot = ["strategy", "msg_partition"]
-    slots = rows.sparkSession.range(partitions).select(F.explode(F.lit(list(strategies))), F.col("id").cast("int")).toDF(*slot)
+    slots = (
+        rows.sparkSession.range(partitions)
+        .select(F.explode(F.lit(list(strategies))), F.col("id").cast("int"))
+        .toDF(*slot)
+    )
     all_rows = F.sum("row_count").over(Window.partitionBy("strategy"))
-    return slots.join(loads, slot, "left").fillna(0).withColumn("load_ratio", F.try_divide(F.col("row_count") * partitions, all_rows))
+    return (
+        slots.join(loads, slot, "left")
+        .fillna(0)
+        .withColumn("load_ratio", F.try_divide(F.col("row_count") * partitions, all_rows))
+    )
 
 
 def order_key_balance(raw: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:

@@ -15,12 +15,14 @@ from haulstream.operators.keyed import latest_per_key
 from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.sources.datasets import read_all_messages, read_table
 from haulstream.sources.topics import DEFAULT_PARTITIONS, MESSAGE_ID, end_offsets, partition_by_key
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 PARTITION = ["topic", "msg_partition"]
 
 
-def delivery_audit(rows: DataFrame, topic: str, order: Sequence[str], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def delivery_audit(
+    rows: DataFrame, topic: str, order: Sequence[str], partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
     """Where each source row (``source_id``, ``msg_key``) lands in a new topic, unless it has a ``failed_field``."""
     rows = rows.withColumns({"topic": F.lit(topic), "delivered": F.isnull("failed_field")})
     placed = partition_by_key(rows.where(F.col("delivered")), partitions, order)
@@ -32,9 +34,13 @@ def delivery_audit(rows: DataFrame, topic: str, order: Sequence[str], partitions
 def audit_producers(trips_raw: DataFrame, orders_raw: DataFrame, product_table: DataFrame) -> DataFrame:
     """:func:`delivery_audit` for the three producers. It reads only keys and checked fields, and encodes nothing."""
     source_id = F.col("row_id").alias("source_id")
-    trip_rows = fill_required(null_tokens(trips_raw, ["vehicle_no", "trip_start_date"]), ["vehicle_no"], trips.PLACEHOLDER)
+    trip_rows = fill_required(
+        null_tokens(trips_raw, ["vehicle_no", "trip_start_date"]), ["vehicle_no"], trips.PLACEHOLDER
+    )
     trip_rows = trip_rows.select(
-        source_id, message_key(F.col("vehicle_no")).alias("msg_key"), first_null(["trip_start_date"]).alias("failed_field")
+        source_id,
+        message_key(F.col("vehicle_no")).alias("msg_key"),
+        first_null(["trip_start_date"]).alias("failed_field"),
     )
     order_rows = orders.prepare_orders(orders_raw, [source_id]).withColumn("failed_field", first_null([]))
     product_id = F.col("product_id")
@@ -51,7 +57,9 @@ def audit_producers(trips_raw: DataFrame, orders_raw: DataFrame, product_table:
 
 def topic_offset_audit(messages: DataFrame) -> DataFrame:
     """Per partition: messages, redeliveries, tombstones, and the gaps among its offsets."""
-    offsets = messages.groupBy(*MESSAGE_ID).agg(F.count("*").alias("copies"), (F.count("msg_value") == 0).alias("tombstone"))
+    offsets = messages.groupBy(*MESSAGE_ID).agg(
+        F.count("*").alias("copies"), (F.count("msg_value") == 0).alias("tombstone")
+    )
     scanned = ordered_scan(materialize(offsets), PARTITION, ["msg_offset"], previous=max_before(F.col("msg_offset")))
     gap = F.coalesce(F.col("msg_offset") - F.col("previous") - 1, F.lit(0))
     return scanned.groupBy(*PARTITION).agg(

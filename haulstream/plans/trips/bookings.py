@@ -28,7 +28,8 @@ def origin_daily_in_transit(trips: DataFrame) -> DataFrame:
     start, end = F.col("start_time"), F.col("end_time")
     reports = with_route(with_period(trips)).where(F.isnotnull("bookingid") & start.isNotNull())
     dates = F.array(start.cast("date"), F.when(end >= start, end.cast("date")))
-    bookings = latest_per_key(reports.select("bookingid", "row_id", "origin", dates.alias("dates")), ["bookingid"], ["row_id"])
+    reports = reports.select("bookingid", "row_id", "origin", dates.alias("dates"))
+    bookings = latest_per_key(reports, ["bookingid"], ["row_id"])
     days = (
         bookings.select("origin", F.posexplode("dates").alias("is_end", "activity_date"))
         .where(F.isnotnull("activity_date"))

@@ -9,11 +9,12 @@ from haulstream.feeds import trips
 from haulstream.functions.cells import MISSING_TOKENS
 from haulstream.sources import csv_files
 from haulstream.sources.datasets import read_subject, read_table
-from haulstream.sources.frames import encode_records, frame_hex
+from haulstream.sources.frames import encode_records, value_hex
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import AppendTable
-from haulstream.sources.topics import FileTopic, Topic
-from haulstream.workspace import new_workspace
+from haulstream.sources.tables import AppendSink
+from haulstream.sources.topics import Topic
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import new_path
 
 
 def scan_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def validate_trip_files(files: DataFrame) -> DataFrame:
 
 
 def publish_trips(
-    raw: DataFrame, topic: Topic, subject: Subject, quarantine: AppendTable, label: str, fault: Column | None = None
+    raw: DataFrame, topic: Topic, subject: Subject, quarantine: AppendSink, label: str, fault: Column | None = None
 ) -> None:
     """Publish export rows, which carry a ``source_position``, keyed by vehicle so that its reports stay in order.
 
@@ -62,7 +63,7 @@ def publish_trips(
     topic.publish(encode_records(accepted, subject.latest), label)
 
 
-def load_trips(raw: DataFrame, store: AppendTable, quarantine: AppendTable, label: str) -> None:
+def load_trips(raw: DataFrame, store: AppendSink, quarantine: AppendSink, label: str) -> None:
     """Backfill the store from an export by the rules of the live flow. Loading ``label`` again adds nothing."""
     accepted, rejected = trips.clean_trips(raw, ["row_id"])
     quarantine.append(rejected, label)
@@ -71,7 +72,7 @@ def load_trips(raw: DataFrame, store: AppendTable, quarantine: AppendTable, labe
 
 def run_trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read trip CSV files whose headers drift into one table."""
-    folder = new_workspace(spark, "trip-files")
+    folder = new_path(spark, "trip-files")
     csv_files.unpack_files(read_table(spark, data_dir, "trip_files"), folder)
     return scan_trip_files(spark, folder).select("file_id", "record_no", "overlong", *trips.FIELDS)
 
@@ -83,23 +84,23 @@ def run_trip_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_trips_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trip export and list the messages that the topic then holds."""
-    workspace = new_workspace(spark, "trips-publish")
-    topic = FileTopic(spark, f"{workspace}/{trips.TOPIC}", trips.TOPIC)
+    work = Workspace.new(spark, "trips-publish")
+    topic = work.topic(trips.TOPIC)
     raw = read_table(spark, data_dir, "trips_raw").withColumn("source_position", F.array("row_id"))
-    quarantine = AppendTable(spark, f"{workspace}/quarantine")
-    publish_trips(raw, topic, read_subject(spark, data_dir, trips.TOPIC), quarantine, "export")
-    return topic.read().select(
-        F.col("source_position")[0].alias("row_id"),
-        "msg_key",
-        "msg_partition",
-        "msg_offset",
-        frame_hex(F.col("msg_value")).alias("value_hex"),
-    )
+    publish_trips(raw, topic, read_subject(spark, data_dir, trips.TOPIC), work.table("rejects"), "export")
+    row_id = F.col("source_position")[0].alias("row_id")
+    return topic.read().select(row_id, "msg_key", "msg_partition", "msg_offset", value_hex())
 
 
 def run_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a trip store from the export and read it back."""
-    workspace = new_workspace(spark, "trips-load")
-    store = AppendTable(spark, f"{workspace}/trips")
-    load_trips(read_table(spark, data_dir, "trips_raw"), store, AppendTable(spark, f"{workspace}/quarantine"), "export")
+    work = Workspace.new(spark, "trips-load")
+    store = work.table("trips")
+    load_trips(read_table(spark, data_dir, "trips_raw"), store, work.table("rejects"), "export")
     return store.read()
+
+
+def run_trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trip rows that never reach the store, with their supplier and the reason."""
+    rejected = trips.clean_trips(read_table(spark, data_dir, "trips_raw")).rejected
+    return rejected.select("row_id", "bookingid", "supplierid", "trip_start_date", "reason")

@@ -9,7 +9,7 @@ from haulstream.feeds.trips import ROUTE, on_known_routes, read_trips
 from haulstream.operators.graph import connected_components, page_rank, shortest_paths
 from haulstream.operators.ranking import sort_by_metric
 from haulstream.plans.trips.routes import route_median_distances
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # Many different hired trucks are booked under plates that start like this, in any letter case.
 STAND_IN_PLATES = "(?i)^HIRED"
@@ -31,7 +31,9 @@ def route_network_components(trips: DataFrame) -> DataFrame:
     links = route_links(trips)
     members = connected_components(links)
     networks = members.join(_traffic(links), "node").groupBy("component").agg(
-        F.min("node").alias("network_name"), F.count("*").alias("network_size"), F.sum("outbound_trips").alias("network_trips")
+        F.min("node").alias("network_name"),
+        F.count("*").alias("network_size"),
+        F.sum("outbound_trips").alias("network_trips"),
     )
     return members.join(materialize(networks), "component").drop("component").withColumnRenamed("node", "location_name")
 
@@ -48,8 +50,9 @@ def route_shortest_distances(trips: DataFrame, source: str | None = None) -> Dat
     else:
         starts = trips.sparkSession.range(1).select(F.lit(source).alias("node"))
     # ``ceil`` would give a 64-bit integer, which a junk distance can overflow.
-    fraction = F.col("route_median_km") % 1
-    legs = routes.select(*ROUTE, F.col("route_median_km") - fraction + F.signum(fraction)).toDF("source", "target", "length")
+    median = F.col("route_median_km")
+    whole_km = median - median % 1 + F.signum(median % 1)
+    legs = routes.select(*ROUTE, whole_km).toDF("source", "target", "length")
     return shortest_paths(legs, starts).toDF("location_name", "total_km", "leg_count")
 
 

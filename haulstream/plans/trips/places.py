@@ -11,6 +11,8 @@ from haulstream.functions.geo import great_circle_km
 from haulstream.functions.records import nest_fields
 from haulstream.operators.nearest import nearest_site
 from haulstream.operators.spellings import match_spellings
+from haulstream.plans.trips.reports import route_delays
+from haulstream.staging import materialize
 
 
 def site_mentions(trips: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def trip_remaining_distance(trips: DataFrame) -> DataFrame:
         great_circle_km(F.col("point"), F.col("goal")).alias("remaining_km"),
         great_circle_km(F.col("start"), F.col("point")).alias("covered_km"),
     )
-    return distances.withColumn("progress_pct", F.try_divide("covered_km", F.col("covered_km") + F.col("remaining_km")) * 100)
+    whole_way = F.col("covered_km") + F.col("remaining_km")
+    return distances.withColumn("progress_pct", F.try_divide("covered_km", whole_way) * 100)
 
 
 def trip_nearest_site(trips: DataFrame, radius_km: float = 5.0) -> DataFrame:
@@ -51,6 +54,15 @@ def location_name_matching(trips: DataFrame) -> DataFrame:
     )
 
 
+def with_site_names(trips: DataFrame, names: DataFrame) -> DataFrame:
+    """Spell both ends of each trip as :func:`location_name_matching` says, so that no typo splits a route."""
+    variants = materialize(names.where("is_variant").select("location_name", "site_name"))
+    for end in ("origin_location", "destination_location"):
+        matched = trips.join(variants.withColumnRenamed("location_name", end), end, "left")
+        trips = matched.withColumn(end, F.coalesce("site_name", end)).select(*trips.columns)
+    return trips
+
+
 def run_trip_remaining_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each trip under way is from its destination."""
     return trip_remaining_distance(read_trips(spark, data_dir))
@@ -64,3 +76,9 @@ def run_trip_nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_location_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge misspelled and variant location names into one site each."""
     return location_name_matching(read_trips(spark, data_dir))
+
+
+def run_route_delays_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the delays of every route after merging the spellings of its sites."""
+    trips = read_trips(spark, data_dir)
+    return route_delays(with_site_names(trips, location_name_matching(trips)))

@@ -25,6 +25,7 @@ def trip_field_profile(raw: DataFrame) -> DataFrame:
     field, cell = F.col("field_name"), F.col("cell")
     missing = cell.isNull() | cell.isin(*MISSING_TOKENS)
     is_value = ~missing & (cell != feed.PLACEHOLDER)
+    is_typed = field.isin(*feed.NUMBERS, *feed.POINTS, *feed.TIMES)
     unreadable = (
         F.when(field.isin(*feed.NUMBERS), parse_number(cell).isNull())
         .when(field.isin(*feed.POINTS), parse_point(cell).isNull())
@@ -40,7 +41,7 @@ def trip_field_profile(raw: DataFrame) -> DataFrame:
         cells_where(is_value).alias("value_cells"),
         F.count_if(is_value).alias("distinct_values"),
         F.max(F.when(is_value, F.length(cell))).alias("max_chars"),
-        F.when(field.isin(*feed.NUMBERS, *feed.POINTS, *feed.TIMES), cells_where(is_value & unreadable)).alias("invalid_cells"),
+        F.when(is_typed, cells_where(is_value & unreadable)).alias("invalid_cells"),
     )
 
 

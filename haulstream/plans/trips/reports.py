@@ -9,7 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulstream.feeds.trips import DELAYED, DISTANCE, NO_STATUS, ROUTE, is_delayed, read_trips, start_month, with_route
+from haulstream.feeds.trips import (
+    DELAYED,
+    DISTANCE,
+    NO_STATUS,
+    ROUTE,
+    group_by_route,
+    is_delayed,
+    read_trips,
+    start_month,
+)
 from haulstream.functions.numbers import percentage, round_cents
 from haulstream.functions.records import default_label, nest_fields
 from haulstream.operators.ranking import top_k
@@ -90,7 +99,7 @@ def supplier_stats(trips: DataFrame, limit: int = 100) -> DataFrame:
 
 def route_delays(trips: DataFrame) -> DataFrame:
     """Trips, delays and mean distance of every directed route. Works on streams."""
-    return with_route(trips).groupBy(*ROUTE).agg(
+    return group_by_route(trips).agg(
         *delay_counts(),
         percentage(delayed_count(), trip_count()).alias("delay_intensity_percentage"),
         mean_distance().alias("average_distance"),
@@ -108,11 +117,11 @@ def route_delay_intensity(trips: DataFrame, limit: int = 100, nested: bool = Fal
 
 def fleet_efficiency(trips: DataFrame, limit: int = 10, nested: bool = False) -> DataFrame:
     """Distances by market type, longest mean first; ``nested`` puts the extremes into one ``distance_range``."""
-    markets = trips.groupBy("markettype").agg(
+    markets = trips.groupBy(F.col("markettype").alias("market_type")).agg(
         round_cents(mean_distance()).alias("avg_distance_km"), trip_count().alias("trip_count"), *distance_extremes()
     )
-    report = top_k(markets, "avg_distance_km", ["markettype"], limit)
-    report = report.withColumn("markettype", default_label(F.col("markettype"))).withColumnRenamed("markettype", "market_type")
+    ranked = top_k(markets, "avg_distance_km", ["market_type"], limit)
+    report = ranked.withColumn("market_type", default_label(F.col("market_type")))
     if not nested:
         return report
     extremes = nest_fields(min="min_distance", max="max_distance")
@@ -135,7 +144,12 @@ def trip_report_rollup(trips: DataFrame) -> DataFrame:
         F.try_divide(F.sum("distance"), F.sum("measured")).alias("avg_distance"),
     )
     return cube.select(
-        *dimensions, *dimensions.values(), "total_trips", "delayed_trips", delay_percentage().alias("delay_pct"), "avg_distance"
+        *dimensions,
+        *dimensions.values(),
+        "total_trips",
+        "delayed_trips",
+        delay_percentage().alias("delay_pct"),
+        "avg_distance",
     )
 
 

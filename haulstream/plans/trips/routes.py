@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.feeds.trips import DISTANCE, ROUTE, completed, on_known_routes, read_trips, transit_hours, with_route
+from haulstream.feeds.trips import (
+    DISTANCE,
+    ROUTE,
+    completed,
+    group_by_route,
+    on_known_routes,
+    read_trips,
+    transit_hours,
+    with_route,
+)
 from haulstream.functions.numbers import percentage
 from haulstream.operators.quantiles import exact_quantiles, interpolated
 from haulstream.operators.ranking import top_k, top_k_per_group
 from haulstream.plans.trips.reports import delay_counts, delay_percentage
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 
 def route_excess_delays(trips: DataFrame, limit: int = 100) -> DataFrame:
@@ -18,7 +27,7 @@ def route_excess_delays(trips: DataFrame, limit: int = 100) -> DataFrame:
 
     Ranking by percentage fills up with routes that had one trip, which was late; this ranking does not.
     """
-    routes = materialize(with_route(trips).groupBy(*ROUTE).agg(*delay_counts()))
+    routes = materialize(group_by_route(trips).agg(*delay_counts()))
     all_trips, all_delayed = routes.agg(F.sum("total_trips"), F.sum("delayed_trips")).first()
     total, delayed = F.col("total_trips"), F.col("delayed_trips")
     # The excess times the number of all trips is a whole number, so rounding cannot reorder near ties.
@@ -30,11 +39,15 @@ def route_excess_delays(trips: DataFrame, limit: int = 100) -> DataFrame:
 def route_best_suppliers(trips: DataFrame, per_route: int = 3, min_trips: int = 5) -> DataFrame:
     """The most punctual suppliers of each route among those with ``min_trips`` on it, beside the route's own rate."""
     offers = materialize(on_known_routes(trips).groupBy(*ROUTE, "supplierid").agg(*delay_counts()))
-    routes = offers.groupBy(*ROUTE).agg(percentage(F.sum("delayed_trips"), F.sum("total_trips")).alias("route_delay_pct"))
+    routes = offers.groupBy(*ROUTE).agg(
+        percentage(F.sum("delayed_trips"), F.sum("total_trips")).alias("route_delay_pct")
+    )
     candidates = offers.where(F.isnotnull("supplierid") & (F.col("total_trips") >= min_trips))
     order = [F.asc("delay_pct"), F.desc("total_trips"), F.asc("supplierid")]
     best = top_k_per_group(candidates.withColumn("delay_pct", delay_percentage()), ROUTE, order, per_route)
-    return best.join(routes, list(ROUTE)).select(*ROUTE, "rank_no", "supplierid", "total_trips", "delay_pct", "route_delay_pct")
+    return best.join(routes, list(ROUTE)).select(
+        *ROUTE, "rank_no", "supplierid", "total_trips", "delay_pct", "route_delay_pct"
+    )
 
 
 def route_transit_percentiles(trips: DataFrame) -> DataFrame:

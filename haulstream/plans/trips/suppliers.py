@@ -9,8 +9,7 @@ from haulstream.feeds.trips import read_trips, start_month
 from haulstream.functions.numbers import percentage
 from haulstream.functions.times import month_number
 from haulstream.plans.trips.reports import delay_counts, delay_percentage, trip_count
-from haulstream.sources.tables import AppendTable
-from haulstream.workspace import new_workspace
+from haulstream.sources.workspace import Workspace
 
 # 4,096 registers: a sketch of at most 4 KB with a standard error of 1.6 %.
 _SKETCH_BITS = 12
@@ -67,6 +66,6 @@ def run_supplier_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_supplier_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly fleet summaries and estimate each supplier's vehicles and bookings from them."""
-    summaries = AppendTable(spark, new_workspace(spark, "fleet-summaries"))
+    summaries = Workspace.new(spark, "supplier-fleet").table("summaries")
     summaries.append(fleet_summaries(read_trips(spark, data_dir)), "export")
     return fleet_estimates(summaries.read())

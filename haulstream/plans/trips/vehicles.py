@@ -12,7 +12,7 @@ from haulstream.functions.numbers import percentage
 from haulstream.functions.times import MICROS_PER_HOUR, micros_between
 from haulstream.operators.keyed import latest_per_key
 from haulstream.operators.ordered import max_before, ordered_scan, previous_row, running_sum
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 
 def vehicle_runs(trips: DataFrame, *columns: str) -> DataFrame:
@@ -54,7 +54,11 @@ def vehicle_double_bookings(trips: DataFrame) -> DataFrame:
     )
     is_start = F.col("is_start")
     counted = ordered_scan(
-        events, ["vehicle_no"], ["time", "is_start", "bookingid"], starts=running_sum(is_start), ends=running_sum(1 - is_start)
+        events,
+        ["vehicle_no"],
+        ["time", "is_start", "bookingid"],
+        starts=running_sum(is_start),
+        ends=running_sum(1 - is_start),
     )
     overlaps = F.sum(F.when(is_start == 1, -F.col("ends")).otherwise(F.col("starts"))) - 1
     return (

@@ -1,4 +1,4 @@
-"""Avro's binary encoding of flat records, applied to one Arrow batch inside a Spark task.
+"""Decoding the flat Avro records of one Arrow batch, inside a Spark task.
 
 Each step handles one field for all rows of the batch, so Python never loops over rows. A layout is a sequence
 of ``(name, primitive type, union branches)``. The module imports nothing from the package, because it travels
@@ -25,22 +25,6 @@ _UTF8 = (
 )
 
 
-def encode(columns: Sequence[pa.Array], layout: Layout) -> pa.Array:
-    """One record body per row; null where a required field is null."""
-    nothing = pa.scalar(b"", pa.large_binary())
-    parts = []
-    for values, (_, kind, union) in zip(columns, layout):
-        body = _encode_values(values, kind)
-        if "null" in union:
-            absent = values.is_null().to_numpy(zero_copy_only=False)
-            parts.append(_varints(np.where(absent, union.index("null"), union.index(kind))))
-            parts.extend(pc.if_else(absent, nothing, part) for part in body)
-        else:
-            branch = pa.scalar(b"\0" if union else b"", pa.large_binary())
-            parts.extend([pc.if_else(pc.or_(values.is_valid(), kind == "null"), branch, None), *body])
-    return pc.binary_join_element_wise(*parts, nothing).cast(pa.binary())
-
-
 def decode(schema_ids: pa.Array, bodies: pa.Array, writers: dict[int, Layout], wanted: pa.StructType) -> pa.Array:
     """Read each body by the layout of its schema id; null unless it holds a whole, valid record.
 
@@ -59,29 +43,6 @@ def decode(schema_ids: pa.Array, bodies: pa.Array, writers: dict[int, Layout], w
     return pa.concat_arrays(records).take(places)
 
 
-def _encode_values(values: pa.Array, kind: str) -> list[pa.Array]:
-    if kind == "null":
-        return []
-    if kind in ("int", "long"):
-        return [_varints(values.fill_null(0).to_numpy())]
-    if kind in _FIXED_WIDTH:
-        numbers = values.fill_null(pa.scalar(0).cast(values.type)).to_numpy(zero_copy_only=False)
-        numbers = numbers.astype(_FIXED_WIDTH[kind])
-        return [_slices(numbers, np.arange(len(values) + 1) * numbers.itemsize)]
-    return [_varints(pc.binary_length(values).fill_null(0).to_numpy()), values.cast(pa.large_binary())]
-
-
-def _varints(numbers: np.ndarray) -> pa.Array:
-    """Zigzag numbers in groups of seven bits, lowest first; the eighth bit says that more follow."""
-    numbers = numbers.astype(np.int64)
-    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
-    rest = zigzag[:, None] >> np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
-    used = rest > 0
-    used[:, 0] = True
-    groups = (rest & 0x7F).astype(np.uint8) | ((rest > 0x7F).astype(np.uint8) << 7)
-    return _slices(groups[used], np.append(0, used.sum(axis=1).cumsum()))
-
-
 def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes between successive bounds, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from haulstream.functions.records import key_partition
 from haulstream.operators.keyed import latest_per_key
@@ -31,7 +32,7 @@ def table_snapshot(
     Filters on the result, such as that of an incremental extract, are evaluated by the database.
     """
 
-    def reader():
+    def reader() -> DataFrameReader:
         return spark.read.format("jdbc").options(url=url, preferTimestampNTZ=True, **(options or {}))
 
     bounds = f"SELECT MIN({id_column}) AS lowest, MAX({id_column}) AS highest FROM {table}"
@@ -79,7 +80,9 @@ class ConnectorTable:
 class KafkaTopic:
     """A topic on a Kafka cluster. Spark's Kafka sink delivers at least once, so labels are not recorded."""
 
-    def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str], partitions: int = DEFAULT_PARTITIONS):
+    def __init__(
+        self, spark: SparkSession, name: str, options: Mapping[str, str], partitions: int = DEFAULT_PARTITIONS
+    ):
         self.spark = spark
         self.name = name
         self.partitions = partitions
@@ -87,7 +90,8 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
         """Send messages, in source order within each partition."""
-        to_kafka_records(messages, self.partitions).write.format("kafka").options(topic=self.name, **self._options).save()
+        records = to_kafka_records(messages, self.partitions)
+        records.write.format("kafka").options(topic=self.name, **self._options).save()
 
     def read(self) -> DataFrame:
         """The envelopes of all retained messages."""
@@ -97,18 +101,25 @@ class KafkaTopic:
         """A stream of envelopes. The Kafka source fixes the start position in the checkpoint by itself."""
         return from_kafka_records(self._load(self.spark.readStream.option("startingOffsets", start)))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.format("kafka").options(subscribe=self.name, includeHeaders=True, **self._options).load()
 
 
 def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
     """Rows for Spark's Kafka sink. A broker keeps order only per sender, so one task feeds each partition."""
-    position = F.struct(F.lit(_POSITION_HEADER).alias("key"), F.to_json("source_position").cast("binary").alias("value"))
+    position = F.struct(
+        F.lit(_POSITION_HEADER).alias("key"), F.to_json("source_position").cast("binary").alias("value")
+    )
     return (
         messages.withColumn("partition", key_partition(F.col("msg_key"), partitions))
         .repartitionById(partitions, "partition")
         .sortWithinPartitions("source_position")
-        .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "partition", F.array(position).alias("headers"))
+        .select(
+            F.col("msg_key").alias("key"),
+            F.col("msg_value").alias("value"),
+            "partition",
+            F.array(position).alias("headers"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from haulstream.operators.cleaning import null_tokens
 from haulstream.operators.ordered import ordered_scan, row_number, running_sum
 from haulstream.session import temporary_defaults
-from haulstream.workspace import materialize
+from haulstream.staging import materialize
 
 # A file up to this size is cut by one task without a shuffle. Larger ones are read in blocks by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -53,7 +53,8 @@ def csv_scan(
     """Read CSV files into one table of ``fields``, matched by exact header name or by ``aliases``.
 
     Absent fields and missing cells are null. Each row also has ``file_path``, ``file_id``, ``record_no``,
-    ``overlong`` (more cells than the header) and ``absent_fields`` (those that its header lacks).
+    ``overlong`` (more cells than the header), ``absent_fields`` (those that its header lacks) and
+    ``source_position`` (its place among the records of all files).
     """
     with quick_listing(spark):
         files = _reader(spark).format("binaryFile").load(paths)
@@ -68,6 +69,8 @@ def csv_scan(
         "record_no",
         (F.size("cells") > F.size("header")).alias("overlong"),
         "absent_fields",
+        # The path only separates files that share an id.
+        F.array("file_id", F.xxhash64("file_path"), "record_no").alias("source_position"),
         *[field_cell(number).alias(name) for number, name in enumerate(fields)],
     )
     return null_tokens(table, fields)
@@ -96,11 +99,6 @@ def layout_fault(required: Sequence[str]) -> Column:
     return F.coalesce(F.concat(F.lit("absent:"), absent), F.when(F.col("overlong"), "overlong"))
 
 
-def record_position() -> Column:
-    """A row's place among all files. The path only separates files that share an id."""
-    return F.array("file_id", F.xxhash64("file_path"), "record_no")
-
-
 def _with_header(files: DataFrame, line: Column, fields: Sequence[str], aliases: Mapping[str, str] | None) -> DataFrame:
     """Read the header once per file: its names, the first place of each field in it, and the fields it lacks."""
 
@@ -139,7 +137,9 @@ def _assemble_records(lines: DataFrame, fields: Sequence[str], aliases: Mapping[
     first_lines = records.groupBy(*_FILE).agg(F.min_by("value", "line_no").alias("value"))
     headers = materialize(_with_header(first_lines, line, fields, aliases).drop("value"))
     numbered = ordered_scan(records, _FILE, ["line_no"], number=row_number()).where(F.col("number") > 1)
-    return numbered.join(headers, _FILE).select(*headers.columns, (F.col("number") - 1).alias("record_no"), _cells(line))
+    return numbered.join(headers, _FILE).select(
+        *headers.columns, (F.col("number") - 1).alias("record_no"), _cells(line)
+    )
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

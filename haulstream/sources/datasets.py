@@ -27,7 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def open_topic(spark: SparkSession, data_dir: str, topic: str) -> FileTopic:
     """One topic of a data folder."""
-    return FileTopic(spark, table_path(data_dir, MESSAGE_TABLES[topic]), topic)
+    opened = FileTopic(spark, table_path(data_dir, MESSAGE_TABLES[topic]), topic)
+    if not opened.folder.exists():
+        raise FileNotFoundError(opened.folder.path)
+    return opened
+
+
+def read_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """The messages of one topic, as they were delivered."""
+    return open_topic(spark, data_dir, topic).read()
 
 
 def read_all_messages(spark: SparkSession, data_dir: str) -> DataFrame:

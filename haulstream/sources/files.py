@@ -26,22 +26,31 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._hadoop_path(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
+        """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether anything is at the folder's path."""
+        return self._fs.exists(self._root)
+
     def create(self) -> None:
-        self._fs.mkdirs(self._hadoop_path(self.path))
+        """Make the folder, unless something is at its path already."""
+        if not self.exists():
+            self._fs.mkdirs(self._root)
 
     def has(self, name: str) -> bool:
+        """Whether the entry exists."""
         return self._fs.exists(self._locate(name))
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``."""
-        if not self._fs.exists(self._hadoop_path(self.path)):
+        if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path(self.path)))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if name.startswith(prefix))
 
     @contextmanager
@@ -56,6 +65,7 @@ class Folder:
             raise FileExistsError(f"Could not commit {self.child(name)}; is another job writing there?")
 
     def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._fs.open(self._locate(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

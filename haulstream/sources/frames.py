@@ -1,7 +1,7 @@
 """Tables to messages and back. A frame is byte 0, a four-byte big-endian schema id and an Avro record.
 
-Framing and the sorting out of bad messages are column expressions. Only record bodies pass through Arrow,
-because PySpark ships without the Avro module.
+PySpark ships without its Avro module. Framing, encoding and the sorting out of bad messages are therefore built
+from column expressions, and only the decoding of record bodies passes through Arrow.
 """
 
 from __future__ import annotations
@@ -14,23 +14,24 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from haulstream.operators.cleaning import Split
-from haulstream.sources import avro
+from haulstream.sources import avro_reader
+from haulstream.sources.avro_writer import record_body
 from haulstream.sources.registry import RecordSchema, Subject
+from haulstream.sources.topics import MESSAGE_ID
 
 # Ships the module with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro)
+cloudpickle.register_pickle_by_value(avro_reader)
 
 MAGIC = b"\x00"
 HEADER_BYTES = 5
-DEAD_LETTER_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_time", "msg_key", "reason", "schema_id", "msg_value")
 
 
-def frame_hex(value: Column) -> Column:
-    """The bytes of a message as lower-case hex."""
-    return F.lower(F.hex(value))
+def value_hex() -> Column:
+    """The bytes of a message as lower-case hex, for listings."""
+    return F.lower(F.hex("msg_value")).alias("value_hex")
 
 
 def frame_schema_id(value: Column) -> Column:
@@ -39,23 +40,16 @@ def frame_schema_id(value: Column) -> Column:
     return F.when(is_frame, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long"))
 
 
-def encode_records(rows: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Replace the schema's fields by their frame, ``msg_value``. It is null if a required field is."""
-    layout = [astuple(field) for field in schema.fields]
+def record_frame(schema: RecordSchema, columns: Sequence[str]) -> Column:
+    """The frame of a row with these columns. It is null if a required field is."""
+    if absent := [name for name in schema.required if name not in columns]:
+        raise ValueError(f"Schema {schema.id} requires columns that the rows lack: {', '.join(absent)}")
+    return F.concat(F.lit(MAGIC + schema.id.to_bytes(4, "big")), record_body(schema, columns))
 
-    @F.arrow_udf(BinaryType())
-    def avro_body(record: pa.Array) -> pa.Array:
-        return avro.encode(record.flatten(), layout)
 
-    present = set(rows.columns)
-    if absent := [name for name in schema.required if name not in present]:
-        raise ValueError(f"Schema {schema.id} requires columns that the rows lack: {', '.join(absent)}")
-    record = ", ".join(
-        f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.spark_type}) AS `{field.name}`"
-        for field in schema.fields
-    )
-    header = F.lit(MAGIC + schema.id.to_bytes(4, "big"))
-    return rows.withColumn("msg_value", F.concat(header, avro_body(F.expr(f"struct({record})")))).drop(*schema.names)
+def encode_records(rows: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Replace the schema's fields by their frame, ``msg_value``."""
+    return rows.withColumn("msg_value", record_frame(schema, rows.columns)).drop(*schema.names)
 
 
 def skip_empty(messages: DataFrame) -> DataFrame:
@@ -76,7 +70,7 @@ def align_to_latest(messages: DataFrame, subject: Subject, fields: Sequence[str]
 
     @F.arrow_udf(record_type)
     def avro_record(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
-        return avro.decode(schema_ids, bodies, writers, wanted)
+        return avro_reader.decode(schema_ids, bodies, writers, wanted)
 
     value, schema_id = F.col("msg_value"), F.col("schema_id")
     # Marked non-deterministic so that the optimizer does not decode a second time for a pushed-down filter.
@@ -95,12 +89,13 @@ def align_to_latest(messages: DataFrame, subject: Subject, fields: Sequence[str]
     )
 
 
-def split_unreadable(aligned: DataFrame) -> Split:
+def split_dead_letters(aligned: DataFrame) -> Split:
     """Split the output of :func:`align_to_latest` into records and dead letters, which keep their bytes."""
-    readable = skip_empty(aligned).where(F.isnull("reason")).drop("reason")
-    return Split(readable, aligned.where(F.isnotnull("reason")).select(*DEAD_LETTER_COLUMNS))
+    records = skip_empty(aligned).where(F.isnull("reason")).drop("reason", "msg_value")
+    dead = aligned.where(F.isnotnull("reason"))
+    return Split(records, dead.select(*MESSAGE_ID, "msg_time", "msg_key", "reason", "schema_id", "msg_value"))
 
 
 def decode_records(messages: DataFrame, subject: Subject, fields: Sequence[str] | None = None) -> DataFrame:
     """The readable messages, with their record in place of their bytes."""
-    return split_unreadable(align_to_latest(skip_empty(messages), subject, fields)).accepted.drop("msg_value")
+    return split_dead_letters(align_to_latest(skip_empty(messages), subject, fields)).accepted

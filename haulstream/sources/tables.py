@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,22 @@ from haulstream.operators.keyed import keyed_upsert, latest_per_key, matching_ke
 from haulstream.sources.files import Folder
 
 
+class AppendSink(Protocol):
+    """Where a job can append rows: an :class:`AppendTable`, or a table behind a connector."""
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the rows as the batch ``label``."""
+
+
+class UpsertSink(Protocol):
+    """Where a job can write rows by key: a :class:`KeyedTable`, or a table behind a connector."""
+
+    keys: list[str]
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Overwrite or add the rows by key."""
+
+
 def checked_label(label: str) -> str:
     """The label, provided that it is safe as part of a folder name."""
     if not re.fullmatch(r"[\w.-]+", label):
@@ -102,7 +118,9 @@ class KeyedTable:
         """Whether anything has been written, or had been before the batch ``before``."""
         return bool(self._live(before))
 
-    def read(self, matching: DataFrame | None = None, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, before: str | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or those that were current before the batch ``before`` was written.
 
         ``matching`` holds some of the key columns, and narrows the table before its versions are merged. A table

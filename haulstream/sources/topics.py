@@ -7,7 +7,7 @@ such as file and line; it is null in messages from other producers.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,11 +50,13 @@ def log_position() -> Column:
 
 
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """Keep one row per message. On a stream this remembers offsets, so copies may be any time apart."""
-    return messages.dropDuplicates([name for name in MESSAGE_ID if name in messages.columns])
+    """Keep one row per message."""
+    return messages.dropDuplicates(list(MESSAGE_ID))
 
 
-def partition_by_key(messages: DataFrame, partitions: int, order: Sequence[str], at_most: int | None = None) -> DataFrame:
+def partition_by_key(
+    messages: DataFrame, partitions: int, order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Add ``msg_partition`` from the key, and ``msg_offset`` counting from 0 within it in ``order``."""
     placed = messages.withColumn("msg_partition", key_partition(F.col("msg_key"), partitions))
     numbered = ordered_scan(placed, ["msg_partition"], order, at_most=at_most, msg_offset=row_number())
@@ -81,30 +83,33 @@ class FileTopic:
         if checked_label(label) in {name.split("-", 2)[2] for name in batches}:
             return
         ends = self.folder.read_json(f"{batches[-1]}/_ends.json") if batches else {}
-        envelopes = partition_by_key(
-            messages.select("msg_key", "msg_value", "source_position"), self.partitions, ["source_position"], at_most
-        ).withColumns(
+        messages = messages.select("msg_key", "msg_value", "source_position")
+        envelopes = partition_by_key(messages, self.partitions, ["source_position"], at_most).withColumns(
             {
                 "topic": F.lit(self.name),
                 "msg_offset": F.col("msg_offset") + _offset_of_partition(ends),
-                "msg_time": time_literal(datetime.now(timezone.utc).replace(tzinfo=None)),
+                "msg_time": time_literal(datetime.now(UTC).replace(tzinfo=None)),
             }
         )
+        # Each batch notes where every partition ends after it, so the next one need not read the log.
         written = Observation()
-        new_ends = [F.expr(f"max(if(msg_partition = {p}, msg_offset + 1, NULL)) AS `{p}`") for p in range(self.partitions)]
+        partition, end = F.col("msg_partition"), F.col("msg_offset") + 1
+        new_ends = [F.max(F.when(partition == each, end)).alias(str(each)) for each in range(self.partitions)]
         number = int(batches[-1].split("-")[1]) + 1 if batches else 0
         with self.folder.staged(f"batch-{number:010d}-{label}") as hidden:
             envelopes.observe(written, *new_ends).write.parquet(self.folder.child(hidden))
-            ends.update({partition: end for partition, end in written.get.items() if end is not None})
+            ends |= {each: offset for each, offset in written.get.items() if offset is not None}
             self.folder.write_json(f"{hidden}/_ends.json", ends)
 
     def read(self) -> DataFrame:
         """The envelopes of all messages so far."""
-        return self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(self._existing_path())
+        self.folder.create()
+        return self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
         """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
-        stream = stream_files(self.spark, self._existing_path(), "parquet", ENVELOPE)
+        self.folder.create()
+        stream = stream_files(self.spark, self.folder.path, "parquet", ENVELOPE)
         skipped = self._start_position(Folder(self.spark, checkpoint), start)
         return stream.where(F.col("msg_offset") >= _offset_of_partition(skipped)) if skipped else stream
 
@@ -118,11 +123,6 @@ class FileTopic:
             checkpoint.write_json("start.json", {row.msg_partition: row.end_offset for row in ends})
         return checkpoint.read_json("start.json")
 
-    def _existing_path(self) -> str:
-        if not self.folder.has(""):
-            self.folder.create()
-        return self.folder.path
-
 
 def _offset_of_partition(offsets: Mapping[str, int]) -> Column:
     """The offset listed for the row's partition; 0 if there is none."""

@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulstream.session import temporary_defaults
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session falls back to a temporary one."""
@@ -23,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for the tables and checkpoints of one run."""
+def new_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -34,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets later passes prune columns, and gives the planner the true size, so
     that it broadcasts the result only if it really is small.
     """
-    path = new_workspace(rows.sparkSession, "stage")
+    path = new_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -49,8 +51,9 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while the block writes them to several places. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing rows that are read only twice takes longer than it saves.
+    with temporary_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

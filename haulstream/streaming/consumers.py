@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.feeds import orders, products, trips
 from haulstream.functions.records import document_id
-from haulstream.plans.orders.ingest import order_table, upsert_messages
-from haulstream.sources.frames import align_to_latest, split_unreadable
-from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log
-from haulstream.sources.topics import MESSAGE_ID, drop_redeliveries
+from haulstream.plans.orders.ingest import check_messages, order_table, upsert_checked
+from haulstream.sources.frames import align_to_latest, split_dead_letters
+from haulstream.sources.tables import AppendSink, AppendTable, UpsertSink, json_lines_log
+from haulstream.sources.topics import MESSAGE_ID
+from haulstream.sources.workspace import Workspace
 from haulstream.streaming.subscription import Subscription, subscribe
-from haulstream.workspace import new_workspace
 
 # The keys of a line in the product log, and their types.
 PRODUCT_LOG_KEYS = {"id": "bigint", "name": "string", "category": "string", "price": "double", "last_updated": "string"}
@@ -24,59 +24,60 @@ def product_log(spark: SparkSession, path: str) -> AppendTable:
     return json_lines_log(spark, path, ", ".join(f"{key} {kind}" for key, kind in PRODUCT_LOG_KEYS.items()))
 
 
-def consume_trips(subscription: Subscription, store: AppendTable, quarantine: AppendTable) -> StreamingQuery:
+def consume_trips(subscription: Subscription, store: AppendSink, quarantine: AppendSink) -> StreamingQuery:
     """Append every trip message to the store once, enriched and under a document id."""
 
     def write(batch: DataFrame, label: str) -> None:
-        records, unreadable = split_unreadable(batch)
-        quarantine.append(unreadable, label)
+        records, dead_letters = split_dead_letters(batch)
+        quarantine.append(dead_letters, label)
         doc_id = document_id(*map(F.col, MESSAGE_ID)).alias("doc_id")
         store.append(trips.enrich_trips(records.select("msg_partition", "msg_offset", doc_id, *trips.FIELDS)), label)
 
-    messages = drop_redeliveries(subscription.messages())
+    messages = subscription.once_each(subscription.messages())
     return subscription.run(align_to_latest(messages, subscription.subject, trips.FIELDS), write)
 
 
-def consume_orders(subscription: Subscription, table: KeyedTable, quarantine: AppendTable) -> StreamingQuery:
+def consume_orders(subscription: Subscription, table: UpsertSink, quarantine: AppendSink) -> StreamingQuery:
     """Upsert every valid order message into the order table."""
 
     def write(batch: DataFrame, label: str) -> None:
-        upsert_messages(batch, subscription.subject, table, quarantine, label)
+        upsert_checked(batch, table, quarantine, label)
 
-    return subscription.run(drop_redeliveries(subscription.messages()), write)
+    messages = subscription.once_each(subscription.messages())
+    return subscription.run(check_messages(messages, subscription.subject), write)
 
 
-def consume_products(subscription: Subscription, log: AppendTable, quarantine: AppendTable) -> StreamingQuery:
+def consume_products(subscription: Subscription, log: AppendSink, quarantine: AppendSink) -> StreamingQuery:
     """Append every product change to the log once, repriced."""
 
     def write(batch: DataFrame, label: str) -> None:
-        records, unreadable = split_unreadable(batch)
-        quarantine.append(unreadable, label)
+        records, dead_letters = split_dead_letters(batch)
+        quarantine.append(dead_letters, label)
         log.append(products.reprice_products(records).select(*products.FIELDS).toDF(*PRODUCT_LOG_KEYS), label)
 
-    messages = drop_redeliveries(subscription.messages())
+    messages = subscription.once_each(subscription.messages())
     return subscription.run(align_to_latest(messages, subscription.subject, products.FIELDS), write)
 
 
 def run_trips_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the trip topic into a trip store."""
-    workspace = new_workspace(spark, "trips-consume")
-    store = AppendTable(spark, f"{workspace}/trips")
-    consume_trips(subscribe(spark, data_dir, trips.TOPIC, workspace), store, AppendTable(spark, f"{workspace}/quarantine"))
+    work = Workspace.new(spark, "trips-consume")
+    store = work.table("trips")
+    consume_trips(subscribe(work, data_dir, trips.TOPIC), store, work.table("dead-letters"))
     return store.read()
 
 
 def run_orders_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the order topic into a table keyed by order."""
-    workspace = new_workspace(spark, "orders-consume")
-    table = order_table(spark, f"{workspace}/orders")
-    consume_orders(subscribe(spark, data_dir, orders.TOPIC, workspace), table, AppendTable(spark, f"{workspace}/quarantine"))
+    work = Workspace.new(spark, "orders-consume")
+    table = order_table(spark, work.path("orders"))
+    consume_orders(subscribe(work, data_dir, orders.TOPIC), table, work.table("dead-letters"))
     return table.read()
 
 
 def run_products_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the product topic into a repriced JSON Lines log."""
-    workspace = new_workspace(spark, "products-consume")
-    log = product_log(spark, f"{workspace}/log")
-    consume_products(subscribe(spark, data_dir, products.TOPIC, workspace), log, AppendTable(spark, f"{workspace}/quarantine"))
+    work = Workspace.new(spark, "products-consume")
+    log = product_log(spark, work.path("log"))
+    consume_products(subscribe(work, data_dir, products.TOPIC), log, work.table("dead-letters"))
     return log.read().toDF(*products.FIELDS)

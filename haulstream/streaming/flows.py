@@ -21,86 +21,85 @@ from haulstream.sources.datasets import read_subject, read_table
 from haulstream.sources.files import stream_files
 from haulstream.sources.polling import Poller, PollSource
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import AppendTable, KeyedTable
-from haulstream.sources.topics import FileTopic, Topic
+from haulstream.sources.tables import AppendSink, UpsertSink
+from haulstream.sources.topics import Topic
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 from haulstream.streaming.consumers import consume_orders, consume_products, consume_trips, product_log
 from haulstream.streaming.subscription import Subscription, start_stream
-from haulstream.workspace import cached, new_workspace
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Callable[[list[str], str], None]) -> None:
-    """Call ``handle(paths, label)`` for batches of the files under ``folder`` that the checkpoint has not seen."""
+    """Call ``handle(paths, label)`` for bounded batches of the files that the checkpoint has not seen yet."""
 
     def process(batch: DataFrame, label: str) -> None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()]
         if paths:
             handle(paths, label)
 
     with csv_files.quick_listing(spark):
-        files = stream_files(spark, folder, "binaryFile", _FILE_LISTING)
-        start_stream(files.select("path"), process, checkpoint)
+        start_stream(stream_files(spark, folder, "binaryFile", _FILE_LISTING).select("path"), process, checkpoint)
 
 
-def trip_flow(source: str, topic: Topic, store: AppendTable, subject: Subject, state: str) -> None:
+def trip_flow(source: str, topic: Topic, store: AppendSink, subject: Subject, state: str) -> None:
     """Trip CSV files in the folder ``source``: clean, publish, consume, enrich and append to the store."""
-    spark = topic.spark
-    rejects = AppendTable(spark, f"{state}/rejects")
+    work = Workspace(topic.spark, state)
 
     def publish(paths: list[str], label: str) -> None:
-        with cached(scan_trip_files(spark, paths).withColumn("source_position", csv_files.record_position())) as records:
-            publish_trips(records, topic, subject, rejects, label, csv_files.layout_fault(subject.latest.required))
+        fault = csv_files.layout_fault(subject.latest.required)
+        with cached(scan_trip_files(work.spark, paths)) as records:
+            publish_trips(records, topic, subject, work.table("rejects"), label, fault)
 
-    for_new_files(spark, source, f"{state}/producer", publish)
-    consume_trips(Subscription(topic, subject, f"{state}/consumer"), store, AppendTable(spark, f"{state}/dead-letters"))
+    for_new_files(work.spark, source, work.path("producer"), publish)
+    consume_trips(Subscription(topic, subject, work.path("consumer")), store, work.table("dead-letters"))
 
 
-def order_flow(source: str, topic: Topic, table: KeyedTable, subject: Subject, state: str) -> None:
+def order_flow(source: str, topic: Topic, table: UpsertSink, subject: Subject, state: str) -> None:
     """Order CSV files in the folder ``source``: publish, consume, type, enrich and upsert into the table."""
-    spark = topic.spark
-    rejects = AppendTable(spark, f"{state}/rejects")
+    work = Workspace(topic.spark, state)
 
     def publish(paths: list[str], label: str) -> None:
-        scanned = csv_files.csv_scan(spark, paths, orders.FIELDS)
-        with cached(scanned.withColumn("source_position", csv_files.record_position())) as records:
+        with cached(csv_files.csv_scan(work.spark, paths, orders.FIELDS)) as records:
             accepted, rejected = split_rejects(records, csv_files.layout_fault(orders.FIELDS))
-            rejects.append(rejected, label)
+            work.table("rejects").append(rejected, label)
             publish_orders(accepted, topic, subject, label)
 
-    for_new_files(spark, source, f"{state}/producer", publish)
-    consume_orders(Subscription(topic, subject, f"{state}/consumer"), table, AppendTable(spark, f"{state}/dead-letters"))
+    for_new_files(work.spark, source, work.path("producer"), publish)
+    consume_orders(Subscription(topic, subject, work.path("consumer")), table, work.table("dead-letters"))
 
 
-def product_flow(source: PollSource, topic: Topic, log: AppendTable, subject: Subject, state: str) -> None:
+def product_flow(source: PollSource, topic: Topic, log: AppendSink, subject: Subject, state: str) -> None:
     """The product table ``source``: poll, publish the changes, consume, reprice and append to the log."""
-    spark = topic.spark
-    publish_changes(source, Poller(spark, f"{state}/producer", TIME_COLUMN), topic, subject, AppendTable(spark, f"{state}/rejects"))
-    consume_products(Subscription(topic, subject, f"{state}/consumer"), log, AppendTable(spark, f"{state}/dead-letters"))
+    work = Workspace(topic.spark, state)
+    poller = Poller(work.spark, work.path("producer"), TIME_COLUMN)
+    publish_changes(source, poller, topic, subject, work.table("rejects"))
+    consume_products(Subscription(topic, subject, work.path("consumer")), log, work.table("dead-letters"))
 
 
 def run_trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole trip flow, from CSV files to the trip store."""
-    workspace = new_workspace(spark, "trip-flow")
-    csv_files.unpack_files(read_table(spark, data_dir, "trip_files"), f"{workspace}/inbox")
-    topic, store = FileTopic(spark, f"{workspace}/{trips.TOPIC}", trips.TOPIC), AppendTable(spark, f"{workspace}/trips")
-    trip_flow(f"{workspace}/inbox", topic, store, read_subject(spark, data_dir, trips.TOPIC), f"{workspace}/state")
+    work = Workspace.new(spark, "trip-flow")
+    csv_files.unpack_files(read_table(spark, data_dir, "trip_files"), work.path("inbox"))
+    store, subject = work.table("trips"), read_subject(spark, data_dir, trips.TOPIC)
+    trip_flow(work.path("inbox"), work.topic(trips.TOPIC), store, subject, work.path("state"))
     return store.read().select(*trips.FIELDS, "gps_valid", "status")
 
 
 def run_orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order flow, from CSV files to the order table."""
-    workspace = new_workspace(spark, "order-flow")
-    csv_files.unpack_files(read_table(spark, data_dir, "order_files"), f"{workspace}/inbox")
-    topic, table = FileTopic(spark, f"{workspace}/{orders.TOPIC}", orders.TOPIC), order_table(spark, f"{workspace}/orders")
-    order_flow(f"{workspace}/inbox", topic, table, read_subject(spark, data_dir, orders.TOPIC), f"{workspace}/state")
+    work = Workspace.new(spark, "order-flow")
+    csv_files.unpack_files(read_table(spark, data_dir, "order_files"), work.path("inbox"))
+    table, subject = order_table(spark, work.path("orders")), read_subject(spark, data_dir, orders.TOPIC)
+    order_flow(work.path("inbox"), work.topic(orders.TOPIC), table, subject, work.path("state"))
     return table.read()
 
 
 def run_products_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole product flow, from daily polls of the table to the JSON Lines log."""
-    workspace = new_workspace(spark, "product-flow")
-    topic, log = FileTopic(spark, f"{workspace}/{products.TOPIC}", products.TOPIC), product_log(spark, f"{workspace}/log")
-    subject = read_subject(spark, data_dir, products.TOPIC)
-    product_flow(read_daily_snapshots(spark, data_dir), topic, log, subject, f"{workspace}/state")
+    work = Workspace.new(spark, "product-flow")
+    log, subject = product_log(spark, work.path("log")), read_subject(spark, data_dir, products.TOPIC)
+    product_flow(read_daily_snapshots(spark, data_dir), work.topic(products.TOPIC), log, subject, work.path("state"))
     return log.read().toDF(*products.FIELDS)

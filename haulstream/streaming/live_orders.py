@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from haulstream.feeds import orders as feed
 from haulstream.sources.tables import KeyedTable
 from haulstream.sources.topics import log_position
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 from haulstream.streaming.subscription import Subscription, subscribe
-from haulstream.workspace import cached, new_workspace
 
 COUNT_KEYS = ["purchase_date", "order_status"]
 
@@ -25,7 +26,7 @@ def live_orders(subscription: Subscription) -> DataFrame:
 
 def track_status_counts(subscription: Subscription, counts: KeyedTable) -> StreamingQuery:
     """Keep order counts by ``COUNT_KEYS`` current: a changed order leaves its old row and enters its new one."""
-    orders = subscription.state_table("orders", ["order_id"], sequence="written_at")
+    orders = subscription.state.keyed_table("orders", ["order_id"], sequence="written_at")
 
     def write(batch: DataFrame, label: str) -> None:
         orders.upsert(batch, label)
@@ -33,11 +34,15 @@ def track_status_counts(subscription: Subscription, counts: KeyedTable) -> Strea
         left = orders.read(matching=batch.select("order_id"), before=label, like=entered)
         moves = entered.withColumn("order_count", F.lit(1)).unionByName(left.withColumn("order_count", F.lit(-1)))
         with cached(_add_up(moves).where(F.col("order_count") != 0)) as changes:
-            totals = _add_up(changes.unionByName(counts.read(matching=changes.select(*COUNT_KEYS), before=label, like=changes)))
-            counts.upsert(totals.where(F.col("order_count") > 0), label, deletes=totals.where(F.col("order_count") == 0))
+            stored = counts.read(matching=changes.select(*COUNT_KEYS), before=label, like=changes)
+            totals, is_empty = _add_up(changes.unionByName(stored)), F.col("order_count") == 0
+            counts.upsert(totals.where(~is_empty), label, deletes=totals.where(is_empty))
 
     states = live_orders(subscription).select(
-        "order_id", F.col(feed.PURCHASED).cast("date").alias("purchase_date"), "order_status", log_position().alias("written_at")
+        "order_id",
+        F.col(feed.PURCHASED).cast("date").alias("purchase_date"),
+        "order_status",
+        log_position().alias("written_at"),
     )
     return subscription.run(states, write)
 
@@ -52,8 +57,8 @@ def alert_unshipped_orders(subscription: Subscription, alerts: KeyedTable, hours
     Time is that of the newest valid message, so an order that has gone silent falls due as others move on. A late
     message that shows it was settled in time withdraws the alert. Only unsettled orders are looked at again.
     """
-    clock = subscription.state_table("clock", [])
-    unsettled = subscription.state_table("unsettled", ["order_id"])
+    clock = subscription.state.keyed_table("clock", [])
+    unsettled = subscription.state.keyed_table("unsettled", ["order_id"])
 
     def write(changed: DataFrame, label: str) -> None:
         times = changed.select("last_seen")
@@ -75,15 +80,15 @@ def alert_unshipped_orders(subscription: Subscription, alerts: KeyedTable, hours
 
 def run_stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of orders by purchase date and current status."""
-    workspace = new_workspace(spark, "live-order-counts")
-    counts = KeyedTable(spark, f"{workspace}/counts", COUNT_KEYS)
-    track_status_counts(subscribe(spark, data_dir, feed.TOPIC, workspace), counts)
+    work = Workspace.new(spark, "live-order-counts")
+    counts = work.keyed_table("counts", COUNT_KEYS)
+    track_status_counts(subscribe(work, data_dir, feed.TOPIC), counts)
     return counts.read()
 
 
 def run_stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on orders that are neither handed over nor called off within 72 hours."""
-    workspace = new_workspace(spark, "unshipped-orders")
-    alerts = KeyedTable(spark, f"{workspace}/alerts", ["order_id"])
-    alert_unshipped_orders(subscribe(spark, data_dir, feed.TOPIC, workspace), alerts)
+    work = Workspace.new(spark, "unshipped-orders")
+    alerts = work.keyed_table("alerts", ["order_id"])
+    alert_unshipped_orders(subscribe(work, data_dir, feed.TOPIC), alerts)
     return alerts.read()

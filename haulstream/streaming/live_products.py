@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulstream.feeds.products import FIELDS, TOPIC
-from haulstream.functions.cells import parse_timestamp
+from haulstream.feeds.products import FIELDS, TOPIC, timed_records
 from haulstream.functions.numbers import percentage, wire_price
 from haulstream.operators.ordered import ordered_scan, previous_row
-from haulstream.sources.tables import AppendTable, KeyedTable
+from haulstream.sources.tables import AppendSink, KeyedTable
 from haulstream.sources.topics import log_position
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 from haulstream.streaming.subscription import Subscription, subscribe
-from haulstream.workspace import cached, new_workspace
 
 
-def pass_new_records(subscription: Subscription, output: AppendTable) -> StreamingQuery:
+def pass_new_records(subscription: Subscription, output: AppendSink) -> StreamingQuery:
     """Append each distinct product record once, however far apart and under whatever offsets its copies come."""
     records = subscription.records(*FIELDS).select(*FIELDS).withColumn("price", wire_price(F.col("price")))
     return subscription.run(records.dropDuplicates(), output.append)
@@ -42,7 +42,7 @@ def alert_price_jumps(subscription: Subscription, alerts: KeyedTable, min_change
     A late version can fall between two others, so each batch goes over the versions of the products it touches,
     and raises, corrects or withdraws their alerts.
     """
-    versions = subscription.state_table("versions", ["product_id", "last_updated"], sequence="written_at")
+    versions = subscription.state.keyed_table("versions", ["product_id", "last_updated"], sequence="written_at")
 
     def write(batch: DataFrame, label: str) -> None:
         versions.upsert(batch, label)
@@ -51,26 +51,22 @@ def alert_price_jumps(subscription: Subscription, alerts: KeyedTable, min_change
             jumps = price_jumps(history, min_change)
             alerts.reconcile(alerts.read(matching=touched, before=label, like=jumps), jumps, label)
 
-    prices = subscription.records("product_id", "price", "last_updated").select(
-        "product_id",
-        parse_timestamp(F.col("last_updated")).alias("last_updated"),
-        wire_price(F.col("price")).alias("price"),
-        log_position().alias("written_at"),
-    )
-    return subscription.run(prices.where(F.isnotnull("last_updated")), write)
+    fields = ("product_id", "last_updated", "price")
+    prices = timed_records(subscription.records(*fields)).select(*fields, log_position().alias("written_at"))
+    return subscription.run(prices, write)
 
 
 def run_stream_product_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each product version on once, although producers send rows again."""
-    workspace = new_workspace(spark, "product-dedup")
-    output = AppendTable(spark, f"{workspace}/records")
-    pass_new_records(subscribe(spark, data_dir, TOPIC, workspace), output)
+    work = Workspace.new(spark, "product-dedup")
+    output = work.table("records")
+    pass_new_records(subscribe(work, data_dir, TOPIC), output)
     return output.read()
 
 
 def run_stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a price rises or falls by half or more from one version to the next."""
-    workspace = new_workspace(spark, "price-jumps")
-    alerts = KeyedTable(spark, f"{workspace}/alerts", ["product_id", "changed_at"])
-    alert_price_jumps(subscribe(spark, data_dir, TOPIC, workspace), alerts)
+    work = Workspace.new(spark, "price-jumps")
+    alerts = work.keyed_table("alerts", ["product_id", "changed_at"])
+    alert_price_jumps(subscribe(work, data_dir, TOPIC), alerts)
     return alerts.read()

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from haulstream.feeds import trips as feed
 from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.numbers import percentage
-from haulstream.functions.times import epoch_micros, hours_between
+from haulstream.functions.times import epoch_micros, hours_between, micros_between
 from haulstream.operators.quantiles import exact_quantiles, nearest_rank
 from haulstream.plans.trips.reports import delayed_count, distance_extremes, route_delays, trip_count
 from haulstream.sources.tables import KeyedTable
-from haulstream.sources.topics import LOG_ORDER, drop_redeliveries, log_position
+from haulstream.sources.topics import LOG_ORDER, log_position
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 from haulstream.streaming.subscription import Subscription, subscribe
-from haulstream.workspace import cached, new_workspace
 
 _ENRICHMENT_FIELDS = ("ontime_flag", "delay_flag", *feed.COORDINATES)
 
@@ -25,7 +26,7 @@ _ENRICHMENT_FIELDS = ("ontime_flag", "delay_flag", *feed.COORDINATES)
 def live_trips(subscription: Subscription, *fields: str) -> DataFrame:
     """Each readable message once, as a trip with ``fields``, position and status. The rest is never shuffled."""
     records = subscription.records(*fields, *_ENRICHMENT_FIELDS).select(*LOG_ORDER, *fields, *_ENRICHMENT_FIELDS)
-    return feed.enrich_trips(drop_redeliveries(records))
+    return feed.enrich_trips(subscription.once_each(records))
 
 
 def track_route_delays(subscription: Subscription, report: KeyedTable) -> StreamingQuery:
@@ -58,7 +59,7 @@ def track_supplier_totals(subscription: Subscription, history: DataFrame, report
     def write(changed: DataFrame, label: str) -> None:
         report.upsert(statistics(changed.unionByName(past.read(matching=changed.select("supplierid")))), label)
 
-    past = subscription.state_table("history", ["supplierid"])
+    past = subscription.state.keyed_table("history", ["supplierid"])
     past.replace(sums(history, is_live=False), "history")
     if not report.exists():
         report.replace(statistics(past.read()), "history")
@@ -76,7 +77,8 @@ def track_origin_delay_windows(
         percentage(delayed_count(), trip_count()).alias("delay_pct"),
     )
     bounds = [F.col("window")[side].alias(f"window_{side}") for side in ("start", "end")]
-    return subscription.run(counts.select("origin", *bounds, "report_count", "delayed_reports", "delay_pct"), report.upsert, "update")
+    windows = counts.select("origin", *bounds, "report_count", "delayed_reports", "delay_pct")
+    return subscription.run(windows, report.upsert, "update")
 
 
 def track_vehicle_positions(subscription: Subscription, vehicles: KeyedTable) -> StreamingQuery:
@@ -90,20 +92,24 @@ def track_vehicle_positions(subscription: Subscription, vehicles: KeyedTable) ->
         F.max_by(report, order).alias("report"),
         F.max_by(fix, F.when(F.col("gps_valid"), order)).alias("fix"),
     )
-    return subscription.run(latest.select("vehicle_no", "message_count", "report.*", "fix.*"), vehicles.upsert, "update")
+    positions = latest.select("vehicle_no", "message_count", "report.*", "fix.*")
+    return subscription.run(positions, vehicles.upsert, "update")
 
 
-def track_sessions(subscription: Subscription, sessions: KeyedTable, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
+def track_sessions(
+    subscription: Subscription, sessions: KeyedTable, gap: timedelta = timedelta(minutes=30)
+) -> StreamingQuery:
     """Keep spells of unbroken tracking by ``vehicle_no`` and ``session_start``. A late message may join two.
 
     Messages are first summed up per slot of one ``gap``, within which no session can end. However many a vehicle
     sends, it then has no more pieces to stitch together than the calendar has slots.
     """
+    gap_micros = gap // timedelta(microseconds=1)
 
     def write(batch: DataFrame, label: str) -> None:
         reports = batch.select(
             "vehicle_no",
-            F.floor(epoch_micros(F.col("msg_time")) / (gap // timedelta(microseconds=1))).alias("spell"),
+            F.floor(epoch_micros(F.col("msg_time")) / gap_micros).alias("spell"),
             F.col("msg_time").alias("session_start"),
             F.col("msg_time").alias("session_end"),
             F.lit(1).alias("message_count"),
@@ -111,7 +117,7 @@ def track_sessions(subscription: Subscription, sessions: KeyedTable, gap: timede
         )
         pieces = _sum_spells(reports)
         stored = sessions.read(matching=batch.select("vehicle_no"), before=label, like=pieces)
-        with cached(_stitch(pieces.unionByName(stored), gap)) as stitched:
+        with cached(_stitch(pieces.unionByName(stored), gap_micros)) as stitched:
             sessions.reconcile(stored, stitched, label)
 
     return subscription.run(live_trips(subscription, "vehicle_no").where(F.isnotnull("vehicle_no")), write)
@@ -127,10 +133,10 @@ def _sum_spells(pieces: DataFrame) -> DataFrame:
     return totals.drop("spell")
 
 
-def _stitch(pieces: DataFrame, gap: timedelta) -> DataFrame:
+def _stitch(pieces: DataFrame, gap_micros: int) -> DataFrame:
     timeline = Window.partitionBy("vehicle_no").orderBy("session_start")
     heard_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_silence", F.col("session_start") - heard_until > F.lit(gap.total_seconds()) * F.expr("INTERVAL 1 SECOND"))
+    marked = pieces.withColumn("after_silence", micros_between(heard_until, F.col("session_start")) > gap_micros)
     return _sum_spells(marked.withColumn("spell", F.count_if("after_silence").over(timeline)))
 
 
@@ -146,14 +152,15 @@ def alert_slow_trips(subscription: Subscription, history: DataFrame, alerts: Key
 
     ``alerts`` needs the sequence column ``precedence``. The limits are fixed at the first run.
     """
-    limits = subscription.state_table("limits", feed.ROUTE)
+    limits = subscription.state.keyed_table("limits", feed.ROUTE)
     if not limits.exists():
         limits.replace(transit_limits(history))
 
     def write(batch: DataFrame, label: str) -> None:
         slow = batch.join(limits.read(), list(feed.ROUTE)).where(F.col("elapsed_hours") > F.col("limit_hours"))
         earliest_wins = F.transform(log_position(), F.negative).alias("precedence")
-        alerts.upsert(slow.select("bookingid", "vehicle_no", "msg_time", "elapsed_hours", "limit_hours", earliest_wins), label)
+        raised = slow.select("bookingid", "vehicle_no", "msg_time", "elapsed_hours", "limit_hours", earliest_wins)
+        alerts.upsert(raised, label)
 
     fields = ("bookingid", "vehicle_no", "origin_location", "destination_location", "trip_start_date", "data_ping_time")
     reports = feed.with_route(feed.enrich_trips(subscription.records(*fields, *_ENRICHMENT_FIELDS)))
@@ -164,47 +171,47 @@ def alert_slow_trips(subscription: Subscription, history: DataFrame, alerts: Key
 
 def run_stream_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the route delay report live as trip messages arrive."""
-    workspace = new_workspace(spark, "live-routes")
-    report = KeyedTable(spark, f"{workspace}/report", feed.ROUTE)
-    track_route_delays(subscribe(spark, data_dir, feed.TOPIC, workspace), report)
+    work = Workspace.new(spark, "live-routes")
+    report = work.keyed_table("report", feed.ROUTE)
+    track_route_delays(subscribe(work, data_dir, feed.TOPIC), report)
     return report.read()
 
 
 def run_stream_supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start supplier statistics from the trip history and keep them current from the topic."""
-    workspace = new_workspace(spark, "live-suppliers")
-    report = KeyedTable(spark, f"{workspace}/report", ["supplierid"])
-    track_supplier_totals(subscribe(spark, data_dir, feed.TOPIC, workspace), feed.read_trips(spark, data_dir), report)
+    work = Workspace.new(spark, "live-suppliers")
+    report = work.keyed_table("report", ["supplierid"])
+    track_supplier_totals(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), report)
     return report.read()
 
 
 def run_stream_origin_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the delay rate of each origin over a sliding day."""
-    workspace = new_workspace(spark, "live-origins")
-    report = KeyedTable(spark, f"{workspace}/report", ["origin", "window_start"])
-    track_origin_delay_windows(subscribe(spark, data_dir, feed.TOPIC, workspace), report)
+    work = Workspace.new(spark, "live-origins")
+    report = work.keyed_table("report", ["origin", "window_start"])
+    track_origin_delay_windows(subscribe(work, data_dir, feed.TOPIC), report)
     return report.read()
 
 
 def run_stream_vehicle_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each vehicle's latest status and last known position."""
-    workspace = new_workspace(spark, "live-vehicles")
-    vehicles = KeyedTable(spark, f"{workspace}/vehicles", ["vehicle_no"])
-    track_vehicle_positions(subscribe(spark, data_dir, feed.TOPIC, workspace), vehicles)
+    work = Workspace.new(spark, "live-vehicles")
+    vehicles = work.keyed_table("vehicles", ["vehicle_no"])
+    track_vehicle_positions(subscribe(work, data_dir, feed.TOPIC), vehicles)
     return vehicles.read()
 
 
 def run_stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each vehicle's reports into unbroken spells of tracking."""
-    workspace = new_workspace(spark, "live-sessions")
-    sessions = KeyedTable(spark, f"{workspace}/sessions", ["vehicle_no", "session_start"])
-    track_sessions(subscribe(spark, data_dir, feed.TOPIC, workspace), sessions)
+    work = Workspace.new(spark, "live-sessions")
+    sessions = work.keyed_table("sessions", ["vehicle_no", "session_start"])
+    track_sessions(subscribe(work, data_dir, feed.TOPIC), sessions)
     return sessions.read()
 
 
 def run_stream_slow_trip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per booking that runs longer than nine in ten past trips on its route."""
-    workspace = new_workspace(spark, "slow-trips")
-    alerts = KeyedTable(spark, f"{workspace}/alerts", ["bookingid"], sequence="precedence")
-    alert_slow_trips(subscribe(spark, data_dir, feed.TOPIC, workspace), feed.read_trips(spark, data_dir), alerts)
+    work = Workspace.new(spark, "slow-trips")
+    alerts = work.keyed_table("alerts", ["bookingid"], sequence="precedence")
+    alert_slow_trips(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), alerts)
     return alerts.read()

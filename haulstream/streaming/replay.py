@@ -14,11 +14,11 @@ from haulstream.sources.datasets import read_table
 from haulstream.sources.files import Folder
 from haulstream.sources.frames import encode_records
 from haulstream.sources.registry import Subject
-from haulstream.sources.topics import FileTopic, Topic
-from haulstream.streaming.subscription import start_stream
-from haulstream.workspace import new_workspace
+from haulstream.sources.topics import Topic
+from haulstream.sources.workspace import Workspace
+from haulstream.streaming.subscription import batch_number, start_stream
 
-_QUEUE = "msg_key string, msg_value binary, source_position array<bigint>, batch_no bigint"
+_QUEUE = "msg_key string, msg_value binary, source_position array<bigint>"
 
 
 def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int, pause: str = "0 seconds") -> None:
@@ -35,12 +35,15 @@ def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int
         with folder.staged("plan") as hidden:
             _queue_batches(messages, batch_limit, folder.child(hidden))
             folder.write_json(f"{hidden}/_limit.json", batch_limit)
+    if not folder.has("plan/queue/batch_no=0"):
+        return
     planned_limit = folder.read_json("plan/_limit.json")
-    queue = spark.read.schema(_QUEUE).parquet(folder.child("plan/queue"))
 
     def send(_ticket: DataFrame, label: str) -> None:
-        batch = queue.where(F.col("batch_no") == int(label.rpartition("-")[2]))
-        topic.publish(batch.withColumn("source_position", F.array_prepend("source_position", F.col("batch_no"))), label, planned_limit)
+        number = batch_number(label)
+        batch = spark.read.schema(_QUEUE).parquet(folder.child(f"plan/queue/batch_no={number}"))
+        position = F.array_prepend("source_position", F.lit(number).cast("long"))
+        topic.publish(batch.withColumn("source_position", position), label, planned_limit)
 
     tickets = spark.readStream.option("maxFilesPerTrigger", 1).text(folder.child("plan/tickets"))
     query = start_stream(tickets, send, folder.child("checkpoint"), interval=pause)
@@ -54,7 +57,8 @@ def _queue_batches(messages: DataFrame, batch_limit: int, path: str) -> None:
     total = messages.count()
     numbered = ordered_scan(messages, [], ["source_position"], at_most=total, place=row_number())
     batch_no = F.expr(f"(place - 1) div {batch_limit}").alias("batch_no")
-    numbered.select("msg_key", "msg_value", "source_position", batch_no).write.partitionBy("batch_no").parquet(f"{path}/queue")
+    queue = numbered.select("msg_key", "msg_value", "source_position", batch_no)
+    queue.write.partitionBy("batch_no").parquet(f"{path}/queue")
     tickets = messages.sparkSession.range(math.ceil(total / batch_limit), numPartitions=1)
     tickets.select(F.col("id").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/tickets")
 
@@ -73,9 +77,9 @@ def replay_orders(
 
 def run_orders_paced_replay(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Replay the order export as a rate-limited stream, and list the batch that carried each row."""
-    workspace = new_workspace(spark, "order-replay")
+    work = Workspace.new(spark, "order-replay")
     raw = read_table(spark, data_dir, "orders_raw")
-    topic = FileTopic(spark, f"{workspace}/{orders.TOPIC}", orders.TOPIC)
-    replay_orders(raw, topic, f"{workspace}/state", max(1, math.ceil(raw.count() / batches)))
+    topic = work.topic(orders.TOPIC)
+    replay_orders(raw, topic, work.path("state"), max(1, math.ceil(raw.count() / batches)))
     position = F.col("source_position")
     return topic.read().select(position[1].alias("row_id"), "msg_key", position[0].alias("batch_no"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.session import temporary_defaults, temporary_settings
@@ -13,16 +14,17 @@ from haulstream.sources.datasets import open_topic, read_subject
 from haulstream.sources.files import Folder
 from haulstream.sources.frames import decode_records, skip_empty
 from haulstream.sources.registry import Subject
-from haulstream.sources.tables import KeyedTable
 from haulstream.sources.topics import Topic
-from haulstream.workspace import cached
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 
 # Takes a micro-batch and a label that is unique to it and stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# State is kept without a time limit, so unless the session chooses otherwise it lives off the heap.
+# State can outgrow the heap, so it lives in RocksDB unless the session chooses otherwise.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -48,6 +50,7 @@ def start_stream(
             with temporary_settings(batch.sparkSession, adaptive):
                 handle(batch, f"{progress.read_json('metadata')['id']}-{batch_id:010d}")
 
+    # State partitions are fixed for good at the first start, and adaptive execution cannot correct their number.
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(process).outputMode(mode).trigger(**trigger)
@@ -55,21 +58,36 @@ def start_stream(
         query = writer.option("checkpointLocation", checkpoint).start()
     if interval is None:
         query.awaitTermination()
-        if not Folder(spark, progress.child("offsets")).names(""):
+        if not Folder(spark, progress.child("offsets")).names():
             # The source has no file yet. An empty batch creates the tables, so that they can be read.
             handle(spark.createDataFrame([], stream.schema).limit(0), "empty")
     return query
 
 
+def batch_number(label: str) -> int:
+    """Which micro-batch of its stream a handler has been given, counted from 0."""
+    return int(label.rpartition("-")[2])
+
+
 @dataclass(frozen=True)
 class Subscription:
-    """One consumer's reading of a topic. The checkpoint plays the part of its group: it holds position and state."""
+    """One consumer's reading of a topic. The checkpoint plays the part of its group: it holds position and state.
+
+    To spot redeliveries, every offset is remembered for good. Where they are known to follow within some time, a
+    ``redelivery_horizon`` such as ``"7 days"`` bounds that state. It counts arrival time, so it drops no late message.
+    """
 
     topic: Topic
     subject: Subject
     checkpoint: str
     start: str = "earliest"
     interval: str | None = None
+    redelivery_horizon: str | None = None
+
+    @property
+    def state(self) -> Workspace:
+        """Room for tables that belong to this consumer's state, and so live and go with its checkpoint."""
+        return Workspace(self.topic.spark, f"{self.checkpoint}/tables")
 
     def messages(self) -> DataFrame:
         """The stream of messages, without tombstones but with redeliveries."""
@@ -79,15 +97,21 @@ class Subscription:
         """The stream of readable messages, decoded into ``fields``."""
         return decode_records(self.messages(), self.subject, fields)
 
-    def state_table(self, name: str, keys: Sequence[str], sequence: str | None = None) -> KeyedTable:
-        """A table that belongs to this consumer's state, and so lives and goes with its checkpoint."""
-        return KeyedTable(self.topic.spark, f"{self.checkpoint}/tables/{name}", keys, sequence)
+    def once_each(self, stream: DataFrame) -> DataFrame:
+        """A stream of this topic's messages or records, without redeliveries."""
+        place = ["msg_partition", "msg_offset"]
+        if self.redelivery_horizon is None:
+            return stream.dropDuplicates(place)
+        stamped = stream.withColumn("_arrived", F.current_timestamp())
+        recent = stamped.withWatermark("_arrived", self.redelivery_horizon)
+        return recent.dropDuplicatesWithinWatermark(place).drop("_arrived")
 
     def run(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """:func:`start_stream` under this subscription's checkpoint and interval."""
         return start_stream(stream, handle, self.checkpoint, mode, self.interval)
 
 
-def subscribe(spark: SparkSession, data_dir: str, topic: str, workspace: str) -> Subscription:
-    """A subscription to one topic of a data folder, with its checkpoint in ``workspace``."""
-    return Subscription(open_topic(spark, data_dir, topic), read_subject(spark, data_dir, topic), f"{workspace}/checkpoint")
+def subscribe(work: Workspace, data_dir: str, topic: str) -> Subscription:
+    """A subscription to one topic of a data folder, with its checkpoint in the workspace."""
+    subject = read_subject(work.spark, data_dir, topic)
+    return Subscription(open_topic(work.spark, data_dir, topic), subject, work.path("checkpoint"))

@@ -16,8 +16,9 @@ from haulstream.sources.datasets import open_topic, read_table
 from haulstream.sources.frames import skip_empty
 from haulstream.sources.tables import AppendTable
 from haulstream.sources.topics import MESSAGE_ID, Topic, drop_redeliveries, end_offsets
+from haulstream.sources.workspace import Workspace
+from haulstream.staging import cached
 from haulstream.streaming.subscription import start_stream
-from haulstream.workspace import cached, new_workspace
 
 # Where a group starts in a partition for which it has no commit.
 DEFAULT_STARTS = {trips.TOPIC: "earliest", orders.TOPIC: "earliest", products.TOPIC: "latest"}
@@ -29,9 +30,10 @@ def start_positions(committed: DataFrame, topics: Mapping[Topic, str]) -> DataFr
     Partitions without a row are read from their beginning.
     """
     starts = committed.select(*PARTITION, F.col("next_offset").alias("start_offset"))
-    for topic in (topic for topic, default in topics.items() if default == "latest"):
-        known = starts.join(end_offsets(topic.read()), PARTITION, "full")
-        starts = known.select(*PARTITION, F.coalesce("start_offset", "end_offset").alias("start_offset"))
+    for topic, default in topics.items():
+        if default == "latest":
+            known = starts.join(end_offsets(topic.read()), PARTITION, "full")
+            starts = known.select(*PARTITION, F.coalesce("start_offset", "end_offset").alias("start_offset"))
     return starts
 
 
@@ -55,8 +57,8 @@ def resume_group(
     def write(batch: DataFrame, label: str) -> None:
         output.append(skip_empty(batch), label)
         reached = end_offsets(batch).join(committed(), PARTITION, "left")
-        moved = reached.select(F.lit(group).alias("group_name"), *PARTITION, F.greatest("end_offset", "next_offset").alias("next_offset"))
-        with cached(moved):
+        next_offset = F.greatest("end_offset", "next_offset").alias("next_offset")
+        with cached(reached.select(F.lit(group).alias("group_name"), *PARTITION, next_offset)) as moved:
             commits.append(assign_ids(commits.read(), moved, "commit_id", PARTITION), label)
 
     starts = AppendTable(commits.spark, f"{checkpoint}/start")
@@ -70,9 +72,9 @@ def resume_group(
 
 def run_consumer_resume(spark: SparkSession, data_dir: str, group: str = "loader") -> DataFrame:
     """Read all topics on from where a consumer group left them."""
-    workspace = new_workspace(spark, "takeover")
-    commits, output = AppendTable(spark, f"{workspace}/commits"), AppendTable(spark, f"{workspace}/messages")
+    work = Workspace.new(spark, "takeover")
+    commits, output = work.table("commits"), work.table("messages")
     commits.append(read_table(spark, data_dir, "group_offsets"), "inherited")
     topics = {open_topic(spark, data_dir, name): start for name, start in DEFAULT_STARTS.items()}
-    resume_group(group, topics, commits, output, f"{workspace}/checkpoint")
+    resume_group(group, topics, commits, output, work.path("checkpoint"))
     return output.read().select(*MESSAGE_ID, "msg_time", "msg_key", F.length("msg_value").alias("value_bytes"))

@@ -20,7 +20,14 @@ from tests.support import plain_avro
 
 TEXT, LONG, INT, TIME, PRICE = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us"), pa.decimal128(10, 2)
 _FILES = {"file_id": LONG, "file_name": TEXT, "csv_text": TEXT}
-_MESSAGES = {"msg_offset": LONG, "msg_partition": INT, "topic": TEXT, "msg_time": TIME, "msg_key": TEXT, "msg_value": pa.binary()}
+_MESSAGES = {
+    "msg_offset": LONG,
+    "msg_partition": INT,
+    "topic": TEXT,
+    "msg_time": TIME,
+    "msg_key": TEXT,
+    "msg_value": pa.binary(),
+}
 COLUMNS = {
     "trips_raw": {"row_id": LONG, **dict.fromkeys([*trips.FIELDS, "dispatch_note"], TEXT)},
     "orders_raw": {"row_id": LONG, **dict.fromkeys(orders.FIELDS, TEXT)},
@@ -30,7 +37,13 @@ COLUMNS = {
     "order_messages": _MESSAGES,
     "product_messages": _MESSAGES,
     "products": {"product_id": LONG, "product_name": TEXT, "category": TEXT, "price": PRICE, "last_updated": TIME},
-    "price_updates": {"update_id": LONG, "product_id": LONG, "price": PRICE, "last_updated": TIME, "committed_at": TIME},
+    "price_updates": {
+        "update_id": LONG,
+        "product_id": LONG,
+        "price": PRICE,
+        "last_updated": TIME,
+        "committed_at": TIME,
+    },
     "new_products": {"request_id": LONG, "product_name": TEXT, "category": TEXT, "price": PRICE, "requested_at": TIME},
     "schema_versions": {"subject": TEXT, "version_no": INT, "entry_json": TEXT},
     "group_offsets": {"commit_id": LONG, "group_name": TEXT, "topic": TEXT, "msg_partition": INT, "next_offset": LONG},
@@ -57,7 +70,14 @@ SCHEMAS = {
 # Clocks in New York skipped the hour after 02:00 on this day; zone-less times must not notice.
 _DAY = datetime(2024, 3, 10)
 _GAPS = [None, "", "NULL", "NA", "#N/A N/A", "nan"]
-_BAD_TIMES = ["2024-02-30", "2024-03-10 24:00:00", "2024-3-1", "2024-03-10 02:30", "2024-03-10\n", "0000-00-00 00:00:00"]
+_BAD_TIMES = [
+    "2024-02-30",
+    "2024-03-10 24:00:00",
+    "2024-3-1",
+    "2024-03-10 02:30",
+    "2024-03-10\n",
+    "0000-00-00 00:00:00",
+]
 _OTHER_TIMES = ["03/10/2024 02:30", " 2024/03/10 02:30:59", "20240310T023000 ", "02/30/2024 10:00", "3/10/2024 02:30"]
 _BAD_NUMBERS = ["1d", "1,204", "12 km", "1e999", "Infinity", "٣", "0x10", "\t5"]
 _SITES = {
@@ -132,13 +152,18 @@ def _moment(rng):
 
 
 def _time_text(rng, moment):
-    return _mostly(rng, str(moment), [moment.isoformat(), f" {moment}.25 ", f"{moment}.000001", str(moment.date())], 0.2)
+    return _mostly(
+        rng, str(moment), [moment.isoformat(), f" {moment}.25 ", f"{moment}.000001", str(moment.date())], 0.2
+    )
 
 
 def _trip_cells(rng):
     origin, destination = rng.choices(list(_SITES), [9, 1, 6, 2, 2, 1, 1, 1], k=2)
     start = _moment(rng)
-    cells = {name: rng.choice(["007", "x", 'a "b", c', "two\r\nlines\n", "back\\slash", " ", "UNKNOWN"]) for name in trips.FIELDS}
+    cells = {
+        name: rng.choice(["007", "x", 'a "b", c', "two\r\nlines\n", "back\\slash", " ", "UNKNOWN"])
+        for name in trips.FIELDS
+    }
     cells |= {name: _time_text(rng, start + timedelta(minutes=30 * rng.randrange(-1, 9))) for name in trips.TIMES}
     cells |= {
         "trip_start_date": _time_text(rng, start),
@@ -174,7 +199,9 @@ def _trip_record(rng):
 def _uuid_text(rng, number):
     value = uuid.UUID(int=number * 0xABCDEF0123456789ABCDEF)
     spelled = rng.choice([value.hex, str(value), value.urn, f"{{{str(value).upper()}}}", f"-{value.hex}--"])
-    return _mostly(rng, spelled, [f"{value.hex} ", f"{value.hex}\n", value.hex[1:], f"{{{value.urn}}}", "UNKNOWN"], 0.05)
+    return _mostly(
+        rng, spelled, [f"{value.hex} ", f"{value.hex}\n", value.hex[1:], f"{{{value.urn}}}", "UNKNOWN"], 0.05
+    )
 
 
 def _order_cells(rng, gaps):
@@ -200,12 +227,19 @@ def _product_row(rng):
         "price": _mostly(rng, Decimal(rng.choice(["10.25", "11.25", "12.25", "12.75", "85.85", "500.00"])), [None]),
         "last_updated": written,
     }
-    return row | {"product_id": rng.choice([1, rng.randrange(70)]), "committed_at": committed, "requested_at": committed}
+    return row | {
+        "product_id": rng.choice([1, rng.randrange(70)]),
+        "committed_at": committed,
+        "requested_at": committed,
+    }
 
 
 def _catalogue_row(rng, product_id):
     changed = datetime(2024, 10, 1) + timedelta(seconds=rng.choice([-1, 0, 0.25, 3600]))
-    return _product_row(rng) | {"product_id": product_id, "last_updated": _mostly(rng, changed, [None, _moment(rng)], 0.3)}
+    return _product_row(rng) | {
+        "product_id": product_id,
+        "last_updated": _mostly(rng, changed, [None, _moment(rng)], 0.3),
+    }
 
 
 def _product_record(rng):
@@ -250,7 +284,14 @@ def _commit(rng):
 
 def _csv_files(rng, fields, make_cells):
     fields = list(fields)
-    headers = [fields, fields, fields[::-1], ["note", *fields, "note", fields[0]], fields[1:], fields[:12] + fields[13:]]
+    headers = [
+        fields,
+        fields,
+        fields[::-1],
+        ["note", *fields, "note", fields[0]],
+        fields[1:],
+        fields[:12] + fields[13:],
+    ]
     texts = ["", "\r\n\n", ",".join(fields)]
     for header in headers:
         out = io.StringIO()

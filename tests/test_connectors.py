@@ -62,7 +62,11 @@ def test_kafka_rows_keep_key_order_and_map_back(spark):
     rows = [(f"k{number % 3}", bytes([number]), [7, number]) for number in reversed(range(30))]
     messages = spark.createDataFrame(rows, "msg_key string, msg_value binary, source_position array<bigint>")
     logged = to_kafka_records(messages, 12).withColumns(
-        {"topic": F.lit("t"), "offset": F.monotonically_increasing_id(), "timestamp": F.timestamp_micros(F.lit(1_700_000_000_000_001))}
+        {
+            "topic": F.lit("t"),
+            "offset": F.monotonically_increasing_id(),
+            "timestamp": F.timestamp_micros(F.lit(1_700_000_000_000_001)),
+        }
     )
     envelopes = from_kafka_records(logged).orderBy("msg_key", "msg_offset").collect()
     assert [(row.msg_key, row.msg_value, row.source_position) for row in envelopes] == sorted(rows)

@@ -12,7 +12,9 @@ def scanned(files, fields):
     for file in files:
         header, records = plain_csv.parse(file["csv_text"])
         for number, record in enumerate(records, start=1):
-            yield file["file_id"], number, len(record) > len(header), *plain_csv.by_field(header, record, fields).values()
+            yield file["file_id"], number, len(record) > len(header), *plain_csv.by_field(
+                header, record, fields
+            ).values()
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
@@ -39,9 +41,10 @@ def test_files_read_in_blocks_give_the_same_records(spark, odd_data, tmp_path, w
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     session.conf.set("spark.haulstream.plainWindowRows", "20")
-    awkward = 'bookingid,"vehicle_no"\r\n"x ""y"", z",""""\n",",",,"\n"a\n\n""b""\r\n",c\\\n \n,\n"' + "long, " * 9000 + '"'
+    awkward = 'bookingid,"vehicle_no"\r\n"x ""y"", z",""""\n",",",,"\n"a\n\n""b""\r\n",c\\\n \n,\n'
+    awkward += '"' + "long, " * 9000 + '"'
     files = [*read_rows(odd_data, "trip_files"), {"file_id": 0, "csv_text": awkward}]
     for file in files:
         (tmp_path / f"file_id={file['file_id']}.csv").write_bytes(file["csv_text"].encode())
     table = csv_scan(session, str(tmp_path), trips.FIELDS, trips.HEADER_ALIASES, whole_file_bytes)
-    assert_same_rows(table.drop("file_path", "absent_fields"), scanned(files, trips.FIELDS))
+    assert_same_rows(table.drop("file_path", "absent_fields", "source_position"), scanned(files, trips.FIELDS))

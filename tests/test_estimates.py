@@ -41,9 +41,14 @@ def test_fleet_estimates_are_close_to_exact_counts(spark, tables, request):
 
 def test_repeats_and_order_change_no_fleet_estimate(spark):
     many = spark.range(30_000).selectExpr(
-        "'S' AS supplierid", "'2024-01-01' AS trip_start_date", "string(id % 700) AS vehicle_no", "string(id) AS bookingid"
+        "'S' AS supplierid",
+        "'2024-01-01' AS trip_start_date",
+        "string(id % 700) AS vehicle_no",
+        "string(id) AS bookingid",
+    )
+    once, twice = (
+        fleet_estimates(fleet_summaries(rows)) for rows in (many.coalesce(1), many.union(many).repartition(5))
     )
-    once, twice = (fleet_estimates(fleet_summaries(rows)) for rows in (many.coalesce(1), many.union(many).repartition(5)))
     assert_same_rows(once.drop("trip_count"), twice.drop("trip_count"))
     assert once.first().booking_estimate == pytest.approx(30_000, rel=0.05)
 
@@ -51,7 +56,9 @@ def test_repeats_and_order_change_no_fleet_estimate(spark):
 @both_tables
 def test_delivery_quantiles_have_nearly_the_right_rank(spark, tables, request):
     data_dir, waits = request.getfixturevalue(tables), defaultdict(list)
-    for month, days in orders.delivered(orders.read_orders(spark, data_dir)).select(orders.purchase_month(), "delivery_days").collect():
+    for month, days in orders.delivered(orders.read_orders(spark, data_dir)).select(
+        orders.purchase_month(), "delivery_days"
+    ).collect():
         waits[month].append(days)
         waits[None].append(days)
     found = run_approx_delivery_quantiles(spark, data_dir).collect()

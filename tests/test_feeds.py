@@ -26,14 +26,21 @@ def test_wire_trips_have_placeholders_only_in_required_fields(spark):
     row = {"trip_start_date": "soon", "Material Shipped": "Valves", "driver_name": "NA", "vehicle_no": "NULL"}
     (record,) = trips.prepare_trips(export(spark, fields, [row])).accepted.collect()
     assert list(record.asDict()) == [*trips.FIELDS, "msg_key"]
-    assert (record.material_shipped, record.driver_name, record.msg_key, record.curr_lat) == ("Valves", None, "Unknown", 0.0)
+    assert (record.material_shipped, record.driver_name, record.msg_key, record.curr_lat) == (
+        "Valves",
+        None,
+        "Unknown",
+        0.0,
+    )
 
 
 def test_trips_without_a_start_or_a_required_column_are_rejected_with_their_cells(spark):
     raw = export(spark, trips.FIELDS, [{"trip_start_date": "NA", "curr_lat": "junk"}, {"trip_start_date": "Unknown"}])
     accepted, rejected = trips.prepare_trips(raw.drop("driver_name"), ["row_id"])
     assert_same_rows(accepted.select("row_id", "driver_name"), [(1, None)])
-    assert_same_rows(rejected.select("trip_start_date", "curr_lat", "reason"), [("NA", "junk", "missing:trip_start_date")])
+    assert_same_rows(
+        rejected.select("trip_start_date", "curr_lat", "reason"), [("NA", "junk", "missing:trip_start_date")]
+    )
     assert_same_rows(trips.prepare_trips(raw.drop("bookingid")).rejected.select("reason"), [("absent:bookingid",)] * 2)
 
 
@@ -63,7 +70,9 @@ def test_on_time_wins_and_flags_and_placeholders_are_exact(spark):
         {"delay_flag": "R", "supplierid": "UNKNOWN"},
         {"ontime_flag": "g", "supplierid": " NA"},
     )
-    assert_same_rows(stored.select("status", "supplierid"), [("On Time", None), ("Delayed", "UNKNOWN"), ("Unknown", " NA")])
+    assert_same_rows(
+        stored.select("status", "supplierid"), [("On Time", None), ("Delayed", "UNKNOWN"), ("Unknown", " NA")]
+    )
 
 
 def test_empty_filters_add_no_condition(spark):
@@ -75,7 +84,11 @@ def test_empty_filters_add_no_condition(spark):
 
 def test_a_supplier_without_distances_ranks_last_but_is_counted(spark):
     stored = stored_trips(spark, {"supplierid": "A"}, {"supplierid": "B", trips.DISTANCE: "-5"}, {trips.DISTANCE: "-5"})
-    assert reports.supplier_stats(stored).collect() == [(1, None, -5.0, 1, 0), (2, "B", -5.0, 1, 0), (3, "A", None, 1, 0)]
+    assert reports.supplier_stats(stored).collect() == [
+        (1, None, -5.0, 1, 0),
+        (2, "B", -5.0, 1, 0),
+        (3, "A", None, 1, 0),
+    ]
     assert reports.supplier_stats(stored, limit=2).count() == 2
 
 
@@ -100,7 +113,9 @@ def test_order_key_names_a_missing_part(spark):
 
 def test_orders_are_typed_or_rejected_for_their_first_fault(spark):
     faults = [{}, {"order_id": None, orders.APPROVED: "?"}, {"customer_id": "x"}, {orders.DELIVERED: "2024-02-30"}]
-    valid, invalid = orders.enrich_orders(orders.prepare_orders(export(spark, orders.FIELDS, [ORDER | each for each in faults])))
+    valid, invalid = orders.enrich_orders(
+        orders.prepare_orders(export(spark, orders.FIELDS, [ORDER | each for each in faults]))
+    )
     ids = ("aaaaaaaa-aaaa-aaaa-aaaa-aaaaaaaaaaaa", "bbbbbbbb-bbbb-bbbb-bbbb-bbbbbbbbbbbb")
     assert valid.select(*orders.COLUMNS).collect() == [(*ids, None, datetime(2024, 1, 1, 3), *[None] * 4, 3, "Monday")]
     reasons = [row.reason for row in invalid.collect()]
@@ -115,10 +130,17 @@ def test_recovered_orders_can_be_loaded(spark):
 
 
 def test_only_electronics_are_discounted_and_rounded(spark):
-    listed = [("electronics", price) for price in ("10.25", "11.25", "12.25", "12.75")] + [("Maßband", "85.85"), (None, "10")]
-    rows = [(number, "", category, Decimal(price), datetime(2024, 1, 1)) for number, (category, price) in enumerate(listed)]
+    listed = [("electronics", price) for price in ("10.25", "11.25", "12.25", "12.75")] + [
+        ("Maßband", "85.85"),
+        (None, "10"),
+    ]
+    rows = [
+        (number, "", category, Decimal(price), datetime(2024, 1, 1)) for number, (category, price) in enumerate(listed)
+    ]
     columns = "product_id long, product_name string, category string, price decimal(10,2), last_updated timestamp_ntz"
     records, incomplete = products.prepare_products(spark.createDataFrame(rows, columns))
     repriced = products.reprice_products(records).select("category", "price").collect()
-    assert repriced == [("ELECTRONICS", price) for price in (9.22, 10.12, 11.03, 11.47)] + [("MASSBAND", 85.8499984741211)]
+    assert repriced == [("ELECTRONICS", price) for price in (9.22, 10.12, 11.03, 11.47)] + [
+        ("MASSBAND", 85.8499984741211)
+    ]
     assert incomplete.first().reason == "missing:category"

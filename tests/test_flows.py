@@ -88,7 +88,9 @@ def test_files_without_an_id_count_in_order_of_arrival(spark, odd_data, tmp_path
         path.write_text(f"{','.join(orders.FIELDS)}\n{'a' * 32},{'b' * 32},{status},2024-01-01\n")
         os.utime(path, (arrived, arrived))
     topic, table = FileTopic(spark, f"{tmp_path}/topic", orders.TOPIC), order_table(spark, f"{tmp_path}/table")
-    flows.order_flow(f"{tmp_path}/inbox", topic, table, read_subject(spark, odd_data, orders.TOPIC), f"{tmp_path}/state")
+    flows.order_flow(
+        f"{tmp_path}/inbox", topic, table, read_subject(spark, odd_data, orders.TOPIC), f"{tmp_path}/state"
+    )
     assert [row.order_status for row in table.read().collect()] == ["shipped"]
 
 

@@ -94,7 +94,9 @@ def test_calendar_parts_and_iso_text(evaluate):
 
 def test_great_circle_across_the_date_line_and_to_the_antipode(evaluate):
     start = cells.parse_point(F.lit("0,179.5"))
-    km = evaluate(lambda end: geo.great_circle_km(start, cells.parse_point(end)), ["0,-179.5", "0,-0.5", "0,179.5", "?"])
+    km = evaluate(
+        lambda end: geo.great_circle_km(start, cells.parse_point(end)), ["0,-179.5", "0,-0.5", "0,179.5", "?"]
+    )
     assert km == [pytest.approx(6371 * math.pi / 180), pytest.approx(6371 * math.pi), 0.0, None]
 
 
@@ -110,4 +112,7 @@ def test_document_ids_have_24_digits_and_differ(evaluate):
 
 
 def test_json_keeps_nulls(evaluate):
-    assert [json.loads(text) for text in evaluate(records.record_json, ['a"\n', None])] == [{"value": 'a"\n'}, {"value": None}]
+    assert [json.loads(text) for text in evaluate(records.record_json, ['a"\n', None])] == [
+        {"value": 'a"\n'},
+        {"value": None},
+    ]

@@ -10,13 +10,13 @@ from hypothesis import strategies as st
 
 from haulstream.feeds import trips
 from haulstream.plans.topics.archive import migrate_messages
-from haulstream.sources import avro
+from haulstream.sources import avro_reader
 from haulstream.sources.datasets import open_topic, read_subject
 from haulstream.sources.frames import align_to_latest, encode_records
 from haulstream.sources.registry import RecordSchema, Subject
 from haulstream.sources.tables import AppendTable
 from haulstream.sources.topics import ENVELOPE, FileTopic
-from haulstream.streaming.subscription import start_stream
+from haulstream.streaming.subscription import Subscription, start_stream
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows
 
@@ -48,12 +48,13 @@ def tables(draw):
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(tables())
-def test_bodies_match_the_specification_and_read_back(table):
+def test_bodies_written_by_the_specification_read_back(table):
     fields, record_type, records = table
     layout = [astuple(field) for field in schema(1, fields).fields]
-    bodies = avro.encode(pa.array(records, record_type).flatten(), layout)
-    assert bodies.to_pylist() == [plain_avro.write_record(fields, record) for record in records]
-    assert avro.decode(pa.array([1] * len(records), pa.int64()), bodies, {1: layout}, record_type).to_pylist() == records
+    bodies = pa.array([plain_avro.write_record(fields, record) for record in records], pa.binary())
+    assert avro_reader.decode(
+        pa.array([1] * len(records), pa.int64()), bodies, {1: layout}, record_type
+    ).to_pylist() == records
 
 
 @settings(deadline=None, max_examples=500, database=None)
@@ -66,10 +67,39 @@ def test_damaged_bodies_are_judged_one_by_one(table, data):
         patch = data.draw(st.binary(max_size=3) | st.sampled_from([b"\xff" * 9, b"\xff" * 12, b"\xed\xa0\x80"]))
         bodies += [body, body[:start] + patch + body[end:]]
     layout = [astuple(field) for field in schema(1, fields).fields]
-    decoded = avro.decode(pa.array([1] * len(bodies), pa.int64()), pa.array(bodies, pa.binary()), {1: layout}, record_type)
+    decoded = avro_reader.decode(
+        pa.array([1] * len(bodies), pa.int64()), pa.array(bodies, pa.binary()), {1: layout}, record_type
+    )
     assert repr(decoded.to_pylist()) == repr([plain_avro.read_record(fields, body) for body in bodies])
 
 
+@settings(deadline=None, max_examples=40, database=None)
+@given(tables())
+def test_frames_match_the_specification(spark, table):
+    fields, record_type, records = table
+    rows = spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(record_type)))
+    frames = [row.msg_value for row in encode_records(rows, schema(1, fields)).collect()]
+    assert frames == [plain_avro.frame(1, fields, record) for record in records]
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("long", [0, -1, 63, 64, -64, -65, 8191, 8192, 2**62, 2**63 - 1, -(2**63)]),
+        ("int", [2**31 - 1, -(2**31)]),
+        ("string", ["", "é" * 31, "é" * 32, "x" * 8191, "x" * 8192, "灯" * 400_000]),
+        ("double", [0.0, -0.0, 5e-324, -1.5, float("inf"), float("nan")]),
+        ("float", [0.0, -0.0, 2.0**-149, -1.5, float("-inf"), float("nan")]),
+    ],
+)
+def test_boundary_values_survive_a_round_trip(spark, kind, values):
+    fields, values = {"value": ["null", kind]}, [*values, None]
+    frames = encode_records(spark.createDataFrame([(value,) for value in values], f"value {kind}"), schema(1, fields))
+    decoded = align_to_latest(frames, Subject((schema(1, fields),))).collect()
+    assert [row.msg_value for row in decoded] == [plain_avro.frame(1, fields, {"value": value}) for value in values]
+    assert repr([row.value for row in decoded]) == repr(values)
+
+
 def test_known_frame(spark):
     rows = spark.createDataFrame([(27, "foo"), (27, None)], "a long, b string")
     frames = encode_records(rows, schema(100001, {"a": "long", "b": "string", "absent": ["null", "double"]}))
@@ -79,7 +109,11 @@ def test_known_frame(spark):
 
 
 def test_versions_align_by_name_and_bad_messages_get_the_first_reason(spark):
-    old, new = {"gone": "boolean", "size": "float", "id": "int"}, {"id": "long", "size": "double", "note": ["null", "string"]}
+    old, new = {"gone": "boolean", "size": "float", "id": "int"}, {
+        "id": "long",
+        "size": "double",
+        "note": ["null", "string"],
+    }
     frame = plain_avro.frame(1, old, {"gone": True, "size": 0.1, "id": -3})
     values = [frame + b"tail", None, b"", frame[:4], b"\1" + frame[1:], plain_avro.frame(9, {}, {}), frame[:-1]]
     messages = spark.createDataFrame([(value,) for value in values], "msg_value binary")
@@ -124,7 +158,9 @@ def test_a_record_that_the_latest_schema_cannot_hold_keeps_its_bytes(spark, tmp_
 
 def send(topic, label, *positions):
     rows = [("key", str(position).encode(), [position]) for position in positions]
-    topic.publish(topic.spark.createDataFrame(rows, "msg_key string, msg_value binary, source_position array<bigint>"), label)
+    topic.publish(
+        topic.spark.createDataFrame(rows, "msg_key string, msg_value binary, source_position array<bigint>"), label
+    )
 
 
 def test_offsets_go_on_across_batches_and_a_label_is_published_once(spark, tmp_path):
@@ -141,3 +177,15 @@ def test_start_position_is_fixed_at_the_first_run(spark, tmp_path, start, offset
         send(topic, f"batch{position}", position)
         start_stream(topic.subscribe(f"{tmp_path}/checkpoint", start), output.append, f"{tmp_path}/checkpoint")
     assert sorted(row.msg_offset for row in output.read().collect()) == offsets
+
+
+@pytest.mark.parametrize(("horizon", "remembered"), [("1 day", 3), ("1 millisecond", 1)])
+def test_a_horizon_bounds_the_state_but_drops_no_late_message(spark, tmp_path, horizon, remembered):
+    topic, output = FileTopic(spark, f"{tmp_path}/topic", "t"), AppendTable(spark, f"{tmp_path}/output")
+    subscription = Subscription(topic, Subject(()), f"{tmp_path}/checkpoint", redelivery_horizon=horizon)
+    for offset, year in [(2, 2024), (1, 2025), (0, 1999)]:
+        twice = [("t", 0, offset, datetime(year, 1, 1), None, b"v", None)] * 2
+        spark.createDataFrame(twice, ENVELOPE).write.mode("append").parquet(f"{tmp_path}/topic")
+        query = subscription.run(subscription.once_each(subscription.messages()), output.append)
+    assert sorted(row.msg_offset for row in output.read().collect()) == [0, 1, 2]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered

@@ -20,7 +20,12 @@ from tests.support.compare import assert_same_rows
 def test_ordered_scan(session, keys, request):
     rng = random.Random(3)
     rows = [
-        (rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), rng.choice([None, 1, 1, 2]), tie, rng.choice([None, tie % 17]))
+        (
+            rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]),
+            rng.choice([None, 1, 1, 2]),
+            tie,
+            rng.choice([None, tie % 17]),
+        )
         for tie in rng.sample(range(1000), 300)
     ]
     scanned = ordered.ordered_scan(
@@ -49,7 +54,11 @@ def test_ordered_scan(session, keys, request):
 def test_ordered_scan_spreads_one_key_with_one_time_over_many_tasks(sliced_spark):
     rows = sliced_spark.range(20_000).select(F.lit("hot").alias("key"), F.lit(0).alias("time"), "id")
     scanned = ordered.ordered_scan(rows, ["key"], ["time", "id"], number=ordered.row_number())
-    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.col("number") == F.col("id") + 1)).collect()
+    tasks = (
+        scanned.groupBy(F.spark_partition_id())
+        .agg(F.count("*"), F.bool_and(F.col("number") == F.col("id") + 1))
+        .collect()
+    )
     assert all(is_right and size < 3_000 for _, size, is_right in tasks)
 
 
@@ -73,14 +82,18 @@ def test_exact_quantiles(sliced_spark):
 
 
 def test_upsert_overwrites_with_nulls(spark):
-    target, changes = (spark.createDataFrame(rows, "key int, value string") for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")]))
+    target, changes = (
+        spark.createDataFrame(rows, "key int, value string") for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")])
+    )
     assert_same_rows(keyed.keyed_upsert(target, [changes], ["key"]), [(1, "a"), (2, None), (3, "c")])
 
 
 def test_last_update_wins_and_unknown_keys_change_nothing(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "key int, name string, price int")
     updates = spark.createDataFrame([(1, 2, None), (1, 1, 11), (9, 3, 99)], "key int, step int, price int")
-    assert_same_rows(keyed.apply_updates(target, updates, "key", ["step"], ["price"]), [(1, "a", None, 2), (2, "b", 20, 0)])
+    assert_same_rows(
+        keyed.apply_updates(target, updates, "key", ["step"], ["price"]), [(1, "a", None, 2), (2, "b", 20, 0)]
+    )
 
 
 def test_new_ids_follow_the_highest_or_start_at_one(spark):
@@ -93,7 +106,9 @@ def test_new_ids_follow_the_highest_or_start_at_one(spark):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1200)] + [(2000, 2000)]
     components = defaultdict(set)
-    for node, component in graph.connected_components(spark.createDataFrame(links * 2, "source int, target int")).collect():
+    for node, component in graph.connected_components(
+        spark.createDataFrame(links * 2, "source int, target int")
+    ).collect():
         components[component].add(node)
     assert sorted(components.values(), key=min) == [set(range(501)), set(range(1000, 1200)), {2000}]
 
@@ -108,7 +123,9 @@ def test_shortest_paths_match_dijkstra(spark):
             best[node] = (node, length, hops)
             for _, target, leg in (each for each in legs if each[0] == node):
                 heapq.heappush(queue, (length + leg, hops + 1, target))
-    found = graph.shortest_paths(spark.createDataFrame(legs, "source long, target long, length double"), spark.range(1).toDF("node"))
+    found = graph.shortest_paths(
+        spark.createDataFrame(legs, "source long, target long, length double"), spark.range(1).toDF("node")
+    )
     assert len(best) > 20
     assert_same_rows(found, best.values())
 
@@ -135,12 +152,18 @@ def test_nearest_site_in_crowds_at_the_pole_and_across_the_date_line(spark, site
 
     def km(a, b):
         north, east = (math.sin(math.radians(y - x) / 2) ** 2 for x, y in zip(a, b))
-        return 2 * 6371 * math.asin(math.sqrt(north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east))
+        return 2 * 6371 * math.asin(
+            math.sqrt(north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east)
+        )
 
     areas = [(12.0, 77.0, 0.0005), (12.0, 77.1, 0.05), (-16.0, 180.0, 0.03), (89.97, 0.0, 0.02)]
     sites = [(f"s{rng.randrange(500):03}", near(*area)) for area in areas for _ in range(60)]
     sites += [("a twin", sites[0][1])]
-    positions = [near(lat, lon, 0.09) for lat, lon, _ in areas for _ in range(40)] + [sites[0][1], (89.99, 180.0), (0.1, 0.1)]
+    positions = [near(lat, lon, 0.09) for lat, lon, _ in areas for _ in range(40)] + [
+        sites[0][1],
+        (89.99, 180.0),
+        (0.1, 0.1),
+    ]
     expected = []
     for number, position in enumerate(positions):
         distance, name = min((km(position, point), name) for name, point in sites)
@@ -148,14 +171,23 @@ def test_nearest_site_in_crowds_at_the_pole_and_across_the_date_line(spark, site
 
     point = "point struct<lat: double, lon: double>"
     located = spark.createDataFrame(list(enumerate(positions)), f"id int, {point}")
-    assert_same_rows(nearest_site(located, spark.createDataFrame(sites, f"name string, {point}"), 5.0, sites_per_box), expected)
+    assert_same_rows(
+        nearest_site(located, spark.createDataFrame(sites, f"name string, {point}"), 5.0, sites_per_box), expected
+    )
 
 
 def test_spellings_merge_on_evidence_and_stay_apart_without(spark):
     usual = "Rabirubi Entrepôt, North"
     # The misspellings are made up for the test.
     variants = [("RABIRUBI ENTREPOT,NORTH ", None), ("Rabiurbi Entrpôt, North", "7"), ("Rabirbi Entrepôt, North", None)]
-    others = [("Rabirudi Entrepôt, North", "8"), ("Quite Another Yard", "7"), ("Rabirubi Entrepôt 2, North", None), ("??", None)]
+    others = [
+        ("Rabirudi Entrepôt, North", "8"),
+        ("Quite Another Yard", "7"),
+        ("Rabirubi Entrepôt 2, North", None),
+        ("??", None),
+    ]
     mentions = spark.createDataFrame([(usual, "7")] * 9 + variants + others, "name string, code string")
-    expected = [(usual, usual, 9)] + [(name, usual, 1) for name, _ in variants] + [(name, name, 1) for name, _ in others]
+    expected = [(usual, usual, 9)] + [(name, usual, 1) for name, _ in variants] + [
+        (name, name, 1) for name, _ in others
+    ]
     assert_same_rows(match_spellings(mentions, ["code"]), expected)

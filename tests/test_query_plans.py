@@ -25,7 +25,9 @@ def steps(text, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", text, re.MULTILINE))
 
 
-@pytest.mark.parametrize("job", [reports.run_supplier_stats, reports.run_route_delay_intensity, reports.run_fleet_efficiency])
+@pytest.mark.parametrize(
+    "job", [reports.run_supplier_stats, reports.run_route_delay_intensity, reports.run_fleet_efficiency]
+)
 def test_a_report_reads_few_columns_and_shuffles_once(spark, small_data, plan, job):
     text = plan(job(spark, small_data))
     assert [steps(text, name) for name in ("Scan", "Exchange", "TakeOrderedAndProject")] == [1, 1, 1]

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders
-from haulstream.plans.orders.ingest import load_orders, merge_outcome, order_table, upsert_messages
+from haulstream.plans.orders.ingest import load_orders, merge_messages, merge_outcome, order_table
 from haulstream.plans.products.capture import extract_changes
 from haulstream.plans.products.catalogue import append_requested_products
 from haulstream.plans.trips.ingest import load_trips
 from haulstream.sources.datasets import open_topic, read_subject, read_table
 from haulstream.sources.polling import Poller
 from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log
-from haulstream.workspace import materialize, shared_folder
+from haulstream.staging import materialize, shared_folder
 from tests.support.compare import assert_same_rows
 
 
@@ -34,7 +34,9 @@ def test_a_label_is_appended_once(spark, rows, tmp_path):
 
 def test_a_failed_write_leaves_the_old_table_readable(spark, rows, tmp_path):
     appended, keyed = AppendTable(spark, tmp_path / "appended"), KeyedTable(spark, tmp_path / "keyed", ["key"])
-    failing = rows(("a", 2), ("b", 3)).withColumn("value", F.when(F.col("key") == "a", 2).otherwise(F.raise_error("lost")))
+    failing = rows(("a", 2), ("b", 3)).withColumn(
+        "value", F.when(F.col("key") == "a", 2).otherwise(F.raise_error("lost"))
+    )
     for table, write in [(appended, appended.append), (keyed, keyed.upsert)]:
         write(rows(("a", 1)), "good")
         with pytest.raises(Exception, match="lost"):
@@ -86,14 +88,16 @@ def test_merging_or_loading_orders_again_changes_nothing(spark, odd_data, tmp_pa
     messages, subject = open_topic(spark, odd_data, orders.TOPIC).read(), read_subject(spark, odd_data, orders.TOPIC)
     for attempt in ("first", "second"):
         load_orders(raw, table, AppendTable(spark, tmp_path / "rejects"), f"{attempt}-load")
-        upsert_messages(messages, subject, table, AppendTable(spark, tmp_path / "dead"), f"{attempt}-merge")
+        merge_messages(messages, subject, table, AppendTable(spark, tmp_path / "dead"), f"{attempt}-merge")
     for label in ("second-load", "second-merge"):
         assert {row.change_kind for row in merge_outcome(table, label).collect()} == {"unchanged"}
 
 
 def test_no_request_gets_two_ids(spark, odd_data, tmp_path):
     catalogue, requests = AppendTable(spark, tmp_path), read_table(spark, odd_data, "new_products")
-    catalogue.append(read_table(spark, odd_data, "products").limit(0).withColumn("request_id", F.col("product_id")), "none")
+    catalogue.append(
+        read_table(spark, odd_data, "products").limit(0).withColumn("request_id", F.col("product_id")), "none"
+    )
     for batch in (requests.where("price > 12"), requests, requests):
         append_requested_products(catalogue, batch)
     assert sorted(row.product_id for row in catalogue.read().collect()) == list(range(1, requests.count() + 1))
