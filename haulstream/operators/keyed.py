@@ -39,7 +39,7 @@ def keyed_upsert(
 
 def matching_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns, null matching null."""
-    wanted = keys.select(F.struct(*keys.columns).alias("_wanted")).distinct()
+    wanted = keys.distinct().select(F.struct(*keys.columns).alias("_wanted"))
     return rows.join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")
 
 

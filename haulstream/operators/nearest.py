@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from haulstream.functions.geo import cartesian_km, great_circle_km
 from haulstream.staging import materialize, materialize_and_measure
@@ -29,35 +28,42 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
     """
     reach = radius_km + _MILLIMETRE
     edge = 2 * reach
-    sites = sites.groupBy(F.col("point").alias("site")).agg(F.min("name").alias("site_name"))
-    sites = sites.withColumns(cartesian_km(F.col("site")))
-    for axis in _AXES:
-        span = F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
-        sites = sites.withColumn(f"cell_{axis}", F.explode(span))
-    sites = materialize(
-        sites.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{a}" for a in _AXES]).alias("box"))
-    )
+    sites = materialize(_boxes_in_reach(sites, reach, edge))
     probes = positions.select("id", "point").withColumns(cartesian_km(F.col("point")))
     probes = probes.withColumn("box", F.xxhash64(*_cell(edge)))
 
     candidates = []
-    while True:
-        crowded = sites.groupBy("box").count().where((F.col("count") > sites_per_box) & F.lit(edge > _MILLIMETRE))
+    while edge > _MILLIMETRE:
+        crowded = sites.groupBy("box").count().where(F.col("count") > sites_per_box)
         crowded, crowded_count = materialize_and_measure(crowded.select("box"), F.count("*"))
-        candidates.append(probes.join(sites.join(crowded, "box", "left_anti").drop(*_AXES), "box", "left"))
         if not crowded_count:
             break
+        candidates.append(_measure(probes, materialize(sites.join(crowded, "box", "left_anti"))))
         edge /= 4
-        sites = sites.join(crowded, "box", "left_semi")
-        sites = materialize(sites.withColumns({"parent": F.col("box"), "box": F.xxhash64("box", *_cell(edge))}))
+        finer = {"parent": F.col("box"), "box": F.xxhash64("box", *_cell(edge))}
+        sites = materialize(sites.join(crowded, "box", "left_semi").withColumns(finer))
         probes = materialize(_descend(probes, sites, reach))
-        sites = sites.drop("parent")
+    candidates.append(_measure(probes, sites))
 
-    measured = reduce(DataFrame.unionByName, candidates).withColumn(
-        "site_km", great_circle_km(F.col("point"), F.col("site"))
-    )
-    nearest = F.min(F.when(F.col("site_km") <= radius_km, F.struct("site_km", "site_name")))
-    return measured.groupBy("id").agg(nearest.alias("nearest")).select("id", "nearest.site_name", "nearest.site_km")
+    nearest = F.min(F.when(F.col("site_km") <= radius_km, F.struct("site_km", "site_name"))).alias("nearest")
+    found = reduce(DataFrame.unionByName, candidates).groupBy("id").agg(nearest)
+    return found.select("id", "nearest.site_name", "nearest.site_km")
+
+
+def _boxes_in_reach(sites: DataFrame, reach: float, edge: float) -> DataFrame:
+    """Each distinct point under its smallest name, once for each of the eight boxes that it can be reached from."""
+    points = sites.groupBy(F.col("point").alias("site")).agg(F.min("name").alias("site_name"))
+    points = points.withColumns(cartesian_km(F.col("site")))
+    for axis in _AXES:
+        span = F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
+        points = points.withColumn(f"cell_{axis}", F.explode(span))
+    return points.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{axis}" for axis in _AXES]).alias("box"))
+
+
+def _measure(probes: DataFrame, sites: DataFrame) -> DataFrame:
+    """The distance from each probe to each site of its box. A probe that meets none keeps one row."""
+    site_km = great_circle_km(F.col("point"), F.col("site")).alias("site_km")
+    return probes.join(sites, "box", "left").select("id", "site_name", site_km)
 
 
 def _cell(edge: float) -> list[Column]:

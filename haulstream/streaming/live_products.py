@@ -13,13 +13,14 @@ from haulstream.sources.tables import AppendSink, KeyedTable
 from haulstream.sources.topics import log_position
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import cached
+from haulstream.streaming.dedup import new_rows
 from haulstream.streaming.subscription import Subscription, subscribe
 
 
 def pass_new_records(subscription: Subscription, output: AppendSink) -> StreamingQuery:
     """Append each distinct product record once, however far apart and under whatever offsets its copies come."""
     records = subscription.records(*FIELDS).select(*FIELDS).withColumn("price", wire_price(F.col("price")))
-    return subscription.run(records.dropDuplicates(), output.append)
+    return subscription.run(new_rows(records), output.append, "update")
 
 
 def price_jumps(versions: DataFrame, min_change: float = 0.5) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.session import temporary_defaults, temporary_settings
@@ -17,6 +16,7 @@ from haulstream.sources.registry import Subject
 from haulstream.sources.topics import Topic
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import cached
+from haulstream.streaming.dedup import drop_repeated_keys
 
 # Takes a micro-batch and a label that is unique to it and stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -99,12 +99,7 @@ class Subscription:
 
     def once_each(self, stream: DataFrame) -> DataFrame:
         """A stream of this topic's messages or records, without redeliveries."""
-        place = ["msg_partition", "msg_offset"]
-        if self.redelivery_horizon is None:
-            return stream.dropDuplicates(place)
-        stamped = stream.withColumn("_arrived", F.current_timestamp())
-        recent = stamped.withWatermark("_arrived", self.redelivery_horizon)
-        return recent.dropDuplicatesWithinWatermark(place).drop("_arrived")
+        return drop_repeated_keys(stream, ["msg_partition", "msg_offset"], self.redelivery_horizon)
 
     def run(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """:func:`start_stream` under this subscription's checkpoint and interval."""

@@ -10,6 +10,9 @@ from haulstream.plans.topics.archive import dead_letters
 from haulstream.plans.trips import reports
 from haulstream.plans.trips.routes import route_distance_outliers
 from haulstream.sources.datasets import open_topic, read_subject, read_table
+from haulstream.sources.tables import AppendTable
+from haulstream.streaming.dedup import drop_repeated_keys, new_rows
+from haulstream.streaming.subscription import start_stream
 
 
 @pytest.fixture
@@ -65,3 +68,13 @@ def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, p
     outliers = route_distance_outliers(rows)
     assert outliers.collect()
     assert "skew=true" in plan(outliers)
+
+
+def test_a_flood_of_copies_is_reduced_before_it_reaches_the_stream_state(spark, tmp_path):
+    spark.range(30_000, numPartitions=2).select(F.least("id", F.lit(100)).alias("id")).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
+    for mode, distinct in [("append", drop_repeated_keys(stream, ["id"])), ("update", new_rows(stream))]:
+        output = AppendTable(spark, f"{tmp_path}/{mode}")
+        query = start_stream(distinct, output.append, f"{tmp_path}/{mode}-checkpoint", mode)
+        assert sorted(row.id for row in output.read().collect()) == list(range(101))
+        assert query.lastProgress.stateOperators[0].customMetrics.get("numDroppedDuplicateRows", 0) < 10
