@@ -82,13 +82,14 @@ def enrich_orders(records: DataFrame) -> Split:
 
     A record without two UUIDs and a purchase time, or with any unreadable time, is rejected as it came.
     """
-    valid, invalid = cleaning.split_rejects(records, first_fault())
-    return Split(typed_orders(valid), invalid)
+    checked = records.withColumn("reason", first_fault())
+    valid = cleaning.filter_parsed(checked, F.isnull("reason")).drop("reason")
+    return Split(typed_orders(valid), cleaning.filter_parsed(checked, F.isnotnull("reason")))
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The cleaned export rows that :func:`enrich_orders` rejects, each with the row as it was as ``source``."""
-    return cleaning.split_rejects(clean_orders(raw, [F.struct("*").alias("source")]), first_fault()).rejected
+    return enrich_orders(clean_orders(raw, [F.struct("*").alias("source")])).rejected
 
 
 def current_orders(raw: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:

@@ -9,7 +9,7 @@ from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.numbers import round_cents, wire_price
 from haulstream.functions.records import message_key, upper_category
 from haulstream.functions.times import iso_timestamp
-from haulstream.operators.cleaning import Split, missing_field_reason, split_rejects
+from haulstream.operators.cleaning import Split, filter_parsed, missing_field_reason, split_rejects
 from haulstream.operators.keyed import latest_per_key
 from haulstream.sources.topics import LOG_ORDER
 
@@ -60,7 +60,7 @@ def reprice_products(records: DataFrame) -> DataFrame:
 def timed_records(records: DataFrame) -> DataFrame:
     """The wire records whose ``last_updated`` is a time, with that time and the price typed."""
     typed = {"last_updated": parse_timestamp(F.col("last_updated")), "price": wire_price(F.col("price"))}
-    return records.withColumns(typed).where(F.isnotnull("last_updated"))
+    return filter_parsed(records.withColumns(typed), F.isnotnull("last_updated"))
 
 
 def product_versions(records: DataFrame) -> DataFrame:

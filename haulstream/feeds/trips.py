@@ -170,7 +170,7 @@ def with_period(trips: DataFrame) -> DataFrame:
 
 def completed(trips: DataFrame) -> DataFrame:
     """:func:`with_period` for the trips that end after they start."""
-    return with_period(trips).where(F.col("end_time") > F.col("start_time"))
+    return cleaning.filter_parsed(with_period(trips), F.col("end_time") > F.col("start_time"))
 
 
 def transit_hours() -> Column:
@@ -185,4 +185,5 @@ def start_month() -> Column:
 
 def located(trips: DataFrame) -> DataFrame:
     """The trips with a usable position, which is added as ``point``."""
-    return trips.withColumn("point", usable_position(F.col("curr_lat"), F.col("curr_lon"))).where(F.isnotnull("point"))
+    positions = trips.withColumn("point", usable_position(F.col("curr_lat"), F.col("curr_lon")))
+    return cleaning.filter_parsed(positions, F.isnotnull("point"))

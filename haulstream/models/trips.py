@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.feeds.trips import DISTANCE, NO_STATUS, is_delayed, read_trips
+from haulstream.feeds.trips import DISTANCE, NO_STATUS, is_delayed, read_trips, with_period
 from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.numbers import clamp
 from haulstream.functions.times import hours_between, time_literal
 from haulstream.models.effects import EffectsModel
+from haulstream.operators.cleaning import filter_parsed
 from haulstream.staging import new_path
 
 HOLDOUT_START = datetime(2024, 10, 1)
@@ -31,7 +32,7 @@ _PLAUSIBLE_SPEEDS = (1.0, 100.0)
 def departures(trips: DataFrame) -> DataFrame:
     """The trips with a start time, with the features that are known at that moment."""
     start, planned_hours = F.col("start_time"), F.col("planned_hours")
-    timed = trips.withColumn("start_time", parse_timestamp(F.col("trip_start_date"))).where(start.isNotNull())
+    timed = filter_parsed(with_period(trips), start.isNotNull())
     speed = F.try_divide(DISTANCE, planned_hours)
     return timed.withColumn("planned_hours", hours_between(start, parse_timestamp(F.col("planned_eta")))).withColumns(
         {
@@ -46,7 +47,7 @@ def departures(trips: DataFrame) -> DataFrame:
 def with_actual_hours(trips: DataFrame) -> DataFrame:
     """The :func:`departures` that have a plan and an arrival after their start, with ``actual_hours``."""
     timed = trips.withColumn("actual_hours", hours_between(F.col("start_time"), parse_timestamp(F.col("actual_eta"))))
-    return timed.where((F.col("planned_hours") > 0) & (F.col("actual_hours") > 0))
+    return filter_parsed(timed, (F.col("planned_hours") > 0) & (F.col("actual_hours") > 0))
 
 
 def train_delay_model(trips: DataFrame, path: str) -> None:

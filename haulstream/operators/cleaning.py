@@ -69,6 +69,15 @@ def missing_field_reason(columns: Iterable[str]) -> Column:
     return F.concat(F.lit("missing:"), first_null(columns))
 
 
+def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter down to the scan, and parse the text anew at each mention of such a column.
+    Exploding an array that has one element or none keeps the same rows and stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def split_rejects(rows: DataFrame, reason: Column) -> Split:
     """Accept the rows whose ``reason`` is null. Every row ends up on exactly one side."""
     return Split(rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn("reason", reason))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds.trips import is_delayed, read_trips, with_period, with_route
 from haulstream.functions.cells import parse_timestamp
+from haulstream.operators.cleaning import filter_parsed
 from haulstream.operators.keyed import latest_per_key
 
 
@@ -26,7 +27,7 @@ def origin_daily_in_transit(trips: DataFrame) -> DataFrame:
     A booking counts by its last report with a start time, and never arrives unless that report has a sound end.
     """
     start, end = F.col("start_time"), F.col("end_time")
-    reports = with_route(with_period(trips)).where(F.isnotnull("bookingid") & start.isNotNull())
+    reports = filter_parsed(with_route(with_period(trips)), F.isnotnull("bookingid") & start.isNotNull())
     dates = F.array(start.cast("date"), F.when(end >= start, end.cast("date")))
     reports = reports.select("bookingid", "row_id", "origin", dates.alias("dates"))
     bookings = latest_per_key(reports, ["bookingid"], ["row_id"])

@@ -9,6 +9,7 @@ from haulstream.feeds.trips import located, read_trips
 from haulstream.functions.cells import parse_point
 from haulstream.functions.geo import great_circle_km
 from haulstream.functions.records import nest_fields
+from haulstream.operators.cleaning import filter_parsed
 from haulstream.operators.nearest import nearest_site
 from haulstream.operators.spellings import match_spellings
 from haulstream.plans.trips.reports import route_delays
@@ -27,7 +28,7 @@ def trip_remaining_distance(trips: DataFrame) -> DataFrame:
     under_way = located(trips.where(F.isnull("actual_eta"))).withColumns(
         {"start": parse_point(F.col("org_lat_lon")), "goal": parse_point(F.col("des_lat_lon"))}
     )
-    distances = under_way.where(F.isnotnull("goal")).select(
+    distances = filter_parsed(under_way, F.isnotnull("goal")).select(
         "row_id",
         "bookingid",
         great_circle_km(F.col("point"), F.col("goal")).alias("remaining_km"),
@@ -41,7 +42,9 @@ def trip_nearest_site(trips: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """For each usable position: the nearest site within the radius, among all sites that any trip names."""
     sites = site_mentions(trips).select("name", "lat_lon").distinct().withColumn("point", parse_point(F.col("lat_lon")))
     positions = located(trips).withColumnRenamed("row_id", "id")
-    return nearest_site(positions, sites.where(F.isnotnull("point")), radius_km).withColumnRenamed("id", "row_id")
+    return nearest_site(
+        positions, filter_parsed(sites, F.isnotnull("point")), radius_km
+    ).withColumnRenamed("id", "row_id")
 
 
 def location_name_matching(trips: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def split_records(files: DataFrame, fields: Sequence[str], aliases: Mapping[str,
 
 def field_cell(number: int) -> Column:
     """A record's text for one of the fields that it was split for; null if the header or the record lacks it."""
-    return F.expr(f"""replace(get(cells, places[{number}]), '""', '"')""")
+    return F.get("cells", F.get("places", number))
 
 
 def layout_fault(required: Sequence[str]) -> Column:
@@ -102,8 +102,7 @@ def layout_fault(required: Sequence[str]) -> Column:
 def _with_header(files: DataFrame, line: Column, fields: Sequence[str], aliases: Mapping[str, str] | None) -> DataFrame:
     """Read the header once per file: its names, the first place of each field in it, and the fields it lacks."""
 
-    def field_name(cell: Column) -> Column:
-        name = F.replace(cell, F.lit('""'), F.lit('"'))
+    def field_name(name: Column) -> Column:
         return F.coalesce(*[F.when(name == alias, field) for alias, field in (aliases or {}).items()], name)
 
     wanted = F.lit(list(fields))
@@ -158,4 +157,6 @@ def _without_mark(text: Column) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1).alias("cells")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
+    return F.when(line.contains('""'), unescaped).otherwise(cells).alias("cells")
