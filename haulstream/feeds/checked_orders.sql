@@ -8,7 +8,8 @@ WITH listed AS (
 ), parsed AS (
     SELECT listed.*,
            [if(digits SIMILAR TO '[0-9a-fA-F]{32}', CAST(try_cast(digits AS UUID) AS VARCHAR), NULL)
-            FOR digits IN [replace(trim(regexp_replace(cell, '^urn:uuid:', ''), '{}'), '-', '') FOR cell IN cells[:2]]] AS ids,
+            FOR digits IN [replace(trim(regexp_replace(cell, '^urn:uuid:', ''), '{}'), '-', '') FOR cell IN cells[:2]]]
+                AS ids,
            [if(cell SIMILAR TO time_shape, try_cast(trim(cell) AS TIMESTAMP), NULL) FOR cell IN cells[3:]] AS times
     FROM listed, cell_rules
 )

@@ -8,7 +8,8 @@ SELECT row_id,
        nullif(COLUMNS(['ontime_flag', 'delay_flag', 'originlocation_code', 'destinationlocation_code',
                        'trip_start_date', 'trip_end_date']), 'Unknown'),
        transportation_distance_in_km,
-       nullif(COLUMNS(['vehicletype', 'driver_name', 'driver_mobileno', 'customerid', 'supplierid', 'material_shipped']), 'Unknown'),
+       nullif(COLUMNS(['vehicletype', 'driver_name', 'driver_mobileno', 'customerid', 'supplierid',
+           'material_shipped']), 'Unknown'),
        curr_lat <> 0 OR curr_lon <> 0 AS gps_valid,
        CASE WHEN ontime_flag = 'G' THEN 'On Time' WHEN delay_flag = 'R' THEN 'Delayed' ELSE 'Unknown' END AS status
 FROM trip_wire_records

@@ -1,10 +1,12 @@
 -- uses: cell_rules
 -- The accepted rows of the trip export, as the producer sends them.
 WITH cells AS (
-    SELECT row_id, [if(cell IN missing_tokens, NULL, cell) FOR cell IN [COLUMNS(trips_raw.* EXCLUDE (row_id, dispatch_note))]][1]
+    SELECT row_id, [if(cell IN missing_tokens, NULL, cell)
+               FOR cell IN [COLUMNS(trips_raw.* EXCLUDE (row_id, dispatch_note))]][1]
     FROM trips_raw, cell_rules
 ), numbers AS (
-    SELECT row_id, [if(cell SIMILAR TO number_shape AND isfinite(try_cast(cell AS DOUBLE)), try_cast(cell AS DOUBLE), NULL)
+    SELECT row_id, [if(cell SIMILAR TO number_shape AND isfinite(try_cast(cell AS DOUBLE)), try_cast(cell AS DOUBLE),
+               NULL)
                     FOR cell IN [COLUMNS(['curr_lat', 'curr_lon', 'transportation_distance_in_km'])]][1]
     FROM cells, cell_rules
 )

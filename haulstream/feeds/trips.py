@@ -71,6 +71,10 @@ REQUIRED = tuple(name for name in FIELDS if name not in OPTIONAL)
 PLACEHOLDER = "Unknown"
 _FILLED = tuple(name for name in REQUIRED if name not in (*COORDINATES, "trip_start_date"))
 
+# The columns of the trip store. Backfilled trips have no partition and offset.
+COLUMNS = (*FIELDS, "gps_valid", "status")
+STORE_COLUMNS = ("row_id", "msg_partition", "msg_offset", "doc_id", *COLUMNS)
+
 HEADER_ALIASES = {"Material Shipped": "material_shipped"}
 
 ON_TIME_FLAG, DELAY_FLAG = "G", "R"

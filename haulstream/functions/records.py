@@ -21,13 +21,19 @@ def key_partition(key: Column, partitions: int) -> Column:
     return (F.crc32(F.coalesce(key, F.lit("")).cast("binary")) % partitions).cast("int")
 
 
-def document_id(topic: Column, partition: Column, offset: Column) -> Column:
-    """A 24-digit hex id for the document made from a message.
+def document_id(source: Column, partition: Column, position: Column) -> Column:
+    """A 24-digit hex id for the document made from a message or an export row.
 
-    It packs 16 bits of the topic's checksum, the partition and the offset. So it is the same after a
-    replay and, unlike a hash, cannot collide within a topic of up to 65,536 partitions.
+    It packs 16 bits of the checksum of the source's name, the partition and the position in it. So it is the same
+    after a replay and, unlike a hash, cannot collide within a source of up to 65,536 partitions.
     """
-    return F.format_string("%04x%04x%016x", F.crc32(topic.cast("binary")) % 65536, F.pmod(partition, 65536), offset)
+    parts = [(F.crc32(source.cast("binary")) % 2**16, 4), (F.pmod(partition, 2**16), 4), (position, 16)]
+    return F.lower(F.concat(*[F.lpad(F.hex(number), digits, "0") for number, digits in parts]))
+
+
+def message_row_id(partition: Column, offset: Column) -> Column:
+    """A number that is unique within a topic, rises with the offset, and lies above the row ids of any export."""
+    return F.shiftleft(offset, 16).bitwiseOR(partition).bitwiseOR(2**62)
 
 
 def upper_category(category: Column) -> Column:

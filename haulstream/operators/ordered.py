@@ -11,23 +11,29 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulstream.staging import materialize
 
-# Inputs of up to this many rows fit one task, and go through a plain window.
+# Inputs of up to this many rows go through a plain window. Without keys that is a single task.
 PLAIN_WINDOW_SETTING = "spark.haulstream.plainWindowRows"
-_PLAIN_WINDOW_ROWS = 50_000
+_PLAIN_ROWS_WITH_KEYS = 50_000
+_PLAIN_ROWS_WITHOUT_KEYS = 5_000
 
 # Bounds the cut points, their sample and the broadcast summaries, whatever the size of the input.
 MAX_SLICES = 32_768
+_MIN_SLICES = 8
 _SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window measure, split into what one slice knows and what it needs from the others."""
+    """A window measure, split into what one slice knows and what it needs from the others.
+
+    ``within`` is its value inside a slice. ``summary`` is an aggregate over a slice, which ``carry`` folds over the
+    slices of the group. ``combine`` takes the value within and the carry, which is null for an uncut group.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Column
@@ -85,13 +91,11 @@ def ordered_scan(
     A caller that knows a bound on the number of rows saves a count by passing it as ``at_most``.
     """
     total = rows.count() if at_most is None else at_most
-    settings = rows.sparkSession.conf
-    plain_rows = int(settings.get(PLAIN_WINDOW_SETTING, str(_PLAIN_WINDOW_ROWS)))
-    if total <= plain_rows:
+    slices = _slice_count(rows.sparkSession, total, has_keys=bool(keys))
+    if slices == 1:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(whole) for name, measure in measures.items()})
 
-    slices = min(8 * total // plain_rows, 2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     group = F.struct(*keys) if keys else F.lit(0)
     placed = rows.withColumn("_group", group).withColumn("_position", F.struct("_group", *order))
     cuts = _cut_points(placed, min(1.0, slices * _SAMPLES_PER_SLICE / total), slices)
@@ -107,6 +111,16 @@ def ordered_scan(
     )
 
 
+def _slice_count(spark: SparkSession, total: int, has_keys: bool) -> int:
+    """One for a small input, and from there up to two per shuffle partition."""
+    default = _PLAIN_ROWS_WITH_KEYS if has_keys else _PLAIN_ROWS_WITHOUT_KEYS
+    plain_rows = int(spark.conf.get(PLAIN_WINDOW_SETTING, str(default)))
+    if total <= plain_rows:
+        return 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_MIN_SLICES * total // plain_rows, 2 * partitions, MAX_SLICES)
+
+
 def _cut_points(placed: DataFrame, fraction: float, slices: int) -> DataFrame:
     """One row with a sorted array of fewer than ``slices`` evenly spaced positions, stored so that it stays fixed."""
     sample = placed.select("_position").sample(fraction, seed=0)

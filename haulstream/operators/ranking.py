@@ -8,22 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _best_first(metric: str, keys: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(metric), *[F.asc_nulls_first(key) for key in keys]]
-
-
 def sort_by_metric(rows: DataFrame, metric: str, keys: Sequence[str]) -> DataFrame:
     """Highest metric first and nulls last; ties in ascending key order."""
-    return rows.orderBy(*_best_first(metric, keys))
+    return rows.orderBy(F.desc_nulls_last(metric), *[F.asc_nulls_first(key) for key in keys])
 
 
 def top_k(rows: DataFrame, metric: str, keys: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows of :func:`sort_by_metric`, numbered ``rank_no`` from 1.
+    """The first ``k`` rows of :func:`sort_by_metric`, in order and numbered ``rank_no`` from 1.
 
-    Each task keeps only its own best ``k``, so nothing is sorted in full and the window sees ``k`` rows.
+    Each task keeps only its own best ``k``, so nothing is sorted in full and only ``k`` rows are numbered.
     """
-    rank = F.row_number().over(Window.orderBy(*_best_first(metric, keys)))
-    return sort_by_metric(rows, metric, keys).limit(k).select(rank.alias("rank_no"), "*")
+    entry = F.struct(F.isnull(metric), -F.col(metric), F.struct(*keys), F.struct("*").alias("row"))
+    best = sort_by_metric(rows, metric, keys).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return best.select(F.posexplode("entries.row")).select((F.col("pos") + 1).alias("rank_no"), "col.*")
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

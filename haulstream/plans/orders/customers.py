@@ -17,15 +17,10 @@ def orders_by_hour_weekday(orders: DataFrame) -> DataFrame:
     """Orders and customers in each of the 168 hours of the week, empty hours included."""
     slot = ["orderdayofweek", "orderhour"]
     week = orders.sparkSession.range(24).select(F.explode(F.lit(list(WEEKDAYS))), F.col("id").cast("int")).toDF(*slot)
-    counts = orders.groupBy(*slot).agg(
-        F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")
-    )
-    all_orders = F.sum("order_count").over(Window.partitionBy())
-    return (
-        week.join(counts, slot, "left")
-        .fillna(0)
-        .withColumn("share_pct", percentage(F.col("order_count"), all_orders))
-    )
+    counts = [F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")]
+    busy = materialize(orders.groupBy(*slot).agg(*counts))
+    shares = busy.withColumn("share_pct", percentage(F.col("order_count"), busy.agg(F.sum("order_count")).scalar()))
+    return week.join(shares, slot, "left").fillna(0)
 
 
 def orders_by_customer(orders: DataFrame) -> DataFrame:

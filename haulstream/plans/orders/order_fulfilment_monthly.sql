@@ -6,7 +6,8 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_m
        count(*) FILTER (late) AS late_count, coalesce(late_count / nullif(count(late), 0) * 100, 0) AS late_pct
 FROM (
     SELECT *, CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late,
-           [if(stage >= order_purchase_timestamp, date_diff('microsecond', order_purchase_timestamp, stage) / 3600e6, NULL)
+           [if(stage >= order_purchase_timestamp, date_diff('microsecond', order_purchase_timestamp, stage) / 3600e6,
+               NULL)
             FOR stage IN [order_approved_at, order_delivered_carrier_date, order_delivered_customer_date]] AS waits
     FROM stored_orders
 )

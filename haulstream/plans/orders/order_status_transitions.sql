@@ -3,7 +3,8 @@ WITH stays AS (
     SELECT *
     FROM valid_order_messages
     WHERE order_status IS NOT NULL
-    QUALIFY lag(order_status) OVER (PARTITION BY order_id ORDER BY msg_time, msg_partition, msg_offset) IS DISTINCT FROM order_status
+    QUALIFY lag(order_status) OVER (PARTITION BY order_id ORDER BY msg_time, msg_partition,
+        msg_offset) IS DISTINCT FROM order_status
 )
 SELECT from_status, to_status, count(*) AS transition_count, avg(wait) AS avg_wait_hours
 FROM (

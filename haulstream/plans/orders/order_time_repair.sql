@@ -7,7 +7,9 @@ WITH attempts AS (
     WHERE list_count(ids) = 2 AND cells[3] IS NOT NULL AND list_contains(faults, 'bad_time')
 )
 SELECT row_id, ids[1] AS order_id, coalesce(times[1], repairs[1]) AS order_purchase_timestamp,
-       coalesce(times[2], repairs[2]) AS order_approved_at, coalesce(times[3], repairs[3]) AS order_delivered_carrier_date,
-       coalesce(times[4], repairs[4]) AS order_delivered_customer_date, coalesce(times[5], repairs[5]) AS order_estimated_delivery_date,
+       coalesce(times[2], repairs[2]) AS order_approved_at,
+       coalesce(times[3], repairs[3]) AS order_delivered_carrier_date,
+       coalesce(times[4], repairs[4]) AS order_delivered_customer_date,
+       coalesce(times[5], repairs[5]) AS order_estimated_delivery_date,
        CAST(list_count(repairs) AS INTEGER) AS repaired_cells, list_count(repairs) = list_count(faults) AS recovered
 FROM attempts

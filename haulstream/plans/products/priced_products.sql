@@ -1,2 +1,3 @@
 -- The products that have a category and a price, with both as they were before repricing.
-SELECT *, category AS spelling, price::DOUBLE::FLOAT::DOUBLE AS list_price FROM products WHERE category IS NOT NULL AND price IS NOT NULL
+SELECT *, category AS spelling,
+       price::DOUBLE::FLOAT::DOUBLE AS list_price FROM products WHERE category IS NOT NULL AND price IS NOT NULL

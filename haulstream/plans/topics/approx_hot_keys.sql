@@ -1,5 +1,6 @@
 -- uses: all_messages
-SELECT topic, msg_key, count(*) AS row_estimate, CAST(sum(row_estimate) OVER (PARTITION BY topic) AS BIGINT) AS topic_rows
+SELECT topic, msg_key, count(*) AS row_estimate,
+       CAST(sum(row_estimate) OVER (PARTITION BY topic) AS BIGINT) AS topic_rows
 FROM all_messages
 WHERE msg_key IS NOT NULL
 GROUP BY topic, msg_key

@@ -1,2 +1,3 @@
 -- uses: decoded_messages
-SELECT topic, msg_partition, msg_offset, msg_time, msg_key, reason, schema_id, value_hex FROM decoded_messages WHERE reason IS NOT NULL
+SELECT topic, msg_partition, msg_offset, msg_time, msg_key, reason, schema_id,
+       value_hex FROM decoded_messages WHERE reason IS NOT NULL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds import trips
 from haulstream.functions.cells import MISSING_TOKENS
+from haulstream.functions.records import document_id
 from haulstream.sources import csv_files
 from haulstream.sources.datasets import read_subject, read_table
 from haulstream.sources.frames import encode_records, value_hex
@@ -67,7 +68,12 @@ def load_trips(raw: DataFrame, store: AppendSink, quarantine: AppendSink, label:
     """Backfill the store from an export by the rules of the live flow. Loading ``label`` again adds nothing."""
     accepted, rejected = trips.clean_trips(raw, ["row_id"])
     quarantine.append(rejected, label)
-    store.append(trips.enrich_trips(accepted), label)
+    ids = {
+        "doc_id": document_id(F.lit(label), F.lit(-1), F.col("row_id")),
+        "msg_partition": F.lit(None).cast("int"),
+        "msg_offset": F.lit(None).cast("long"),
+    }
+    store.append(trips.enrich_trips(accepted).withColumns(ids).select(*trips.STORE_COLUMNS), label)
 
 
 def run_trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def run_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.new(spark, "trips-load")
     store = work.table("trips")
     load_trips(read_table(spark, data_dir, "trips_raw"), store, work.table("rejects"), "export")
-    return store.read()
+    return store.read().select("row_id", *trips.COLUMNS)
 
 
 def run_trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH bookings AS (
     UNION
     SELECT origin, ended FROM bookings WHERE ended IS NOT NULL
 )
-SELECT days.*, count(*) FILTER (started = activity_date) AS started_count, count(*) FILTER (ended = activity_date) AS ended_count,
+SELECT days.*, count(*) FILTER (started = activity_date) AS started_count,
+       count(*) FILTER (ended = activity_date) AS ended_count,
        count(*) FILTER (ended IS NULL OR ended > activity_date) AS in_transit
 FROM days JOIN bookings ON days.origin IS NOT DISTINCT FROM bookings.origin AND started <= activity_date
 GROUP BY ALL

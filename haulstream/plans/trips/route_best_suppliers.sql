@@ -1,6 +1,7 @@
 -- uses: typed_trips
 SELECT origin, destination,
-       CAST(row_number() OVER (PARTITION BY origin, destination ORDER BY delay_pct, total_trips DESC, supplierid) AS INTEGER) AS rank_no,
+       CAST(row_number() OVER (PARTITION BY origin, destination ORDER BY delay_pct, total_trips DESC,
+           supplierid) AS INTEGER) AS rank_no,
        supplierid, total_trips, delay_pct, route_delay_pct
 FROM (
     SELECT origin, destination, supplierid, count(*) AS total_trips, count(*) FILTER (delayed) AS delayed_trips,

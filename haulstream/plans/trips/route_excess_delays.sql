@@ -1,5 +1,6 @@
 -- uses: typed_trips
-SELECT CAST(row_number() OVER (ORDER BY excess DESC, origin NULLS FIRST, destination NULLS FIRST) AS INTEGER) AS rank_no, * EXCLUDE (excess)
+SELECT CAST(row_number() OVER (ORDER BY excess DESC, origin NULLS FIRST, destination NULLS FIRST) AS INTEGER)
+           AS rank_no, * EXCLUDE (excess)
 FROM (
     SELECT origin, destination, count(*) AS total_trips, count(*) FILTER (delayed) AS delayed_trips,
            total_trips * (sum(delayed_trips) OVER () / sum(total_trips) OVER ()) AS expected_delays,

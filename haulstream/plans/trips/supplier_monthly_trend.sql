@@ -6,9 +6,11 @@ WITH months AS (
     WHERE trip_start_date_at IS NOT NULL
     GROUP BY supplierid, start_month
 )
-SELECT this.*, max(recent.delay_pct) FILTER (date_diff('month', recent.start_month, this.start_month) = 1) AS previous_pct,
+SELECT this.*, max(recent.delay_pct) FILTER (date_diff('month', recent.start_month, this.start_month) = 1)
+           AS previous_pct,
        sum(recent.delayed_trips) / sum(recent.total_trips) * 100 AS three_month_pct
 FROM months AS this
 JOIN months AS recent
-  ON recent.supplierid IS NOT DISTINCT FROM this.supplierid AND date_diff('month', recent.start_month, this.start_month) BETWEEN 0 AND 2
+  ON recent.supplierid IS NOT DISTINCT FROM this.supplierid
+      AND date_diff('month', recent.start_month, this.start_month) BETWEEN 0 AND 2
 GROUP BY ALL

@@ -24,12 +24,14 @@ WITH RECURSIVE framed AS (
                     WHEN kind = 'double' THEN try(big_endian::UBIGINT::BIT::DOUBLE::VARCHAR) END AS value
         FROM (
             SELECT *, try_cast(if(zigzag % 2 = 0, zigzag // 2, -(zigzag + 1) // 2) AS BIGINT) AS number,
-                   CASE WHEN NOT present THEN 0 WHEN kind = 'string' THEN 2 * CAST(try_cast(number AS UINTEGER) AS BIGINT)
+                   CASE WHEN NOT present THEN 0 WHEN kind = 'string'
+                       THEN 2 * CAST(try_cast(number AS UINTEGER) AS BIGINT)
                         WHEN kind = 'boolean' THEN 2 WHEN kind = 'float' THEN 8 WHEN kind = 'double' THEN 16
                         ELSE 0 END AS digits
             FROM (
                 SELECT *, list_sum(list_transform(regexp_extract_all(varint, '..'),
-                              lambda byte, place: CAST(CAST('0x' || byte AS INTEGER) % 128 AS HUGEINT) << (7 * place - 7))) AS zigzag
+                              lambda byte, place: CAST(CAST('0x' || byte AS INTEGER) % 128
+                                  AS HUGEINT) << (7 * place - 7))) AS zigzag
                 FROM (
                     SELECT *, null_branch IS NULL OR rest[:2] <> '0' || 2 * null_branch AS present,
                            if(null_branch IS NULL, rest, rest[3:]) AS body,
@@ -47,6 +49,7 @@ SELECT framed.*, record,
        CASE WHEN msg_value IS NULL OR record IS NOT NULL THEN NULL
             WHEN length(value_hex) < 10 THEN 'too_short'
             WHEN framed.schema_id IS NULL THEN 'bad_magic'
-            WHEN framed.schema_id NOT IN (SELECT schema_id FROM schema_fields WHERE subject = framed.subject) THEN 'unknown_schema'
+            WHEN framed.schema_id NOT IN (SELECT schema_id FROM schema_fields WHERE subject = framed.subject)
+                THEN 'unknown_schema'
             ELSE 'bad_body' END AS reason
 FROM framed LEFT JOIN (SELECT * FROM reading WHERE complete) USING (subject, msg_partition, msg_offset)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Bounds the work of one micro-batch, and the list of paths that describes it.
@@ -53,6 +54,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     @contextmanager
     def staged(self, name: str) -> Iterator[str]:
         """Yield a hidden name to write to, and rename it to ``name`` once the block has succeeded.
@@ -81,5 +86,5 @@ class Folder:
             finally:
                 stream.close()
 
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))

@@ -5,7 +5,8 @@ WITH declared AS (
            json_extract(entry_json ->> 'schema', '$.fields[*]') AS fields
     FROM schema_versions
 ), listed AS (
-    SELECT * EXCLUDE (fields), len(fields) AS field_count, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS field
+    SELECT * EXCLUDE (fields), len(fields) AS field_count, generate_subscripts(fields, 1) AS field_no,
+           unnest(fields) AS field
     FROM declared
 )
 SELECT * EXCLUDE (field), field ->> 'name' AS name,

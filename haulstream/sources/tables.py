@@ -88,9 +88,11 @@ def json_lines_log(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 class _Version(NamedTuple):
+    """A folder that holds the outcome of the writes numbered ``first`` to ``last``."""
+
     name: str
-    number: int
-    is_full: bool
+    last: int
+    first: int
     label: str
 
 
@@ -100,8 +102,9 @@ class KeyedTable:
     With a ``sequence`` column, "last" means its greatest value, so batches may arrive in any order. Without
     one it means the later batch, and a batch must not hold a key twice.
 
-    An upsert writes only the changed rows, so it costs as much as the batch and not as the table. Reads
-    merge the changes into the last full version; after ``max_changes`` of them a new full version is written.
+    An upsert writes only the changed rows, and reads merge these versions. Once there are more than ``max_changes``
+    of them, an upsert also takes in the newest ones of similar size. So a large table is rewritten only when
+    its changes have grown to half its size, and never for a few small batches.
     """
 
     def __init__(
@@ -114,9 +117,9 @@ class KeyedTable:
         self._max_changes = max_changes
         self._schema: StructType | None = None
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether anything has been written, or had been before the batch ``before``."""
-        return bool(self._live(before))
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._versions())
 
     def read(
         self, matching: DataFrame | None = None, before: str | None = None, like: DataFrame | None = None
@@ -133,7 +136,7 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         if matching is not None:
             parts = [matching_keys(part, matching) for part in parts]
-        return self._merge(parts).drop("_deleted", *self._order)
+        return self._merge(parts).where("NOT _deleted").drop("_deleted", *self._order)
 
     def upsert(self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None) -> None:
         """Overwrite or add ``rows`` by key, and remove the keys in ``deletes``, which ``rows`` must not hold."""
@@ -143,10 +146,13 @@ class KeyedTable:
         if live and deletes is not None:
             markers = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        compact = len(live) > self._max_changes
-        if compact:
-            changes = self._merge([*map(self._scan, live), changes])
-        self._commit(changes, label, is_full=compact or not live)
+        if len(live) <= self._max_changes:
+            self._commit(changes, label)
+            return
+        absorbed = self._newest_of_similar_size(live)
+        merged = self._merge([*map(self._scan, absorbed), changes])
+        # A marker must stay for as long as an older version may hold its key.
+        self._commit(merged.where("NOT _deleted") if absorbed == live else merged, label, absorbed[0].first)
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame, label: str | None = None) -> None:
         """Turn a part of the table from ``stored`` into ``wanted``, writing only what differs."""
@@ -155,43 +161,48 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), label, is_full=True)
+        self._commit(rows.withColumn("_deleted", F.lit(False)), label, first=0)
 
     def superseded(self) -> list[str]:
         """Folders that reads and replays no longer need, for a retention job to clear."""
         versions = self._versions()
-        needed = self._live(before=versions[-1].label) if versions else []
-        return [self.folder.child(old.name) for old in versions if needed and old.number < needed[0].number]
+        needed = [*self._live(before=versions[-1].label), versions[-1]] if versions else []
+        return [self.folder.child(version.name) for version in versions if version not in needed]
 
     def _versions(self) -> list[_Version]:
         fields = [(name, *name.split("-", 3)[1:]) for name in self.folder.names("version-")]
-        return [_Version(name, int(number), kind == "full", label) for name, number, kind, label in fields]
+        return [_Version(name, int(last), int(first), label) for name, last, first, label in fields]
 
     def _live(self, before: str | None = None) -> list[_Version]:
-        """The last full version and the changes after it."""
+        """The versions that no later one has taken in, oldest first."""
         live: list[_Version] = []
         for version in self._versions():
             if version.label == before:
                 break
-            live = [version] if version.is_full else [*live, version]
+            live = [*(older for older in live if older.last < version.first), version]
         return live
 
+    def _newest_of_similar_size(self, live: list[_Version]) -> list[_Version]:
+        sizes = [self.folder.size(version.name) for version in live]
+        start = len(live) - 1
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return live[start:]
+
     def _scan(self, version: _Version) -> DataFrame:
         return _reader(self.spark, self._schema).parquet(self.folder.child(version.name))
 
     def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        return keyed_upsert(parts[0], parts[1:], self.keys, self._order).where(~F.col("_deleted"))
+        return keyed_upsert(parts[0], parts[1:], self.keys, self._order) if parts[1:] else parts[0]
 
-    def _commit(self, rows: DataFrame, label: str | None, is_full: bool) -> None:
+    def _commit(self, rows: DataFrame, label: str | None, first: int | None = None) -> None:
         label = checked_label(label or uuid.uuid4().hex)
         self._schema = rows.schema
         versions = self._versions()
         if any(version.label == label for version in versions):
             return
-        number = versions[-1].number + 1 if versions else 0
-        with self.folder.staged(f"version-{number:010d}-{'full' if is_full else 'changes'}-{label}") as hidden:
+        last = versions[-1].last + 1 if versions else 0
+        with self.folder.staged(f"version-{last:010d}-{last if first is None else first}-{label}") as hidden:
             rows.write.parquet(self.folder.child(hidden))
 
 

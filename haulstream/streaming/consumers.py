@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.feeds import orders, products, trips
-from haulstream.functions.records import document_id
+from haulstream.functions.records import document_id, message_row_id
 from haulstream.plans.orders.ingest import check_messages, order_table, upsert_checked
 from haulstream.sources.frames import align_to_latest, split_dead_letters
 from haulstream.sources.tables import AppendSink, AppendTable, UpsertSink, json_lines_log
@@ -30,8 +30,9 @@ def consume_trips(subscription: Subscription, store: AppendSink, quarantine: App
     def write(batch: DataFrame, label: str) -> None:
         records, dead_letters = split_dead_letters(batch)
         quarantine.append(dead_letters, label)
-        doc_id = document_id(*map(F.col, MESSAGE_ID)).alias("doc_id")
-        store.append(trips.enrich_trips(records.select("msg_partition", "msg_offset", doc_id, *trips.FIELDS)), label)
+        topic, partition, offset = map(F.col, MESSAGE_ID)
+        ids = {"doc_id": document_id(topic, partition, offset), "row_id": message_row_id(partition, offset)}
+        store.append(trips.enrich_trips(records).withColumns(ids).select(*trips.STORE_COLUMNS), label)
 
     messages = subscription.once_each(subscription.messages())
     return subscription.run(align_to_latest(messages, subscription.subject, trips.FIELDS), write)
@@ -64,7 +65,7 @@ def run_trips_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.new(spark, "trips-consume")
     store = work.table("trips")
     consume_trips(subscribe(work, data_dir, trips.TOPIC), store, work.table("dead-letters"))
-    return store.read()
+    return store.read().drop("row_id")
 
 
 def run_orders_consume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def run_trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_files.unpack_files(read_table(spark, data_dir, "trip_files"), work.path("inbox"))
     store, subject = work.table("trips"), read_subject(spark, data_dir, trips.TOPIC)
     trip_flow(work.path("inbox"), work.topic(trips.TOPIC), store, subject, work.path("state"))
-    return store.read().select(*trips.FIELDS, "gps_valid", "status")
+    return store.read().select(*trips.COLUMNS)
 
 
 def run_orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

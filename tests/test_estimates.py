@@ -56,9 +56,8 @@ def test_repeats_and_order_change_no_fleet_estimate(spark):
 @both_tables
 def test_delivery_quantiles_have_nearly_the_right_rank(spark, tables, request):
     data_dir, waits = request.getfixturevalue(tables), defaultdict(list)
-    for month, days in orders.delivered(orders.read_orders(spark, data_dir)).select(
-        orders.purchase_month(), "delivery_days"
-    ).collect():
+    delivered = orders.delivered(orders.read_orders(spark, data_dir))
+    for month, days in delivered.select(orders.purchase_month(), "delivery_days").collect():
         waits[month].append(days)
         waits[None].append(days)
     found = run_approx_delivery_quantiles(spark, data_dir).collect()

@@ -52,9 +52,8 @@ def test_bodies_written_by_the_specification_read_back(table):
     fields, record_type, records = table
     layout = [astuple(field) for field in schema(1, fields).fields]
     bodies = pa.array([plain_avro.write_record(fields, record) for record in records], pa.binary())
-    assert avro_reader.decode(
-        pa.array([1] * len(records), pa.int64()), bodies, {1: layout}, record_type
-    ).to_pylist() == records
+    schema_ids = pa.array([1] * len(records), pa.int64())
+    assert avro_reader.decode(schema_ids, bodies, {1: layout}, record_type).to_pylist() == records
 
 
 @settings(deadline=None, max_examples=500, database=None)

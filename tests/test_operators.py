@@ -106,9 +106,8 @@ def test_new_ids_follow_the_highest_or_start_at_one(spark):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1200)] + [(2000, 2000)]
     components = defaultdict(set)
-    for node, component in graph.connected_components(
-        spark.createDataFrame(links * 2, "source int, target int")
-    ).collect():
+    found = graph.connected_components(spark.createDataFrame(links * 2, "source int, target int"))
+    for node, component in found.collect():
         components[component].add(node)
     assert sorted(components.values(), key=min) == [set(range(501)), set(range(1000, 1200)), {2000}]
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from haulstream.feeds import orders
+from haulstream.feeds import orders, trips
 from haulstream.plans.orders.ingest import load_orders, merge_messages, merge_outcome, order_table
 from haulstream.plans.products.capture import extract_changes
 from haulstream.plans.products.catalogue import append_requested_products
@@ -14,7 +14,10 @@ from haulstream.plans.trips.ingest import load_trips
 from haulstream.sources.datasets import open_topic, read_subject, read_table
 from haulstream.sources.polling import Poller
 from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log
+from haulstream.sources.workspace import Workspace
 from haulstream.staging import materialize, shared_folder
+from haulstream.streaming.consumers import consume_trips
+from haulstream.streaming.subscription import subscribe
 from tests.support.compare import assert_same_rows
 
 
@@ -59,7 +62,20 @@ def test_keyed_table_through_upserts_deletes_and_compaction(spark, rows, tmp_pat
     assert_same_rows(reopened.read(), [("a", None), ("b", 5), (None, 4)])
     assert_same_rows(reopened.read(before="third"), [("a", None), (None, 3)])
     assert_same_rows(reopened.read(matching=rows((None, 0)).select("key")), [(None, 4)])
-    assert len(reopened.superseded()) == (0 if max_changes == 16 else 2)
+    in_use = reopened.read().inputFiles() + reopened.read(before="fourth").inputFiles()
+    unused = [str(folder) for folder in sorted(tmp_path.iterdir()) if not any(folder.name in file for file in in_use)]
+    assert reopened.superseded() == unused
+    assert len(unused) == (0 if max_changes == 16 else 2)
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"), "large")
+    for step in range(1, 6):
+        table.upsert(rows(("0", step)), deletes=rows((str(step), None)))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) <= 3 and min(folders).endswith("large")
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (49_995, 5)
 
 
 def test_sequence_outranks_arrival(spark, tmp_path):
@@ -83,6 +99,16 @@ def test_loading_trips_again_adds_nothing(spark, odd_data, tmp_path):
     assert 0 < quarantine.read().count() == raw.count() - store.read().count()
 
 
+def test_backfilled_and_consumed_trips_share_one_store(spark, odd_data, tmp_path):
+    work = Workspace(spark, str(tmp_path))
+    load_trips(read_table(spark, odd_data, "trips_raw"), work.table("store"), work.table("rejects"), "export")
+    consume_trips(subscribe(work, odd_data, trips.TOPIC), work.table("store"), work.table("dead-letters"))
+    stored = work.table("store").read()
+    assert len(set(stored.agg(F.count("*"), F.count_distinct("row_id"), F.count_distinct("doc_id")).first())) == 1
+    loaded, consumed = stored.where("msg_offset IS NULL"), stored.where("msg_offset IS NOT NULL")
+    assert loaded.agg(F.max("row_id")).first() < consumed.agg(F.min("row_id")).first()
+
+
 def test_merging_or_loading_orders_again_changes_nothing(spark, odd_data, tmp_path):
     table, raw = order_table(spark, tmp_path / "orders"), read_table(spark, odd_data, "orders_raw")
     messages, subject = open_topic(spark, odd_data, orders.TOPIC).read(), read_subject(spark, odd_data, orders.TOPIC)
