@@ -3,120 +3,196 @@
 from __future__ import annotations
 
 import argparse
+import json
+import time
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstream import catalog
 from haulstream.feeds import orders, products, trips
-from haulstream.plans.orders.ingest import order_table
+from haulstream.plans.orders.ingest import SEQUENCE, order_table
 from haulstream.plans.trips import reports
 from haulstream.session import build_session
-from haulstream.sources.connectors import KafkaTopic, table_snapshot
-from haulstream.sources.registry import load_subject
-from haulstream.sources.tables import AppendTable
-from haulstream.sources.topics import FileTopic
-from haulstream.streaming import flows
+from haulstream.sources.connectors import ConnectorTable, KafkaTopic, table_snapshot
+from haulstream.sources.registry import Subject, load_subject
+from haulstream.sources.tables import AppendTable, read_stored
+from haulstream.sources.topics import FileTopic, Topic
+from haulstream.streaming import flows, live_orders, live_products, live_trips
 from haulstream.streaming.consumers import product_log
+from haulstream.streaming.subscription import Subscription
 
 _TOPICS = {"trips": trips.TOPIC, "orders": orders.TOPIC, "products": products.TOPIC}
+_SINKS = {"trips": AppendTable, "orders": order_table, "products": product_log}
 _REPORTS = {
     "supplier_stats": reports.supplier_stats,
     "route_delay_intensity": partial(reports.route_delay_intensity, nested=True),
     "fleet_efficiency": partial(reports.fleet_efficiency, nested=True),
 }
+_LIVE_TABLES = {
+    "route_delays": (trips.TOPIC, live_trips.track_route_delays),
+    "supplier_totals": (trips.TOPIC, live_trips.track_supplier_totals),
+    "origin_delay_windows": (trips.TOPIC, live_trips.track_origin_delay_windows),
+    "vehicle_position": (trips.TOPIC, live_trips.track_vehicle_positions),
+    "tracking_sessions": (trips.TOPIC, live_trips.track_sessions),
+    "slow_trip_alerts": (trips.TOPIC, live_trips.alert_slow_trips),
+    "order_status_counts": (orders.TOPIC, live_orders.track_status_counts),
+    "unshipped_orders": (orders.TOPIC, live_orders.alert_unshipped_orders),
+    "product_dedup": (products.TOPIC, live_products.pass_new_records),
+    "price_jumps": (products.TOPIC, live_products.alert_price_jumps),
+}
+_NEED_HISTORY = ("supplier_totals", "slow_trip_alerts")
 _PREVIEW_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in catalog.jobs().items():
             print(f"{name:32}{job.__doc__}")
         return
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    if result is None:
-        return
-    if options.out:
-        result.write.format(options.format).options(header=True, ignoreNullFields=False).save(options.out)
-    else:
-        result.show(_PREVIEW_ROWS, truncate=False)
+    if options.command == "follow" and (options.name in _NEED_HISTORY) != bool(options.history):
+        parser.error(f"--history goes with {' and '.join(_NEED_HISTORY)}, and only with these")
+    options.action(SparkSession.getActiveSession() or build_session(), options)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return catalog.jobs()[options.job](spark, options.data)
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(catalog.jobs()[options.job](spark, options.data), options)
 
 
 def _flow(spark: SparkSession, options: argparse.Namespace) -> None:
-    name = _TOPICS[options.feed]
-    subject = load_subject(spark.read.parquet(options.schemas), name)
-    if options.brokers:
-        topic = KafkaTopic(spark, name, {"kafka.bootstrap.servers": options.brokers})
+    topic, subject = _open_topic(spark, _TOPICS[options.feed], options)
+    if options.connector:
+        sink = ConnectorTable(spark, options.connector, options.config.get("sink", {}), orders.KEY, SEQUENCE)
     else:
-        topic = FileTopic(spark, options.topic, name)
+        sink = _SINKS[options.feed](spark, options.sink)
 
-    if options.feed == "trips":
-        flows.trip_flow(options.source, topic, AppendTable(spark, options.sink), subject, options.state)
-    elif options.feed == "orders":
-        flows.order_flow(options.source, topic, order_table(spark, options.sink), subject, options.state)
-    else:
-        flows.product_flow(_products(spark, options), topic, product_log(spark, options.sink), subject, options.state)
+    while True:
+        if options.feed == "products":
+            flows.product_flow(_product_table(spark, options), topic, sink, subject, options.state)
+        else:
+            flow = flows.trip_flow if options.feed == "trips" else flows.order_flow
+            flow(options.source, topic, sink, subject, options.state, options.config.get("headers"))
+        if options.every is None:
+            return
+        time.sleep(options.every)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    topic_name, job = _LIVE_TABLES[options.name]
+    interval = None if options.every is None else f"{options.every} seconds"
+    subscription = Subscription(*_open_topic(spark, topic_name, options), options.state, options.start, interval)
+    history = [read_stored(spark, options.history)] if options.history else []
+    job(subscription, *history, options.sink).awaitTermination()
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(_REPORTS[options.report](read_stored(spark, options.store)), options)
 
 
-def _products(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    stored = read_stored(spark, options.store)
+    _emit(reports.filter_trips(stored, options.status, options.vehicle, options.gps_only), options)
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(read_stored(spark, options.table), options)
+
+
+def _open_topic(spark: SparkSession, name: str, options: argparse.Namespace) -> tuple[Topic, Subject]:
+    subject = load_subject(spark.read.parquet(options.schemas), name)
+    if options.topic:
+        return FileTopic(spark, options.topic, name), subject
+    settings = {"kafka.bootstrap.servers": options.brokers, **options.config.get("kafka", {})}
+    return KafkaTopic(spark, name, settings), subject
+
+
+def _product_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.source.startswith("jdbc:"):
         return spark.read.parquet(options.source)
-    columns = options.columns.split(",")
-    return table_snapshot(spark, options.source, options.table, columns[0], columns).toDF(*products.FIELDS)
+    columns, settings = options.columns.split(","), options.config.get("jdbc")
+    table = table_snapshot(spark, options.source, options.table, columns[0], columns, options=settings)
+    return table.toDF(*products.FIELDS)
+
 
+def _emit(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.out:
+        result.write.format(options.format).option("ignoreNullFields", False).save(options.out)
+    else:
+        result.show(_PREVIEW_ROWS, truncate=False)
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _REPORTS[options.report](AppendTable(spark, options.store).read())
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
-def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = AppendTable(spark, options.store)
-    return reports.filter_trips(store.read(), options.status, options.vehicle, options.gps_only)
+
+def _output_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--out", help="new folder for the whole result; without it, the first rows are printed")
+    shared.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of --out")
+    return shared
+
+
+def _topic_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    transport = shared.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--topic", help="folder that holds the topic")
+    transport.add_argument("--brokers", help="Kafka bootstrap servers that hold the topic")
+    shared.add_argument("--schemas", required=True, help="Parquet table of registered schemas")
+    shared.add_argument("--state", required=True, help="folder in which this command keeps its progress")
+    shared.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, stop when caught up")
+    shared.add_argument(
+        "--config", type=_json_file, default={}, help='JSON file with "kafka", "jdbc" and "sink" options and "headers"'
+    )
+    return shared
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulstream", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--out", help="new folder for the whole result; without it, the first rows are printed")
-    output.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="format of --out")
-
-    commands.add_parser("list", help="list the jobs that run on a data folder")
-
-    run = commands.add_parser("run", parents=[output], help="run one job on a data folder")
-    run.add_argument("job", choices=list(catalog.jobs()), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder with the input tables")
-    run.set_defaults(action=_run)
+    output, topic = [_output_options()], [_topic_options()]
 
-    flow = commands.add_parser("flow", help="move what is new in a feed's source through its topic into its sink")
+    flow = commands.add_parser("flow", parents=topic, help="move what is new in a source through its topic to its sink")
     flow.add_argument("feed", choices=list(_TOPICS))
     flow.add_argument("--source", required=True, help="folder of CSV files; for products, a Parquet table or JDBC URL")
     flow.add_argument("--table", default="product", help="name of the product table behind a JDBC URL")
     flow.add_argument("--columns", default="id,name,category,price,last_updated", help="its columns, in this order")
-    transport = flow.add_mutually_exclusive_group(required=True)
-    transport.add_argument("--topic", help="folder that holds the topic")
-    transport.add_argument("--brokers", help="Kafka bootstrap servers that hold the topic")
-    flow.add_argument("--sink", required=True, help="folder of the trip store, order table or product log")
-    flow.add_argument("--schemas", required=True, help="Parquet table of registered schemas")
-    flow.add_argument("--state", required=True, help="folder for the flow's progress and quarantines")
+    sink = flow.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--sink", help="folder of the trip store, order table or product log")
+    sink.add_argument("--connector", help="Spark format of a database to write to instead")
     flow.set_defaults(action=_flow)
 
-    report = commands.add_parser("report", parents=[output], help="report on a trip store")
+    follow = commands.add_parser("follow", parents=topic, help="keep a report or alert table current from a topic")
+    follow.add_argument("name", choices=list(_LIVE_TABLES))
+    follow.add_argument("--sink", required=True, help="folder of the table")
+    follow.add_argument("--history", help="folder of a trip store with the trips from before the topic")
+    follow.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="where a first run starts")
+    follow.set_defaults(action=_follow)
+
+    report = commands.add_parser("report", parents=output, help="report on a trip store")
     report.add_argument("report", choices=list(_REPORTS))
     report.add_argument("--store", required=True, help="folder of the trip store")
     report.set_defaults(action=_report)
 
-    lookup = commands.add_parser("lookup", parents=[output], help="find trips in a trip store")
+    lookup = commands.add_parser("lookup", parents=output, help="find trips in a trip store")
     lookup.add_argument("--store", required=True, help="folder of the trip store")
     lookup.add_argument("--status", help="On Time, Delayed or Unknown")
     lookup.add_argument("--vehicle", help="number plate")
     lookup.add_argument("--gps-only", action="store_true", help="only trips with a GPS signal")
     lookup.set_defaults(action=_lookup)
+
+    show = commands.add_parser("show", parents=output, help="read a store, keyed table or quarantine")
+    show.add_argument("table", help="its folder")
+    show.set_defaults(action=_show)
+
+    run = commands.add_parser("run", parents=output, help="run one job on a data folder")
+    run.add_argument("job", choices=list(catalog.jobs()), metavar="JOB")
+    run.add_argument("--data", required=True, help="folder with the input tables")
+    run.set_defaults(action=_run)
+
+    commands.add_parser("list", help="list the jobs that run on a data folder")
     return parser

@@ -23,6 +23,7 @@ HANDED_OVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 
+KEY = ("order_id",)
 IDS = ("order_id", "customer_id")
 TIMES = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED, ESTIMATED)
 
@@ -92,7 +93,7 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return enrich_orders(clean_orders(raw, [F.struct("*").alias("source")])).rejected
 
 
-def current_orders(raw: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+def current_orders(raw: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per order of an export: its last valid row, by ``row_id``."""
     valid = enrich_orders(clean_orders(raw, ["row_id"])).accepted
     return latest_per_key(valid.select("row_id", *COLUMNS), keys, ["row_id"]).drop("row_id")

@@ -20,7 +20,7 @@ from haulstream.staging import cached
 SEQUENCE = "written_at"
 
 
-def order_table(spark: SparkSession, path: str, keys: Sequence[str] = ("order_id",)) -> KeyedTable:
+def order_table(spark: SparkSession, path: str, keys: Sequence[str] = orders.KEY) -> KeyedTable:
     """The order table. Rows remember their place in the source or log, so a late message cannot undo a newer one."""
     return KeyedTable(spark, path, keys, SEQUENCE)
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds import products
 from haulstream.functions.times import epoch_micros, time_literal
+from haulstream.operators.cleaning import first_null
+from haulstream.operators.keyed import latest_per_key
+from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.plans.products.catalogue import daily_snapshots
 from haulstream.sources.datasets import read_subject, read_table
 from haulstream.sources.frames import encode_records, value_hex
@@ -21,6 +24,7 @@ from haulstream.sources.registry import Subject
 from haulstream.sources.tables import AppendSink, AppendTable
 from haulstream.sources.topics import Topic
 from haulstream.sources.workspace import Workspace
+from haulstream.staging import materialize
 
 TIME_COLUMN = "last_updated"
 
@@ -76,6 +80,37 @@ def send_with_lookback(source: PollSource, poller: Poller, sent: AppendTable) ->
     poller.catch_up(source, deliver)
 
 
+def price_update_outcomes(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """What becomes of each price update under one poll a day, which shows whether a look-back is needed.
+
+    The ``outcome`` is the first that applies: ``unknown_product``, ``overwritten`` before the poll, ``incomplete``
+    (the row has a null), ``behind_mark`` (committed too late to be seen) or ``sent``.
+    """
+    slot = ["product_id", "commit_date"]
+    dated = updates.withColumn("commit_date", F.col("committed_at").cast("date"))
+    last_of_day = latest_per_key(dated, slot, products.COMMIT_ORDER)
+    closing = materialize(table.drop(*products.UPDATED_COLUMNS).join(last_of_day, "product_id"))
+
+    times = closing.select("commit_date", TIME_COLUMN).unionByName(table.select(TIME_COLUMN), allowMissingColumns=True)
+    newest = times.groupBy("commit_date").agg(F.max(TIME_COLUMN).alias("newest"))
+    marks = ordered_scan(materialize(newest), [], ["commit_date"], mark=max_before(F.col("newest")))
+
+    at_poll = (
+        F.when(first_null(products.FIELDS).isNotNull(), "incomplete")
+        .when(F.col(TIME_COLUMN) <= F.col("mark"), "behind_mark")
+        .otherwise("sent")
+    )
+    polled = closing.join(marks, "commit_date").select(
+        *slot, F.col("update_id").alias("last"), at_poll.alias("at_poll")
+    )
+    outcome = (
+        F.when(F.isnull("last"), "unknown_product")
+        .when(F.col("last") != F.col("update_id"), "overwritten")
+        .otherwise(F.col("at_poll"))
+    )
+    return dated.join(polled, slot, "left").select("update_id", *slot, outcome.alias("outcome"))
+
+
 def read_daily_snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The product table of a data folder as one poll per day would see it."""
     return daily_snapshots(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "price_updates"))
@@ -117,3 +152,8 @@ def run_products_poll_lookback(
     poller, sent = Poller(spark, work.path("poller"), TIME_COLUMN, lookback), work.table("sent")
     send_with_lookback(read_daily_snapshots(spark, data_dir), poller, sent)
     return sent.read()
+
+
+def run_price_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every price update whether daily polling sends it, or why not."""
+    return price_update_outcomes(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "price_updates"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from haulstream.sources.workspace import Workspace
 from haulstream.staging import new_path
 
 
-def scan_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_trip_files(spark: SparkSession, paths: str | list[str], headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read trip CSV files, whatever the order of their columns, into one table of the trip fields."""
-    return csv_files.csv_scan(spark, paths, trips.FIELDS, trips.HEADER_ALIASES)
+    return csv_files.csv_scan(spark, paths, trips.FIELDS, {**trips.HEADER_ALIASES, **(headers or {})})
 
 
 def validate_trip_files(files: DataFrame) -> DataFrame:

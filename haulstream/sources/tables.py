@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 from haulstream.operators.keyed import keyed_upsert, latest_per_key, matching_keys
 from haulstream.sources.files import Folder
 
+# How many versions beyond the oldest a keyed table may have before it starts to merge them.
+MAX_CHANGES = 16
+
+_DEFINITION = "_table.json"
+
 
 class AppendSink(Protocol):
     """Where a job can append rows: an :class:`AppendTable`, or a table behind a connector."""
@@ -102,19 +107,17 @@ class KeyedTable:
     With a ``sequence`` column, "last" means its greatest value, so batches may arrive in any order. Without
     one it means the later batch, and a batch must not hold a key twice.
 
-    An upsert writes only the changed rows, and reads merge these versions. Once there are more than ``max_changes``
+    An upsert writes only the changed rows, and reads merge these versions. Once there are more than ``MAX_CHANGES``
     of them, an upsert also takes in the newest ones of similar size. So a large table is rewritten only when
     its changes have grown to half its size, and never for a few small batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str | None = None, max_changes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.keys = list(keys)
+        self._sequence = sequence
         self._order = [sequence] if sequence else []
-        self._max_changes = max_changes
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -146,7 +149,7 @@ class KeyedTable:
         if live and deletes is not None:
             markers = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if len(live) <= self._max_changes:
+        if len(live) <= MAX_CHANGES:
             self._commit(changes, label)
             return
         absorbed = self._newest_of_similar_size(live)
@@ -190,7 +193,9 @@ class KeyedTable:
         return live[start:]
 
     def _scan(self, version: _Version) -> DataFrame:
-        return _reader(self.spark, self._schema).parquet(self.folder.child(version.name))
+        rows = _reader(self.spark, self._schema).parquet(self.folder.child(version.name))
+        self._schema = rows.schema
+        return rows
 
     def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
         return keyed_upsert(parts[0], parts[1:], self.keys, self._order) if parts[1:] else parts[0]
@@ -201,10 +206,27 @@ class KeyedTable:
         versions = self._versions()
         if any(version.label == label for version in versions):
             return
+        self._define()
         last = versions[-1].last + 1 if versions else 0
         with self.folder.staged(f"version-{last:010d}-{last if first is None else first}-{label}") as hidden:
             rows.write.parquet(self.folder.child(hidden))
 
+    def _define(self) -> None:
+        """Note the keys for later readers, or make sure that they are those which the table already has."""
+        definition = {"keys": self.keys, "sequence": self._sequence}
+        if not self.folder.has(_DEFINITION):
+            self.folder.write_json(_DEFINITION, definition)
+        elif (stored := self.folder.read_json(_DEFINITION)) != definition:
+            raise ValueError(f"{self.folder.path} is defined as {stored}, not as {definition}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the keyed table, or the append-only Parquet table, at ``path``."""
+    folder = Folder(spark, path)
+    if folder.has(_DEFINITION):
+        return KeyedTable(spark, path, **folder.read_json(_DEFINITION)).read()
+    return AppendTable(spark, path).read()
+
 
 def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
     return spark.read if schema is None else spark.read.schema(schema)

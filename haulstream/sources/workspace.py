@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from haulstream.sources.tables import AppendTable, KeyedTable
+from haulstream.sources.tables import AppendTable, KeyedTable, read_stored
 from haulstream.sources.topics import FileTopic
 from haulstream.staging import new_path
 
@@ -36,6 +36,10 @@ class Workspace:
         """A table with one row per key."""
         return KeyedTable(self.spark, self.path(name), keys, sequence)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table of either kind."""
+        return read_stored(self.spark, self.path(name))
+
     def topic(self, name: str) -> FileTopic:
         """A topic kept in files."""
         return FileTopic(self.spark, self.path(name), name)

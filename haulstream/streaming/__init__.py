@@ -1,5 +1,6 @@
 """Structured Streaming jobs: the three end-to-end flows, their consumers, and live reports and alerts.
 
+A live job keeps its table at the ``path`` it is given, from where ``tables.read_stored`` reads it at any time.
 None drops late messages, and none depends on how messages fall into batches or on restarts. Each ``run_*``
 function takes ``(spark, data_dir)``, streams that data folder to its end, and returns the table it kept.
 """

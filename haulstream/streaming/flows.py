@@ -7,7 +7,7 @@ turned down (``rejects``) and the messages that were (``dead-letters``).
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,9 @@ from haulstream.staging import cached
 from haulstream.streaming.consumers import consume_orders, consume_products, consume_trips, product_log
 from haulstream.streaming.subscription import Subscription, start_stream
 
+# For exports that name their columns differently: the field that each such name stands for.
+Headers = Mapping[str, str] | None
+
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -44,25 +47,29 @@ def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Cal
         start_stream(stream_files(spark, folder, "binaryFile", _FILE_LISTING).select("path"), process, checkpoint)
 
 
-def trip_flow(source: str, topic: Topic, store: AppendSink, subject: Subject, state: str) -> None:
+def trip_flow(
+    source: str, topic: Topic, store: AppendSink, subject: Subject, state: str, headers: Headers = None
+) -> None:
     """Trip CSV files in the folder ``source``: clean, publish, consume, enrich and append to the store."""
     work = Workspace(topic.spark, state)
 
     def publish(paths: list[str], label: str) -> None:
         fault = csv_files.layout_fault(subject.latest.required)
-        with cached(scan_trip_files(work.spark, paths)) as records:
+        with cached(scan_trip_files(work.spark, paths, headers)) as records:
             publish_trips(records, topic, subject, work.table("rejects"), label, fault)
 
     for_new_files(work.spark, source, work.path("producer"), publish)
     consume_trips(Subscription(topic, subject, work.path("consumer")), store, work.table("dead-letters"))
 
 
-def order_flow(source: str, topic: Topic, table: UpsertSink, subject: Subject, state: str) -> None:
+def order_flow(
+    source: str, topic: Topic, table: UpsertSink, subject: Subject, state: str, headers: Headers = None
+) -> None:
     """Order CSV files in the folder ``source``: publish, consume, type, enrich and upsert into the table."""
     work = Workspace(topic.spark, state)
 
     def publish(paths: list[str], label: str) -> None:
-        with cached(csv_files.csv_scan(work.spark, paths, orders.FIELDS)) as records:
+        with cached(csv_files.csv_scan(work.spark, paths, orders.FIELDS, headers)) as records:
             accepted, rejected = split_rejects(records, csv_files.layout_fault(orders.FIELDS))
             work.table("rejects").append(rejected, label)
             publish_orders(accepted, topic, subject, label)

@@ -24,8 +24,9 @@ def live_orders(subscription: Subscription) -> DataFrame:
     return feed.enrich_orders(subscription.records(*feed.FIELDS)).accepted
 
 
-def track_status_counts(subscription: Subscription, counts: KeyedTable) -> StreamingQuery:
-    """Keep order counts by ``COUNT_KEYS`` current: a changed order leaves its old row and enters its new one."""
+def track_status_counts(subscription: Subscription, path: str) -> StreamingQuery:
+    """Keep order counts by purchase date and status current: a changed order leaves one row and enters another."""
+    counts = KeyedTable(subscription.spark, path, COUNT_KEYS)
     orders = subscription.state.keyed_table("orders", ["order_id"], sequence="written_at")
 
     def write(batch: DataFrame, label: str) -> None:
@@ -51,12 +52,13 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*COUNT_KEYS).agg(F.sum("order_count").alias("order_count"))
 
 
-def alert_unshipped_orders(subscription: Subscription, alerts: KeyedTable, hours: int = 72) -> StreamingQuery:
+def alert_unshipped_orders(subscription: Subscription, path: str, hours: int = 72) -> StreamingQuery:
     """Keep an alert by ``order_id`` for orders neither handed over nor called off within ``hours`` of first sight.
 
     Time is that of the newest valid message, so an order that has gone silent falls due as others move on. A late
     message that shows it was settled in time withdraws the alert. Only unsettled orders are looked at again.
     """
+    alerts = KeyedTable(subscription.spark, path, ["order_id"])
     clock = subscription.state.keyed_table("clock", [])
     unsettled = subscription.state.keyed_table("unsettled", ["order_id"])
 
@@ -81,14 +83,12 @@ def alert_unshipped_orders(subscription: Subscription, alerts: KeyedTable, hours
 def run_stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of orders by purchase date and current status."""
     work = Workspace.new(spark, "live-order-counts")
-    counts = work.keyed_table("counts", COUNT_KEYS)
-    track_status_counts(subscribe(work, data_dir, feed.TOPIC), counts)
-    return counts.read()
+    track_status_counts(subscribe(work, data_dir, feed.TOPIC), work.path("counts"))
+    return work.read("counts")
 
 
 def run_stream_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on orders that are neither handed over nor called off within 72 hours."""
     work = Workspace.new(spark, "unshipped-orders")
-    alerts = work.keyed_table("alerts", ["order_id"])
-    alert_unshipped_orders(subscribe(work, data_dir, feed.TOPIC), alerts)
-    return alerts.read()
+    alert_unshipped_orders(subscribe(work, data_dir, feed.TOPIC), work.path("alerts"))
+    return work.read("alerts")

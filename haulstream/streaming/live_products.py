@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulstream.feeds.products import FIELDS, TOPIC, timed_records
 from haulstream.functions.numbers import percentage, wire_price
 from haulstream.operators.ordered import ordered_scan, previous_row
-from haulstream.sources.tables import AppendSink, KeyedTable
+from haulstream.sources.tables import AppendTable, KeyedTable
 from haulstream.sources.topics import log_position
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import cached
@@ -17,8 +17,9 @@ from haulstream.streaming.dedup import new_rows
 from haulstream.streaming.subscription import Subscription, subscribe
 
 
-def pass_new_records(subscription: Subscription, output: AppendSink) -> StreamingQuery:
+def pass_new_records(subscription: Subscription, path: str) -> StreamingQuery:
     """Append each distinct product record once, however far apart and under whatever offsets its copies come."""
+    output = AppendTable(subscription.spark, path)
     records = subscription.records(*FIELDS).select(*FIELDS).withColumn("price", wire_price(F.col("price")))
     return subscription.run(new_rows(records), output.append, "update")
 
@@ -37,12 +38,13 @@ def price_jumps(versions: DataFrame, min_change: float = 0.5) -> DataFrame:
     )
 
 
-def alert_price_jumps(subscription: Subscription, alerts: KeyedTable, min_change: float = 0.5) -> StreamingQuery:
+def alert_price_jumps(subscription: Subscription, path: str, min_change: float = 0.5) -> StreamingQuery:
     """Keep :func:`price_jumps` by ``product_id`` and ``changed_at``.
 
     A late version can fall between two others, so each batch goes over the versions of the products it touches,
     and raises, corrects or withdraws their alerts.
     """
+    alerts = KeyedTable(subscription.spark, path, ["product_id", "changed_at"])
     versions = subscription.state.keyed_table("versions", ["product_id", "last_updated"], sequence="written_at")
 
     def write(batch: DataFrame, label: str) -> None:
@@ -60,14 +62,12 @@ def alert_price_jumps(subscription: Subscription, alerts: KeyedTable, min_change
 def run_stream_product_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each product version on once, although producers send rows again."""
     work = Workspace.new(spark, "product-dedup")
-    output = work.table("records")
-    pass_new_records(subscribe(work, data_dir, TOPIC), output)
-    return output.read()
+    pass_new_records(subscribe(work, data_dir, TOPIC), work.path("records"))
+    return work.read("records")
 
 
 def run_stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a price rises or falls by half or more from one version to the next."""
     work = Workspace.new(spark, "price-jumps")
-    alerts = work.keyed_table("alerts", ["product_id", "changed_at"])
-    alert_price_jumps(subscribe(work, data_dir, TOPIC), alerts)
-    return alerts.read()
+    alert_price_jumps(subscribe(work, data_dir, TOPIC), work.path("alerts"))
+    return work.read("alerts")

@@ -29,14 +29,16 @@ def live_trips(subscription: Subscription, *fields: str) -> DataFrame:
     return feed.enrich_trips(subscription.once_each(records))
 
 
-def track_route_delays(subscription: Subscription, report: KeyedTable) -> StreamingQuery:
-    """Keep the delay report of all routes current. ``report`` is keyed by ``origin`` and ``destination``."""
+def track_route_delays(subscription: Subscription, path: str) -> StreamingQuery:
+    """Keep the delay report of all routes current."""
+    report = KeyedTable(subscription.spark, path, feed.ROUTE)
     trips = live_trips(subscription, "origin_location", "destination_location", feed.DISTANCE)
     return subscription.run(route_delays(trips), report.upsert, "update")
 
 
-def track_supplier_totals(subscription: Subscription, history: DataFrame, report: KeyedTable) -> StreamingQuery:
+def track_supplier_totals(subscription: Subscription, history: DataFrame, path: str) -> StreamingQuery:
     """Keep statistics by ``supplierid`` current, starting from past trips, which only the first run reads."""
+    report = KeyedTable(subscription.spark, path, ["supplierid"])
 
     def sums(trips: DataFrame, is_live: bool) -> DataFrame:
         return trips.groupBy("supplierid").agg(
@@ -67,9 +69,10 @@ def track_supplier_totals(subscription: Subscription, history: DataFrame, report
 
 
 def track_origin_delay_windows(
-    subscription: Subscription, report: KeyedTable, length: str = "24 hours", slide: str = "6 hours"
+    subscription: Subscription, path: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep the delay rate by ``origin`` and sliding ``window_start`` current. Late messages correct old windows."""
+    report = KeyedTable(subscription.spark, path, ["origin", "window_start"])
     trips = feed.with_route(live_trips(subscription, "origin_location"))
     counts = trips.groupBy("origin", F.window("msg_time", length, slide)).agg(
         trip_count().alias("report_count"),
@@ -81,8 +84,9 @@ def track_origin_delay_windows(
     return subscription.run(windows, report.upsert, "update")
 
 
-def track_vehicle_positions(subscription: Subscription, vehicles: KeyedTable) -> StreamingQuery:
+def track_vehicle_positions(subscription: Subscription, path: str) -> StreamingQuery:
     """Keep the latest status and the last known position by ``vehicle_no``. A lost signal keeps the earlier one."""
+    vehicles = KeyedTable(subscription.spark, path, ["vehicle_no"])
     trips = live_trips(subscription, "vehicle_no", "bookingid").where(F.isnotnull("vehicle_no"))
     order = F.struct(*LOG_ORDER)
     report = F.struct(F.col("msg_time").alias("last_seen"), "bookingid", "status")
@@ -96,14 +100,13 @@ def track_vehicle_positions(subscription: Subscription, vehicles: KeyedTable) ->
     return subscription.run(positions, vehicles.upsert, "update")
 
 
-def track_sessions(
-    subscription: Subscription, sessions: KeyedTable, gap: timedelta = timedelta(minutes=30)
-) -> StreamingQuery:
+def track_sessions(subscription: Subscription, path: str, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
     """Keep spells of unbroken tracking by ``vehicle_no`` and ``session_start``. A late message may join two.
 
     Messages are first summed up per slot of one ``gap``, within which no session can end. However many a vehicle
     sends, it then has no more pieces to stitch together than the calendar has slots.
     """
+    sessions = KeyedTable(subscription.spark, path, ["vehicle_no", "session_start"])
     gap_micros = gap // timedelta(microseconds=1)
 
     def write(batch: DataFrame, label: str) -> None:
@@ -147,11 +150,12 @@ def transit_limits(history: DataFrame, min_trips: int = 5) -> DataFrame:
     return limits.where(F.col("value_count") >= min_trips).drop("value_count")
 
 
-def alert_slow_trips(subscription: Subscription, history: DataFrame, alerts: KeyedTable) -> StreamingQuery:
+def alert_slow_trips(subscription: Subscription, history: DataFrame, path: str) -> StreamingQuery:
     """Keep one alert per ``bookingid``, from its first report that exceeds the route's :func:`transit_limits`.
 
-    ``alerts`` needs the sequence column ``precedence``. The limits are fixed at the first run.
+    The limits are fixed at the first run. A late report that comes first in the log replaces the alert.
     """
+    alerts = KeyedTable(subscription.spark, path, ["bookingid"], sequence="precedence")
     limits = subscription.state.keyed_table("limits", feed.ROUTE)
     if not limits.exists():
         limits.replace(transit_limits(history))
@@ -172,46 +176,40 @@ def alert_slow_trips(subscription: Subscription, history: DataFrame, alerts: Key
 def run_stream_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the route delay report live as trip messages arrive."""
     work = Workspace.new(spark, "live-routes")
-    report = work.keyed_table("report", feed.ROUTE)
-    track_route_delays(subscribe(work, data_dir, feed.TOPIC), report)
-    return report.read()
+    track_route_delays(subscribe(work, data_dir, feed.TOPIC), work.path("report"))
+    return work.read("report")
 
 
 def run_stream_supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start supplier statistics from the trip history and keep them current from the topic."""
     work = Workspace.new(spark, "live-suppliers")
-    report = work.keyed_table("report", ["supplierid"])
-    track_supplier_totals(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), report)
-    return report.read()
+    track_supplier_totals(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), work.path("report"))
+    return work.read("report")
 
 
 def run_stream_origin_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the delay rate of each origin over a sliding day."""
     work = Workspace.new(spark, "live-origins")
-    report = work.keyed_table("report", ["origin", "window_start"])
-    track_origin_delay_windows(subscribe(work, data_dir, feed.TOPIC), report)
-    return report.read()
+    track_origin_delay_windows(subscribe(work, data_dir, feed.TOPIC), work.path("report"))
+    return work.read("report")
 
 
 def run_stream_vehicle_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each vehicle's latest status and last known position."""
     work = Workspace.new(spark, "live-vehicles")
-    vehicles = work.keyed_table("vehicles", ["vehicle_no"])
-    track_vehicle_positions(subscribe(work, data_dir, feed.TOPIC), vehicles)
-    return vehicles.read()
+    track_vehicle_positions(subscribe(work, data_dir, feed.TOPIC), work.path("vehicles"))
+    return work.read("vehicles")
 
 
 def run_stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each vehicle's reports into unbroken spells of tracking."""
     work = Workspace.new(spark, "live-sessions")
-    sessions = work.keyed_table("sessions", ["vehicle_no", "session_start"])
-    track_sessions(subscribe(work, data_dir, feed.TOPIC), sessions)
-    return sessions.read()
+    track_sessions(subscribe(work, data_dir, feed.TOPIC), work.path("sessions"))
+    return work.read("sessions")
 
 
 def run_stream_slow_trip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per booking that runs longer than nine in ten past trips on its route."""
     work = Workspace.new(spark, "slow-trips")
-    alerts = work.keyed_table("alerts", ["bookingid"], sequence="precedence")
-    alert_slow_trips(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), alerts)
-    return alerts.read()
+    alert_slow_trips(subscribe(work, data_dir, feed.TOPIC), feed.read_trips(spark, data_dir), work.path("alerts"))
+    return work.read("alerts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.session import temporary_defaults, temporary_settings
@@ -84,10 +84,15 @@ class Subscription:
     interval: str | None = None
     redelivery_horizon: str | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the topic."""
+        return self.topic.spark
+
     @property
     def state(self) -> Workspace:
         """Room for tables that belong to this consumer's state, and so live and go with its checkpoint."""
-        return Workspace(self.topic.spark, f"{self.checkpoint}/tables")
+        return Workspace(self.spark, f"{self.checkpoint}/tables")
 
     def messages(self) -> DataFrame:
         """The stream of messages, without tombstones but with redeliveries."""

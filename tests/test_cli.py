@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from haulstream import catalog, cli
 from haulstream.sources.datasets import table_path
 from tests.support.odd_tables import read_rows
@@ -21,16 +23,30 @@ def test_a_job_prints_its_result(spark, small_data, capsys):
     assert "Owned" in capsys.readouterr().out
 
 
-def test_from_files_to_a_report_and_a_lookup(spark, small_data, tmp_path):
+def test_from_files_to_reports_lookups_and_a_live_table(spark, small_data, tmp_path):
     (tmp_path / "source").mkdir()
     for file in read_rows(small_data, "trip_files"):
-        (tmp_path / "source" / file["file_name"]).write_bytes(file["csv_text"].encode())
-    folders = [text for name in ("source", "topic", "sink", "state") for text in (f"--{name}", f"{tmp_path}/{name}")]
-    cli.main(["flow", "trips", "--schemas", table_path(small_data, "schema_versions"), *folders])
-
-    store = ["--store", f"{tmp_path}/sink", "--format", "json"]
-    cli.main(["report", "route_delay_intensity", *store, "--out", f"{tmp_path}/routes"])
-    cli.main(["lookup", "--status", "Delayed", *store, "--out", f"{tmp_path}/delayed"])
-    routes, delayed = written(tmp_path / "routes"), written(tmp_path / "delayed")
+        renamed = file["csv_text"].replace("bookingid_date", "Booked On", 1)
+        (tmp_path / "source" / file["file_name"]).write_bytes(renamed.encode())
+    (tmp_path / "config").write_text(json.dumps({"headers": {"Booked On": "bookingid_date"}}))
+
+    def paths(**names):
+        return [text for option, name in names.items() for text in (f"--{option}", f"{tmp_path}/{name}")]
+
+    topic = ["--schemas", table_path(small_data, "schema_versions"), *paths(topic="topic")]
+    cli.main(["flow", "trips", *topic, *paths(source="source", sink="store", state="flow", config="config")])
+    cli.main(["follow", "route_delays", *topic, *paths(sink="live", state="follow")])
+    cli.main(["report", "route_delay_intensity", "--format", "json", *paths(store="store", out="routes")])
+    cli.main(["lookup", "--status", "Delayed", "--format", "json", *paths(store="store", out="delayed")])
+    cli.main(["show", f"{tmp_path}/live", "--format", "json", *paths(out="shown")])
+
+    routes, delayed, shown = (written(tmp_path / name) for name in ("routes", "delayed", "shown"))
     assert set(routes[0]["route"]) == {"origin", "destination"}
-    assert sum(route["delayed_trips"] for route in routes) == len({trip["doc_id"] for trip in delayed}) > 0
+    for report in (routes, shown):
+        assert sum(route["delayed_trips"] for route in report) == len({trip["doc_id"] for trip in delayed}) > 0
+
+
+def test_a_live_table_that_starts_from_history_asks_for_it(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["follow", "supplier_totals", "--topic", "t", "--schemas", "s", "--state", "c", "--sink", "o"])
+    assert "--history goes with" in capsys.readouterr().err

@@ -15,7 +15,7 @@ from haulstream.models.orders import run_order_delivery_model, run_order_volume_
 from haulstream.models.trips import run_trip_delay_model, run_trip_duration_model
 from haulstream.models.zones import run_gps_zones
 from haulstream.plans.orders.fulfilment import run_approx_delivery_quantiles
-from haulstream.plans.trips.places import run_location_name_matching, site_mentions
+from haulstream.plans.trips.places import run_location_name_matching, run_route_delays_by_site, site_mentions
 from haulstream.plans.trips.suppliers import fleet_estimates, fleet_summaries, run_approx_supplier_fleet
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import read_rows, write_table
@@ -151,3 +151,11 @@ def test_name_matching_finds_the_sites_with_their_codes_held_out(spark, medium_d
     named = site_mentions(trips.read_trips(spark, medium_data)).select("name", "code").dropna().distinct().collect()
     pairs = {(site_of[name], code) for name, code in named}
     assert len(named) > len(pairs) == len({site for site, _ in pairs}) == len({code for _, code in pairs})
+
+
+def test_merging_spellings_joins_routes_and_loses_no_trip(spark, odd_data):
+    site_of = {row.location_name: row.site_name for row in run_location_name_matching(spark, odd_data).collect()}
+    assert site_of["alder depot "] == "Alder Depot"
+    ends = trips.read_trips(spark, odd_data).select("origin_location", "destination_location").collect()
+    expected = Counter(tuple(map(site_of.get, route)) for route in ends)
+    assert {row[:2]: row.total_trips for row in run_route_delays_by_site(spark, odd_data).collect()} == expected

@@ -12,13 +12,16 @@ from haulstream.feeds import orders, products, trips
 from haulstream.plans.orders.ingest import order_table
 from haulstream.plans.products.capture import read_daily_snapshots
 from haulstream.plans.topics.offsets import committed_offsets
-from haulstream.sources.datasets import read_subject, read_table
+from haulstream.sources.datasets import open_topic, read_subject, read_table
 from haulstream.sources.frames import decode_records
+from haulstream.sources.registry import Subject
 from haulstream.sources.tables import AppendTable
 from haulstream.sources.topics import ENVELOPE, FileTopic
+from haulstream.sources.workspace import Workspace
 from haulstream.streaming import flows
-from haulstream.streaming.consumers import product_log
+from haulstream.streaming.consumers import consume_trips, product_log
 from haulstream.streaming.replay import replay_orders
+from haulstream.streaming.subscription import Subscription
 from haulstream.streaming.takeover import resume_group
 from tests.support import plain_csv
 from tests.support.compare import assert_same_rows, run_sql
@@ -117,6 +120,18 @@ def test_product_flow_resumes_on_both_sides(spark, odd_data, tmp_path):
     assert in_log_order == sorted(in_log_order)
 
 
+def test_dead_letters_can_be_consumed_once_their_schema_is_known(spark, odd_data, tmp_path):
+    work, subject = Workspace(spark, str(tmp_path)), read_subject(spark, odd_data, trips.TOPIC)
+    too_early = Subscription(open_topic(spark, odd_data, trips.TOPIC), Subject((subject.latest,)), work.path("first"))
+    consume_trips(too_early, work.table("store"), work.table("dead-letters"))
+    stored_at_first = work.read("store").count()
+
+    second_try = Subscription(work.topic("dead-letters"), subject, work.path("second"))
+    consume_trips(second_try, work.table("store"), work.table("still-dead"))
+    assert work.read("store").count() > stored_at_first
+    assert_same_rows(work.read("store").drop("row_id"), run_sql(sql_statements()["trips_consume"], odd_data)[1])
+
+
 def test_paced_replay_resumes_in_order_and_within_its_limit(spark, odd_data, tmp_path):
     raw, subject = read_table(spark, odd_data, "orders_raw"), read_subject(spark, odd_data, orders.TOPIC)
     topic = FileTopic(spark, f"{tmp_path}/topic", orders.TOPIC)

@@ -13,7 +13,7 @@ from haulstream.plans.products.catalogue import append_requested_products
 from haulstream.plans.trips.ingest import load_trips
 from haulstream.sources.datasets import open_topic, read_subject, read_table
 from haulstream.sources.polling import Poller
-from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log
+from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log, read_stored
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import materialize, shared_folder
 from haulstream.streaming.consumers import consume_trips
@@ -50,8 +50,9 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, rows, tmp_path):
 
 
 @pytest.mark.parametrize("max_changes", [0, 1, 16])
-def test_keyed_table_through_upserts_deletes_and_compaction(spark, rows, tmp_path, max_changes):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=max_changes)
+def test_keyed_table_through_upserts_deletes_and_compaction(spark, rows, tmp_path, monkeypatch, max_changes):
+    monkeypatch.setattr("haulstream.sources.tables.MAX_CHANGES", max_changes)
+    table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(rows(("a", 1), ("b", 2), (None, 3)), "first")
     table.upsert(rows(("a", None)), "second", deletes=rows(("b", 0), ("never there", 0)))
     table.upsert(rows((None, 4)), "third")
@@ -63,13 +64,16 @@ def test_keyed_table_through_upserts_deletes_and_compaction(spark, rows, tmp_pat
     assert_same_rows(reopened.read(before="third"), [("a", None), (None, 3)])
     assert_same_rows(reopened.read(matching=rows((None, 0)).select("key")), [(None, 4)])
     in_use = reopened.read().inputFiles() + reopened.read(before="fourth").inputFiles()
-    unused = [str(folder) for folder in sorted(tmp_path.iterdir()) if not any(folder.name in file for file in in_use)]
+    unused = [
+        str(folder) for folder in sorted(tmp_path.glob("version-*")) if not any(folder.name in file for file in in_use)
+    ]
     assert reopened.superseded() == unused
     assert len(unused) == (0 if max_changes == 16 else 2)
 
 
-def test_small_batches_do_not_rewrite_a_large_table(spark, rows, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2)
+def test_small_batches_do_not_rewrite_a_large_table(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("haulstream.sources.tables.MAX_CHANGES", 2)
+    table = KeyedTable(spark, tmp_path, ["key"])
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"), "large")
     for step in range(1, 6):
         table.upsert(rows(("0", step)), deletes=rows((str(step), None)))
@@ -85,6 +89,14 @@ def test_sequence_outranks_arrival(spark, tmp_path):
     assert table.read().collect() == [("a", "newest")]
 
 
+def test_a_keyed_table_knows_its_keys(spark, rows, tmp_path):
+    for value in (1, 2):
+        KeyedTable(spark, tmp_path, ["key"]).upsert(rows(("a", value)))
+    assert read_stored(spark, tmp_path).collect() == [("a", 2)]
+    with pytest.raises(ValueError, match="is defined as"):
+        KeyedTable(spark, tmp_path, ["value"]).upsert(rows(("a", 3)))
+
+
 def test_json_lines_hold_every_key(spark, rows, tmp_path):
     json_lines_log(spark, tmp_path, "key string, value int").append(rows(("a\nb", None)), "only")
     lines = [line for file in Path(tmp_path).rglob("part-*") for line in file.read_text().splitlines()]
