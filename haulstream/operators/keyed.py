@@ -24,17 +24,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     )
 
 
-def keyed_upsert(
-    target: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
+def keyed_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Overwrite whole rows by key, nulls included, and add new keys.
 
-    The row that is last in ``order`` wins; among equals, the one from the later set of changes.
+    The row that is last in ``order`` wins; among equals, the one from ``changes``.
     """
-    stacked = target.withColumn("_layer", F.lit(0))
-    for layer, rows in enumerate(changes, start=1):
-        stacked = stacked.unionByName(rows.withColumn("_layer", F.lit(layer)))
-    return latest_per_key(stacked, keys, [*order, "_layer"]).drop("_layer")
+    stacked = target.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+    return latest_per_key(stacked, keys, [*order, "_is_new"]).drop("_is_new")
 
 
 def matching_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
     edge = 2 * reach
     sites = materialize(_boxes_in_reach(sites, reach, edge))
     probes = positions.select("id", "point").withColumns(cartesian_km(F.col("point")))
-    probes = probes.withColumn("box", F.xxhash64(*_cell(edge)))
+    probes = probes.withColumns({"box": F.xxhash64(*_cell(edge)), "bound": F.lit(reach)})
 
     candidates = []
     while edge > _MILLIMETRE:
@@ -40,9 +40,10 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
             break
         candidates.append(_measure(probes, materialize(sites.join(crowded, "box", "left_anti"))))
         edge /= 4
-        finer = {"parent": F.col("box"), "box": F.xxhash64("box", *_cell(edge))}
-        sites = materialize(sites.join(crowded, "box", "left_semi").withColumns(finer))
-        probes = materialize(_descend(probes, sites, reach))
+        finer = {"parent": F.col("box"), "box": F.xxhash64(*_cell(edge))}
+        split = sites.join(crowded, "box", "left_semi").withColumns(finer)
+        probes = materialize(_descend(probes, split))
+        sites = materialize(split.drop("parent").distinct())
     candidates.append(_measure(probes, sites))
 
     nearest = F.min(F.when(F.col("site_km") <= radius_km, F.struct("site_km", "site_name"))).alias("nearest")
@@ -70,18 +71,23 @@ def _cell(edge: float) -> list[Column]:
     return [F.floor(F.col(axis) / edge) for axis in _AXES]
 
 
-def _descend(probes: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
-    """Move each probe to those finer boxes whose near side is not beyond the far side of another."""
-    extents = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
-    boxes = materialize(sites.groupBy("parent", "box").agg(*extents))
-    offsets = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
-    near = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
-    far = F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
+def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
+    """Move each probe to the finer boxes that come within its ``bound``: the distance of the nearest site seen."""
+    boxes = sites.groupBy("parent", "box").agg(
+        F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
+        F.struct(*[F.min_by(axis, F.xxhash64(*_AXES)).alias(axis) for axis in _AXES]).alias("some_site"),
+    )
+    outside = [F.greatest(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
+    to_box = F.sqrt(sum(F.greatest(offset, F.lit(0.0)) ** 2 for offset in outside))
+    to_site = F.sqrt(sum((F.col("some_site")[axis] - F.col(axis)) ** 2 for axis in _AXES))
+    in_bound = F.col("to_box") <= F.col("bound")
     return (
         probes.withColumnRenamed("box", "parent")
-        .join(boxes, "parent")
-        .where(near <= reach)
-        .withColumn("bound", F.min(far).over(Window.partitionBy("id")))
-        .where(near <= F.col("bound") + _MILLIMETRE)
+        .join(materialize(boxes), "parent")
+        .withColumn("to_box", to_box)
+        .where(in_bound)
+        .withColumn("bound", F.least("bound", F.min(to_site + _MILLIMETRE).over(Window.partitionBy("id"))))
+        .where(in_bound)
         .select(*probes.columns)
     )

@@ -23,6 +23,7 @@ from haulstream.sources.files import Folder
 MAX_CHANGES = 16
 
 _DEFINITION = "_table.json"
+_DIGITS = 10
 
 
 class AppendSink(Protocol):
@@ -117,7 +118,7 @@ class KeyedTable:
         self.folder = Folder(spark, path)
         self.keys = list(keys)
         self._sequence = sequence
-        self._order = [sequence] if sequence else []
+        self._precedence = [sequence, "_version"] if sequence else ["_version"]
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -132,18 +133,21 @@ class KeyedTable:
         ``matching`` holds some of the key columns, and narrows the table before its versions are merged. A table
         that has not been written yet reads as empty, with the columns of ``like``.
         """
-        parts = [self._scan(version) for version in self._live(before)]
-        if not parts and like is not None:
+        live = self._live(before)
+        if not live and like is not None:
             return like.limit(0)
-        if not parts:
+        if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
+        rows = self._scan(live)
         if matching is not None:
-            parts = [matching_keys(part, matching) for part in parts]
-        return self._merge(parts).where("NOT _deleted").drop("_deleted", *self._order)
+            rows = matching_keys(rows, matching)
+        if len(live) > 1:
+            rows = latest_per_key(rows, self.keys, self._precedence)
+        return rows.where("NOT _deleted").drop("_deleted", *self._precedence)
 
     def upsert(self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None) -> None:
         """Overwrite or add ``rows`` by key, and remove the keys in ``deletes``, which ``rows`` must not hold."""
-        changes = latest_per_key(rows, self.keys, self._order) if self._order else rows
+        changes = latest_per_key(rows, self.keys, [self._sequence]) if self._sequence else rows
         changes = changes.withColumn("_deleted", F.lit(False))
         live = self._live()
         if live and deletes is not None:
@@ -153,7 +157,8 @@ class KeyedTable:
             self._commit(changes, label)
             return
         absorbed = self._newest_of_similar_size(live)
-        merged = self._merge([*map(self._scan, absorbed), changes])
+        changes = changes.withColumn("_version", F.lit(live[-1].last + 1))
+        merged = keyed_upsert(self._scan(absorbed), changes, self.keys, self._precedence).drop("_version")
         # A marker must stay for as long as an older version may hold its key.
         self._commit(merged.where("NOT _deleted") if absorbed == live else merged, label, absorbed[0].first)
 
@@ -192,13 +197,11 @@ class KeyedTable:
             start -= 1
         return live[start:]
 
-    def _scan(self, version: _Version) -> DataFrame:
-        rows = _reader(self.spark, self._schema).parquet(self.folder.child(version.name))
-        self._schema = rows.schema
-        return rows
-
-    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return keyed_upsert(parts[0], parts[1:], self.keys, self._order) if parts[1:] else parts[0]
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        """The rows of these versions in one scan, each with the number of its folder as ``_version``."""
+        rows = _reader(self.spark, self._schema).parquet(*[self.folder.child(each.name) for each in versions])
+        number = F.substring(F.substring_index("_metadata.file_path", "/version-", -1), 1, _DIGITS)
+        return rows.withColumn("_version", number.cast("long"))
 
     def _commit(self, rows: DataFrame, label: str | None, first: int | None = None) -> None:
         label = checked_label(label or uuid.uuid4().hex)
@@ -208,7 +211,7 @@ class KeyedTable:
             return
         self._define()
         last = versions[-1].last + 1 if versions else 0
-        with self.folder.staged(f"version-{last:010d}-{last if first is None else first}-{label}") as hidden:
+        with self.folder.staged(f"version-{last:0{_DIGITS}d}-{last if first is None else first}-{label}") as hidden:
             rows.write.parquet(self.folder.child(hidden))
 
     def _define(self) -> None:

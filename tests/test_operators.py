@@ -85,7 +85,7 @@ def test_upsert_overwrites_with_nulls(spark):
     target, changes = (
         spark.createDataFrame(rows, "key int, value string") for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")])
     )
-    assert_same_rows(keyed.keyed_upsert(target, [changes], ["key"]), [(1, "a"), (2, None), (3, "c")])
+    assert_same_rows(keyed.keyed_upsert(target, changes, ["key"]), [(1, "a"), (2, None), (3, "c")])
 
 
 def test_last_update_wins_and_unknown_keys_change_nothing(spark):
