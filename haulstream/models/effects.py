@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulstream.operators.lookup import lookup_join
 from haulstream.sources.files import Folder
 from haulstream.staging import materialize
 
@@ -28,6 +29,9 @@ _SHRINKAGE_ROWS = 10
 # Ridge penalty on the total loss; it matters for rare categories and fades as data grows.
 _PENALTY = 2.0
 
+# Effects are small and already shrunken. Scaling them up keeps the penalty from shrinking them again.
+_EFFECT_SCALE = 10
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -77,14 +81,16 @@ class EffectsModel:
     def _features(self, rows: DataFrame, folder: Folder, left_out: Column) -> DataFrame:
         inputs = {f"{name}_value": F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numbers}
         inputs |= {f"{name}_absent": F.isnull(name).cast("double") for name in self.numbers}
+        joined = rows
         for entity in self.entities:
-            effects = rows.sparkSession.read.schema(f"{entity} string, {entity}_effects array<double>")
-            rows = rows.join(effects.parquet(folder.child(f"effects/{entity}")), entity, "left")
-            inputs[f"{entity}_effect"] = F.coalesce(F.get(f"{entity}_effects", left_out) * 10, F.lit(0.0))
+            reader = rows.sparkSession.read.schema(f"{entity} string, {entity}_effects array<double>")
+            effects = reader.parquet(folder.child(f"effects/{entity}"))
+            joined = lookup_join(joined, effects, [entity], "left", unjoined=rows)
+            inputs[f"{entity}_effect"] = F.coalesce(F.get(f"{entity}_effects", left_out) * _EFFECT_SCALE, F.lit(0.0))
         hasher = FeatureHasher(
             inputCols=[*inputs, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES
         )
-        return hasher.transform(rows.withColumns(inputs))
+        return hasher.transform(joined.withColumns(inputs))
 
 
 def _effects(training: DataFrame, entity: str, mean: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.geo import cartesian_km, great_circle_km
+from haulstream.operators.lookup import lookup_join
 from haulstream.staging import materialize, materialize_and_measure
 
 _AXES = ("x", "y", "z")
@@ -64,7 +65,7 @@ def _boxes_in_reach(sites: DataFrame, reach: float, edge: float) -> DataFrame:
 def _measure(probes: DataFrame, sites: DataFrame) -> DataFrame:
     """The distance from each probe to each site of its box. A probe that meets none keeps one row."""
     site_km = great_circle_km(F.col("point"), F.col("site")).alias("site_km")
-    return probes.join(sites, "box", "left").select("id", "site_name", site_km)
+    return lookup_join(probes, sites, ["box"], "left").select("id", "site_name", site_km)
 
 
 def _cell(edge: float) -> list[Column]:
@@ -83,8 +84,7 @@ def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
     to_site = F.sqrt(sum((F.col("some_site")[axis] - F.col(axis)) ** 2 for axis in _AXES))
     in_bound = F.col("to_box") <= F.col("bound")
     return (
-        probes.withColumnRenamed("box", "parent")
-        .join(materialize(boxes), "parent")
+        lookup_join(probes.withColumnRenamed("box", "parent"), materialize(boxes), ["parent"])
         .withColumn("to_box", to_box)
         .where(in_bound)
         .withColumn("bound", F.least("bound", F.min(to_site + _MILLIMETRE).over(Window.partitionBy("id"))))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.operators.graph import connected_components
+from haulstream.operators.lookup import lookup_join
 from haulstream.staging import materialize
 
 # Accented Latin letters and the plain letters that people type for them.
@@ -52,7 +53,7 @@ def match_spellings(mentions: DataFrame, clues: Sequence[str]) -> DataFrame:
     )
     standard = F.min_by("name", F.struct(-F.col("mention_count"), "name")).alias("standard_name")
     standards = materialize(names.groupBy("component").agg(standard))
-    return names.join(standards, "component").select("name", "standard_name", "mention_count")
+    return lookup_join(names, standards, ["component"]).select("name", "standard_name", "mention_count")
 
 
 def _usual_clues(tally: DataFrame, clues: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from haulstream.feeds import products
 from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.operators.cleaning import first_null
 from haulstream.operators.keyed import latest_per_key
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.plans.products.catalogue import daily_snapshots
 from haulstream.sources.datasets import read_subject, read_table
@@ -100,15 +101,14 @@ def price_update_outcomes(table: DataFrame, updates: DataFrame) -> DataFrame:
         .when(F.col(TIME_COLUMN) <= F.col("mark"), "behind_mark")
         .otherwise("sent")
     )
-    polled = closing.join(marks, "commit_date").select(
-        *slot, F.col("update_id").alias("last"), at_poll.alias("at_poll")
-    )
+    polled = lookup_join(closing, materialize(marks), ["commit_date"])
+    polled = materialize(polled.select(*slot, F.col("update_id").alias("last"), at_poll.alias("at_poll")))
     outcome = (
         F.when(F.isnull("last"), "unknown_product")
         .when(F.col("last") != F.col("update_id"), "overwritten")
         .otherwise(F.col("at_poll"))
     )
-    return dated.join(polled, slot, "left").select("update_id", *slot, outcome.alias("outcome"))
+    return lookup_join(dated, polled, slot, "left").select("update_id", *slot, outcome.alias("outcome"))
 
 
 def read_daily_snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:

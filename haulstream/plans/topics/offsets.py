@@ -12,6 +12,7 @@ from haulstream.feeds import orders, products, trips
 from haulstream.functions.records import message_key
 from haulstream.operators.cleaning import fill_required, first_null, null_tokens
 from haulstream.operators.keyed import latest_per_key
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.sources.datasets import read_all_messages, read_table
 from haulstream.sources.topics import DEFAULT_PARTITIONS, MESSAGE_ID, end_offsets, partition_by_key
@@ -85,9 +86,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     partitions = commits.select("group_name", "topic").distinct().join(end_offsets(messages), "topic")
     positions = materialize(committed_offsets(commits).join(partitions, slot, "full"))
     pending = (
-        messages.select(*MESSAGE_ID, "msg_time")
-        .distinct()
-        .join(positions, PARTITION)
+        lookup_join(messages.select(*MESSAGE_ID, "msg_time").distinct(), positions, PARTITION)
         .where(F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset")))
         .groupBy(*slot)
         .agg(F.count("*").alias("pending_messages"), F.min("msg_time").alias("oldest_pending"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds.trips import ROUTE, on_known_routes, read_trips
 from haulstream.operators.graph import connected_components, page_rank, shortest_paths
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.ranking import sort_by_metric
 from haulstream.plans.trips.routes import route_median_distances
 from haulstream.staging import materialize
@@ -35,7 +36,8 @@ def route_network_components(trips: DataFrame) -> DataFrame:
         F.count("*").alias("network_size"),
         F.sum("outbound_trips").alias("network_trips"),
     )
-    return members.join(materialize(networks), "component").drop("component").withColumnRenamed("node", "location_name")
+    described = lookup_join(members, materialize(networks), ["component"])
+    return described.drop("component").withColumnRenamed("node", "location_name")
 
 
 def route_shortest_distances(trips: DataFrame, source: str | None = None) -> DataFrame:
@@ -80,7 +82,7 @@ def vehicle_driver_pools(trips: DataFrame) -> DataFrame:
         F.count_distinct("vehicle_no").alias("pool_vehicles"),
         F.count_distinct("supplierid").alias("pool_suppliers"),
     )
-    return members.drop("supplierid").distinct().join(materialize(totals), "component").drop("component")
+    return lookup_join(members.drop("supplierid").distinct(), materialize(totals), ["component"]).drop("component")
 
 
 def run_route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from haulstream.functions.cells import parse_point
 from haulstream.functions.geo import great_circle_km
 from haulstream.functions.records import nest_fields
 from haulstream.operators.cleaning import filter_parsed
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.nearest import nearest_site
 from haulstream.operators.spellings import match_spellings
 from haulstream.plans.trips.reports import route_delays
@@ -60,10 +61,11 @@ def location_name_matching(trips: DataFrame) -> DataFrame:
 def with_site_names(trips: DataFrame, names: DataFrame) -> DataFrame:
     """Spell both ends of each trip as :func:`location_name_matching` says, so that no typo splits a route."""
     variants = materialize(names.where("is_variant").select("location_name", "site_name"))
+    renamed = trips
     for end in ("origin_location", "destination_location"):
-        matched = trips.join(variants.withColumnRenamed("location_name", end), end, "left")
-        trips = matched.withColumn(end, F.coalesce("site_name", end)).select(*trips.columns)
-    return trips
+        matched = lookup_join(renamed, variants.withColumnRenamed("location_name", end), [end], "left", unjoined=trips)
+        renamed = matched.withColumn(end, F.coalesce("site_name", end)).select(*trips.columns)
+    return renamed
 
 
 def run_trip_remaining_distance(spark: SparkSession, data_dir: str) -> DataFrame:

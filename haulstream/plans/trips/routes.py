@@ -16,6 +16,7 @@ from haulstream.feeds.trips import (
     with_route,
 )
 from haulstream.functions.numbers import percentage
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.quantiles import exact_quantiles, interpolated
 from haulstream.operators.ranking import top_k, top_k_per_group
 from haulstream.plans.trips.reports import delay_counts, delay_percentage
@@ -73,8 +74,7 @@ def route_distance_outliers(trips: DataFrame, factor: float = 3.0, min_trips: in
         .when(distance < median / factor, "too_short")
     )
     return (
-        with_route(trips)
-        .join(medians, list(ROUTE))
+        lookup_join(with_route(trips), medians, ROUTE)
         .select("row_id", finding.alias("finding"), distance.alias("distance_km"), median)
         .where(F.isnotnull("finding"))
     )

@@ -54,8 +54,8 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def size(self, name: str) -> int:
-        """The bytes in an entry and everything under it."""
+    def size(self, name: str = "") -> int:
+        """The bytes in an entry, or else at the folder's own path, with everything under it."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
     @contextmanager

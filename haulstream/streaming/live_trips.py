@@ -12,6 +12,7 @@ from haulstream.feeds import trips as feed
 from haulstream.functions.cells import parse_timestamp
 from haulstream.functions.numbers import percentage
 from haulstream.functions.times import epoch_micros, hours_between, micros_between
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.quantiles import exact_quantiles, nearest_rank
 from haulstream.plans.trips.reports import delayed_count, distance_extremes, route_delays, trip_count
 from haulstream.sources.tables import KeyedTable
@@ -161,7 +162,7 @@ def alert_slow_trips(subscription: Subscription, history: DataFrame, path: str)
         limits.replace(transit_limits(history))
 
     def write(batch: DataFrame, label: str) -> None:
-        slow = batch.join(limits.read(), list(feed.ROUTE)).where(F.col("elapsed_hours") > F.col("limit_hours"))
+        slow = lookup_join(batch, limits.read(), feed.ROUTE).where(F.col("elapsed_hours") > F.col("limit_hours"))
         earliest_wins = F.transform(log_position(), F.negative).alias("precedence")
         raised = slow.select("bookingid", "vehicle_no", "msg_time", "elapsed_hours", "limit_hours", earliest_wins)
         alerts.upsert(raised, label)

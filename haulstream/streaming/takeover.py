@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.feeds import orders, products, trips
 from haulstream.operators.keyed import assign_ids
+from haulstream.operators.lookup import lookup_join
 from haulstream.plans.topics.offsets import PARTITION, committed_offsets
 from haulstream.sources.datasets import open_topic, read_table
 from haulstream.sources.frames import skip_empty
@@ -64,7 +65,7 @@ def resume_group(
     starts = AppendTable(commits.spark, f"{checkpoint}/start")
     starts.append(start_positions(committed(), topics), "first-run")
     messages = reduce(DataFrame.unionByName, [topic.subscribe(checkpoint) for topic in topics])
-    unread = messages.join(starts.read(), PARTITION, "left").where(
+    unread = lookup_join(messages, starts.read(), PARTITION, "left").where(
         F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
     )
     return start_stream(drop_redeliveries(unread.drop("start_offset")), write, checkpoint, interval=interval)

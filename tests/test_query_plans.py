@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, products, trips
+from haulstream.operators.lookup import BROADCAST_SETTING, lookup_join
 from haulstream.plans.topics.archive import dead_letters
 from haulstream.plans.trips import reports
-from haulstream.plans.trips.routes import route_distance_outliers
 from haulstream.sources.datasets import open_topic, read_subject, read_table
 from haulstream.sources.tables import AppendTable
+from haulstream.staging import materialize
 from haulstream.streaming.dedup import drop_repeated_keys, new_rows
 from haulstream.streaming.subscription import start_stream
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -54,20 +56,22 @@ def test_a_filter_does_not_decode_messages_twice(spark, small_data, plan):
     assert steps(plan(dead_letters(messages, subject)), "ArrowEvalPython") == 1
 
 
-def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_of_one_row_are_spread_when_the_lookup_is_too_large_to_broadcast(spark, plan, how):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(60_000, numPartitions=8).select(
-        F.col("id").alias("row_id"),
-        F.expr("if(id % 3 > 0, 'hot', string(id % 100))").alias("origin_location"),
-        F.lit("port").alias("destination_location"),
-        F.pow(1.5, F.col("id") % 11).alias(trips.DISTANCE),
-    )
-    outliers = route_distance_outliers(rows)
-    assert outliers.collect()
-    assert "skew=true" in plan(outliers)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, nullif(id % 5000, 1)) AS key")
+    lookup = materialize(session.range(4000).selectExpr("id % 3999 AS key", "id AS value"))
+    assert "BroadcastHashJoin" in plan(lookup_join(rows, lookup, ["key"], how))
+
+    session.conf.set(BROADCAST_SETTING, "1000")
+    joined = lookup_join(rows, lookup, ["key"], how)
+    assert "Broadcast" not in plan(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.15 * sum(per_task)
 
 
 def test_a_flood_of_copies_is_reduced_before_it_reaches_the_stream_state(spark, tmp_path):
