@@ -90,7 +90,7 @@ def enrich_orders(records: DataFrame) -> Split:
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The cleaned export rows that :func:`enrich_orders` rejects, each with the row as it was as ``source``."""
-    return enrich_orders(clean_orders(raw, [F.struct("*").alias("source")])).rejected
+    return enrich_orders(clean_orders(raw.drop("reason"), [F.struct("*").alias("source")])).rejected
 
 
 def current_orders(raw: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

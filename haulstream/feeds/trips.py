@@ -75,10 +75,13 @@ _FILLED = tuple(name for name in REQUIRED if name not in (*COORDINATES, "trip_st
 COLUMNS = (*FIELDS, "gps_valid", "status")
 STORE_COLUMNS = ("row_id", "msg_partition", "msg_offset", "doc_id", *COLUMNS)
 
+# CSV headers that differ from their field's name.
 HEADER_ALIASES = {"Material Shipped": "material_shipped"}
 
+# The flags that dispatchers set, and the statuses that the store derives from them.
 ON_TIME_FLAG, DELAY_FLAG = "G", "R"
 ON_TIME, DELAYED, NO_STATUS = "On Time", "Delayed", "Unknown"
+
 ROUTE = ("origin", "destination")
 
 
@@ -95,7 +98,7 @@ def clean_trips(
     A row is rejected, with all its original cells, if ``fault`` names a reason, or if a required field has no value
     and takes no placeholder.
     """
-    raw = cleaning.rename_columns(raw, HEADER_ALIASES)
+    raw = cleaning.rename_columns(raw.drop("reason"), HEADER_ALIASES)
     fields = list(dict.fromkeys([*FIELDS, *required]))
     absent = [name for name in required if name not in raw.columns]
     fault = F.lit(f"absent:{absent[0]}") if absent else F.lit(fault).cast("string")

@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Every step is written to the shared folder, so plans stay short and a lost executor costs one step at most. No
-step gathers a node's neighbours in one place, so a hub is reduced before the shuffle like any hot key.
+step gathers a node's neighbours in one place, so a hub is reduced before the shuffle like any hot key, and
+adaptive execution splits its links in the joins.
 """
 
 from __future__ import annotations
@@ -21,12 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
-        ends = [F.col("source"), F.col("target")]
-        lowest = F.least(
-            *[F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), end.alias("id")) for end in ends]
-        )
-        offers = links.select(F.explode(F.array(*ends)).alias("node"), lowest.alias("lowest"))
-        merge = materialize(offers.groupBy("node").agg(F.min("lowest")["id"].alias("component")))
+        merge = materialize(_lowest_neighbours(links, seed=len(merges)))
         merges.append(merge)
         contracted = (
             links.join(merge.toDF("source", "one"), "source")
@@ -44,6 +40,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(components)
 
 
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    ends = ("source", "target")
+    hashed = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ends]
+    offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("lowest"))
+    return offers.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
+
+
 def shortest_paths(legs: DataFrame, starts: DataFrame) -> DataFrame:
     """``node``, least total ``length`` and fewest ``hops`` at that length, for all nodes reachable from ``starts``.
 
@@ -68,9 +71,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without outgoing links spreads its score evenly over all nodes.
     """
     ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
-    nodes, node_count = materialize_and_measure(
-        ends.groupBy("node").agg(F.sum("weight").alias("outflow")), F.count("*")
-    )
+    outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes, node_count = materialize_and_measure(outflows, F.count("*"))
     even_share = 1 / max(node_count, 1)
     stranded_score = F.coalesce(F.sum(F.when(F.col("outflow") == 0, F.col("score"))), F.lit(0.0))
 

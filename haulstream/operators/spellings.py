@@ -28,11 +28,8 @@ _SLIP_RARITY = 3
 
 def fold_name(name: Column) -> Column:
     """The name without case, accents, spaces and punctuation; unchanged if nothing else is in it."""
-    folded = F.regexp_replace(
-        F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN),
-        r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}",
-        "",
-    )
+    plain = F.translate(F.lower(F.upper(name)), _ACCENTED, _PLAIN)
+    folded = F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")
     return F.when(folded == "", name).otherwise(folded)
 
 
@@ -96,7 +93,7 @@ def _variant_links(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
         & (F.regexp_replace(own["folded"], r"\D", "") == F.regexp_replace(leader["folded"], r"\D", ""))
     )
     return (
-        members.join(materialize(leaders), "block")
+        lookup_join(members, materialize(leaders), ["block"])
         .where(own["folded"] != leader["folded"])
         .withColumn("edits", F.levenshtein(own["folded"], leader["folded"]))
         .where(confirmed | slip)

@@ -35,15 +35,13 @@ def delivery_audit(
 def audit_producers(trips_raw: DataFrame, orders_raw: DataFrame, product_table: DataFrame) -> DataFrame:
     """:func:`delivery_audit` for the three producers. It reads only keys and checked fields, and encodes nothing."""
     source_id = F.col("row_id").alias("source_id")
-    trip_rows = fill_required(
-        null_tokens(trips_raw, ["vehicle_no", "trip_start_date"]), ["vehicle_no"], trips.PLACEHOLDER
-    )
-    trip_rows = trip_rows.select(
+    trip_rows = null_tokens(trips_raw, ["vehicle_no", "trip_start_date"])
+    trip_rows = fill_required(trip_rows, ["vehicle_no"], trips.PLACEHOLDER).select(
         source_id,
         message_key(F.col("vehicle_no")).alias("msg_key"),
         first_null(["trip_start_date"]).alias("failed_field"),
     )
-    order_rows = orders.prepare_orders(orders_raw, [source_id]).withColumn("failed_field", first_null([]))
+    order_rows = orders.prepare_orders(orders_raw, [source_id]).withColumn("failed_field", F.lit(None).cast("string"))
     product_id = F.col("product_id")
     product_rows = product_table.withColumns(
         {"source_id": product_id, "msg_key": message_key(product_id), "failed_field": first_null(products.FIELDS)}

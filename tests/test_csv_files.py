@@ -41,6 +41,7 @@ def test_files_read_in_blocks_give_the_same_records(spark, odd_data, tmp_path, w
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     session.conf.set("spark.haulstream.plainWindowRows", "20")
+    # A file made up for the test, with the hardest quoting and a cell that spans many blocks.
     awkward = 'bookingid,"vehicle_no"\r\n"x ""y"", z",""""\n",",",,"\n"a\n\n""b""\r\n",c\\\n \n,\n'
     awkward += '"' + "long, " * 9000 + '"'
     files = [*read_rows(odd_data, "trip_files"), {"file_id": 0, "csv_text": awkward}]

@@ -44,6 +44,13 @@ def test_trips_without_a_start_or_a_required_column_are_rejected_with_their_cell
     assert_same_rows(trips.prepare_trips(raw.drop("bookingid")).rejected.select("reason"), [("absent:bookingid",)] * 2)
 
 
+def test_quarantined_rows_can_be_checked_again(spark):
+    rejected_trips = trips.clean_trips(export(spark, trips.FIELDS, [{}])).rejected
+    assert_same_rows(trips.clean_trips(rejected_trips).rejected, rejected_trips)
+    rejected_orders = orders.invalid_rows(export(spark, orders.FIELDS, [{}])).select("source.*", "reason")
+    assert_same_rows(orders.invalid_rows(rejected_orders).select("source.*", "reason"), rejected_orders)
+
+
 def test_a_stricter_schema_rejects_more_trips(spark):
     raw = export(spark, trips.FIELDS, [{"trip_start_date": "2024-01-01"}])
     rejected = trips.prepare_trips(raw, required=[*trips.REQUIRED, "vehicletype"]).rejected
