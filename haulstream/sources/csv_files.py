@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.operators.cleaning import null_tokens
+from haulstream.operators.lookup import lookup_join
 from haulstream.operators.ordered import ordered_scan, row_number, running_sum
 from haulstream.session import temporary_defaults
 from haulstream.staging import materialize
@@ -136,7 +137,7 @@ def _assemble_records(lines: DataFrame, fields: Sequence[str], aliases: Mapping[
     first_lines = records.groupBy(*_FILE).agg(F.min_by("value", "line_no").alias("value"))
     headers = materialize(_with_header(first_lines, line, fields, aliases).drop("value"))
     numbered = ordered_scan(records, _FILE, ["line_no"], number=row_number()).where(F.col("number") > 1)
-    return numbered.join(headers, _FILE).select(
+    return lookup_join(numbered, headers, _FILE).select(
         *headers.columns, (F.col("number") - 1).alias("record_no"), _cells(line)
     )
 
