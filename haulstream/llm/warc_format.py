@@ -153,7 +153,7 @@ def _fields(lines: Iterator[bytes]) -> dict[str, str]:
         if not text:
             break
         if text[0] in " \t" and name:
-            fields[name] += " " + text.strip(" \t")
+            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
         else:
             name, _, value = text.partition(":")
             name, value = name.strip().lower(), value.strip(" \t")
