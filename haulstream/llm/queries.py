@@ -12,7 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.llm import bpe, decontamination, language, pii, quality, secret_scan, sentence_dedup, warc
+from haulstream.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language,
+    pii,
+    quality,
+    secret_scan,
+    sentence_dedup,
+    suffix_dedup,
+    warc,
+)
 from haulstream.llm.spans import Rule, listed
 from haulstream.sources.datasets import read_table
 from haulstream.staging import new_path
@@ -43,6 +54,19 @@ def run_pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_audit(pii.find_pii(_documents(spark, data_dir)), F.col("pii_spans"), pii.RULES)
 
 
+def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document all strings of 400 bytes that occur twice, with a digest of what is left."""
+    cut = suffix_dedup.remove_repeated_bytes(_documents(spark, data_dir).select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def run_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the keys and passwords in every document."""
     return _span_audit(secret_scan.scan_secrets(_documents(spark, data_dir)), F.col("secret_spans"), secret_scan.RULES)
@@ -59,6 +83,12 @@ def run_sentence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_dedup.remove_repeated_sentences(_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    join = jaccard_join.JaccardJoin(shingle_words=3, threshold=0.9)
+    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir), join)
+
+
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its counts and by its distance from the usual text of its language."""
     judged = quality.judge_quality(_documents(spark, data_dir))
