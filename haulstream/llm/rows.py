@@ -70,4 +70,5 @@ def per_text(function: Callable[..., Any], result_type: str, text: Column, *more
                 yield pa.array(list(map(function, *arguments)), arrow_type)
 
     named = [column.alias(f"argument_{n}") for n, column in enumerate([text.cast("binary"), *more])]
-    return F.arrow_udf(apply, spark_type)(F.struct(*named))
+    # Marked non-deterministic, or a filter on the result would make Spark compute it a second time.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(F.struct(*named))

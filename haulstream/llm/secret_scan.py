@@ -53,7 +53,7 @@ def scan_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     and an empty table gives an empty result. Copies of a token count once, so repeated rows change no verdict.
     """
     rows = pack(docs)
-    pattern = rf"[A-Za-z0-9+/_-]{{{min_length},}}+"
+    pattern = rf"[\w+/-]{{{min_length},}}+"
     tokens = rows.select(F.explode(F.regexp_extract_all(row_text(), F.lit(pattern), 0)).alias("token"))
     chosen = choose_cutoffs(tokens, false_discovery_rate).collect()
     cutoffs = F.create_map(*map(F.lit, chain.from_iterable(chosen))).cast("map<string,double>")
