@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from haulstream.llm.rows import chunks, pack, per_text, row_text, unpack
+from haulstream.llm.rows import chunks, pack, per_text, row_text, unpack, use_small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -146,6 +146,7 @@ def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
     No token is added, but one that the text spells out, such as an end-of-text mark, gets its own id. A null or
     empty text gives no ids. Rows are independent of each other, so repeated rows stay and ids are not looked at.
     """
+    use_small_batches(docs.sparkSession)
     encode = _Encoder(docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model)))
     return unpack(pack(docs), token_ids=per_text(encode, "array<int>", row_text()))
 
@@ -155,6 +156,7 @@ def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:
 
     Null and unknown ids are skipped, a null array is empty, and bytes that are not UTF-8 become U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     shared_pieces = rows.sparkSession.sparkContext.broadcast(model.pieces())
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

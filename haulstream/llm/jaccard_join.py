@@ -25,7 +25,7 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from haulstream.llm.count_tree import is_enough, surviving_pairs
 from haulstream.llm.joins import spread_join
-from haulstream.llm.rows import KEY, keyed, per_text, row_text
+from haulstream.llm.rows import KEY, keyed, per_text, row_text, use_small_batches
 from haulstream.llm.storage import stage, total
 from haulstream.operators.graph import connected_components
 
@@ -97,7 +97,8 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     search = _Search(docs, join)
     sets, groups = search.grouped_sets()
     first_ids = groups.select("label", "load", F.col("first.doc_id").alias("first_id"))
-    labelled = spread_join(sets.select("digest", F.col("load").alias("copies"), "label"), first_ids, ["label"], ["digest"])
+    members = sets.select("digest", F.col("load").alias("copies"), "label")
+    labelled = spread_join(members, first_ids, ["label"], ["digest"])
     rows = search.per_document(stage(labelled.select("digest", F.col("copies").alias("load"), "first_id")))
     return rows.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
 
@@ -119,6 +120,7 @@ class _Search:
     """The staged tables of one join: a profile per document, the distinct ``sets`` and their ``blocks``."""
 
     def __init__(self, docs: DataFrame, join: JaccardJoin):
+        use_small_batches(docs.sparkSession)
         self.join, self.rows = join, keyed(docs)
         self.profiles = stage(self._profiles())
         distinct = self.profiles.where("n_shingles > 0").groupBy("digest")
@@ -246,7 +248,8 @@ class _Search:
         """``block``, ``node``, the node's ``weight`` as a share of a cell, and the ``slices`` that the block needs."""
         holders = self.sets.select("node", F.explode("prefix").alias("shingle"))
         shared = holders.groupBy("shingle").agg(F.count("*").alias("load"), F.min("node").alias("block"))
-        members = spread_join(holders, stage(shared.where("load > 1")), ["shingle"], ["node"]).drop("shingle").distinct()
+        members = spread_join(holders, stage(shared.where("load > 1")), ["shingle"], ["node"])
+        members = members.select("block", "node").distinct()
         weight = F.greatest(F.col("n_shingles") / self.join.cell_shingles, F.lit(1 / self.join.cell_sets))
         members = stage(members.join(self.sets.select("node", F.least(weight, F.lit(0.5)).alias("weight")), "node"))
         blocks = members.groupBy("block").agg(F.count("*").alias("load"), F.ceil(F.sum("weight")).alias("slices"))
@@ -284,4 +287,5 @@ def _verified(cell: pa.Table, join: JaccardJoin, spanning: bool) -> pa.Table:
                 links.append({"source": source, "target": target, "similarity": overlap / (sizes - overlap)})
                 if spanning:
                     labels[labels == labels[b]] = labels[a]
-    return pa.Table.from_pylist(links, pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()}))
+    schema = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
+    return pa.Table.from_pylist(links, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.llm.joins import spread_join
-from haulstream.llm.rows import per_text
+from haulstream.llm.rows import per_text, use_small_batches
 from haulstream.llm.spans import let
 from haulstream.llm.storage import stage
 
@@ -66,6 +66,7 @@ def fit_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:
 
     The model has 65,536 numbers per language, whatever the size of the corpus.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), F.lower("text").cast("binary").alias("data")).dropna()
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     languages = sorted(row.lang for row in sizes.collect())
@@ -121,6 +122,7 @@ def identify_languages(pages: DataFrame, model: TextModel, fusion: Fusion = Fusi
 
 
 def _page_evidence(pages: DataFrame, model: TextModel, fusion: Fusion) -> DataFrame:
+    use_small_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def log_likelihoods(data: bytes) -> np.ndarray:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstream.llm.rows import pack, per_text, row_text, unpack
+from haulstream.llm.rows import pack, per_text, row_text, unpack, use_small_batches
 from haulstream.llm.storage import stage
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -65,6 +65,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     is used. A distance is null, and rejects nothing, under the length guard or without a reference. A null text is
     empty and so fails; repeated rows get the same verdict; an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     declared = F.col("row.lang") if "lang" in docs.columns else F.lit(None)
     rows = pack(docs).withColumn("declared", F.coalesce(declared.cast("string"), F.lit("")))
     vocabulary = docs.sparkSession.sparkContext.broadcast(_common_words(rows, rules))

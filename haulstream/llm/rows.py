@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -24,6 +24,7 @@ KEY = ["id", "variant"]
 # Stands in for a null id, which thus comes after all others.
 _LAST_ID = 2**63 - 1
 _CHUNK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def pack(rows: DataFrame) -> DataFrame:
@@ -51,6 +52,12 @@ def unpack(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*own, *[column.alias(name) for name, column in results.items() if name not in given])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has its own limit. A task holds several copies of each."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(sizes: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of rows whose sizes add up to about a megabyte."""
     bucket = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // _CHUNK_BYTES

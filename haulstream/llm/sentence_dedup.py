@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from haulstream.llm.joins import spread_join
-from haulstream.llm.rows import KEY, keyed, per_text, row_text, unpack
+from haulstream.llm.rows import KEY, keyed, per_text, row_text, unpack, use_small_batches
 from haulstream.llm.storage import stage
 
 # A sentence ends at a line break or a closing mark, and takes the white space that follows with it.
@@ -33,7 +33,8 @@ class SentenceSpans:
 
     def of(self, text: str) -> tuple[list[str], list[int], list[tuple[int, int, int]]]:
         """The sentences, the number of words before each, and the hash, start and end of each span by start."""
-        cuts = sorted({0, *(end.end() for end in _SENTENCE_END.finditer(text, len(text) - len(text.lstrip()))), len(text)})
+        first_word = len(text) - len(text.lstrip())
+        cuts = sorted({0, *(end.end() for end in _SENTENCE_END.finditer(text, first_word)), len(text)})
         parts = [text[start:end] for start, end in pairwise(cuts)]
         words = [part.lower().split() for part in parts]
         plain = [" ".join(sentence).encode() for sentence in words]
@@ -62,6 +63,7 @@ def remove_repeated_sentences(docs: DataFrame, spans: SentenceSpans = SentenceSp
     def cut(data: bytes, taken: list[int] | None) -> dict:
         return _cut(data.decode(errors="replace"), set(taken or ()), spans)
 
+    use_small_batches(docs.sparkSession)
     rows = keyed(docs)
     hashed = stage(rows.select(*KEY, per_text(hashes, "array<long>", row_text()).alias("spans")))
     uses = hashed.select(*KEY, F.explode("spans").alias("span"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from haulstream.llm.induced_sort import POSITION, PREFIX, sorted_suffixes, with_previous
 from haulstream.llm.joins import spread_join
-from haulstream.llm.rows import KEY, keyed, per_text, row_text, unpack
+from haulstream.llm.rows import KEY, keyed, per_text, row_text, unpack, use_small_batches
 from haulstream.llm.spans import let
 from haulstream.llm.spill import PagePool, SpillQueue, Spool
 from haulstream.llm.storage import stage, total
@@ -34,6 +34,7 @@ from haulstream.staging import shared_folder
 _SLAB_BITS = 13
 _SLAB = 1 << _SLAB_BITS
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ANCHORS = "anchor array<long>, first array<int>, last array<int>, places array<int>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -54,6 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, dedup: SuffixDedup = SuffixDedup()) -
     in another; no occurrence is spared. Cuts may split a character. Every row is a document, whatever its id, so
     repeated rows remove each other. A null text is empty.
     """
+    use_small_batches(docs.sparkSession)
     rows = keyed(docs)
     texts = rows.select(*KEY, row_text().cast("binary").alias("data"), F.lit(1).alias("copies"))
     width = dedup.min_bytes
@@ -72,7 +74,9 @@ def _repeated_spans(
     pieces = stage(_pieces(texts, anchor_widths[0], dedup.min_bytes, follow_documents))
     distinct = stage(
         pieces.groupBy("piece").agg(
-            F.count("*").alias("load"), F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in ("route", "data")]
+            F.count("*").alias("load"),
+            F.sum("copies").alias("copies"),
+            *[F.first(name).alias(name) for name in ("route", "data")],
         )
     )
     # A piece with copies is repeated as a whole. Only routes that have some other piece leave anything to find.
@@ -92,7 +96,8 @@ def _repeated_spans(
 
     by_piece = found.groupBy(F.struct(*KEY).alias("piece")).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     by_piece = stage(by_piece.join(distinct.select("piece", "load"), "piece"))
-    shifted = F.transform("spans", lambda s: F.struct(*[(s[end] + F.col("offset")).alias(end) for end in ("start", "end")]))
+    offset = F.col("offset")
+    shifted = F.transform("spans", lambda span: F.struct(*[(span[at] + offset).alias(at) for at in ("start", "end")]))
     placed = spread_join(pieces.select(*KEY, "offset", "piece"), by_piece, ["piece"], KEY)
     return placed.select(*KEY, shifted.alias("spans"))
 
@@ -107,7 +112,7 @@ def _pieces(texts: DataFrame, anchor_width: int, width: int, follow_documents: b
     def anchors_of(data: bytes) -> dict:
         return _anchors(data, anchor_width, width)
 
-    found = per_text(anchors_of, "anchor array<long>, first array<int>, last array<int>, places array<int>", F.col("data"))
+    found = per_text(anchors_of, _ANCHORS, F.col("data"))
     anchored = stage(texts.select(*KEY, "copies", found.alias("found")).select(*KEY, "copies", "found.*"))
     anchors = anchored.select(*KEY, "copies", F.inline(F.arrays_zip("anchor", "first", "last", "places")))
     slab = F.shiftright("first", _SLAB_BITS)
@@ -117,7 +122,8 @@ def _pieces(texts: DataFrame, anchor_width: int, width: int, follow_documents: b
         F.min(F.xxhash64(*KEY, slab) if follow_documents else "anchor").alias("route"),
     )
     shared = stage(shared.where("occurrences > 1").drop("occurrences"))
-    routed = spread_join(anchors.drop("copies", "places"), shared, ["anchor"], [*KEY, "first"]).drop("anchor").distinct()
+    routed = spread_join(anchors.drop("copies", "places"), shared, ["anchor"], [*KEY, "first"])
+    routed = routed.drop("anchor").distinct()
 
     # Neighbours on one route make one piece, also across a gap that is shorter than their overlap would be.
     in_slab = Window.partitionBy(*KEY, "slab").orderBy("first")
@@ -187,7 +193,7 @@ def shard_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, pool: PageP
 
 
 def _anchors(data: bytes, anchor_width: int, width: int) -> dict:
-    """For each run of windows with one anchor: its hash, the first and last window, and at how many places it stands."""
+    """Per run of windows with one anchor: its hash, the first and last window, and at how many places it stands."""
     slabs = []
     for offset in range(0, len(data) - width + 1, _SLAB):
         symbols = np.frombuffer(data[offset : offset + _SLAB + width - 1], np.uint8)
