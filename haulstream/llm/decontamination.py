@@ -83,7 +83,8 @@ def _candidates(rows: DataFrame, items: DataFrame, search: Containment) -> DataF
 
     hashed = rows.select(*KEY, F.explode(F.array(_sorted_hashes(row_text(), search.shingle_words))).alias("hashes"))
     sketch = F.slice("hashes", 1, F.least(size, search.sketch_size(partition, smallest)))
-    probes = hashed.withColumn("partition", partition).select(*KEY, "partition", F.posexplode(sketch).alias("k", "hash"))
+    sized = hashed.withColumn("partition", partition)
+    probes = sized.select(*KEY, "partition", F.posexplode(sketch).alias("k", "hash"))
     hits = lookup_join(probes, index, ["hash"])
     within_sketch = F.col("k") < search.sketch_size(F.col("partition"), F.col("item_partition"))
     return stage(hits.where(within_sketch).groupBy(*KEY).agg(F.collect_set("item").alias("items")))

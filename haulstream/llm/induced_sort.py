@@ -146,7 +146,7 @@ def _turned(tuples: Spool) -> Iterator[np.ndarray]:
 
 
 def _sweep(queue: SpillQueue, links: Spool, pool: PagePool, sign: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Empty the queue, up or down by ``sign``. Yields tuples, and which of them follow a run that they do not induce."""
+    """Empty the queue, up or down by ``sign``. Yields tuples, and which follow a run that they do not induce."""
     limit = most = max(pool.page_bytes // 32, 1)
     last_bucket, least_since = -1, {}
     while queue:

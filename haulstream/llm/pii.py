@@ -166,7 +166,8 @@ def _pattern_graph(rows: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
     phrases = placed.select(F.explode(F.array(F.xxhash64("word"), pair)).alias("phrase"))
     wanted = stage(frequent.select("phrase").distinct())
     occurrences = lookup_join(phrases, wanted, ["phrase"]).groupBy("phrase").count()
-    specific = frequent.join(occurrences, "phrase").where(F.col("mentions") >= bootstrap.min_specificity * F.col("count"))
+    is_specific = F.col("mentions") >= bootstrap.min_specificity * F.col("count")
+    specific = frequent.join(occurrences, "phrase").where(is_specific)
     graph = lookup_join(edges, stage(specific.select("pattern")), ["pattern"])
     return stage(graph.select("pattern", "instance", "seed"))
 

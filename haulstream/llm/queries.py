@@ -28,6 +28,48 @@ from haulstream.llm.spans import Rule, listed
 from haulstream.sources.datasets import read_table
 from haulstream.staging import new_path
 
+# What two of the jobs return for documents with unique ids, stated by brute force for DuckDB.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 2] FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM texts
+    WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id AS source, b.doc_id AS target
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT doc_id, target FROM reached JOIN links ON source = other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(other) AS component_id
+FROM reached
+GROUP BY doc_id
+"""
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), shingles AS (
+    SELECT DISTINCT doc_id, item_id, unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS shingle FROM texts
+), items AS (
+    SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
+)
+SELECT doc_id, items.item_id, count(*) AS n_shared, size AS n_item_shingles, count(*) / size AS containment
+FROM shingles JOIN items USING (shingle)
+WHERE doc_id IS NOT NULL
+GROUP BY doc_id, items.item_id, size
+HAVING 10 * count(*) >= 8 * size
+"""
+
 
 def run_warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what the archives hold."""

@@ -47,9 +47,10 @@ def row_text() -> Column:
 def unpack(rows: DataFrame, /, **results: Column) -> DataFrame:
     """The caller's columns again, each result in place of the column of its name or else after them."""
     names = rows.schema["row"].dataType.names
-    given = {name.lower() for name in names}
-    own = [results[n.lower()].alias(n.lower()) if n.lower() in results else F.col("row")[n].alias(n) for n in names]
-    return rows.select(*own, *[column.alias(name) for name, column in results.items() if name not in given])
+    # Computed in a step of their own, where none of the caller's names is in scope.
+    computed = rows.select("row", *[column.alias(name) for name, column in results.items()])
+    own = [name.lower() if name.lower() in results else F.col("row")[name].alias(name) for name in names]
+    return computed.select(*own, *[name for name in results if name not in map(str.lower, names)])
 
 
 def use_small_batches(spark: SparkSession) -> None:

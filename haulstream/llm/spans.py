@@ -84,7 +84,8 @@ def in_text_order(spans: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -98,7 +98,8 @@ def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base 32. Ten hexadecimal digits make eight of those."""
     digest = F.sha1(payload)
     groups = [F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10)]
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
 def _record_id(page_id: Column, content: Column) -> Column:

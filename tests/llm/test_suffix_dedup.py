@@ -31,7 +31,7 @@ def corpus(width):
     passage, exact = prose("passage", width), prose("exact", width)[:width]
     texts = [prose(n, width // 2) for n in range(6)]
     texts += [texts[0], texts[0], edited(texts[1], 1), edited(texts[2], 3), texts[3] + "|" + texts[3]]
-    texts += [f"{prose(('before', n), 20)} {passage[n : len(passage) - n]} {prose(('after', n), 20)}" for n in range(40)]
+    texts += [f"{prose(100 + n, 20)} {passage[n : len(passage) - n]} {prose(200 + n, 20)}" for n in range(40)]
     # A repeat of just the minimum length, one a byte shorter, and one that would need two documents joined.
     texts += [f"<{exact}>", f"[{exact}]", f"({exact[1:]})", exact[: width // 2], exact[width // 2 :]]
     texts += ["a" * width, "b" * (width + 1), "xy" * width, "z" * 20_000, "é" * width + "è", prose("long", 4000)]
