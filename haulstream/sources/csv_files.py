@@ -1,11 +1,14 @@
 """CSV files whose headers drift from file to file.
 
 Spark's CSV source applies one header to all files and tells neither a record's place in its file nor how many
-cells it had. So records and cells are cut here, by regular expressions in the JVM. Quoted cells may hold
-commas, line breaks and doubled quotes; lines end in LF or CRLF; a byte order mark and empty lines are skipped.
+cells it had. So records and cells are cut here, by regular expressions in the JVM. Lines end in LF or CRLF; a byte
+order mark and empty lines are skipped.
+
+A quote at the start of a cell opens it for commas, line breaks and doubled quotes. Any other quote is plain text,
+and so is one that never closes. These rules are the same for files of every size.
 
 Files are ordered by ``file_id``: the number in a ``file_id=<n>`` part of their path, or else the time at which
-they were last modified.
+they were last modified. Files with the same id are ordered by path.
 """
 
 from __future__ import annotations
@@ -18,16 +21,21 @@ from pyspark.sql import functions as F
 
 from haulstream.operators.cleaning import null_tokens
 from haulstream.operators.lookup import lookup_join
-from haulstream.operators.ordered import ordered_scan, row_number, running_sum
+from haulstream.operators.ordered import max_before, ordered_scan, running_sum
 from haulstream.session import temporary_defaults
 from haulstream.staging import materialize
 
 # A file up to this size is cut by one task without a shuffle. Larger ones are read in blocks by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-# A record runs up to a line end outside quotes. A cell runs up to such a comma; the group leaves out its quotes.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_CELL = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+# A cell is an optional quoted part and then plain text. A record is cells, up to a line end outside quotes.
+_CELL = rf'(?:"({_IN_QUOTES})")?+([^,]*+),'
+_RECORD_CELL = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_RECORD_CELL}(?:,{_RECORD_CELL})*+"
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+# Only a quote that is not doubled can close a cell.
+_UNDOUBLED_QUOTE = rf'\A{_IN_QUOTES}"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILE = ["file_path", "file_id"]
 
@@ -61,6 +69,7 @@ def csv_scan(
         files = _reader(spark).format("binaryFile").load(paths)
     is_small = F.col("length") <= whole_file_bytes
     texts = files.where(is_small).select(*_file_columns(), F.col("content").cast("string").alias("csv_text"))
+    texts = texts.withColumn("file_position", _file_position())
     records = split_records(texts, fields, aliases).where(F.isnotnull("record_no"))
     if files.where(~is_small).count():
         lines = _reader(spark).text(paths, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
@@ -70,8 +79,7 @@ def csv_scan(
         "record_no",
         (F.size("cells") > F.size("header")).alias("overlong"),
         "absent_fields",
-        # The path only separates files that share an id.
-        F.array("file_id", F.xxhash64("file_path"), "record_no").alias("source_position"),
+        F.concat("file_position", F.array("record_no")).alias("source_position"),
         *[field_cell(number).alias(name) for number, name in enumerate(fields)],
     )
     return null_tokens(table, fields)
@@ -113,35 +121,60 @@ def _with_header(files: DataFrame, line: Column, fields: Sequence[str], aliases:
 
 
 def _assemble_records(lines: DataFrame, fields: Sequence[str], aliases: Mapping[str, str] | None) -> DataFrame:
-    """:func:`split_records` for large files, from their lines.
-
-    A line with an odd number of quotes opens a record that spans lines, and the next such line closes it.
-    """
+    """:func:`split_records` for large files, from their lines. Only the lines of one record are ever gathered."""
     block, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     lines = materialize(lines.select(*_file_columns(), F.array(block, place).alias("place"), "value"))
-    toggle = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
-    counted = ordered_scan(lines, _FILE, ["place"], line_no=row_number(), toggles=running_sum(toggle))
-    text = F.when(F.col("line_no") == 1, _without_mark(F.col("value"))).otherwise(F.col("value"))
-    counted = materialize(counted.select(*_FILE, "line_no", "toggles", text.alias("value")))
-
-    stands_alone = (toggle == 0) & (F.col("toggles") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    rejoined = (
-        counted.where(~stands_alone)
-        .groupBy(*_FILE, F.ceil(F.col("toggles") / 2).alias("toggles"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["value"], "\n").alias("value"))
-    )
-    records = counted.where(stands_alone & ~F.col("value").isin("", "\r")).unionByName(rejoined)
+    marked = materialize(_with_quote_state(lines).where(F.col("continues") | ~F.col("value").isin("", "\r")))
+    starts_record = (~F.col("continues")).cast("int")
+    numbered = materialize(ordered_scan(marked, _FILE, ["place"], number=running_sum(starts_record)))
+
+    stands_alone = ~F.col("continues") & ~F.col("opens")
+    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))
+    rejoined = numbered.where(~stands_alone).groupBy(*_FILE, "number").agg(F.array_join(pieces["value"], "\n"))
+    records = numbered.where(stands_alone).select(*_FILE, "number", "value").union(rejoined)
 
     line = F.regexp_replace("value", r"\r\z", "")
-    first_lines = records.groupBy(*_FILE).agg(F.min_by("value", "line_no").alias("value"))
-    headers = materialize(_with_header(first_lines, line, fields, aliases).drop("value"))
-    numbered = ordered_scan(records, _FILE, ["line_no"], number=row_number()).where(F.col("number") > 1)
-    return lookup_join(numbered, headers, _FILE).select(
+    headers = _with_header(records.where("number = 1"), line, fields, aliases).drop("number", "value")
+    headers = materialize(headers.withColumn("file_position", _file_position()))
+    return lookup_join(records.where("number > 1"), headers, _FILE).select(
         *headers.columns, (F.col("number") - 1).alias("record_no"), _cells(line)
     )
 
 
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add ``continues``, whether a line starts within quotes, and ``opens``, whether it would else end in them.
+
+    Each line keeps that state, flips it, or sets it whatever it was. So the state is that of the last line that
+    set it, flipped as often as lines have done since. Only the lines that do not keep it take part in this count.
+    """
+    place, opens, stays_open = F.col("place"), F.col("opens"), F.col("stays_open")
+    last_quote = F.max(F.when(F.col("value").rlike(_UNDOUBLED_QUOTE), place)).alias("last_quote")
+    bounds = materialize(lines.groupBy(*_FILE).agg(F.min(place).alias("first_line"), last_quote))
+    text = F.when(place == F.col("first_line"), _without_mark(F.col("value"))).otherwise(F.col("value"))
+    will_close = F.coalesce(place < F.col("last_quote"), F.lit(False))
+    is_last_quote = place.eqNullSafe(F.col("last_quote"))
+    lines = lookup_join(lines, bounds, _FILE).select(
+        *_FILE,
+        "place",
+        text.alias("value"),
+        (will_close & text.rlike(_ENDS_IN_QUOTES)).alias("opens"),
+        (~is_last_quote & F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)).alias("stays_open"),
+    )
+
+    changes = materialize(lines.where(opens | ~stays_open).drop("value"))
+    changes = materialize(ordered_scan(changes, _FILE, ["place"], flips=running_sum((opens > stays_open).cast("int"))))
+    setting = F.when(opens == stays_open, F.struct("place", (opens.cast("int") - F.col("flips")).alias("shift")))
+    shift = F.coalesce(setting["shift"], F.col("setting.shift"), F.lit(0))
+    state = F.struct("place", ((F.col("flips") + shift) % 2 == 1).alias("is_open")).alias("state")
+    states = ordered_scan(changes, _FILE, ["place"], setting=max_before(setting)).select(*_FILE, "place", state)
+
+    # A state sorts just after the line that has caused it.
+    merged = lines.drop("stays_open").unionByName(materialize(states), allowMissingColumns=True)
+    scanned = ordered_scan(merged, _FILE, ["place", "state"], before=max_before(F.col("state")))
+    continues = F.coalesce("before.is_open", F.lit(False)).alias("continues")
+    return scanned.where(F.isnull("state")).select(*_FILE, "place", "value", "opens", continues)
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
@@ -153,11 +186,18 @@ def _file_columns() -> list[Column]:
     return [path.alias("file_path"), F.coalesce(numbered, modified).alias("file_id")]
 
 
+def _file_position() -> Column:
+    """The id and then the path, seven bytes to a number and closed by -1, so that arrays compare as files do."""
+    groups = F.regexp_extract_all(F.hex("file_path"), F.lit(".{1,14}"), 0)
+    path = F.transform(groups, lambda digits: F.conv(F.rpad(digits, 14, "0"), 16, 10).cast("long"))
+    return F.concat(F.array("file_id"), path, F.array(F.lit(-1)))
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _cells(line: Column) -> Column:
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
-    return F.when(line.contains('""'), unescaped).otherwise(cells).alias("cells")
+    quoted, plain = (F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), part) for part in (1, 2))
+    cells = F.zip_with(quoted, plain, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ",")).alias("cells")

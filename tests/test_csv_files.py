@@ -1,3 +1,6 @@
+import os
+import random
+
 import pytest
 
 from haulstream.feeds import trips
@@ -49,3 +52,28 @@ def test_files_read_in_blocks_give_the_same_records(spark, odd_data, tmp_path, w
         (tmp_path / f"file_id={file['file_id']}.csv").write_bytes(file["csv_text"].encode())
     table = csv_scan(session, str(tmp_path), trips.FIELDS, trips.HEADER_ALIASES, whole_file_bytes)
     assert_same_rows(table.drop("file_path", "absent_fields", "source_position"), scanned(files, trips.FIELDS))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_stray_quotes_read_the_same_at_every_size(sliced_spark, tmp_path, whole_file_bytes):
+    # The broken quoting is made up for the test.
+    chance, lines = random.Random(0), "".join(f"{number},x\n" for number in range(300))
+    texts = [f'1,12" pipe\n{lines}', f'1,12" pipe\n{lines}2,3" nail\n{lines}']
+    texts += ["".join(chance.choices(['"', '"', ",", "x", "\n", "\r\n"], k=60)) + 'x"' for _ in range(25)]
+    files = [{"file_id": number, "csv_text": f"a,b\n{text}"} for number, text in enumerate(texts)]
+    unclosed = {"file_id": 99, "csv_text": 'a,b\n"1\n","never\n2,""\n3,x'}
+    for file in [*files, unclosed]:
+        (tmp_path / f"file_id={file['file_id']}.csv").write_bytes(file["csv_text"].encode())
+    table = csv_scan(sliced_spark, str(tmp_path), ["a", "b"], whole_file_bytes=whole_file_bytes)
+    as_plain_text = [(99, 1, False, "1\n", '"never'), (99, 2, False, "2", None), (99, 3, False, "3", "x")]
+    expected = [*scanned(files, ["a", "b"]), *as_plain_text]
+    assert_same_rows(table.drop("file_path", "absent_fields", "source_position"), expected)
+
+
+def test_files_of_the_same_time_are_ordered_by_path(spark, tmp_path):
+    names = ["part", "part-0", "part-1", "part-10", "part-2", "part-2-continued", "part-3"]
+    for name in names:
+        (tmp_path / name).write_text(f"name\n{name}\n{name}\n")
+        os.utime(tmp_path / name, (100, 100))
+    rows = csv_scan(spark, str(tmp_path), ["name"]).orderBy("source_position").collect()
+    assert [(row.name, row.record_no) for row in rows] == [(name, number) for name in names for number in (1, 2)]
