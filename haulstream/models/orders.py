@@ -17,6 +17,9 @@ DELIVERY_MODEL = EffectsModel(numbers=("log_promised_days",), categories=("order
 
 _HOURS_PER_WEEK = 168
 
+# In the trend, a week counts half as much as one this much later. So one mistyped year cannot tilt it.
+_TREND_HALF_LIFE_WEEKS = 52
+
 # Waits beyond this come from mistyped dates, and must not steer the fit.
 _LONGEST_WAIT_DAYS = 365.0
 
@@ -38,38 +41,35 @@ def predict_delivery_days(orders: DataFrame, path: str) -> DataFrame:
     return DELIVERY_MODEL.predict(_with_promise(orders), path).withColumn("predicted_days", days).drop("prediction")
 
 
-def order_volume_forecast(
-    orders: DataFrame, start: date, horizon: timedelta = timedelta(weeks=4), history_weeks: int = 26
-) -> DataFrame:
-    """For each hour of the horizon: the orders that came in, and a forecast made from those before ``start``.
+def order_volume_forecast(orders: DataFrame, start: date, horizon: timedelta = timedelta(weeks=4)) -> DataFrame:
+    """For each hour of the horizon: the orders that came in, and a forecast made from all those before ``start``.
 
-    The forecast is a linear trend of weekly totals, shared out by the usual weight of the weekday and the hour.
+    The forecast is a linear trend of weekly totals since the first order, in which recent weeks weigh more, shared
+    out by the usual weight of the weekday and the hour.
     """
     spark, origin = orders.sparkSession, time_literal(datetime.combine(start, time()))
-    hour = F.col("hour")
+    hour, week, volume = F.col("hour"), F.col("week"), F.col("volume")
+    parts = {"week": F.floor(hour / _HOURS_PER_WEEK), "day": F.pmod(F.floor(hour / 24), 7), "clock": F.pmod(hour, 24)}
     purchase_hour = F.floor(hours_between(origin, F.col(PURCHASED))).alias("hour")
-    counts = orders.groupBy(purchase_hour).agg(F.count("*").alias("actual_orders"))
-    calendar = spark.range(-history_weeks * _HOURS_PER_WEEK, horizon // timedelta(hours=1)).toDF("hour")
-    hours = materialize(
-        calendar.join(counts, "hour", "left")
-        .fillna(0)
-        .withColumns(
-            {"week": F.floor(hour / _HOURS_PER_WEEK), "day": F.pmod(F.floor(hour / 24), 7), "clock": F.pmod(hour, 24)}
-        )
-    )
-
-    past = hours.where(hour < 0)
-    total, first_week = past.where(F.col("actual_orders") > 0).agg(F.sum("actual_orders"), F.min("week")).first()
-    weeks = past.where(F.col("week") >= first_week).groupBy("week").agg(F.sum("actual_orders").alias("volume"))
-    level, growth = weeks.agg(
-        F.coalesce(F.regr_intercept("volume", "week"), F.avg("volume")),
-        F.coalesce(F.regr_slope("volume", "week"), F.lit(0.0)),
-    ).first()
-
-    future = hours.where(hour >= 0)
+    counts = materialize(orders.groupBy(purchase_hour).agg(F.count("*").alias("actual_orders")))
+
+    past = counts.where(hour < 0).withColumns(parts)
+    total, first_week = past.agg(F.sum("actual_orders"), F.min("week")).first()
+    busy_weeks = past.groupBy("week").agg(F.sum("actual_orders").alias("volume"))
+    weeks = spark.range(first_week or -1, 0).toDF("week").join(busy_weeks, "week", "left").fillna(0)
+    weight = F.pow(2, week / _TREND_HALF_LIFE_WEEKS)
+    means = [F.sum(weight * value) / F.sum(weight) for value in (week, volume, week * week, week * volume)]
+    mean_week, mean_volume, mean_square, mean_product = weeks.agg(*means).first()
+    spread = mean_square - mean_week**2
+    growth = (mean_product - mean_week * mean_volume) / spread if spread else 0.0
+    level = mean_volume - growth * mean_week
+
+    calendar = spark.range(horizon // timedelta(hours=1)).toDF("hour")
+    future = calendar.join(counts, "hour", "left").fillna(0).withColumns(parts)
     for part in ("day", "clock"):
-        future = future.join(past.groupBy(part).agg((F.sum("actual_orders") / total).alias(f"{part}_share")), part)
-    predicted = (F.col("week") * growth + level) * F.col("day_share") * F.col("clock_share")
+        shares = past.groupBy(part).agg((F.sum("actual_orders") / total).alias(f"{part}_share"))
+        future = future.join(shares, part, "left")
+    predicted = (week * growth + level) * F.col("day_share") * F.col("clock_share")
     return future.select(
         (origin + F.make_dt_interval(hours=hour.cast("int"))).alias("hour_start"),
         "actual_orders",

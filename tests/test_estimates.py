@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, trips
 from haulstream.models.effects import EffectsModel
-from haulstream.models.orders import run_order_delivery_model, run_order_volume_forecast
+from haulstream.models.orders import order_volume_forecast, run_order_delivery_model, run_order_volume_forecast
 from haulstream.models.trips import run_trip_delay_model, run_trip_duration_model
 from haulstream.models.zones import run_gps_zones
 from haulstream.plans.orders.fulfilment import run_approx_delivery_quantiles
@@ -131,6 +131,18 @@ def test_forecast_follows_trend_and_week_and_never_sees_the_future(spark, tmp_pa
     assert np.allclose(blind.predicted_orders, forecast.predicted_orders)
 
 
+def test_orders_of_any_age_count_for_the_forecast_but_a_mistyped_year_does_not_tilt_it(spark):
+    def predicted(times):
+        bought = spark.createDataFrame([(time,) for time in times], f"{orders.PURCHASED} timestamp_ntz")
+        return order_volume_forecast(bought, start.date()).agg(F.sum("predicted_orders")).first()[0]
+
+    start = datetime(2024, 12, 2)
+    daily = [start - timedelta(days=days) for days in range(1, 365)]
+    assert predicted(daily) == pytest.approx(28)
+    assert predicted(daily + daily[200:]) < 27
+    assert predicted([*daily, datetime(1024, 6, 1)]) == pytest.approx(28, rel=0.25)
+
+
 @both_tables
 def test_zones_are_tight_and_each_position_has_its_nearest_centre(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
