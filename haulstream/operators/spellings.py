@@ -25,6 +25,10 @@ _SLIP_EDITS = 2
 _SLIP_MIN_LETTERS = 8
 _SLIP_RARITY = 3
 
+# Under a shared clue, spellings also meet by each part of this length, and after dropping a stretch up to that one.
+_PART_LETTERS = 4
+_GAP_LETTERS = 4
+
 
 def fold_name(name: Column) -> Column:
     """The name without case, accents, spaces and punctuation; unchanged if nothing else is in it."""
@@ -63,21 +67,31 @@ def _usual_clues(tally: DataFrame, clues: Sequence[str]) -> DataFrame:
     return materialize(spellings)
 
 
+def _blocks(name: Column, clues: Sequence[str]) -> Column:
+    """Hashes of the name less at most one letter; and under each clue, of nothing, each part and each remainder."""
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+
+    def without(letters: int) -> Column:
+        return F.transform(places, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, letters)))
+
+    def under(clue: str) -> Column:
+        # The last part is empty, and so stands for the clue alone.
+        parts = F.transform(places, lambda at: F.xxhash64(F.substr(name, at, F.lit(_PART_LETTERS))))
+        pieces = F.concat(parts, *[without(letters) for letters in range(1, _GAP_LETTERS + 1)])
+        hashed = F.transform(pieces, lambda piece: F.xxhash64(F.lit(clue), clue, piece))
+        return F.when(F.isnotnull(clue), hashed).otherwise(F.array())
+
+    return F.array_distinct(F.concat(without(1), *map(under, clues)))
+
+
 def _variant_links(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
     """Link each variant to the closest spelling that is used more.
 
-    Spellings share a block if a clue is equal, or if they are equal after dropping at most one letter from each.
-    They are compared only with the most used spelling of the block, so a large block costs no more than its size.
+    Spellings are compared with the most used one of each of their :func:`_blocks`, so a block costs no more than its
+    size. One that the leader of a wide block does not claim still meets its likes in the finer ones.
     """
-    name = F.col("folded")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1))
-    )
-    by_clue = F.array_compact(F.array(*[F.when(F.isnotnull(clue), F.xxhash64(F.lit(clue), clue)) for clue in clues]))
-    members = spellings.select(
-        F.struct("mentions", "folded", *clues).alias("own"),
-        F.explode(F.array_distinct(F.concat(shortened, by_clue))).alias("block"),
-    )
+    own = F.struct("mentions", "folded", *clues).alias("own")
+    members = spellings.select(own, F.explode(_blocks(F.col("folded"), clues)).alias("block"))
     leaders = members.groupBy("block").agg(F.max("own").alias("leader"), F.count("*").alias("size")).where("size > 1")
 
     own, leader = F.col("own"), F.col("leader")

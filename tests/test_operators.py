@@ -190,3 +190,12 @@ def test_spellings_merge_on_evidence_and_stay_apart_without(spark):
         (name, name, 1) for name, _ in others
     ]
     assert_same_rows(match_spellings(mentions, ["code"]), expected)
+
+
+def test_busier_names_under_the_same_code_do_not_keep_a_variant_from_its_site(spark):
+    # The names and the misspelling are made up for the test.
+    busier = ["Southfield Depot", "Northgate Warehousing and Freight", "Old Harbour Road Warehouse"]
+    mentions = [*busier * 50, *["Northgate Warehouse"] * 2, "Northgate Warehse"]
+    coded = spark.createDataFrame([(name, "000") for name in mentions], "name string, code string")
+    matched = match_spellings(coded, ["code"])
+    assert_same_rows(matched.where("name <> standard_name"), [("Northgate Warehse", "Northgate Warehouse", 1)])
