@@ -1,16 +1,32 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Every step is written to the shared folder, so plans stay short and a lost executor costs one step at most. No
-step gathers a node's neighbours in one place, so a hub is reduced before the shuffle like any hot key, and
-adaptive execution splits its links in the joins.
+step gathers a node's neighbours in one place: aggregates reduce a hub before the shuffle, and joins salt its links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from haulstream.staging import materialize, materialize_and_measure
+from haulstream.operators.lookup import SALT, HotKeys, fair_share
+from haulstream.staging import materialize, materialize_and_measure, new_path
+
+
+class OutLinks:
+    """Directed links that are followed in every step of a loop. Hubs are found and their links salted once."""
+
+    def __init__(self, links: DataFrame):
+        links = materialize(links.withColumnRenamed("source", "node"))
+        degrees = links.groupBy("node").count()
+        self._hubs = HotKeys.listed(degrees.where(F.col("count") > fair_share(links, links.count())), ["node"])
+        self._links = self._hubs.spread(links, F.hash("target"))
+
+    def follow(self, nodes: DataFrame) -> DataFrame:
+        """Each row of ``nodes`` once for every link that leaves its ``node``, with the link's columns."""
+        return self._hubs.repeat(nodes).join(self._links, ["node", SALT]).drop(SALT)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,24 +35,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
     neighbours has the lowest hash. The graph shrinks by a constant share per step, however long its chains are.
     """
-    merges: list[DataFrame] = []
-    remaining = None
+    merges: list[tuple[DataFrame, DataFrame | None]] = []
+    links, remaining = links.select("source", "target"), None
     while remaining != 0:
-        merge = materialize(_lowest_neighbours(links, seed=len(merges)))
-        merges.append(merge)
-        contracted = (
-            links.join(merge.toDF("source", "one"), "source")
-            .join(merge.toDF("target", "other"), "target")
-            .where(F.col("one") != F.col("other"))
-            .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-        )
-        links, remaining = materialize_and_measure(contracted.distinct(), F.count("*"))
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        sizes = F.struct(F.sum("degree"), F.max("degree"))
+        merge, (ends, highest) = materialize_and_measure(_lowest_neighbours(links, seed=len(merges)), sizes)
+        share = fair_share(links, ends or 0)
+        hubs = merge.where(F.col("degree") > share) if ends and highest > share else None
+        merges.append((merge := merge.drop("degree"), hubs))
+        moved = _renamed(_renamed(links, "source", "target", merge, hubs), "target", "source", merge, hubs)
+        one, other = F.col("new_source"), F.col("new_target")
+        contracted = moved.where(one != other).select(F.least(one, other), F.greatest(one, other))
+        links, remaining = materialize_and_measure(contracted.toDF("source", "target").distinct(), F.count("*"))
+
+    # Only a hub can have taken in many nodes in one step.
+    components, _ = merges.pop()
+    for merge, hubs in reversed(merges):
+        final = _renamed(merge, "component", "node", components, hubs)
+        components = final.select("node", F.coalesce("new_component", "component").alias("component"))
     return materialize(components)
 
 
@@ -44,25 +60,38 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ends = ("source", "target")
     hashed = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ends]
     offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("lowest"))
-    return offers.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
+    return offers.groupBy("node").agg(F.min("lowest")["id"].alias("component"), F.count("*").alias("degree"))
+
+
+def _renamed(rows: DataFrame, end: str, other_end: str, merge: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Add ``new_<end>``, what ``merge`` makes of that node. A hub's rows are dealt out by their other end."""
+    names = merge.toDF(end, f"new_{end}")
+    if hubs is None:
+        return rows.join(names, end, "left")
+    hot = HotKeys.listed(hubs.select(F.col("node").alias(end)), [end])
+    return hot.spread(rows, F.hash(other_end)).join(hot.repeat(names), [end, SALT], "left").drop(SALT)
 
 
 def shortest_paths(legs: DataFrame, starts: DataFrame) -> DataFrame:
     """``node``, least total ``length`` and fewest ``hops`` at that length, for all nodes reachable from ``starts``.
 
-    ``legs`` are directed, with ``source``, ``target`` and a positive ``length``. Each step extends only the paths
-    that the previous step improved, until none is left.
+    ``legs`` are directed, with ``source``, ``target`` and a positive ``length``. Each step extends and writes only
+    the paths that beat all known ones, until there are none.
     """
-    best = starts.select("node", F.lit(0.0).alias("length"), F.lit(0).alias("hops"), F.lit(True).alias("improved"))
-    best, improved = materialize_and_measure(best, F.count("*"))
-    legs = legs.select(F.col("source").alias("node"), "target", F.col("length").alias("leg"))
-    while improved:
-        extended = best.where("improved").join(legs, "node")
-        offers = extended.select("target", F.col("length") + F.col("leg"), F.col("hops") + 1, F.lit(True))
-        known = best.withColumn("improved", F.lit(False))
-        winners = known.union(offers).groupBy("node").agg(F.min(F.struct("length", "hops", "improved")).alias("path"))
-        best, improved = materialize_and_measure(winners.select("node", "path.*"), F.count_if("improved"))
-    return best.drop("improved")
+    spark, folder = legs.sparkSession, new_path(legs.sparkSession, "paths")
+    out_links = OutLinks(legs.select("source", "target", "length"))
+    better = starts.select("node", F.struct(F.lit(0.0).alias("length"), F.lit(0).alias("hops")).alias("path"))
+    reader = spark.read.schema(better.schema).option("recursiveFileLookup", True)
+    for hops in count(1):
+        written = Observation()
+        better.observe(written, F.count("*").alias("paths")).write.parquet(f"{folder}/{hops}")
+        known = reader.parquet(folder)
+        if not written.get["paths"]:
+            return known.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")
+        extended = out_links.follow(reader.parquet(f"{folder}/{hops}")).groupBy("target")
+        offer = F.struct(F.min(F.col("path.length") + F.col("length")).alias("length"), F.lit(hops).alias("hops"))
+        is_beaten = (F.col("target") == F.col("node")) & (F.col("path") <= F.col("offer"))
+        better = extended.agg(offer.alias("offer")).join(known, is_beaten, "left_anti").toDF("node", "path")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -73,13 +102,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(0)))
     outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
     nodes, node_count = materialize_and_measure(outflows, F.count("*"))
+    out_links = OutLinks(links)
     even_share = 1 / max(node_count, 1)
     stranded_score = F.coalesce(F.sum(F.when(F.col("outflow") == 0, F.col("score"))), F.lit(0.0))
 
     scores, stranded = materialize_and_measure(nodes.withColumn("score", F.lit(even_share)), stranded_score)
     for _ in range(iterations):
         base = nodes.withColumn("score", F.lit((1 - damping + damping * stranded) * even_share))
-        passed = links.join(scores.withColumnRenamed("node", "source"), "source").select(
+        passed = out_links.follow(scores).select(
             "target", F.lit(0), damping * F.col("score") * F.col("weight") / F.col("outflow")
         )
         totals = (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.sources.files import Folder
@@ -20,6 +20,36 @@ _BROADCAST_BYTES = 10 * 1024 * 1024
 
 # Keys with this share of the rows are salted, so there are at most a thousand of them.
 _HOT_SHARE = 0.001
+_SMALLEST_SHARE = 256
+
+SALT = "_salt"
+
+
+class HotKeys:
+    """A bounded list of keys whose rows are dealt over all shuffle partitions. Join on the keys and :data:`SALT`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hashes: Sequence[int]):
+        self._is_hot = _key_hash(rows, keys).isin(list(hashes))
+        self._salts = _shuffle_partitions(rows)
+
+    @classmethod
+    def listed(cls, few_rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys of these rows, such as those of the groups over their :func:`fair_share`."""
+        return cls(few_rows, keys, [value for (value,) in few_rows.select(_key_hash(few_rows, keys)).collect()])
+
+    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Salt the large side of a join by an integer that tells the rows of a key apart."""
+        return rows.withColumn(SALT, F.when(self._is_hot, F.pmod(by, self._salts)).otherwise(0))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Give the other side a copy of each hot key's rows for every salt."""
+        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def fair_share(rows: DataFrame, total: int) -> int:
+    """The rows, of ``total``, from which a key is hot. At most two keys per shuffle partition have more."""
+    return max(_SMALLEST_SHARE, total // (2 * _shuffle_partitions(rows)))
 
 
 def lookup_join(
@@ -35,16 +65,26 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how, unjoined)
+
 
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", unjoined: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup_join` for a lookup that is too large to broadcast."""
     sketched = rows if unjoined is None else unjoined
-    (hot_keys,) = sketched.select(key.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()
-    is_hot = key.isin(hot_keys)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (hashes,) = sketched.select(_key_hash(rows, keys).alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()
+    hot = HotKeys(rows, keys, hashes)
     # The salt is the task that reads the row. It tells copies apart, and is the same when the task is run again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    return hot.spread(rows, F.spark_partition_id()).join(hot.repeat(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _is_small(lookup: DataFrame) -> bool:
