@@ -19,6 +19,9 @@ from haulstream.staging import cached
 # The column that says which of two writes to an order is the later one.
 SEQUENCE = "written_at"
 
+# What it can measure: the place in the log, or in the files of the one flow that feeds the topic.
+BY_LOG, BY_FILE = "log order", "file order"
+
 
 def order_table(spark: SparkSession, path: str, keys: Sequence[str] = orders.KEY) -> KeyedTable:
     """The order table. Rows remember their place in the source or log, so a late message cannot undo a newer one."""
@@ -43,12 +46,14 @@ def check_messages(messages: DataFrame, subject: Subject) -> DataFrame:
     return aligned.withColumn("reason", F.coalesce("reason", orders.first_fault()))
 
 
-def upsert_checked(checked: DataFrame, table: UpsertSink, quarantine: AppendSink, label: str) -> None:
+def upsert_checked(
+    checked: DataFrame, table: UpsertSink, quarantine: AppendSink, label: str, order: str = BY_LOG
+) -> None:
     """Write the output of :func:`check_messages` to the table or, where it has a reason, to the quarantine."""
+    table.rank_by(order)
     records, dead_letters = split_dead_letters(checked)
     quarantine.append(drop_redeliveries(dead_letters), label)
-    # Two spellings of one id can go to different partitions, so the producer's own order counts where it is known.
-    sequence = F.coalesce("source_position", log_position()).alias(SEQUENCE)
+    sequence = {BY_LOG: log_position(), BY_FILE: F.col("source_position")}[order].alias(SEQUENCE)
     table.upsert(orders.typed_orders(records).select(*orders.COLUMNS, sequence), label)
 
 

@@ -20,7 +20,7 @@ from haulstream.operators.ordered import max_before, ordered_scan
 from haulstream.plans.products.catalogue import daily_snapshots
 from haulstream.sources.datasets import read_subject, read_table
 from haulstream.sources.frames import encode_records, value_hex
-from haulstream.sources.polling import Poll, Poller, PollSource, order_changes
+from haulstream.sources.polling import Poll, Poller, PollSource, day_column, order_changes
 from haulstream.sources.registry import Subject
 from haulstream.sources.tables import AppendSink, AppendTable
 from haulstream.sources.topics import Topic
@@ -51,16 +51,18 @@ def extract_changes(source: PollSource, poller: Poller, changes: AppendSink) ->
     poller.catch_up(source, deliver)
 
 
-def publish_changes(source: PollSource, poller: Poller, topic: Topic, subject: Subject, quarantine: AppendSink) -> None:
+def publish_poll(poll: Poll, topic: Topic, subject: Subject, quarantine: AppendSink) -> None:
     """Publish changed products keyed by id, oldest first in each partition. Rows with a null are quarantined."""
+    records, incomplete = products.prepare_products(poll.rows)
+    quarantine.append(incomplete, poll.label)
+    changed_at = epoch_micros(F.col(TIME_COLUMN).cast("timestamp_ntz"))
+    placed = records.withColumn("source_position", F.array(F.lit(poll.number), changed_at, "product_id"))
+    topic.publish(encode_records(placed, subject.latest), poll.label, poll.row_count)
 
-    def deliver(poll: Poll) -> None:
-        position = F.array(F.lit(poll.number), epoch_micros(F.col(TIME_COLUMN)), "product_id")
-        records, incomplete = products.prepare_products(poll.rows.withColumn("source_position", position))
-        quarantine.append(incomplete, poll.label)
-        topic.publish(encode_records(records, subject.latest), poll.label, poll.row_count)
 
-    poller.catch_up(source, deliver)
+def publish_changes(source: PollSource, poller: Poller, topic: Topic, subject: Subject, quarantine: AppendSink) -> None:
+    """:func:`publish_poll` for every poll that is due."""
+    poller.catch_up(source, lambda poll: publish_poll(poll, topic, subject, quarantine))
 
 
 def send_with_lookback(source: PollSource, poller: Poller, sent: AppendTable) -> None:
@@ -76,7 +78,8 @@ def send_with_lookback(source: PollSource, poller: Poller, sent: AppendTable) ->
             fresh = fresh.join(poller.unread(sent.read(), poll.mark), version, "left_anti")
         recovered = F.coalesce(F.col(TIME_COLUMN) <= time_literal(poll.mark), F.lit(False))
         poll_no = F.lit(poll.number).alias("poll_no")
-        sent.append(fresh.select(poll_no, *version, recovered.alias("recovered")), poll.label)
+        day = F.col(TIME_COLUMN).cast("date").alias(day_column(TIME_COLUMN))
+        sent.append(fresh.select(poll_no, *version, recovered.alias("recovered"), day), poll.label)
 
     poller.catch_up(source, deliver)
 
@@ -151,7 +154,7 @@ def run_products_poll_lookback(
     work = Workspace.new(spark, "products-lookback")
     poller, sent = Poller(spark, work.path("poller"), TIME_COLUMN, lookback), work.table("sent")
     send_with_lookback(read_daily_snapshots(spark, data_dir), poller, sent)
-    return sent.read()
+    return sent.read().drop(day_column(TIME_COLUMN))
 
 
 def run_price_update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

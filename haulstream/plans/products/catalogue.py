@@ -13,6 +13,7 @@ from haulstream.functions.numbers import wire_price
 from haulstream.functions.records import upper_category
 from haulstream.operators.keyed import apply_updates, assign_ids, latest_per_key
 from haulstream.sources.datasets import read_table
+from haulstream.sources.polling import day_column
 from haulstream.sources.tables import AppendTable, KeyedTable
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import materialize
@@ -51,12 +52,17 @@ def daily_states(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def daily_snapshots(products: DataFrame, updates: DataFrame) -> list[DataFrame]:
-    """The table before the updates, and then at the end of each day with commits. The join is done once for all."""
-    states = materialize(daily_states(products, updates))
+    """The table before the updates, and then at the end of each day with commits.
+
+    The join is done once for all, and stored in the order of ``last_updated``, so a poll skips what is older.
+    """
+    changed_on = day_column("last_updated")
+    dated = daily_states(products, updates).withColumn(changed_on, F.col("last_updated").cast("date"))
+    states = materialize(dated.orderBy(changed_on))
 
     def at_end_of(day: date) -> DataFrame:
         begun, ended = F.col("since") <= day, F.col("until") <= day
-        return states.where((F.isnull("since") | begun) & (F.isnull("until") | ~ended)).select(*FIELDS)
+        return states.where((F.isnull("since") | begun) & (F.isnull("until") | ~ended)).select(*FIELDS, changed_on)
 
     return [products.select(*FIELDS), *map(at_end_of, commit_days(updates))]
 

@@ -13,10 +13,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from haulstream.functions.records import key_partition
 from haulstream.operators.keyed import latest_per_key
+from haulstream.sources.files import Folder
 from haulstream.sources.topics import DEFAULT_PARTITIONS
 
 _POSITION_HEADER = "source_position"
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
 
 def table_snapshot(
     spark: SparkSession,
@@ -44,8 +47,8 @@ def table_snapshot(
 class ConnectorTable:
     """A table in a database that has a Spark connector, such as ``jdbc``, a document store or a wide-column store.
 
-    Labels are not recorded, so a replayed batch is sent again. That is harmless where the database overwrites
-    by key, which :meth:`upsert` relies on; across batches, the one sent last wins.
+    Labels are not recorded, so a replayed batch is sent again. A table with ``keys`` needs a connector whose appends
+    overwrite by key, which the caller must vouch for; Spark's own only insert. Across batches, the one sent last wins.
     """
 
     def __init__(
@@ -55,7 +58,10 @@ class ConnectorTable:
         options: Mapping[str, str],
         keys: Sequence[str] = (),
         sequence: str | None = None,
+        overwrites_by_key: bool = False,
     ):
+        if keys and (not overwrites_by_key or connector.lower() in ("jdbc", *FILE_FORMATS)):
+            raise ValueError(f"The connector {connector!r} is not known to overwrite rows by key.")
         self.spark = spark
         self.keys = list(keys)
         self._connector = connector
@@ -68,10 +74,15 @@ class ConnectorTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Send the last row of each key."""
+        if not self.keys:
+            raise ValueError("A table without keys cannot overwrite rows by key.")
         if self._sequence:
             rows = latest_per_key(rows, self.keys, [self._sequence]).drop(self._sequence)
         self.append(rows, label)
 
+    def rank_by(self, order: str) -> None:
+        """Nothing to note: sequences are compared only within a batch."""
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.spark.read.format(self._connector).options(**self._options).load()
@@ -98,8 +109,13 @@ class KafkaTopic:
         return from_kafka_records(self._load(self.spark.read))
 
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        """A stream of envelopes. The Kafka source fixes the start position in the checkpoint by itself."""
-        return from_kafka_records(self._load(self.spark.readStream.option("startingOffsets", start)))
+        """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
+        stream = self._load(self.spark.readStream.option("startingOffsets", start))
+        if start == "latest" and not Folder(self.spark, checkpoint).has("sources"):
+            # The source looks up the latest offsets only once a query runs.
+            writer = stream.writeStream.format("noop").trigger(availableNow=True)
+            writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+        return from_kafka_records(stream)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.format("kafka").options(subscribe=self.name, includeHeaders=True, **self._options).load()

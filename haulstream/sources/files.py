@@ -47,12 +47,13 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._locate(name))
 
-    def names(self, prefix: str = "") -> list[str]:
-        """Sorted names of the entries that start with ``prefix``."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
-        return sorted(name for name in names if name.startswith(prefix))
+    def has_any(self, prefix: str) -> bool:
+        """Whether the name of some entry starts with ``prefix``. The listing ends at the first that does."""
+        entries = self._fs.listStatusIterator(self._root) if self.exists() else None
+        while entries and entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
 
     def size(self, name: str = "") -> int:
         """The bytes in an entry, or else at the folder's own path, with everything under it."""
@@ -66,9 +67,19 @@ class Folder:
         """
         hidden = f"_staging-{uuid.uuid4().hex}"
         yield hidden
+        if "/" in name:
+            self._fs.mkdirs(self._locate(name).getParent())
         if self.has(name) or not self._fs.rename(self._locate(hidden), self._locate(name)):
             raise FileExistsError(f"Could not commit {self.child(name)}; is another job writing there?")
 
+    @contextmanager
+    def rewritten(self, hidden: str) -> Iterator[str]:
+        """Free a hidden name of :meth:`staged` for a second draft. The first is at the yielded path until then."""
+        draft = f"_staging-{uuid.uuid4().hex}"
+        self._fs.rename(self._locate(hidden), self._locate(draft))
+        yield self.child(draft)
+        self._fs.delete(self._locate(draft), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._locate(name))

@@ -61,10 +61,12 @@ def align_to_latest(messages: DataFrame, subject: Subject, fields: Sequence[str]
     """Decode every message by its own schema version into the fields of the latest, or just ``fields``.
 
     All rows are kept and get ``schema_id`` and ``reason``. The reason is null for a readable message or a
-    tombstone, and otherwise ``too_short``, ``bad_magic``, ``unknown_schema`` or ``bad_body``.
+    tombstone, and otherwise ``too_short``, ``bad_magic``, ``unknown_schema`` or ``bad_body``. Asking for a field that
+    the latest schema lacks is an error.
     """
+    subject.require(fields or ())
     types = {field.name: field.spark_type for field in subject.latest.fields}
-    record_type = StructType.fromDDL(", ".join(f"`{name}` {types.get(name, 'string')}" for name in fields or types))
+    record_type = StructType.fromDDL(", ".join(f"`{name}` {types[name]}" for name in fields or types))
     wanted = to_arrow_type(record_type)
     writers = {schema.id: [astuple(field) for field in schema.fields] for schema in subject.versions}
 

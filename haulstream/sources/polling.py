@@ -9,21 +9,32 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.functions.times import time_literal
+from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.operators.ordered import ordered_scan, row_number
 from haulstream.sources.files import Folder
-from haulstream.sources.tables import AppendTable
+from haulstream.sources.journal import Journal
 
 # A live table, or its recorded states with one entry per poll.
 PollSource = DataFrame | Sequence[DataFrame]
 
+_EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
+
+
+def day_column(time_column: str) -> str:
+    """The name under which a table may repeat the date of a time column. Spark skips files by dates, not by times."""
+    return f"{time_column}_day"
+
 
 def incremental_extract(table: DataFrame, time_column: str, mark: datetime | None) -> DataFrame:
     """The rows changed strictly after the mark; all rows while there is none. The source evaluates the filter."""
-    return table if mark is None else table.where(F.col(time_column) > time_literal(mark))
+    day = day_column(time_column)
+    if mark is None:
+        return table.drop(day)
+    recent = table.where(F.col(day) >= mark.date()) if day in table.columns else table
+    return recent.where(F.col(time_column) > time_literal(mark)).drop(day)
 
 
 def order_changes(rows: DataFrame, order: Sequence[str], at_most: int | None = None) -> DataFrame:
@@ -54,6 +65,9 @@ class Poller:
     A poll first saves what it has read, then delivers it, and only then stores the mark. After a stop the same
     saved extract is delivered again under the same label, even if the table has changed in the meantime. With a
     ``lookback``, polls also read that far behind the mark, to catch rows that were committed late.
+
+    A poll that reads nothing is not delivered, and of a live table it leaves no trace. Only the very first one is
+    always delivered, so that the sinks exist.
     """
 
     def __init__(
@@ -66,17 +80,14 @@ class Poller:
     ):
         self.time_column = time_column
         self.lookback = lookback
-        self._extracts = AppendTable(spark, f"{path}/extracts")
-        self._marks = Folder(spark, f"{path}/marks")
-        if first_mark is not None and not self._marks.names("before-"):
+        self._extracts = Journal(Folder(spark, f"{path}/extracts"), "extract")
+        self._marks = Journal(Folder(spark, f"{path}/marks"), "mark")
+        if not len(self._marks):
             self._store(0, first_mark)
 
     def position(self) -> tuple[int, datetime | None]:
         """The number of the next poll, and the stored mark."""
-        names = self._marks.names("before-")
-        if not names:
-            return 0, None
-        stored = self._marks.read_json(names[-1])
+        stored = self._marks.last_note()
         return stored["poll"], stored["mark"] and datetime.fromisoformat(stored["mark"])
 
     def unread(self, table: DataFrame, mark: datetime | None) -> DataFrame:
@@ -86,19 +97,31 @@ class Poller:
     def poll(self, table: DataFrame, deliver: Callable[[Poll], None]) -> Poll:
         """Read the table once and hand the changes to ``deliver``, which should write under the poll's label."""
         number, mark = self.position()
-        label = f"poll-{number}"
-        self._extracts.append(self.unread(table, mark), label)
-        rows = self._extracts.read(label)
-        row_count, newest = rows.agg(F.count("*"), F.max(self.time_column)).first()
-        poll = Poll(number, label, rows, row_count, mark, advance_mark(mark, newest))
-        deliver(poll)
+        unread = self.unread(table, mark)
+        if len(self._extracts) == number:
+            seen = Observation()
+            summary = F.count("*").alias("rows"), epoch_micros(F.max(self.time_column)).alias("newest")
+            with self._extracts.entry() as (hidden, note):
+                unread.observe(seen, *summary).write.parquet(self._extracts.folder.child(hidden))
+                note |= seen.get
+        saved = self._extracts.last_note()
+        rows = table.sparkSession.read.schema(unread.schema).parquet(self._extracts.path(number))
+        newest = None if saved["newest"] is None else _EPOCH + saved["newest"] * _TICK
+        poll = Poll(number, f"poll-{number}", rows, saved["rows"], mark, advance_mark(mark, newest))
+        if poll.row_count or not number:
+            deliver(poll)
         self._store(number + 1, poll.new_mark)
         return poll
 
     def catch_up(self, source: PollSource, deliver: Callable[[Poll], None]) -> None:
         """Poll a live table once, or each recorded state that no earlier poll has read."""
-        for table in [source] if isinstance(source, DataFrame) else source[self.position()[0] :]:
-            self.poll(table, deliver)
+        number, mark = self.position()
+        if not isinstance(source, DataFrame):
+            for table in source[number:]:
+                self.poll(table, deliver)
+        elif not number or len(self._extracts) > number or not self.unread(source, mark).isEmpty():
+            self.poll(source, deliver)
 
     def _store(self, number: int, mark: datetime | None) -> None:
-        self._marks.write_json(f"before-{number:010d}.json", {"poll": number, "mark": mark and mark.isoformat()})
+        with self._marks.entry() as (_, note):
+            note |= {"poll": number, "mark": mark and mark.isoformat()}

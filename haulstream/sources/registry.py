@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ SPARK_TYPES = {
     "string": "string",
 }
 
+# For each of a feed's fields that a topic names differently, the topic's name; None if it has no such field.
+WireNames = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -79,12 +83,33 @@ class Subject:
     def latest(self) -> RecordSchema:
         return self.versions[-1]
 
+    def with_names(self, wire_names: WireNames) -> Subject:
+        """The same schemas under a feed's field names. Frames hold no names, so their bytes stay the same."""
+        own_names = {wire: own for own, wire in wire_names.items() if wire}
+        self.require(own_names)
+        absent = [Field(own, "null") for own, wire in wire_names.items() if not wire]
+
+        def renamed(field: Field) -> Field:
+            unmapped = f"_{field.name}" if field.name in wire_names else field.name
+            return replace(field, name=own_names.get(field.name, unmapped))
+
+        return Subject(tuple(replace(each, fields=(*map(renamed, each.fields), *absent)) for each in self.versions))
+
+    def require(self, fields: Iterable[str]) -> None:
+        """Fail unless the latest schema has all these fields."""
+        if absent := [name for name in fields if name not in self.latest.names]:
+            raise ValueError(
+                f"Schema {self.latest.id} has no field {', '.join(absent)}. "
+                f"Map each to one of {', '.join(self.latest.names)}, or to nothing if it is meant to be null."
+            )
+
 
-def load_subject(schema_versions: DataFrame, topic: str) -> Subject:
+def load_subject(schema_versions: DataFrame, topic: str, wire_names: WireNames | None = None) -> Subject:
     """Fetch all versions of ``<topic>-value``. Jobs do so once, at their start."""
     name = f"{topic}-value"
     rows = schema_versions.where(F.col("subject") == name).select("version_no", "entry_json").collect()
     if not rows:
         raise LookupError(f"No schema is registered under {name!r}")
     entries = [json.loads(entry) for _, entry in sorted(rows)]
-    return Subject(tuple(RecordSchema.parse(entry["id"], entry["schema"]) for entry in entries))
+    subject = Subject(tuple(RecordSchema.parse(entry["id"], entry["schema"]) for entry in entries))
+    return subject.with_names(wire_names or {})

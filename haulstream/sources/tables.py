@@ -2,28 +2,32 @@
 
 Every write goes to a new folder that appears by one rename and carries the caller's ``label``. A stop in
 mid-write leaves the table as it was, and a write whose label is already there is skipped, which makes reruns
-and replayed micro-batches harmless. Nothing is overwritten or deleted. A table has one writer at a time.
+and replayed micro-batches harmless. Nothing committed is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulstream.operators.keyed import keyed_upsert, latest_per_key, matching_keys
 from haulstream.sources.files import Folder
+from haulstream.sources.journal import DIGITS, Journal, checked_label
 
 # How many versions beyond the oldest a keyed table may have before it starts to merge them.
 MAX_CHANGES = 16
 
+# A version of a keyed table that is four times this size is laid out in buckets of about this size.
+BUCKET_SETTING = "spark.haulstream.bucketBytes"
+_BUCKET_BYTES = 8 * 1024 * 1024
+_MAX_BUCKETS = 65_536
+
 _DEFINITION = "_table.json"
-_DIGITS = 10
+_ORDER = "_order.json"
 
 
 class AppendSink(Protocol):
@@ -41,12 +45,8 @@ class UpsertSink(Protocol):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Overwrite or add the rows by key."""
 
-
-def checked_label(label: str) -> str:
-    """The label, provided that it is safe as part of a folder name."""
-    if not re.fullmatch(r"[\w.-]+", label):
-        raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    return label
+    def rank_by(self, order: str) -> None:
+        """Say what the sequence of the coming rows measures. A table refuses a second kind."""
 
 
 class AppendTable:
@@ -72,7 +72,7 @@ class AppendTable:
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
-        return bool(self.folder.names("batch-"))
+        return self.folder.has_any("batch-")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows as batch ``label``, unless that batch is already there."""
@@ -94,12 +94,11 @@ def json_lines_log(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 class _Version(NamedTuple):
-    """A folder that holds the outcome of the writes numbered ``first`` to ``last``."""
+    """An entry of a keyed table's journal that no later one has taken in."""
 
-    name: str
-    last: int
-    first: int
-    label: str
+    number: int
+    size: int
+    buckets: int
 
 
 class KeyedTable:
@@ -111,6 +110,8 @@ class KeyedTable:
     An upsert writes only the changed rows, and reads merge these versions. Once there are more than ``MAX_CHANGES``
     of them, an upsert also takes in the newest ones of similar size. So a large table is rewritten only when
     its changes have grown to half its size, and never for a few small batches.
+
+    A large version is partitioned by a hash of the first key, so that reading some keys opens only their buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str | None = None):
@@ -119,11 +120,11 @@ class KeyedTable:
         self.keys = list(keys)
         self._sequence = sequence
         self._precedence = [sequence, "_version"] if sequence else ["_version"]
-        self._schema: StructType | None = None
+        self._journal = Journal(self.folder, "version")
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._versions())
+        return len(self._journal) > 0
 
     def read(
         self, matching: DataFrame | None = None, before: str | None = None, like: DataFrame | None = None
@@ -138,13 +139,26 @@ class KeyedTable:
             return like.limit(0)
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        rows = self._scan(live)
+        rows = self._scan(live, matching)
         if matching is not None:
             rows = matching_keys(rows, matching)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, self._precedence)
         return rows.where("NOT _deleted").drop("_deleted", *self._precedence)
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that the batch ``label`` has written, with any older ones that it took in."""
+        version = self._journal.last_note(before=self._journal.find(label) + 1)["live"][-1]
+        return self._scan([_Version(*version)]).where("NOT _deleted").drop("_deleted", *self._precedence)
+
+    def keys_where(self, condition: Column) -> DataFrame:
+        """The keys of the rows that meet a condition, and of some that once did. The files evaluate it."""
+        return self._scan(self._live()).where(condition).select(*self.keys)
+
+    def rank_by(self, order: str) -> None:
+        """Note what the ``sequence`` measures, or make sure that it is what it has measured so far."""
+        self._agree(_ORDER, f"ranked by {order}")
+
     def upsert(self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None) -> None:
         """Overwrite or add ``rows`` by key, and remove the keys in ``deletes``, which ``rows`` must not hold."""
         changes = latest_per_key(rows, self.keys, [self._sequence]) if self._sequence else rows
@@ -154,13 +168,13 @@ class KeyedTable:
             markers = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if len(live) <= MAX_CHANGES:
-            self._commit(changes, label)
+            self._commit(changes, label, live)
             return
         absorbed = self._newest_of_similar_size(live)
-        changes = changes.withColumn("_version", F.lit(live[-1].last + 1))
+        changes = changes.withColumn("_version", F.lit(live[-1].number + 1))
         merged = keyed_upsert(self._scan(absorbed), changes, self.keys, self._precedence).drop("_version")
         # A marker must stay for as long as an older version may hold its key.
-        self._commit(merged.where("NOT _deleted") if absorbed == live else merged, label, absorbed[0].first)
+        self._commit(merged.where("NOT _deleted") if absorbed == live else merged, label, live[: -len(absorbed)])
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame, label: str | None = None) -> None:
         """Turn a part of the table from ``stored`` into ``wanted``, writing only what differs."""
@@ -169,66 +183,82 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), label, first=0)
+        self._commit(rows.withColumn("_deleted", F.lit(False)), label, [])
 
     def superseded(self) -> list[str]:
-        """Folders that reads and replays no longer need, for a retention job to clear."""
-        versions = self._versions()
-        needed = [*self._live(before=versions[-1].label), versions[-1]] if versions else []
-        return [self.folder.child(version.name) for version in versions if version not in needed]
-
-    def _versions(self) -> list[_Version]:
-        fields = [(name, *name.split("-", 3)[1:]) for name in self.folder.names("version-")]
-        return [_Version(name, int(last), int(first), label) for name, last, first, label in fields]
+        """Folders whose data files reads and replays no longer need. A retention job must leave their notes."""
+        count = len(self._journal)
+        needed = {count - 1, *(number for number, _, _ in self._journal.last_note(count - 1).get("live", []))}
+        return [self._journal.path(number) for number in range(count) if number not in needed]
 
     def _live(self, before: str | None = None) -> list[_Version]:
-        """The versions that no later one has taken in, oldest first."""
-        live: list[_Version] = []
-        for version in self._versions():
-            if version.label == before:
-                break
-            live = [*(older for older in live if older.last < version.first), version]
-        return live
+        """Oldest first."""
+        note = self._journal.last_note(before and self._journal.find(before))
+        return [_Version(*version) for version in note.get("live", [])]
 
     def _newest_of_similar_size(self, live: list[_Version]) -> list[_Version]:
-        sizes = [self.folder.size(version.name) for version in live]
+        sizes = [version.size for version in live]
         start = len(live) - 1
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         return live[start:]
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
+    def _scan(self, versions: list[_Version], matching: DataFrame | None = None) -> DataFrame:
         """The rows of these versions in one scan, each with the number of its folder as ``_version``."""
-        rows = _reader(self.spark, self._schema).parquet(*[self.folder.child(each.name) for each in versions])
-        number = F.substring(F.substring_index("_metadata.file_path", "/version-", -1), 1, _DIGITS)
+        schema = StructType.fromJson(self._journal.last_note()["schema"])
+        paths = [self.folder.child(name) for name in self._folders(versions, matching)]
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        number = F.substring(F.substring_index("_metadata.file_path", "/version-", -1), 1, DIGITS)
         return rows.withColumn("_version", number.cast("long"))
 
-    def _commit(self, rows: DataFrame, label: str | None, first: int | None = None) -> None:
-        label = checked_label(label or uuid.uuid4().hex)
-        self._schema = rows.schema
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+    def _folders(self, versions: list[_Version], matching: DataFrame | None) -> list[str]:
+        """Those that can hold a key of ``matching``. Bucket counts are powers of two, so the finest tells all."""
+        finest = max(version.buckets for version in versions)
+        if finest == 1 or matching is None or self.keys[0] not in matching.columns:
+            return [self._journal.name(version.number) for version in versions]
+        touched, names = [bucket for (bucket,) in matching.select(self._bucket(finest)).distinct().collect()], []
+        for version in versions:
+            whole, own = self._journal.name(version.number), {bucket % version.buckets for bucket in touched}
+            parts = (f"{whole}/_bucket={bucket}" for bucket in sorted(own))
+            names += [whole] if len(own) == version.buckets else filter(self.folder.has, parts)
+        return names
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets))
+
+    def _commit(self, rows: DataFrame, label: str | None, kept: list[_Version]) -> None:
+        if label and self._journal.find(label) is not None:
             return
-        self._define()
-        last = versions[-1].last + 1 if versions else 0
-        with self.folder.staged(f"version-{last:0{_DIGITS}d}-{last if first is None else first}-{label}") as hidden:
+        self._agree(_DEFINITION, {"keys": self.keys, "sequence": self._sequence})
+        with self._journal.entry(label) as (hidden, note):
             rows.write.parquet(self.folder.child(hidden))
-
-    def _define(self) -> None:
-        """Note the keys for later readers, or make sure that they are those which the table already has."""
-        definition = {"keys": self.keys, "sequence": self._sequence}
-        if not self.folder.has(_DEFINITION):
-            self.folder.write_json(_DEFINITION, definition)
-        elif (stored := self.folder.read_json(_DEFINITION)) != definition:
+            size = self.folder.size(hidden)
+            fitting = min(size // int(self.spark.conf.get(BUCKET_SETTING, str(_BUCKET_BYTES))), _MAX_BUCKETS)
+            buckets = 2 ** (fitting.bit_length() - 1) if self.keys and fitting >= 4 else 1
+            if buckets > 1:
+                with self.folder.rewritten(hidden) as draft:
+                    dealt = _reader(self.spark, rows.schema).parquet(draft).withColumn("_bucket", self._bucket(buckets))
+                    dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(self.folder.child(hidden))
+            note |= {"live": [*kept, _Version(len(self._journal), size, buckets)], "schema": rows.schema.jsonValue()}
+
+    def _agree(self, name: str, definition: object) -> None:
+        """Note a definition for later readers and writers, or make sure that it is the one the table already has."""
+        if not self.folder.has(name):
+            self.folder.write_json(name, definition)
+        elif (stored := self.folder.read_json(name)) != definition:
             raise ValueError(f"{self.folder.path} is defined as {stored}, not as {definition}")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the keyed table, or the append-only Parquet table, at ``path``."""
+    """The current rows of the keyed table, or the append-only Parquet table, at ``path``.
+
+    Columns of a keyed table that start with ``_`` are its writer's working sums, and are left out.
+    """
     folder = Folder(spark, path)
-    if folder.has(_DEFINITION):
-        return KeyedTable(spark, path, **folder.read_json(_DEFINITION)).read()
-    return AppendTable(spark, path).read()
+    if not folder.has(_DEFINITION):
+        return AppendTable(spark, path).read()
+    rows = KeyedTable(spark, path, **folder.read_json(_DEFINITION)).read()
+    return rows.drop(*[name for name in rows.columns if name.startswith("_")])
 
 
 def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:

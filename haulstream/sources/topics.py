@@ -17,7 +17,7 @@ from haulstream.functions.records import key_partition
 from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.operators.ordered import ordered_scan, row_number
 from haulstream.sources.files import Folder, stream_files
-from haulstream.sources.tables import checked_label
+from haulstream.sources.journal import Journal
 
 ENVELOPE = (
     "topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, "
@@ -76,30 +76,37 @@ class FileTopic:
         self.name = name
         self.partitions = partitions
         self.folder = Folder(spark, path)
+        self._batches = Journal(self.folder, "batch")
+
+    def has(self, label: str) -> bool:
+        """Whether the batch has been written."""
+        return self._batches.find(label) is not None
 
     def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
         """Append messages after the current end of each partition, unless the batch ``label`` is already there."""
-        batches = self.folder.names("batch-")
-        if checked_label(label) in {name.split("-", 2)[2] for name in batches}:
+        if self.has(label):
             return
-        ends = self.folder.read_json(f"{batches[-1]}/_ends.json") if batches else {}
         messages = messages.select("msg_key", "msg_value", "source_position")
         envelopes = partition_by_key(messages, self.partitions, ["source_position"], at_most).withColumns(
             {
                 "topic": F.lit(self.name),
-                "msg_offset": F.col("msg_offset") + _offset_of_partition(ends),
+                "msg_offset": F.col("msg_offset") + _offset_of_partition(self._ends()),
                 "msg_time": time_literal(datetime.now(UTC).replace(tzinfo=None)),
             }
         )
+        self.append(envelopes, label)
+
+    def append(self, envelopes: DataFrame, label: str) -> None:
+        """Add envelopes that have their partition and offset already, such as those of another topic, as a batch."""
+        if self.has(label):
+            return
         # Each batch notes where every partition ends after it, so the next one need not read the log.
-        written = Observation()
-        partition, end = F.col("msg_partition"), F.col("msg_offset") + 1
-        new_ends = [F.max(F.when(partition == each, end)).alias(str(each)) for each in range(self.partitions)]
-        number = int(batches[-1].split("-")[1]) + 1 if batches else 0
-        with self.folder.staged(f"batch-{number:010d}-{label}") as hidden:
-            envelopes.observe(written, *new_ends).write.parquet(self.folder.child(hidden))
-            ends |= {each: offset for each, offset in written.get.items() if offset is not None}
-            self.folder.write_json(f"{hidden}/_ends.json", ends)
+        ends, written = self._ends(), Observation()
+        maxima = ", ".join(f"max(if(msg_partition = {each}, msg_offset + 1, NULL))" for each in range(self.partitions))
+        with self._batches.entry(label) as (hidden, note):
+            envelopes.observe(written, F.expr(f"array({maxima}) AS ends")).write.parquet(self.folder.child(hidden))
+            reached = {str(each): end for each, end in enumerate(written.get["ends"]) if end is not None}
+            note["ends"] = ends | {each: max(end, ends.get(each, end)) for each, end in reached.items()}
 
     def read(self) -> DataFrame:
         """The envelopes of all messages so far."""
@@ -110,18 +117,29 @@ class FileTopic:
         """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
         self.folder.create()
         stream = stream_files(self.spark, self.folder.path, "parquet", ENVELOPE)
-        skipped = self._start_position(Folder(self.spark, checkpoint), start)
-        return stream.where(F.col("msg_offset") >= _offset_of_partition(skipped)) if skipped else stream
-
-    def _start_position(self, checkpoint: Folder, start: str) -> dict[str, int]:
-        if start == "earliest":
-            return {}
-        if start != "latest":
+        if start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
-        if not checkpoint.has("start.json"):
-            ends = end_offsets(self.read()).collect()
-            checkpoint.write_json("start.json", {row.msg_partition: row.end_offset for row in ends})
-        return checkpoint.read_json("start.json")
+        return stream if start == "earliest" else stream.where(sent_from_now(self, checkpoint))
+
+    def _ends(self) -> dict[str, int]:
+        """From the newest batch's note, or else from the files that another producer has left in the folder."""
+        if note := self._batches.last_note():
+            return note["ends"]
+        return _read_ends(self) if self.folder.has_any("") else {}
+
+
+def sent_from_now(topic: Topic, state: str) -> Column:
+    """Whether a message lies beyond where the topic ended when this was first asked for the folder ``state``."""
+    folder = Folder(topic.spark, state)
+    if not folder.has("start.json"):
+        folder.write_json("start.json", _read_ends(topic))
+    ends = folder.read_json("start.json").items()
+    return F.expr(" AND ".join(["true", *(f"(msg_partition <> {int(n)} OR msg_offset >= {end})" for n, end in ends)]))
+
+
+def _read_ends(topic: Topic) -> dict[str, int]:
+    lasts = topic.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+    return {str(partition): last + 1 for partition, last in lasts}
 
 
 def _offset_of_partition(offsets: Mapping[str, int]) -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.feeds import orders, products, trips
 from haulstream.functions.records import document_id, message_row_id
-from haulstream.plans.orders.ingest import check_messages, order_table, upsert_checked
+from haulstream.plans.orders.ingest import BY_LOG, check_messages, order_table, upsert_checked
 from haulstream.sources.frames import align_to_latest, split_dead_letters
 from haulstream.sources.tables import AppendSink, AppendTable, UpsertSink, json_lines_log
 from haulstream.sources.topics import MESSAGE_ID
@@ -24,28 +26,40 @@ def product_log(spark: SparkSession, path: str) -> AppendTable:
     return json_lines_log(spark, path, ", ".join(f"{key} {kind}" for key, kind in PRODUCT_LOG_KEYS.items()))
 
 
+def trip_documents(records: DataFrame) -> DataFrame:
+    """Decoded trip messages as rows of the store: enriched, and under ids that follow from their offsets."""
+    topic, partition, offset = map(F.col, MESSAGE_ID)
+    ids = {"doc_id": document_id(topic, partition, offset), "row_id": message_row_id(partition, offset)}
+    numbers = {name: F.col(name).cast("double") for name in trips.NUMBERS}
+    return trips.enrich_trips(records).withColumns(ids | numbers).select(*trips.STORE_COLUMNS)
+
+
 def consume_trips(subscription: Subscription, store: AppendSink, quarantine: AppendSink) -> StreamingQuery:
     """Append every trip message to the store once, enriched and under a document id."""
 
     def write(batch: DataFrame, label: str) -> None:
         records, dead_letters = split_dead_letters(batch)
         quarantine.append(dead_letters, label)
-        topic, partition, offset = map(F.col, MESSAGE_ID)
-        ids = {"doc_id": document_id(topic, partition, offset), "row_id": message_row_id(partition, offset)}
-        store.append(trips.enrich_trips(records).withColumns(ids).select(*trips.STORE_COLUMNS), label)
+        store.append(trip_documents(records), label)
+
+    aligned = align_to_latest(subscription.messages(), subscription.subject, trips.FIELDS)
+    return subscription.run(aligned, subscription.once_each(write))
 
-    messages = subscription.once_each(subscription.messages())
-    return subscription.run(align_to_latest(messages, subscription.subject, trips.FIELDS), write)
 
+def consume_orders(
+    subscription: Subscription, table: UpsertSink, quarantine: AppendSink, order: str = BY_LOG
+) -> StreamingQuery:
+    """Upsert every valid order message into the order table, where the last in ``order`` wins.
 
-def consume_orders(subscription: Subscription, table: UpsertSink, quarantine: AppendSink) -> StreamingQuery:
-    """Upsert every valid order message into the order table."""
+    An upsert can be repeated without harm, so only dead letters are checked for redeliveries.
+    """
+    table.rank_by(order)
+    quarantine_once = SimpleNamespace(append=subscription.once_each(quarantine.append))
 
     def write(batch: DataFrame, label: str) -> None:
-        upsert_checked(batch, table, quarantine, label)
+        upsert_checked(batch, table, quarantine_once, label, order)
 
-    messages = subscription.once_each(subscription.messages())
-    return subscription.run(check_messages(messages, subscription.subject), write)
+    return subscription.run(check_messages(subscription.messages(), subscription.subject), write)
 
 
 def consume_products(subscription: Subscription, log: AppendSink, quarantine: AppendSink) -> StreamingQuery:
@@ -56,8 +70,8 @@ def consume_products(subscription: Subscription, log: AppendSink, quarantine: Ap
         quarantine.append(dead_letters, label)
         log.append(products.reprice_products(records).select(*products.FIELDS).toDF(*PRODUCT_LOG_KEYS), label)
 
-    messages = subscription.once_each(subscription.messages())
-    return subscription.run(align_to_latest(messages, subscription.subject, products.FIELDS), write)
+    aligned = align_to_latest(subscription.messages(), subscription.subject, products.FIELDS)
+    return subscription.run(aligned, subscription.once_each(write))
 
 
 def run_trips_consume(spark: SparkSession, data_dir: str) -> DataFrame:

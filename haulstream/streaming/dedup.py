@@ -1,35 +1,65 @@
-"""Dropping copies from a stream, even when one row makes up much of it.
-
-A streaming ``dropDuplicates`` shuffles every row before it compares any, so a flood of copies would all go to one
-task. Both operators here reduce the copies where they are read.
-"""
+"""Dropping copies from a stream, however late they come and even when one row makes up much of it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulstream.operators.lookup import salted_join
+from haulstream.sources.tables import KeyedTable
+from haulstream.sources.topics import MESSAGE_ID, drop_redeliveries
+
+# One of Spark's bitmaps has 2 to the power of this many bits.
+_BLOCK_BITS = 15
+_BLOCK = ["offset_block", "topic", "msg_partition"]
+# The bitmaps of a batch are broadcast if it touches at most this many blocks, which makes 64 MB.
+_BROADCAST_BLOCKS = 8192
+
+
+class SeenOffsets:
+    """The messages that a consumer has had, as one bitmap for every 32,768 offsets of a partition.
 
-def drop_repeated_keys(stream: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Pass the first row of each key. Only keys are remembered: for good, or for ``horizon`` after they arrive."""
+    Full bitmaps compress to almost nothing, so the state is a few bytes per block. Only offsets are shuffled, and the
+    few messages that come twice within one batch.
+    """
 
-    @F.pandas_udf("boolean")
-    def repeats_in_batch(key: pd.DataFrame) -> pd.Series:
-        return key.duplicated()
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, _BLOCK)
 
-    thinned = stream.where(~repeats_in_batch.asNondeterministic()(F.struct(*keys)))
-    if horizon is None:
-        return thinned.dropDuplicates(list(keys))
-    recent = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return recent.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
+    def admit(self, batch: DataFrame, label: str) -> DataFrame:
+        """The messages of a batch that no earlier batch had, once each. A replay of the label gives them again."""
+        block, bit = F.shiftright("msg_offset", _BLOCK_BITS), F.pmod("msg_offset", F.lit(2**_BLOCK_BITS))
+        copies = batch.groupBy(*MESSAGE_ID).count().withColumn(_BLOCK[0], block)
+        arrived = copies.groupBy(*_BLOCK).agg(
+            F.bitmap_construct_agg(bit).alias("seen"),
+            F.bitmap_construct_agg(F.when(F.col("count") > 1, bit)).alias("repeated"),
+        )
+        known = self.table.read(matching=arrived.select(*_BLOCK), before=label, like=arrived)
+        both = arrived.unionByName(known.select(*_BLOCK, "seen", F.col("seen").alias("earlier")), True)
+        bitmaps = [F.bitmap_or_agg(name).alias(name) for name in ("seen", "earlier", "repeated")]
+        self.table.upsert(both.groupBy(*_BLOCK).agg(*bitmaps).withColumn("batch", F.lit(label)), label)
+
+        touched = self.table.written(label).where(F.col("batch") == label)
+        marks = touched.select(*_BLOCK, F.struct("earlier", "repeated").alias("_marks"))
+        placed, is_small = batch.withColumn(_BLOCK[0], block), touched.coalesce(1).count() <= _BROADCAST_BLOCKS
+        marked = placed.join(F.broadcast(marks), _BLOCK) if is_small else salted_join(placed, marks, _BLOCK)
+        fresh = marked.where(~_is_set("_marks.earlier", bit))
+        is_repeated = _is_set("_marks.repeated", bit)
+        single, repeated = (fresh.where(side).select(*batch.columns) for side in (~is_repeated, is_repeated))
+        return single.union(drop_redeliveries(repeated))
 
 
 def new_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Run the result in ``update`` mode."""
+    """Each distinct row once, in the micro-batch that first brings it. Run the result in ``update`` mode.
+
+    Unlike a streaming ``dropDuplicates``, this reduces a flood of copies before the shuffle.
+    """
     # Within a stream the current time is that of the micro-batch, which stays the same when it is replayed.
     stamped = stream.withColumn("_batch", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
+
+
+def _is_set(bitmap: str, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substr(bitmap, F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1

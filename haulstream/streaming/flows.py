@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulstream.feeds import orders, products, trips
 from haulstream.operators.cleaning import split_rejects
-from haulstream.plans.orders.ingest import order_table, publish_orders
+from haulstream.plans.orders.ingest import BY_FILE, order_table, publish_orders
 from haulstream.plans.products.capture import TIME_COLUMN, publish_changes, read_daily_snapshots
 from haulstream.plans.trips.ingest import publish_trips, scan_trip_files
 from haulstream.sources import csv_files
@@ -65,7 +65,12 @@ def trip_flow(
 def order_flow(
     source: str, topic: Topic, table: UpsertSink, subject: Subject, state: str, headers: Headers = None
 ) -> None:
-    """Order CSV files in the folder ``source``: publish, consume, type, enrich and upsert into the table."""
+    """Order CSV files in the folder ``source``: publish, consume, type, enrich and upsert into the table.
+
+    Two spellings of one id can go to different partitions, so here the order of the files counts, not that of the log.
+    The topic and the table must therefore be this flow's alone.
+    """
+    table.rank_by(BY_FILE)
     work = Workspace(topic.spark, state)
 
     def publish(paths: list[str], label: str) -> None:
@@ -75,15 +80,22 @@ def order_flow(
             publish_orders(accepted, topic, subject, label)
 
     for_new_files(work.spark, source, work.path("producer"), publish)
-    consume_orders(Subscription(topic, subject, work.path("consumer")), table, work.table("dead-letters"))
+    consume_orders(Subscription(topic, subject, work.path("consumer")), table, work.table("dead-letters"), BY_FILE)
+
 
+def product_flow(
+    source: PollSource, topic: Topic, log: AppendSink, subject: Subject, state: str, start: str = "earliest"
+) -> None:
+    """The product table ``source``: poll, publish the changes, consume, reprice and append to the log.
 
-def product_flow(source: PollSource, topic: Topic, log: AppendSink, subject: Subject, state: str) -> None:
-    """The product table ``source``: poll, publish the changes, consume, reprice and append to the log."""
+    From ``latest``, the consumer skips what the topic held before the flow first ran.
+    """
     work = Workspace(topic.spark, state)
+    subscription = Subscription(topic, subject, work.path("consumer"), start)
+    subscription.fix_start()
     poller = Poller(work.spark, work.path("producer"), TIME_COLUMN)
     publish_changes(source, poller, topic, subject, work.table("rejects"))
-    consume_products(Subscription(topic, subject, work.path("consumer")), log, work.table("dead-letters"))
+    consume_products(subscription, log, work.table("dead-letters"))
 
 
 def run_trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.feeds import orders as feed
+from haulstream.functions.times import epoch_micros
 from haulstream.sources.tables import KeyedTable
 from haulstream.sources.topics import log_position
 from haulstream.sources.workspace import Workspace
@@ -56,19 +57,26 @@ def alert_unshipped_orders(subscription: Subscription, path: str, hours: int = 7
     """Keep an alert by ``order_id`` for orders neither handed over nor called off within ``hours`` of first sight.
 
     Time is that of the newest valid message, so an order that has gone silent falls due as others move on. A late
-    message that shows it was settled in time withdraws the alert. Only unsettled orders are looked at again.
+    message that shows it was settled in time withdraws the alert. A batch looks only at the orders that it changes
+    and at those whose deadline it passes.
     """
     alerts = KeyedTable(subscription.spark, path, ["order_id"])
     clock = subscription.state.keyed_table("clock", [])
     unsettled = subscription.state.keyed_table("unsettled", ["order_id"])
 
     def write(changed: DataFrame, label: str) -> None:
-        times = changed.select("last_seen")
-        clock.replace(times.union(clock.read(like=times)).agg(F.max("last_seen").alias("last_seen")), label)
-        in_time = F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
-        unsettled.upsert(changed.where(~in_time).drop("last_seen"), label, deletes=changed.where(in_time))
-        overdue = unsettled.read().where(F.col("deadline") < clock.read().scalar())
-        alerts.reconcile(alerts.read(before=label, like=overdue), overdue, label)
+        times = changed.select(epoch_micros(F.col("last_seen")).alias("now"))
+        earlier = clock.read(before=label, like=times).select("now", F.col("now").alias("before"))
+        ticks = earlier.unionByName(times, allowMissingColumns=True)
+        clock.replace(ticks.agg(F.max("before").alias("before"), F.max("now").alias("now")), label)
+        before, now = clock.read().first()
+
+        due, in_time = F.col("_due"), F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
+        waiting = changed.where(~in_time).drop("last_seen").withColumn("_due", epoch_micros(F.col("deadline")))
+        unsettled.upsert(waiting, label, deletes=changed.where(in_time))
+        touched = changed.select("order_id").union(unsettled.keys_where((due >= before) & (due < now)))
+        overdue = unsettled.read(matching=touched).where(due < now).drop("_due")
+        alerts.reconcile(alerts.read(matching=touched, before=label, like=overdue), overdue, label)
 
     settles = F.isnotnull(feed.HANDED_OVER) | F.col("order_status").isin(*CALLED_OFF)
     timelines = live_orders(subscription).groupBy("order_id").agg(

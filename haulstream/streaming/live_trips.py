@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,6 @@ from haulstream.functions.numbers import percentage
 from haulstream.functions.times import epoch_micros, hours_between, micros_between
 from haulstream.operators.lookup import lookup_join
 from haulstream.operators.quantiles import exact_quantiles, nearest_rank
-from haulstream.plans.trips.reports import delayed_count, distance_extremes, route_delays, trip_count
 from haulstream.sources.tables import KeyedTable
 from haulstream.sources.topics import LOG_ORDER, log_position
 from haulstream.sources.workspace import Workspace
@@ -25,80 +25,118 @@ _ENRICHMENT_FIELDS = ("ontime_flag", "delay_flag", *feed.COORDINATES)
 
 
 def live_trips(subscription: Subscription, *fields: str) -> DataFrame:
-    """Each readable message once, as a trip with ``fields``, position and status. The rest is never shuffled."""
-    records = subscription.records(*fields, *_ENRICHMENT_FIELDS).select(*LOG_ORDER, *fields, *_ENRICHMENT_FIELDS)
-    return feed.enrich_trips(subscription.once_each(records))
+    """The readable messages, redeliveries included, as trips with just ``fields``, position and status."""
+    wanted = (*fields, *_ENRICHMENT_FIELDS)
+    return feed.enrich_trips(subscription.records(*wanted).select("topic", *LOG_ORDER, *wanted))
+
+
+def _keep_totals(
+    subscription: Subscription,
+    trips: DataFrame,
+    report: KeyedTable,
+    alone: Callable[[DataFrame], DataFrame],
+    together: Callable[[GroupedData], DataFrame],
+) -> StreamingQuery:
+    """Fold each trip into a report once. ``alone`` makes it a report row of its own, and ``together`` merges such."""
+
+    def write(batch: DataFrame, label: str) -> None:
+        parts = alone(batch)
+        stored = report.read(matching=parts.select(*report.keys), before=label, like=parts)
+        report.upsert(together(parts.union(stored.select(*parts.columns)).groupBy(*report.keys)), label)
+
+    return subscription.run(trips, subscription.once_each(write))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def _counted(**conditions: Column) -> list[Column]:
+    return [condition.cast("long").alias(name) for name, condition in conditions.items()]
+
+
+def _distance_parts() -> list[Column]:
+    return [F.col(feed.DISTANCE).alias("_distance"), *_counted(_measured=F.isnotnull(feed.DISTANCE))]
+
+
+def _mean_distance(name: str) -> list[Column]:
+    return [F.try_divide(F.sum("_distance"), F.sum("_measured")).alias(name), *_sums("_distance", "_measured")]
 
 
 def track_route_delays(subscription: Subscription, path: str) -> StreamingQuery:
     """Keep the delay report of all routes current."""
-    report = KeyedTable(subscription.spark, path, feed.ROUTE)
+
+    def alone(trips: DataFrame) -> DataFrame:
+        counts = _counted(total_trips=F.lit(True), delayed_trips=feed.is_delayed())
+        return feed.with_route(trips).select(*feed.ROUTE, *counts, *_distance_parts())
+
+    def together(routes: GroupedData) -> DataFrame:
+        intensity = percentage(F.sum("delayed_trips"), F.sum("total_trips")).alias("delay_intensity_percentage")
+        return routes.agg(*_sums("total_trips", "delayed_trips"), intensity, *_mean_distance("average_distance"))
+
     trips = live_trips(subscription, "origin_location", "destination_location", feed.DISTANCE)
-    return subscription.run(route_delays(trips), report.upsert, "update")
+    return _keep_totals(subscription, trips, KeyedTable(subscription.spark, path, feed.ROUTE), alone, together)
 
 
 def track_supplier_totals(subscription: Subscription, history: DataFrame, path: str) -> StreamingQuery:
     """Keep statistics by ``supplierid`` current, starting from past trips, which only the first run reads."""
-    report = KeyedTable(subscription.spark, path, ["supplierid"])
 
-    def sums(trips: DataFrame, is_live: bool) -> DataFrame:
-        return trips.groupBy("supplierid").agg(
-            trip_count().alias("total_trips"),
-            F.count_if(F.lit(is_live)).alias("live_trips"),
-            delayed_count().alias("delayed_count"),
-            F.sum(feed.DISTANCE).alias("distance"),
-            F.count(feed.DISTANCE).alias("measured"),
-            *distance_extremes(),
-        )
+    def alone(trips: DataFrame, is_live: bool = True) -> DataFrame:
+        counts = _counted(total_trips=F.lit(True), live_trips=F.lit(is_live), delayed_count=feed.is_delayed())
+        extremes = [F.col(feed.DISTANCE).alias(name) for name in ("min_distance", "max_distance")]
+        return trips.select("supplierid", *counts, *_distance_parts(), *extremes)
 
-    def statistics(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("supplierid").agg(
-            *[F.sum(name).alias(name) for name in ("total_trips", "live_trips", "delayed_count")],
-            F.try_divide(F.sum("distance"), F.sum("measured")).alias("avg_distance"),
+    def together(suppliers: GroupedData) -> DataFrame:
+        return suppliers.agg(
+            *_sums("total_trips", "live_trips", "delayed_count"),
+            *_mean_distance("avg_distance"),
             F.min("min_distance").alias("min_distance"),
             F.max("max_distance").alias("max_distance"),
         )
 
-    def write(changed: DataFrame, label: str) -> None:
-        report.upsert(statistics(changed.unionByName(past.read(matching=changed.select("supplierid")))), label)
-
-    past = subscription.state.keyed_table("history", ["supplierid"])
-    past.replace(sums(history, is_live=False), "history")
+    report = KeyedTable(subscription.spark, path, ["supplierid"])
     if not report.exists():
-        report.replace(statistics(past.read()), "history")
-    return subscription.run(sums(live_trips(subscription, "supplierid", feed.DISTANCE), is_live=True), write, "update")
+        report.replace(together(alone(history, is_live=False).groupBy("supplierid")), "history")
+    return _keep_totals(subscription, live_trips(subscription, "supplierid", feed.DISTANCE), report, alone, together)
 
 
 def track_origin_delay_windows(
     subscription: Subscription, path: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep the delay rate by ``origin`` and sliding ``window_start`` current. Late messages correct old windows."""
+
+    def alone(trips: DataFrame) -> DataFrame:
+        counts = _counted(report_count=F.lit(True), delayed_reports=feed.is_delayed())
+        windowed = feed.with_route(trips).select("origin", F.window("msg_time", length, slide), *counts)
+        bounds = {f"window_{side}": F.col("window")[side] for side in ("start", "end")}
+        return windowed.withColumns(bounds).drop("window")
+
+    def together(windows: GroupedData) -> DataFrame:
+        return windows.agg(
+            F.max("window_end").alias("window_end"),
+            *_sums("report_count", "delayed_reports"),
+            percentage(F.sum("delayed_reports"), F.sum("report_count")).alias("delay_pct"),
+        )
+
     report = KeyedTable(subscription.spark, path, ["origin", "window_start"])
-    trips = feed.with_route(live_trips(subscription, "origin_location"))
-    counts = trips.groupBy("origin", F.window("msg_time", length, slide)).agg(
-        trip_count().alias("report_count"),
-        delayed_count().alias("delayed_reports"),
-        percentage(delayed_count(), trip_count()).alias("delay_pct"),
-    )
-    bounds = [F.col("window")[side].alias(f"window_{side}") for side in ("start", "end")]
-    windows = counts.select("origin", *bounds, "report_count", "delayed_reports", "delay_pct")
-    return subscription.run(windows, report.upsert, "update")
+    return _keep_totals(subscription, live_trips(subscription, "origin_location"), report, alone, together)
 
 
 def track_vehicle_positions(subscription: Subscription, path: str) -> StreamingQuery:
     """Keep the latest status and the last known position by ``vehicle_no``. A lost signal keeps the earlier one."""
-    vehicles = KeyedTable(subscription.spark, path, ["vehicle_no"])
+
+    def alone(trips: DataFrame) -> DataFrame:
+        report = F.struct(*LOG_ORDER, "bookingid", "status").alias("_report")
+        fix = F.when(F.col("gps_valid"), F.struct(*LOG_ORDER, *feed.COORDINATES)).alias("_fix")
+        return trips.select("vehicle_no", *_counted(message_count=F.lit(True)), report, fix)
+
+    def together(vehicles: GroupedData) -> DataFrame:
+        latest = vehicles.agg(*_sums("message_count"), F.max("_report").alias("_report"), F.max("_fix").alias("_fix"))
+        status = F.col("_report.msg_time").alias("last_seen"), "_report.bookingid", "_report.status"
+        return latest.select("*", *status, F.col("_fix.msg_time").alias("fix_time"), "_fix.curr_lat", "_fix.curr_lon")
+
     trips = live_trips(subscription, "vehicle_no", "bookingid").where(F.isnotnull("vehicle_no"))
-    order = F.struct(*LOG_ORDER)
-    report = F.struct(F.col("msg_time").alias("last_seen"), "bookingid", "status")
-    fix = F.struct(F.col("msg_time").alias("fix_time"), *feed.COORDINATES)
-    latest = trips.groupBy("vehicle_no").agg(
-        F.count("*").alias("message_count"),
-        F.max_by(report, order).alias("report"),
-        F.max_by(fix, F.when(F.col("gps_valid"), order)).alias("fix"),
-    )
-    positions = latest.select("vehicle_no", "message_count", "report.*", "fix.*")
-    return subscription.run(positions, vehicles.upsert, "update")
+    return _keep_totals(subscription, trips, KeyedTable(subscription.spark, path, ["vehicle_no"]), alone, together)
 
 
 def track_sessions(subscription: Subscription, path: str, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
@@ -124,7 +162,8 @@ def track_sessions(subscription: Subscription, path: str, gap: timedelta = timed
         with cached(_stitch(pieces.unionByName(stored), gap_micros)) as stitched:
             sessions.reconcile(stored, stitched, label)
 
-    return subscription.run(live_trips(subscription, "vehicle_no").where(F.isnotnull("vehicle_no")), write)
+    trips = live_trips(subscription, "vehicle_no").where(F.isnotnull("vehicle_no"))
+    return subscription.run(trips, subscription.once_each(write))
 
 
 def _sum_spells(pieces: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from haulstream.sources.registry import Subject
 from haulstream.sources.topics import Topic
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import cached
-from haulstream.streaming.dedup import drop_repeated_keys
+from haulstream.streaming.dedup import SeenOffsets
 
 # Takes a micro-batch and a label that is unique to it and stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -36,7 +36,7 @@ def start_stream(
     """Pass the micro-batches of a stream to ``handle``, going on from the checkpoint.
 
     Without an ``interval`` this reads all that is there and returns when done. With one, such as ``"10 seconds"``,
-    it returns the running query.
+    it returns the running query. Streams with state run in ``update`` mode.
     """
     spark = stream.sparkSession
     progress = Folder(spark, checkpoint)
@@ -45,7 +45,8 @@ def start_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State must advance once per batch, even if the handler finds that it has nothing left to write.
-            batch.count()
+            if mode == "update":
+                batch.count()
             # Spark turns adaptive execution off for stateful streams, but the handler's joins need it against skew.
             with temporary_settings(batch.sparkSession, adaptive):
                 handle(batch, f"{progress.read_json('metadata')['id']}-{batch_id:010d}")
@@ -58,12 +59,21 @@ def start_stream(
         query = writer.option("checkpointLocation", checkpoint).start()
     if interval is None:
         query.awaitTermination()
-        if not Folder(spark, progress.child("offsets")).names():
+        if not Folder(spark, progress.child("offsets")).has_any(""):
             # The source has no file yet. An empty batch creates the tables, so that they can be read.
             handle(spark.createDataFrame([], stream.schema).limit(0), "empty")
     return query
 
 
+def once_each(handle: BatchHandler, checkpoint: str) -> BatchHandler:
+    """A handler that passes batches of messages or records on to ``handle`` without any redelivery."""
+
+    def handle_fresh(batch: DataFrame, label: str) -> None:
+        handle(SeenOffsets(batch.sparkSession, f"{checkpoint}/seen").admit(batch, label), label)
+
+    return handle_fresh
+
+
 def batch_number(label: str) -> int:
     """Which micro-batch of its stream a handler has been given, counted from 0."""
     return int(label.rpartition("-")[2])
@@ -71,18 +81,13 @@ def batch_number(label: str) -> int:
 
 @dataclass(frozen=True)
 class Subscription:
-    """One consumer's reading of a topic. The checkpoint plays the part of its group: it holds position and state.
-
-    To spot redeliveries, every offset is remembered for good. Where they are known to follow within some time, a
-    ``redelivery_horizon`` such as ``"7 days"`` bounds that state. It counts arrival time, so it drops no late message.
-    """
+    """One consumer's reading of a topic. The checkpoint plays the part of its group: it holds position and state."""
 
     topic: Topic
     subject: Subject
     checkpoint: str
     start: str = "earliest"
     interval: str | None = None
-    redelivery_horizon: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -94,6 +99,10 @@ class Subscription:
         """Room for tables that belong to this consumer's state, and so live and go with its checkpoint."""
         return Workspace(self.spark, f"{self.checkpoint}/tables")
 
+    def fix_start(self) -> None:
+        """Settle now where ``latest`` is, so that whatever is published from here on will be read."""
+        self.topic.subscribe(self.checkpoint, self.start)
+
     def messages(self) -> DataFrame:
         """The stream of messages, without tombstones but with redeliveries."""
         return skip_empty(self.topic.subscribe(self.checkpoint, self.start))
@@ -102,9 +111,9 @@ class Subscription:
         """The stream of readable messages, decoded into ``fields``."""
         return decode_records(self.messages(), self.subject, fields)
 
-    def once_each(self, stream: DataFrame) -> DataFrame:
-        """A stream of this topic's messages or records, without redeliveries."""
-        return drop_repeated_keys(stream, ["msg_partition", "msg_offset"], self.redelivery_horizon)
+    def once_each(self, handle: BatchHandler) -> BatchHandler:
+        """:func:`once_each` under this subscription's checkpoint."""
+        return once_each(handle, self.checkpoint)
 
     def run(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """:func:`start_stream` under this subscription's checkpoint and interval."""

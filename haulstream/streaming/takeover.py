@@ -16,10 +16,10 @@ from haulstream.plans.topics.offsets import PARTITION, committed_offsets
 from haulstream.sources.datasets import open_topic, read_table
 from haulstream.sources.frames import skip_empty
 from haulstream.sources.tables import AppendTable
-from haulstream.sources.topics import MESSAGE_ID, Topic, drop_redeliveries, end_offsets
+from haulstream.sources.topics import MESSAGE_ID, Topic, end_offsets
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import cached
-from haulstream.streaming.subscription import start_stream
+from haulstream.streaming.subscription import once_each, start_stream
 
 # Where a group starts in a partition for which it has no commit.
 DEFAULT_STARTS = {trips.TOPIC: "earliest", orders.TOPIC: "earliest", products.TOPIC: "latest"}
@@ -68,7 +68,7 @@ def resume_group(
     unread = lookup_join(messages, starts.read(), PARTITION, "left").where(
         F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
     )
-    return start_stream(drop_redeliveries(unread.drop("start_offset")), write, checkpoint, interval=interval)
+    return start_stream(unread.drop("start_offset"), once_each(write, checkpoint), checkpoint, interval=interval)
 
 
 def run_consumer_resume(spark: SparkSession, data_dir: str, group: str = "loader") -> DataFrame:

@@ -3,6 +3,7 @@
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,10 +53,19 @@ def test_product_flow_follows_a_live_table(spark, url, odd_data, tmp_path):
     assert_same_rows(product_log(spark, f"{tmp_path}/sink").read(), expected)
 
 
-def test_a_connector_gets_only_the_last_row_of_each_key(spark, url):
-    table = ConnectorTable(spark, "jdbc", {"url": url, "dbtable": "latest"}, ["id"], sequence="step")
-    table.upsert(spark.createDataFrame([(1, None, 2), (1, 10, 1), (2, 20, 1)], "id int, amount int, step int"))
-    assert_same_rows(table.read(), [(1, None), (2, 20)])
+def test_a_connector_gets_only_the_last_row_of_each_key(spark):
+    table = ConnectorTable(spark, "key-value-store", {}, ["id"], sequence="step", overwrites_by_key=True)
+    with mock.patch.object(table, "append") as append:
+        table.upsert(spark.createDataFrame([(1, None, 2), (1, 10, 1), (2, 20, 1)], "id int, amount int, step int"))
+    assert_same_rows(append.call_args.args[0], [(1, None), (2, 20)])
+
+
+@pytest.mark.parametrize(("connector", "vouched"), [("jdbc", False), ("jdbc", True), ("orc", True), ("other", False)])
+def test_a_connector_that_only_inserts_is_refused_as_a_keyed_table(spark, connector, vouched):
+    with pytest.raises(ValueError, match="by key"):
+        ConnectorTable(spark, connector, {}, ["id"], overwrites_by_key=vouched)
+    with pytest.raises(ValueError, match="by key"):
+        ConnectorTable(spark, connector, {}).upsert(spark.range(1))
 
 
 def test_kafka_rows_keep_key_order_and_map_back(spark):

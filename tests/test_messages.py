@@ -16,6 +16,7 @@ from haulstream.sources.frames import align_to_latest, encode_records
 from haulstream.sources.registry import RecordSchema, Subject
 from haulstream.sources.tables import AppendTable
 from haulstream.sources.topics import ENVELOPE, FileTopic
+from haulstream.streaming.dedup import SeenOffsets
 from haulstream.streaming.subscription import Subscription, start_stream
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows
@@ -178,13 +179,26 @@ def test_start_position_is_fixed_at_the_first_run(spark, tmp_path, start, offset
     assert sorted(row.msg_offset for row in output.read().collect()) == offsets
 
 
-@pytest.mark.parametrize(("horizon", "remembered"), [("1 day", 3), ("1 millisecond", 1)])
-def test_a_horizon_bounds_the_state_but_drops_no_late_message(spark, tmp_path, horizon, remembered):
+def test_the_state_grows_with_blocks_of_offsets_and_drops_no_late_message(spark, tmp_path):
     topic, output = FileTopic(spark, f"{tmp_path}/topic", "t"), AppendTable(spark, f"{tmp_path}/output")
-    subscription = Subscription(topic, Subject(()), f"{tmp_path}/checkpoint", redelivery_horizon=horizon)
-    for offset, year in [(2, 2024), (1, 2025), (0, 1999)]:
-        twice = [("t", 0, offset, datetime(year, 1, 1), None, b"v", None)] * 2
-        spark.createDataFrame(twice, ENVELOPE).write.mode("append").parquet(f"{tmp_path}/topic")
-        query = subscription.run(subscription.once_each(subscription.messages()), output.append)
-    assert sorted(row.msg_offset for row in output.read().collect()) == [0, 1, 2]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+    subscription = Subscription(topic, Subject(()), f"{tmp_path}/checkpoint")
+    for offsets in ("60000 + id", "2 * id", "id div 2", "-1 - id % 2"):
+        message = f"'t' AS topic; 0 AS msg_partition; {offsets} AS msg_offset; X'00' AS msg_value"
+        spark.range(60_000).selectExpr(*message.split(";")).write.mode("append").parquet(f"{tmp_path}/topic")
+        subscription.run(subscription.messages(), subscription.once_each(output.append))
+    expected = {*range(60_000, 120_000), *range(0, 120_000, 2), *range(-2, 30_000)}
+    assert sorted(output.read().toArrow()["msg_offset"].to_pylist()) == sorted(expected)
+    assert SeenOffsets(spark, f"{tmp_path}/checkpoint/seen").table.read().count() == 5
+
+
+def test_fields_are_mapped_to_other_wire_names_or_to_nothing(spark):
+    fields = {"id": "int", "name": "string", "product_id": ["null", "string"]}
+    names = {"product_id": "id", "product_name": "name", "category": None}
+    subject = Subject((schema(1, fields),))
+    frames = encode_records(spark.createDataFrame([(7, "Lamp", "x")], list(names)), subject.with_names(names).latest)
+    (decoded,) = align_to_latest(frames, subject.with_names(names), list(names)).collect()
+    assert decoded == (plain_avro.frame(1, fields, {"id": 7, "name": "Lamp"}), 1, None, 7, "Lamp", None)
+    with pytest.raises(ValueError, match="no field product_name, category"):
+        align_to_latest(frames, subject, list(names))
+    with pytest.raises(ValueError, match="no field title"):
+        subject.with_names({"product_name": "title"})

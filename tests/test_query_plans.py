@@ -1,18 +1,25 @@
 """Properties of the physical plans that small tables would not reveal by their timings."""
 
 import re
+from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, products, trips
+from haulstream.operators.graph import OutLinks
 from haulstream.operators.lookup import BROADCAST_SETTING, lookup_join
+from haulstream.plans.products.capture import read_daily_snapshots
 from haulstream.plans.topics.archive import dead_letters
 from haulstream.plans.trips import reports
 from haulstream.sources.datasets import open_topic, read_subject, read_table
-from haulstream.sources.tables import AppendTable
+from haulstream.sources.files import Folder
+from haulstream.sources.journal import Journal
+from haulstream.sources.polling import incremental_extract
+from haulstream.sources.tables import BUCKET_SETTING, AppendTable, KeyedTable
 from haulstream.staging import materialize
-from haulstream.streaming.dedup import drop_repeated_keys, new_rows
+from haulstream.streaming.dedup import SeenOffsets, new_rows
 from haulstream.streaming.subscription import start_stream
 from tests.support.compare import assert_same_rows
 
@@ -77,8 +84,71 @@ def test_copies_of_one_row_are_spread_when_the_lookup_is_too_large_to_broadcast(
 def test_a_flood_of_copies_is_reduced_before_it_reaches_the_stream_state(spark, tmp_path):
     spark.range(30_000, numPartitions=2).select(F.least("id", F.lit(100)).alias("id")).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
-    for mode, distinct in [("append", drop_repeated_keys(stream, ["id"])), ("update", new_rows(stream))]:
-        output = AppendTable(spark, f"{tmp_path}/{mode}")
-        query = start_stream(distinct, output.append, f"{tmp_path}/{mode}-checkpoint", mode)
-        assert sorted(row.id for row in output.read().collect()) == list(range(101))
-        assert query.lastProgress.stateOperators[0].customMetrics.get("numDroppedDuplicateRows", 0) < 10
+    output = AppendTable(spark, f"{tmp_path}/output")
+    query = start_stream(new_rows(stream), output.append, f"{tmp_path}/checkpoint", "update")
+    assert sorted(row.id for row in output.read().collect()) == list(range(101))
+    assert query.lastProgress.stateOperators[0].customMetrics.get("numDroppedDuplicateRows", 0) < 10
+
+
+def plain_session(spark, **settings):
+    """Without adaptive execution and automatic broadcasts, which would hide what the code itself does."""
+    session = spark.newSession()
+    for key, value in {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", **settings}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    return session
+
+
+def run_and_count(rows, node_name, metric):
+    """The collected rows, and a metric added up over the plan's nodes of one kind."""
+
+    def count(node):
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    return rows.collect(), count(rows._jdf.queryExecution().executedPlan())
+
+
+def test_only_redelivered_messages_are_shuffled_and_a_flood_of_them_is_reduced_first(spark, tmp_path):
+    session = plain_session(spark)
+    message = "'t' AS topic", "0 AS msg_partition", "least(id, 5000) AS msg_offset"
+    fresh = SeenOffsets(session, tmp_path).admit(session.range(30_000, numPartitions=2).selectExpr(*message), "only")
+    rows, shuffled = run_and_count(fresh, "Exchange", "shuffleRecordsWritten")
+    assert (len(rows), shuffled) == (5001, 2)
+
+
+def test_reading_one_key_of_a_large_table_opens_one_bucket(spark, tmp_path):
+    session = plain_session(spark)
+    session.conf.set(BUCKET_SETTING, "10000")
+    table = KeyedTable(session, tmp_path, ["key"])
+    table.upsert(session.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    table.upsert(session.range(7, 9).selectExpr("id AS key", "-id AS value"))
+    for key, value in [(7, -7), (99, 99), (None, 0)]:
+        found = table.read(matching=session.range(1).select(F.lit(key).cast("int").alias("key")))
+        rows, scanned = run_and_count(found, "Scan parquet", "numOutputRows")
+        assert rows == [(key, value)] and scanned < 4000
+    assert table.read().count() == 100_000 and not list(tmp_path.glob("_staging*"))
+
+
+def test_a_daily_poll_skips_the_rows_that_are_older_than_its_mark(spark, medium_data):
+    *_, last_day = read_daily_snapshots(plain_session(spark), medium_data)
+    _, stored = run_and_count(last_day, "Scan parquet", "numOutputRows")
+    changes = incremental_extract(last_day, "last_updated", datetime(2025, 1, 6, 23))
+    rows, scanned = run_and_count(changes, "Scan parquet", "numOutputRows")
+    assert 0 < len(rows) <= scanned < stored / 3
+
+
+def test_the_newest_of_thousands_of_entries_is_found_in_a_few_probes(spark, tmp_path):
+    for number in range(5000):
+        (tmp_path / f"mark-{number:010d}").mkdir()
+    with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probe:
+        assert len(Journal(Folder(spark, tmp_path), "mark")) == 5000
+    assert probe.call_count < 30
+
+
+def test_the_links_of_a_star_are_followed_by_many_tasks(spark):
+    session = plain_session(spark, **{"shuffle.partitions": "32"})
+    links = session.range(20_000).selectExpr("if(id % 4 = 0, id, 0) AS source", "id AS target")
+    followed = OutLinks(links).follow(session.range(20_000).toDF("node"))
+    assert_same_rows(followed, links)
+    per_task = [size for _, size in followed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.15 * sum(per_task)

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from haulstream.feeds import orders, trips
-from haulstream.plans.orders.ingest import load_orders, merge_messages, merge_outcome, order_table
+from haulstream.feeds import orders, products, trips
+from haulstream.plans.orders.ingest import load_orders, merge_messages, merge_outcome, order_table, publish_orders
 from haulstream.plans.products.capture import extract_changes
 from haulstream.plans.products.catalogue import append_requested_products
 from haulstream.plans.trips.ingest import load_trips
@@ -16,8 +16,9 @@ from haulstream.sources.polling import Poller
 from haulstream.sources.tables import AppendTable, KeyedTable, json_lines_log, read_stored
 from haulstream.sources.workspace import Workspace
 from haulstream.staging import materialize, shared_folder
-from haulstream.streaming.consumers import consume_trips
-from haulstream.streaming.subscription import subscribe
+from haulstream.streaming.consumers import consume_orders, consume_trips
+from haulstream.streaming.flows import order_flow, product_flow
+from haulstream.streaming.subscription import Subscription, subscribe
 from tests.support.compare import assert_same_rows
 
 
@@ -78,7 +79,7 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, rows, tmp_path, monke
     for step in range(1, 6):
         table.upsert(rows(("0", step)), deletes=rows((str(step), None)))
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert len(folders) <= 3 and min(folders).endswith("large")
+    assert len(folders) <= 3 and min(folders) == "version-0000000000"
     assert table.read().agg(F.count("*"), F.sum("value")).first() == (49_995, 5)
 
 
@@ -131,6 +132,28 @@ def test_merging_or_loading_orders_again_changes_nothing(spark, odd_data, tmp_pa
         assert {row.change_kind for row in merge_outcome(table, label).collect()} == {"unchanged"}
 
 
+def test_a_later_export_wins_whatever_its_row_numbers_and_file_order_is_not_mixed_in(spark, odd_data, tmp_path):
+    work, subject = Workspace(spark, str(tmp_path)), read_subject(spark, odd_data, orders.TOPIC)
+    topic, table = work.topic(orders.TOPIC), order_table(spark, work.path("orders"))
+    for row_id, status in [(900, "created"), (5, "delivered")]:
+        cells = dict.fromkeys(orders.FIELDS, "2024-01-01") | dict.fromkeys(orders.IDS, "a" * 32)
+        cells |= {"order_status": status, "source_position": [row_id]}
+        publish_orders(spark.createDataFrame([cells]), topic, subject, status)
+        consume_orders(Subscription(topic, subject, work.path("checkpoint")), table, work.table("dead-letters"))
+    assert [row.order_status for row in table.read().collect()] == ["delivered"]
+    with pytest.raises(ValueError, match="ranked by log order"):
+        order_flow(work.path("inbox"), topic, table, subject, work.path("state"))
+
+
+def test_a_flow_that_finds_nothing_new_writes_nothing(spark, odd_data, tmp_path):
+    work, subject = Workspace(spark, str(tmp_path)), read_subject(spark, odd_data, products.TOPIC)
+    source, listings = read_table(spark, odd_data, "products"), []
+    for _ in range(2):
+        product_flow(source, work.topic(products.TOPIC), work.table("log"), subject, work.path("state"))
+        listings.append(set(tmp_path.rglob("*")))
+    assert listings[0] == listings[1]
+
+
 def test_no_request_gets_two_ids(spark, odd_data, tmp_path):
     catalogue, requests = AppendTable(spark, tmp_path), read_table(spark, odd_data, "new_products")
     catalogue.append(
@@ -159,7 +182,7 @@ def test_the_mark_moves_only_after_delivery_and_not_on_an_empty_poll(spark, tmp_
     for _ in range(3):
         extract_changes(table(1, 2, 3, 4), poller, sent)
     assert_same_rows(sent.read().select("product_id"), [(3,), (4,)])
-    assert poller.position() == (3, datetime(2024, 1, 4))
+    assert poller.position() == (2, datetime(2024, 1, 4))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
