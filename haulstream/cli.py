@@ -18,14 +18,15 @@ from haulstream.plans.trips import reports
 from haulstream.session import build_session
 from haulstream.sources.connectors import ConnectorTable, KafkaTopic, table_snapshot
 from haulstream.sources.registry import Subject, load_subject
-from haulstream.sources.tables import AppendTable, read_stored
+from haulstream.sources.tables import AppendSink, UpsertSink, read_stored
 from haulstream.sources.topics import FileTopic, Topic
 from haulstream.streaming import flows, live_orders, live_products, live_trips
 from haulstream.streaming.consumers import product_log
+from haulstream.streaming.replay import PacedTopic
 from haulstream.streaming.subscription import Subscription
+from haulstream.streaming.trip_store import TripStore
 
 _TOPICS = {"trips": trips.TOPIC, "orders": orders.TOPIC, "products": products.TOPIC}
-_SINKS = {"trips": AppendTable, "orders": order_table, "products": product_log}
 _REPORTS = {
     "supplier_stats": reports.supplier_stats,
     "route_delay_intensity": partial(reports.route_delay_intensity, nested=True),
@@ -57,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "follow" and (options.name in _NEED_HISTORY) != bool(options.history):
         parser.error(f"--history goes with {' and '.join(_NEED_HISTORY)}, and only with these")
+    if options.command == "flow" and options.start == "latest" and options.feed != "products":
+        parser.error("--start latest goes with the product flow only")
     options.action(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -66,14 +69,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _flow(spark: SparkSession, options: argparse.Namespace) -> None:
     topic, subject = _open_topic(spark, _TOPICS[options.feed], options)
-    if options.connector:
-        sink = ConnectorTable(spark, options.connector, options.config.get("sink", {}), orders.KEY, SEQUENCE)
-    else:
-        sink = _SINKS[options.feed](spark, options.sink)
+    sink = _open_sink(spark, options)
+    if options.batch_limit:
+        topic = PacedTopic(topic, f"{options.state}/pacing", options.batch_limit, f"{options.pause} seconds")
 
     while True:
         if options.feed == "products":
-            flows.product_flow(_product_table(spark, options), topic, sink, subject, options.state)
+            flows.product_flow(_product_table(spark, options), topic, sink, subject, options.state, options.start)
         else:
             flow = flows.trip_flow if options.feed == "trips" else flows.order_flow
             flow(options.source, topic, sink, subject, options.state, options.config.get("headers"))
@@ -91,20 +93,35 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    _emit(_REPORTS[options.report](read_stored(spark, options.store)), options)
+    _emit(_REPORTS[options.report](_trip_store(spark, options.store, options).lookup()), options)
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
-    stored = read_stored(spark, options.store)
-    _emit(reports.filter_trips(stored, options.status, options.vehicle, options.gps_only), options)
+    _emit(_trip_store(spark, options.store, options).lookup(options.status, options.vehicle, options.gps_only), options)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(read_stored(spark, options.table), options)
 
 
+def _trip_store(spark: SparkSession, folder: str | None, options: argparse.Namespace) -> TripStore:
+    if folder:
+        return TripStore(spark, "parquet", {"path": folder})
+    return TripStore(spark, options.connector, options.config.get("sink", {}))
+
+
+def _open_sink(spark: SparkSession, options: argparse.Namespace) -> AppendSink | UpsertSink:
+    if options.feed == "trips":
+        return _trip_store(spark, options.sink, options)
+    if options.sink:
+        return (order_table if options.feed == "orders" else product_log)(spark, options.sink)
+    keys = orders.KEY if options.feed == "orders" else ()
+    settings = options.config.get("sink", {})
+    return ConnectorTable(spark, options.connector, settings, keys, SEQUENCE, options.overwrites_by_key)
+
+
 def _open_topic(spark: SparkSession, name: str, options: argparse.Namespace) -> tuple[Topic, Subject]:
-    subject = load_subject(spark.read.parquet(options.schemas), name)
+    subject = load_subject(spark.read.parquet(options.schemas), name, options.config.get("fields"))
     if options.topic:
         return FileTopic(spark, options.topic, name), subject
     settings = {"kafka.bootstrap.servers": options.brokers, **options.config.get("kafka", {})}
@@ -145,16 +162,29 @@ def _topic_options() -> argparse.ArgumentParser:
     shared.add_argument("--schemas", required=True, help="Parquet table of registered schemas")
     shared.add_argument("--state", required=True, help="folder in which this command keeps its progress")
     shared.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, stop when caught up")
-    shared.add_argument(
-        "--config", type=_json_file, default={}, help='JSON file with "kafka", "jdbc" and "sink" options and "headers"'
-    )
+    shared.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="where a first run starts")
+    _add_config(shared)
     return shared
 
 
+def _store_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    store = shared.add_mutually_exclusive_group(required=True)
+    store.add_argument("--store", help="folder of the trip store")
+    store.add_argument("--connector", help="Spark format that the flow wrote to instead")
+    _add_config(shared)
+    return shared
+
+
+def _add_config(parser: argparse.ArgumentParser) -> None:
+    contents = 'JSON file with "kafka", "jdbc" and "sink" options, "headers" and "fields"'
+    parser.add_argument("--config", type=_json_file, default={}, help=contents)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulstream", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    output, topic = [_output_options()], [_topic_options()]
+    output, topic, store = [_output_options()], [_topic_options()], [_store_options()]
 
     flow = commands.add_parser("flow", parents=topic, help="move what is new in a source through its topic to its sink")
     flow.add_argument("feed", choices=list(_TOPICS))
@@ -163,23 +193,23 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--columns", default="id,name,category,price,last_updated", help="its columns, in this order")
     sink = flow.add_mutually_exclusive_group(required=True)
     sink.add_argument("--sink", help="folder of the trip store, order table or product log")
-    sink.add_argument("--connector", help="Spark format of a database to write to instead")
+    sink.add_argument("--connector", help="Spark format of a database or of files to write to instead")
+    flow.add_argument("--overwrites-by-key", action="store_true", help="vouch that the connector does; orders need it")
+    flow.add_argument("--batch-limit", type=int, metavar="ROWS", help="publish at most this many rows at a time")
+    flow.add_argument("--pause", type=int, default=0, metavar="SECONDS", help="time from one such batch to the next")
     flow.set_defaults(action=_flow)
 
     follow = commands.add_parser("follow", parents=topic, help="keep a report or alert table current from a topic")
     follow.add_argument("name", choices=list(_LIVE_TABLES))
     follow.add_argument("--sink", required=True, help="folder of the table")
     follow.add_argument("--history", help="folder of a trip store with the trips from before the topic")
-    follow.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="where a first run starts")
     follow.set_defaults(action=_follow)
 
-    report = commands.add_parser("report", parents=output, help="report on a trip store")
+    report = commands.add_parser("report", parents=output + store, help="report on a trip store")
     report.add_argument("report", choices=list(_REPORTS))
-    report.add_argument("--store", required=True, help="folder of the trip store")
     report.set_defaults(action=_report)
 
-    lookup = commands.add_parser("lookup", parents=output, help="find trips in a trip store")
-    lookup.add_argument("--store", required=True, help="folder of the trip store")
+    lookup = commands.add_parser("lookup", parents=output + store, help="find trips in a trip store")
     lookup.add_argument("--status", help="On Time, Delayed or Unknown")
     lookup.add_argument("--vehicle", help="number plate")
     lookup.add_argument("--gps-only", action="store_true", help="only trips with a GPS signal")

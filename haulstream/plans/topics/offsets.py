@@ -32,22 +32,31 @@ def delivery_audit(
     )
 
 
-def audit_producers(trips_raw: DataFrame, orders_raw: DataFrame, product_table: DataFrame) -> DataFrame:
-    """:func:`delivery_audit` for the three producers. It reads only keys and checked fields, and encodes nothing."""
-    source_id = F.col("row_id").alias("source_id")
-    trip_rows = null_tokens(trips_raw, ["vehicle_no", "trip_start_date"])
-    trip_rows = fill_required(trip_rows, ["vehicle_no"], trips.PLACEHOLDER).select(
-        source_id,
+def delivery_report(rows: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each source row with the message that a topic really holds under its ``source_id``, if it was ``delivered``."""
+    return rows.join(logged.drop("msg_key"), "source_id", "left").withColumn("delivered", F.isnotnull("msg_offset"))
+
+
+def trip_keys(trips_raw: DataFrame) -> DataFrame:
+    """``source_id``, ``msg_key`` and any ``failed_field`` of each row of a trip export."""
+    cleaned = null_tokens(trips_raw, ["vehicle_no", "trip_start_date"])
+    return fill_required(cleaned, ["vehicle_no"], trips.PLACEHOLDER).select(
+        F.col("row_id").alias("source_id"),
         message_key(F.col("vehicle_no")).alias("msg_key"),
         first_null(["trip_start_date"]).alias("failed_field"),
     )
+
+
+def audit_producers(trips_raw: DataFrame, orders_raw: DataFrame, product_table: DataFrame) -> DataFrame:
+    """:func:`delivery_audit` for the three producers. It reads only keys and checked fields, and encodes nothing."""
+    source_id = F.col("row_id").alias("source_id")
     order_rows = orders.prepare_orders(orders_raw, [source_id]).withColumn("failed_field", F.lit(None).cast("string"))
     product_id = F.col("product_id")
     product_rows = product_table.withColumns(
         {"source_id": product_id, "msg_key": message_key(product_id), "failed_field": first_null(products.FIELDS)}
     )
     audits = [
-        delivery_audit(trip_rows, trips.TOPIC, ["source_id"]),
+        delivery_audit(trip_keys(trips_raw), trips.TOPIC, ["source_id"]),
         delivery_audit(order_rows, orders.TOPIC, ["source_id"]),
         delivery_audit(product_rows, products.TOPIC, ["last_updated", "source_id"]),
     ]

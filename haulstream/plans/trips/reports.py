@@ -128,6 +128,26 @@ def fleet_efficiency(trips: DataFrame, limit: int = 10, nested: bool = False) ->
     return report.withColumn("distance_range", extremes).drop("min_distance", "max_distance")
 
 
+def standard_reports(trips: DataFrame) -> DataFrame:
+    """The rows of the supplier, route and fleet reports in one table, each with all the measures of the three."""
+
+    def ranked(report: str, keys: Sequence[str], metric: str, limit: int, mean: Column = mean_distance()) -> DataFrame:
+        names = ["group_name", "destination"][: len(keys)]
+        groups = trips.groupBy(*[F.col(key).alias(name) for key, name in zip(keys, names)]).agg(
+            *delay_counts(),
+            percentage(delayed_count(), trip_count()).alias("delay_pct"),
+            mean.alias("avg_distance"),
+            *distance_extremes(),
+        )
+        return top_k(groups, metric, names, limit).select(F.lit(report).alias("report"), "*")
+
+    routes = ranked("route", ["origin_location", "destination_location"], "delay_pct", 100)
+    suppliers = ranked("supplier", ["supplierid"], "avg_distance", 100)
+    fleets = ranked("fleet", ["markettype"], "avg_distance", 10, round_cents(mean_distance()))
+    labelled = fleets.withColumn("group_name", default_label(F.col("group_name")))
+    return routes.unionByName(suppliers.union(labelled), allowMissingColumns=True)
+
+
 def trip_report_rollup(trips: DataFrame) -> DataFrame:
     """The report measures by month, market type and supplier, with every subtotal.
 

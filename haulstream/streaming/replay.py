@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.feeds import orders
+from haulstream.feeds import orders, trips
 from haulstream.functions.records import record_json
 from haulstream.operators.ordered import ordered_scan, row_number
-from haulstream.sources.datasets import read_table
+from haulstream.plans.topics.offsets import delivery_report, trip_keys
+from haulstream.plans.trips.ingest import publish_trips
+from haulstream.sources.datasets import read_messages, read_subject, read_table
 from haulstream.sources.files import Folder
-from haulstream.sources.frames import encode_records
+from haulstream.sources.frames import encode_records, value_hex
 from haulstream.sources.registry import Subject
-from haulstream.sources.topics import Topic
+from haulstream.sources.tables import AppendSink
+from haulstream.sources.topics import Topic, sent_from_now
 from haulstream.sources.workspace import Workspace
 from haulstream.streaming.subscription import batch_number, start_stream
 
@@ -26,7 +31,7 @@ def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int
 
     The first run queues the batches in the folder ``state``, beside one ticket file for each. A stream takes one
     ticket per trigger and sends the next batch, so a batch of any size is still sent by many tasks, and a later
-    run goes on where the last one stopped. The batch number is put in front of each ``source_position``.
+    run goes on where the last one stopped. The batch number is added to the end of each ``source_position``.
     """
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
@@ -42,7 +47,7 @@ def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int
     def send(_ticket: DataFrame, label: str) -> None:
         number = batch_number(label)
         batch = spark.read.schema(_QUEUE).parquet(folder.child(f"plan/queue/batch_no={number}"))
-        position = F.array_prepend("source_position", F.lit(number).cast("long"))
+        position = F.array_append("source_position", F.lit(number).cast("long"))
         topic.publish(batch.withColumn("source_position", position), label, planned_limit)
 
     tickets = spark.readStream.option("maxFilesPerTrigger", 1).text(folder.child("plan/tickets"))
@@ -63,23 +68,68 @@ def _queue_batches(messages: DataFrame, batch_limit: int, path: str) -> None:
     tickets.select(F.col("id").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/tickets")
 
 
+@dataclass(frozen=True)
+class PacedTopic:
+    """A topic to which any producer or flow publishes by :func:`paced_replay`, with its progress in ``state``."""
+
+    topic: Topic
+    state: str
+    batch_limit: int
+    pause: str = "0 seconds"
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self.topic, name)
+
+    def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
+        """Send the messages in several batches; after a stop, the same label goes on where it was."""
+        paced_replay(messages, self.topic, f"{self.state}/{label}", self.batch_limit, self.pause)
+
+
 def replay_orders(
-    raw: DataFrame, topic: Topic, state: str, batch_limit: int, pause: str = "0 seconds", subject: Subject | None = None
+    raw: DataFrame,
+    topic: Topic,
+    state: str,
+    batch_limit: int,
+    pause: str = "0 seconds",
+    *,
+    subject: Subject | Literal["json"],
 ) -> None:
-    """:func:`paced_replay` of an order export by ``row_id``: as frames of the subject, or as JSON without one."""
+    """:func:`paced_replay` of an order export by ``row_id``. The order consumer needs frames, not ``"json"``."""
     records = orders.prepare_orders(raw, [F.array("row_id").alias("source_position")])
-    if subject is None:
+    if subject == "json":
         messages = records.withColumn("msg_value", record_json(*orders.FIELDS).cast("binary"))
     else:
         messages = encode_records(records, subject.latest)
     paced_replay(messages, topic, state, batch_limit, pause)
 
 
+def deliver_trips(
+    raw: DataFrame, topic: PacedTopic, subject: Subject, quarantine: AppendSink, report: AppendSink
+) -> None:
+    """Send a trip export by ``row_id``, and write a :func:`delivery_report` of what the topic has gained since."""
+    is_new = sent_from_now(topic, topic.state)
+    publish_trips(raw.withColumn("source_position", F.array("row_id")), topic, subject, quarantine, "export")
+    position = F.col("source_position")
+    logged = topic.read().where(is_new).withColumns({"source_id": position[0], "batch_no": F.get(position, 1)})
+    report.append(delivery_report(trip_keys(raw), logged), "export")
+
+
 def run_orders_paced_replay(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
-    """Replay the order export as a rate-limited stream, and list the batch that carried each row."""
+    """Replay the order export as a rate-limited stream of JSON, and list the batch that carried each row."""
     work = Workspace.new(spark, "order-replay")
     raw = read_table(spark, data_dir, "orders_raw")
-    topic = work.topic(orders.TOPIC)
-    replay_orders(raw, topic, work.path("state"), max(1, math.ceil(raw.count() / batches)))
+    topic = work.topic(f"{orders.TOPIC}-json")
+    replay_orders(raw, topic, work.path("state"), max(1, math.ceil(raw.count() / batches)), subject="json")
     position = F.col("source_position")
-    return topic.read().select(position[1].alias("row_id"), "msg_key", position[0].alias("batch_no"))
+    return topic.read().select(position[0].alias("row_id"), "msg_key", position[1].alias("batch_no"))
+
+
+def run_trips_paced_delivery(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+    """Send the trip export at a limited rate to a topic that is in use, and report what the topic then holds of it."""
+    work = Workspace.new(spark, "trip-delivery")
+    raw, topic, report = read_table(spark, data_dir, "trips_raw"), work.topic(trips.TOPIC), work.table("report")
+    topic.append(read_messages(spark, data_dir, trips.TOPIC), "earlier")
+    paced = PacedTopic(topic, work.path("state"), max(1, math.ceil(raw.count() / batches)))
+    deliver_trips(raw, paced, read_subject(spark, data_dir, trips.TOPIC), work.table("rejects"), report)
+    row_id = F.col("source_id").alias("row_id")
+    return report.read().select(row_id, "msg_key", "delivered", "batch_no", "msg_partition", "msg_offset", value_hex())

@@ -28,6 +28,7 @@ _MESSAGES = {
     "msg_key": TEXT,
     "msg_value": pa.binary(),
 }
+_REGISTRY = {"subject": TEXT, "version_no": INT, "entry_json": TEXT}
 COLUMNS = {
     "trips_raw": {"row_id": LONG, **dict.fromkeys([*trips.FIELDS, "dispatch_note"], TEXT)},
     "orders_raw": {"row_id": LONG, **dict.fromkeys(orders.FIELDS, TEXT)},
@@ -45,7 +46,9 @@ COLUMNS = {
         "committed_at": TIME,
     },
     "new_products": {"request_id": LONG, "product_name": TEXT, "category": TEXT, "price": PRICE, "requested_at": TIME},
-    "schema_versions": {"subject": TEXT, "version_no": INT, "entry_json": TEXT},
+    "rollout_messages": {**_MESSAGES, "arrived_at": TIME},
+    "schema_versions": _REGISTRY,
+    "late_schemas": _REGISTRY,
     "group_offsets": {"commit_id": LONG, "group_name": TEXT, "topic": TEXT, "msg_partition": INT, "next_offset": LONG},
 }
 
@@ -66,6 +69,8 @@ SCHEMAS = {
     orders.TOPIC: {21: dict.fromkeys(reversed(orders.FIELDS), "string"), 20: dict.fromkeys(orders.FIELDS, "string")},
     products.TOPIC: {30: {**_PRODUCT, "product_id": "int", "extra": "boolean"}, 31: _PRODUCT},
 }
+# Trip schemas that are registered only after their first messages.
+LATE_SCHEMAS = {40: {**_TRIP, "note": ["null", "string"]}, 41: dict(reversed(_TRIP.items()))}
 
 # Clocks in New York skipped the hour after 02:00 on this day; zone-less times must not notice.
 _DAY = datetime(2024, 3, 10)
@@ -102,18 +107,24 @@ def read_rows(folder, name: str) -> list[dict]:
 
 def write_empty_tables(folder) -> str:
     """All tables without a row, but for the registered schemas."""
-    registered = [
+    registered = {
+        "schema_versions": [row for topic, versions in SCHEMAS.items() for row in registry_rows(topic, versions, 9)],
+        "late_schemas": registry_rows(trips.TOPIC, LATE_SCHEMAS, 11),
+    }
+    for name in COLUMNS:
+        write_table(folder, name, registered.get(name, [])[::-1])
+    return str(folder)
+
+
+def registry_rows(topic: str, versions: dict, first_version: int) -> list[dict]:
+    return [
         {
             "subject": f"{topic}-value",
             "version_no": version,
             "entry_json": json.dumps({"id": schema_id, "schema": plain_avro.schema_text(fields)}),
         }
-        for topic, versions in SCHEMAS.items()
-        for version, (schema_id, fields) in enumerate(versions.items(), start=9)
+        for version, (schema_id, fields) in enumerate(versions.items(), start=first_version)
     ]
-    for name in COLUMNS:
-        write_table(folder, name, registered[::-1] if name == "schema_versions" else [])
-    return str(folder)
 
 
 def write_odd_tables(folder, seed: int = 1) -> str:
@@ -135,9 +146,18 @@ def write_odd_tables(folder, seed: int = 1) -> str:
     write_empty_tables(folder)
     for name, rows in tables.items():
         write_table(folder, name, rng.sample(rows, len(rows)))
+    write_table(folder, "rollout_messages", _rollout(rng))
     return str(folder)
 
 
+def _rollout(rng):
+    versions = SCHEMAS[trips.TOPIC] | LATE_SCHEMAS
+    rows = _messages(rng, trips.TOPIC, lambda: _trip_record(rng) | {"note": None}, versions)
+    for row in rows:
+        row["arrived_at"] = row["msg_time"].replace(microsecond=0) + timedelta(minutes=rng.choice([0, 0, 30, 90, 3000]))
+    return rows
+
+
 def _numbered(rng, key, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 10)
     return [{**row, key: number} for row, number in zip(rows, rng.sample(range(-10**11, 10**12), len(rows)))]
@@ -252,11 +272,11 @@ def _product_record(rng):
     }
 
 
-def _messages(rng, topic, make_record):
+def _messages(rng, topic, make_record, versions=None):
     rows, next_offsets = [], {0: 0, 1: 5, 11: 2**40}
     for _ in range(240):
         partition = rng.choice(list(next_offsets))
-        schema_id, fields = rng.choice(list(SCHEMAS[topic].items()))
+        schema_id, fields = rng.choice(list((versions or SCHEMAS[topic]).items()))
         value = plain_avro.frame(schema_id, fields, make_record() | {"extra": 1})
         foreign = plain_avro.frame(30 if topic == trips.TOPIC else 7, {}, {})
         broken = [None, b"", value[:4], b"\1" + value[1:], foreign + value[5:], value[:-1], value[:5], value + b"tail"]

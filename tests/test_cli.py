@@ -3,8 +3,9 @@ import json
 import pytest
 
 from haulstream import catalog, cli
+from haulstream.feeds import trips
 from haulstream.sources.datasets import table_path
-from tests.support.odd_tables import read_rows
+from tests.support.odd_tables import SCHEMAS, read_rows, registry_rows, write_table
 
 
 def written(folder):
@@ -46,6 +47,30 @@ def test_from_files_to_reports_lookups_and_a_live_table(spark, small_data, tmp_p
         assert sum(route["delayed_trips"] for route in report) == len({trip["doc_id"] for trip in delayed}) > 0
 
 
+def test_a_paced_flow_under_other_wire_names_is_answered_from_its_own_store(spark, tmp_path):
+    wire_names = {"bookingid": "BookingID", "delay_flag": "delay", "driver_name": None}
+    *_, latest = SCHEMAS[trips.TOPIC].values()
+    fields = {wire_names.get(name, name): kind for name, kind in latest.items() if name != "driver_name"}
+    write_table(tmp_path, "schema_versions", registry_rows(trips.TOPIC, {1: fields}, 1))
+    cells = [dict.fromkeys(trips.FIELDS, "1") | {"bookingid": booking, "delay_flag": "R"} for booking in "abc"]
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / "a.csv").write_text("\n".join(map(",".join, [trips.FIELDS, *map(dict.values, cells)])))
+    (tmp_path / "config").write_text(json.dumps({"fields": wire_names, "sink": {"path": f"{tmp_path}/store"}}))
+
+    store = ["--connector", "orc", "--config", f"{tmp_path}/config"]
+    folders = [text for name in ("source", "topic", "state") for text in (f"--{name}", f"{tmp_path}/{name}")]
+    schemas = ["--schemas", table_path(tmp_path, "schema_versions")]
+    cli.main(["flow", "trips", *schemas, *folders, *store, "--batch-limit", "2"])
+    cli.main(["lookup", "--status", "Delayed", *store, "--format", "json", "--out", f"{tmp_path}/delayed"])
+    cli.main(["report", "supplier_stats", *store, "--format", "json", "--out", f"{tmp_path}/suppliers"])
+
+    assert len(list((tmp_path / "topic").glob("batch-*"))) == 2
+    assert {trip["bookingid"]: trip["driver_name"] for trip in written(tmp_path / "delayed")} == dict.fromkeys("abc")
+    assert [supplier["delayed_count"] for supplier in written(tmp_path / "suppliers")] == [3]
+    with pytest.raises(ValueError, match="no field delay_flag"):
+        cli.main(["follow", "route_delays", *schemas, *folders[2:], "--sink", f"{tmp_path}/live"])
+
+
 def test_a_live_table_that_starts_from_history_asks_for_it(capsys):
     with pytest.raises(SystemExit):
         cli.main(["follow", "supplier_totals", "--topic", "t", "--schemas", "s", "--state", "c", "--sink", "o"])

@@ -138,13 +138,14 @@ def test_paced_replay_resumes_in_order_and_within_its_limit(spark, odd_data, tmp
     with stopping_after_every_write():
         assert restart_until_done(lambda: replay_orders(raw, topic, f"{tmp_path}/state", 100, subject=subject)) == 4
     positions = sorted(row.source_position for row in decode_records(topic.read(), subject).collect())
-    assert [row_id for _, row_id in positions] == sorted(row.row_id for row in raw.collect())
-    assert Counter(batch for batch, _ in positions) == {0: 100, 1: 100, 2: 20}
+    assert [row_id for row_id, _ in positions] == sorted(row.row_id for row in raw.collect())
+    assert Counter(batch for _, batch in positions) == {0: 100, 1: 100, 2: 20}
 
 
 def test_paced_replay_waits_between_batches(spark, odd_data, tmp_path):
     topic = FileTopic(spark, f"{tmp_path}/topic", orders.TOPIC)
-    replay_orders(read_table(spark, odd_data, "orders_raw"), topic, f"{tmp_path}/state", 100, pause="2 seconds")
+    raw = read_table(spark, odd_data, "orders_raw")
+    replay_orders(raw, topic, f"{tmp_path}/state", 100, pause="2 seconds", subject="json")
     first, last = topic.read().agg(F.min("msg_time"), F.max("msg_time")).first()
     assert (last - first).total_seconds() > 1.5
 
