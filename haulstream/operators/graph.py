@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from haulstream.operators.lookup import SALT, HotKeys, fair_share
 from haulstream.staging import materialize, materialize_and_measure, new_path
 
+# Under one hash, a star is gone after two steps. A new one now and then keeps any shape from being slow for long.
+_STEPS_PER_HASH = 4
+
 
 class OutLinks:
     """Directed links that are followed in every step of a loop. Hubs are found and their links salted once."""
@@ -39,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, remaining = links.select("source", "target"), None
     while remaining != 0:
         sizes = F.struct(F.sum("degree"), F.max("degree"))
-        merge, (ends, highest) = materialize_and_measure(_lowest_neighbours(links, seed=len(merges)), sizes)
+        lowest = _lowest_neighbours(links, seed=len(merges) // _STEPS_PER_HASH)
+        merge, (ends, highest) = materialize_and_measure(lowest, sizes)
         share = fair_share(links, ends or 0)
         hubs = merge.where(F.col("degree") > share) if ends and highest > share else None
         merges.append((merge := merge.drop("degree"), hubs))
