@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with the merges of a ``tokenizer.json`` file.
 
-A short word is merged in two flat lists, of part boundaries and of the rank of each pair of neighbours: scan for
-the lowest rank, delete that boundary, and refresh the two ranks beside it. That is quadratic, so the rare long word
+A short word is a row in two contiguous arrays: its parts, and the rank of each boundary between them. A step scans
+every row for its lowest rank, deletes that boundary and refreshes the two ranks beside it. All distinct words of a
+batch that have equally many parts take the step together. That is quadratic in a word's length, so the rare long word
 takes the same merges from a heap. Nothing is shuffled; the vocabulary is broadcast once.
 """
 
@@ -13,27 +14,28 @@ import os
 import pickle
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from haulstream.llm.rows import chunks, pack, per_text, row_text, unpack, use_small_batches
+from haulstream.llm.rows import chunks, pack, row_text, unpack, use_small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How byte-level tokenizers cut a text into words before merging.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_NO_MERGE = sys.maxsize
 _SHORT_WORD_BYTES = 128
-_CACHED_WORDS = 400_000
+# The part at both ends of every row, and the rank of a boundary that stays.
+_EDGE, _NO_MERGE = -1, 2**32 - 1
 
 
 class BytePairModel:
@@ -44,14 +46,12 @@ class BytePairModel:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
             spec = json.load(file)
         _require_plain_byte_level(spec)
-        to_byte = _byte_of_character()
-
-        def raw(token: str) -> bytes:
-            return token.translate(to_byte).encode("latin-1")
-
+        self._vocabulary = vocabulary = spec["model"]["vocab"]
+        self._byte_ids = np.array([vocabulary[character] for character in _byte_characters()], np.int32)
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self.ranks = {(raw(left), raw(right)): rank for rank, (left, right) in enumerate(merges)}
-        self.ids = {raw(token): token_id for token, token_id in spec["model"]["vocab"].items()}
+        merged = {vocabulary[left] << 32 | vocabulary[right]: vocabulary[left + right] for left, right in merges}
+        # A merge's rank is its place in both of these.
+        self._pairs, self._merged_ids = pd.Index(list(merged), np.int64), np.fromiter(merged.values(), np.int32)
         self.added = {token["content"]: token["id"] for token in spec.get("added_tokens") or ()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -59,85 +59,95 @@ class BytePairModel:
 
     def pieces(self) -> pa.Array:
         """The bytes of every id."""
-        by_id = {token_id: token for token, token_id in self.ids.items()}
+        to_byte = {ord(character): byte for byte, character in enumerate(_byte_characters())}
+        by_id = {token_id: token.translate(to_byte).encode("latin-1") for token, token_id in self._vocabulary.items()}
         by_id |= {token_id: token.encode() for token, token_id in self.added.items()}
         return pa.array([by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)], pa.binary())
 
-    def words(self, text: str) -> list[str | int]:
-        """The words of a text, with the id in place of each added token."""
-        found: list[str | int] = []
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text. Of equal pairs in a word the leftmost is merged first."""
+        words, ends = [], [0]
+        for text in texts:
+            words += self._words(text)
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        tokens = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(ends), tokens.values)
+
+    def _words(self, text: str) -> list[str]:
+        found: list[str] = []
         for n, part in enumerate(self._added_pattern.split(text)):
             if n % 2:
-                found.append(self.added[part])
+                found.append(part)
             elif part.isascii() or self._too_new.isdisjoint(part):
-                found += _WORD.findall(part)
+                found += _WORD.findall(part, concurrent=False)
             else:
                 outline = "".join("?" if character in self._too_new else character for character in part)
                 found += (part[a:b] for a, b in pairwise(accumulate(map(len, _WORD.findall(outline)), initial=0)))
         return found
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """The ids of one word. Of equal pairs the leftmost is merged first."""
-        bounds = self._merge_by_scan(word) if len(word) <= _SHORT_WORD_BYTES else self._merge_by_heap(word)
-        return [self.ids[word[start:end]] for start, end in pairwise(bounds)]
-
-    def _merge_by_scan(self, word: bytes) -> list[int]:
-        rank_of = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        # ranks[i] belongs to the parts on either side of bounds[i + 1].
-        ranks = [rank_of((word[i : i + 1], word[i + 1 : i + 2]), _NO_MERGE) for i in range(len(word) - 1)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            i = ranks.index(lowest)
-            del bounds[i + 1], ranks[i]
-            merged = word[bounds[i] : bounds[i + 1]]
-            if i > 0:
-                ranks[i - 1] = rank_of((word[bounds[i - 1] : bounds[i]], merged), _NO_MERGE)
-            if i < len(ranks):
-                ranks[i] = rank_of((merged, word[bounds[i + 1] : bounds[i + 2]]), _NO_MERGE)
-        return bounds
-
-    def _merge_by_heap(self, word: bytes) -> list[int]:
-        size = len(word)
-        after, before = array("q", range(1, size + 2)), array("q", range(-1, size))
-        offers: list[tuple[int, int, int, int]] = []
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        lengths = pc.binary_length(words).to_numpy()
+        is_added = pc.is_in(words, pa.array(list(self.added), pa.string())).to_numpy(zero_copy_only=False)
+        singly = np.flatnonzero(is_added | (lengths > _SHORT_WORD_BYTES))
+        ids = [[self.added[w]] if w in self.added else self._merge_by_heap(w) for w in words.take(singly).to_pylist()]
+        done = [(singly, pa.array(ids, pa.list_(pa.int32()))), *self._merge_by_scan(words, singly)]
+        numbers, tokens = zip(*done)
+        return pa.concat_arrays(tokens).take(np.argsort(np.concatenate(numbers)))
+
+    def _merge_by_scan(self, words: pa.StringArray, skipped: np.ndarray) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+        """The numbers and the ids of the words that each step finishes. A word joins at the step of its length."""
+        starts = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        symbols, lengths = self._byte_ids[np.frombuffer(words.buffers()[2], np.uint8, starts[-1])], np.diff(starts)
+        lengths[skipped] = 0
+        numbers, parts, ranks = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint32)
+        for width in range(lengths.max(initial=0), 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            unmerged = np.full((len(joining), width + 2), _EDGE, np.int32)
+            unmerged[:, 1:-1] = symbols[starts[joining, None] + np.arange(width)]
+            numbers, parts = np.append(numbers, joining), np.append(parts, unmerged).reshape(-1, width + 2)
+            ranks = np.append(ranks, self._ranks(unmerged[:, :-1], unmerged[:, 1:])).reshape(-1, width + 1)
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            merges = lowest != _NO_MERGE
+            final = parts[~merges, 1:-1].ravel()
+            yield numbers[~merges], pa.ListArray.from_arrays(np.arange(0, len(final) + 1, width), final)
+
+            numbers, at, rows = numbers[merges], at[merges], np.arange(merges.sum())
+            parts = np.delete(parts[merges], rows * (width + 2) + at + 1).reshape(-1, width + 1)
+            ranks = np.delete(ranks[merges], rows * (width + 1) + at).reshape(-1, width)
+            parts[rows, at] = self._merged_ids[lowest[merges]]
+            for beside in (at - 1, at):
+                ranks[rows, beside] = self._ranks(parts[rows, beside], parts[rows, beside + 1])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel()).astype(np.uint32)
+
+    def _merge_by_heap(self, word: str) -> list[int]:
+        parts = array("i", [*self._byte_ids[list(word.encode())], _EDGE])
+        after, before = array("i", range(1, len(parts) + 1)), array("i", range(-1, len(parts) - 1))
+        offers: list[int] = []
+
+        def rank(start: int) -> int:
+            pair = parts[start] << 32 | parts[after[start]]
+            return self._pairs.get_loc(pair) if pair in self._pairs else _NO_MERGE
 
         def offer(start: int) -> None:
-            if start >= 0 and (middle := after[start]) < size:
-                end = after[middle]
-                if (rank := self.ranks.get((word[start:middle], word[middle:end]))) is not None:
-                    heapq.heappush(offers, (rank, start, middle, end))
+            if start >= 0 and (found := rank(start)) != _NO_MERGE:
+                heapq.heappush(offers, found << 32 | start)
 
-        for start in range(size):
+        for start in range(len(parts) - 1):
             offer(start)
         while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if after[start] == middle and after[middle] == end:
-                after[start], before[end], after[middle] = end, start, -1
+            offered, start = divmod(heapq.heappop(offers), 2**32)
+            if offered == rank(start):
+                parts[start], parts[after[start]] = self._merged_ids[offered], _EDGE
+                after[start] = after[after[start]]
+                before[after[start]] = start
                 offer(before[start])
                 offer(start)
-        return [bound for bound in range(size + 1) if after[bound] >= 0]
-
-
-class _Encoder(dict):
-    """A task's model, and the packed ids of recent words. Those start afresh when there are too many."""
-
-    def __init__(self, pickled_model: Broadcast):
-        self.pickled_model, self.model = pickled_model, None
-
-    def __call__(self, data: bytes) -> np.ndarray:
-        self.model = self.model or pickle.loads(self.pickled_model.value)
-        words = self.model.words(data.decode(errors="replace"))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-
-    def __missing__(self, word: str | int) -> bytes:
-        if isinstance(word, int):
-            return array("i", [word]).tobytes()
-        packed = array("i", self.model.encode_word(word.encode())).tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _SHORT_WORD_BYTES:
-            self[word] = packed
-        return packed
+        return [part for part in parts if part != _EDGE]
 
 
 def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
@@ -147,8 +157,17 @@ def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
     empty text gives no ids. Rows are independent of each other, so repeated rows stay and ids are not looked at.
     """
     use_small_batches(docs.sparkSession)
-    encode = _Encoder(docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model)))
-    return unpack(pack(docs), token_ids=per_text(encode, "array<int>", row_text()))
+    pickled_model = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own_model = pickle.loads(pickled_model.value)
+        for batch in batches:
+            for chunk in chunks(pc.binary_length(batch)):
+                yield own_model.encode(data.decode(errors="replace") for data in batch[chunk].to_pylist())
+
+    # Marked non-deterministic, or a filter on the ids would make Spark encode a second time.
+    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()(row_text().cast("binary"))
+    return unpack(pack(docs), token_ids=token_ids)
 
 
 def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:
@@ -185,10 +204,10 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
-def _byte_of_character() -> dict[int, int]:
+def _byte_characters() -> list[str]:
     """Tokenizer files write a visible Latin-1 byte as itself, and the others as characters from U+0100 on."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return dict(enumerate(hidden, start=256))
+    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
 def _letters_unknown_to_tokenizers() -> frozenset[str]:
