@@ -28,15 +28,18 @@ def sorted_suffixes(text: Spool, pool: PagePool) -> Iterator[np.ndarray]:
     """Blocks of tuples for all suffixes, largest first. Symbols are positive, but for a closing 0."""
     links = Spool(pool, _links(text))
     valleys = Spool(pool, _valleys(links, text.size))
-    starts = Spool(pool, (rows[:, POSITION] for rows in valleys))
-    names, distinct = _name_substrings(valleys, links, pool)
+    starts, buckets = (Spool(pool, (rows[:, column] for rows in valleys)) for column in (POSITION, _BUCKET))
+    seeds = SpillQueue(pool)
+    for rows in valleys:
+        seeds.push_sorted([rows.take(np.argsort(rows[:, _BUCKET], kind="stable"), axis=0)], len(rows))
+    del valleys
+    names, distinct = _name_substrings(seeds, links, pool)
 
     if distinct < names.size:
         reduced = (rows[:, [POSITION, PREFIX]] for rows in sorted_suffixes(names, pool))
     else:
         by_name = _sorted(pool, (np.column_stack([-page, place, 0 * place]) for page, place in _numbered(names)))
         reduced = (rows[:, 1:] for rows in by_name)
-    buckets = Spool(pool, (rows[:, _BUCKET] for rows in valleys))
 
     def ranked_valleys() -> Iterator[np.ndarray]:
         for rows, before in with_previous(Spool(pool, reduced)):
@@ -46,8 +49,7 @@ def sorted_suffixes(text: Spool, pool: PagePool) -> Iterator[np.ndarray]:
             prefix = _common_prefixes(text, position, starts.take(before[:, 0]), known)
             yield np.column_stack([buckets.take(number), position, prefix, position])
 
-    seeds = SpillQueue(pool)
-    seeds.push_sorted(_turned(Spool(pool, ranked_valleys())), valleys.size)
+    seeds.push_sorted(_turned(Spool(pool, ranked_valleys())), starts.size)
     return _induce(seeds, links, pool)
 
 
@@ -96,11 +98,8 @@ def _valleys(links: Spool, size: int) -> Iterator[np.ndarray]:
     yield np.array([[1 ^ _RUN_MASK, size - 1, 0, size]])
 
 
-def _name_substrings(valleys: Spool, links: Spool, pool: PagePool) -> tuple[Spool, int]:
+def _name_substrings(seeds: SpillQueue, links: Spool, pool: PagePool) -> tuple[Spool, int]:
     """In text order, the rank of the substring from each valley through the next; and how many of them differ."""
-    seeds = SpillQueue(pool)
-    for rows in valleys:
-        seeds.push_sorted([rows.take(np.argsort(rows[:, _BUCKET], kind="stable"), axis=0)], len(rows))
     by_position, distinct = SpillQueue(pool), 0
     for rows, before in with_previous(Spool(pool, _induce(seeds, links, pool, valleys_only=True))):
         length, length_before = (tuples[:, _LIMIT] - tuples[:, POSITION] for tuples in (rows, before))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import OrderedDict
 from collections.abc import Iterable, Iterator
@@ -11,6 +12,7 @@ import numpy as np
 
 from haulstream.llm.storage import open_store
 
+_CODEC = "lz4"
 _MERGE_FACTOR = 4
 
 
@@ -46,8 +48,8 @@ class PagePool:
         """A page, from memory or from its file."""
         if number not in self._cached:
             dtype, shape = self._written[number]
-            with self._store.open_input_file(f"{self._folder}/{number}") as file:
-                self._cache(number, np.frombuffer(file.read(), dtype).reshape(shape))
+            with self._store.open_input_stream(f"{self._folder}/{number}", _CODEC) as file:
+                self._cache(number, np.ndarray(shape, dtype, file.read(dtype.itemsize * math.prod(shape))))
         self._cached.move_to_end(number)
         return self._cached[number]
 
@@ -66,7 +68,7 @@ class PagePool:
             if oldest not in self._written:
                 if not self.pages_written:
                     self._store.create_dir(self._folder)
-                with self._store.open_output_stream(f"{self._folder}/{oldest}") as file:
+                with self._store.open_output_stream(f"{self._folder}/{oldest}", _CODEC) as file:
                     file.write(evicted.tobytes())
                 self._written[oldest] = evicted.dtype, evicted.shape
                 self.pages_written += 1
