@@ -17,8 +17,8 @@ import numpy as np
 
 from haulstream.llm.spill import PagePool, SpillQueue, Spool
 
-# The columns of a suffix tuple. PREFIX is shared with the tuple before; LIMIT is where its valley's run ends.
-_BUCKET, POSITION, PREFIX, _LIMIT = range(4)
+# The columns of a suffix tuple. PREFIX is shared with the tuple before.
+_BUCKET, POSITION, PREFIX = range(3)
 # A bucket is the symbol, above the run length for larger suffixes or its complement for smaller ones.
 _RUN_BITS = 30
 _RUN_MASK = (1 << _RUN_BITS) - 1
@@ -26,29 +26,25 @@ _RUN_MASK = (1 << _RUN_BITS) - 1
 
 def sorted_suffixes(text: Spool, pool: PagePool) -> Iterator[np.ndarray]:
     """Blocks of tuples for all suffixes, largest first. Symbols are positive, but for a closing 0."""
-    links = Spool(pool, _links(text))
+    links = Spool(pool, _links(text), for_lookups=True)
     valleys = Spool(pool, _valleys(links, text.size))
-    starts, buckets = (Spool(pool, (rows[:, column] for rows in valleys)) for column in (POSITION, _BUCKET))
-    seeds = SpillQueue(pool)
-    for rows in valleys:
-        seeds.push_sorted([rows.take(np.argsort(rows[:, _BUCKET], kind="stable"), axis=0)], len(rows))
-    del valleys
-    names, distinct = _name_substrings(seeds, links, pool)
-
-    if distinct < names.size:
-        reduced = (rows[:, [POSITION, PREFIX]] for rows in sorted_suffixes(names, pool))
+    names, are_unique = _name_substrings(text, valleys, pool)
+    if are_unique:
+        reduced = _sorted(pool, (np.column_stack([-page, place, 0 * place]) for page, place in _numbered(names)))
     else:
-        by_name = _sorted(pool, (np.column_stack([-page, place, 0 * place]) for page, place in _numbered(names)))
-        reduced = (rows[:, 1:] for rows in by_name)
+        reduced = sorted_suffixes(names, pool)
+    reduced = Spool(pool, (rows[:, [POSITION, PREFIX]] for rows in reduced))
+    buckets, starts = (Spool(pool, (rows[:, n] for rows in valleys), for_lookups=True) for n in (_BUCKET, POSITION))
 
     def ranked_valleys() -> Iterator[np.ndarray]:
-        for rows, before in with_previous(Spool(pool, reduced)):
+        for rows, before in with_previous(reduced):
             number, equal_names = rows[:, 0], rows[:, 1]
             position = starts.take(number)
             known = starts.take(number + equal_names) - position
             prefix = _common_prefixes(text, position, starts.take(before[:, 0]), known)
-            yield np.column_stack([buckets.take(number), position, prefix, position])
+            yield np.column_stack([buckets.take(number), position, prefix])
 
+    seeds = SpillQueue(pool)
     seeds.push_sorted(_turned(Spool(pool, ranked_valleys())), starts.size)
     return _induce(seeds, links, pool)
 
@@ -87,66 +83,82 @@ def _links(text: Spool) -> Iterator[np.ndarray]:
 
 
 def _valleys(links: Spool, size: int) -> Iterator[np.ndarray]:
-    """The tuples of the valleys in text order, known only as far as their own run. The closing 0 is the last."""
-    runs = (np.column_stack([page, place])[page > 0] for page, place in _numbered(links))
+    """The bucket and position of each valley, in text order. The closing 0 is the last."""
+    runs = (np.column_stack([page, place]).compress(page > 0, axis=0) for page, place in _numbered(links))
     held = np.empty((0, 2), np.int64)
     for block in runs:
         held = np.concatenate([held[-2:], block])
         symbols = held[:, 0] >> _RUN_BITS
-        link, end = held[1:-1][(symbols[1:-1] < symbols[:-2]) & (symbols[1:-1] < symbols[2:])].T
-        yield np.column_stack([link ^ _RUN_MASK, end - (link & _RUN_MASK), link & _RUN_MASK, end])
-    yield np.array([[1 ^ _RUN_MASK, size - 1, 0, size]])
+        link, end = held[1:-1].compress((symbols[1:-1] < symbols[:-2]) & (symbols[1:-1] < symbols[2:]), axis=0).T
+        yield np.column_stack([link ^ _RUN_MASK, end - (link & _RUN_MASK)])
+    yield np.array([[1 ^ _RUN_MASK, size - 1]])
 
 
-def _name_substrings(seeds: SpillQueue, links: Spool, pool: PagePool) -> tuple[Spool, int]:
-    """In text order, the rank of the substring from each valley through the next; and how many of them differ."""
-    by_position, distinct = SpillQueue(pool), 0
-    for rows, before in with_previous(Spool(pool, _induce(seeds, links, pool, valleys_only=True))):
-        length, length_before = (tuples[:, _LIMIT] - tuples[:, POSITION] for tuples in (rows, before))
-        places = distinct + np.cumsum((rows[:, PREFIX] < length) | (length != length_before))
-        by_position.push(np.column_stack([rows[:, POSITION], places]))
-        distinct = int(places[-1])
+def _name_substrings(text: Spool, valleys: Spool, pool: PagePool) -> tuple[Spool, bool]:
+    """In text order, how many substrings from a valley through the next are smaller; and whether all differ.
 
-    def names() -> Iterator[np.ndarray]:
-        yield from (distinct + 1 - rows[:, 1] for rows in by_position.drain())
-        yield np.zeros(1, np.int64)
-
-    return Spool(pool, names()), distinct + 1
+    They are sorted by as many symbols as fit into a key, again and again until each has been read to its end. The end
+    counts as the highest symbol, since a larger one follows every valley.
+    """
+    end_mark = max(int(page.max()) for page in text) + 1
+    bits, count = end_mark.bit_length(), valleys.size
+
+    def substrings() -> Iterator[np.ndarray]:
+        for rows, before in with_previous(valleys):
+            start, end = before[:, POSITION], rows[:, POSITION] + _run_length(rows[:, _BUCKET])
+            yield np.column_stack([0 * start, start, end])[start < rows[:, POSITION]]
+        yield np.array([[0, text.size - 1, text.size]])
+
+    def keyed(blocks: Iterable[np.ndarray], offsets: range) -> Iterator[np.ndarray]:
+        for rows in blocks:
+            key, start, end = rows.T.copy()
+            for place in (start + offset for offset in offsets):
+                key = key << bits | np.where(place < end, text.take(np.minimum(place, end - 1)), end_mark)
+            yield np.column_stack([key, start, end])
+
+    def unfinished(by_key: Iterable[np.ndarray], new_bits: int, read: int) -> Iterator[np.ndarray]:
+        nonlocal are_unique
+        seen = key_start = rank_start = 0
+        for rows, before in with_previous(by_key):
+            place, rank = np.arange(seen, seen := seen + len(rows)), rows[:, 0] >> new_bits
+            key_starts = np.maximum.accumulate(np.where(rows[:, 0] != before[:, 0], place, key_start))
+            rank_starts = np.maximum.accumulate(np.where(rank != before[:, 0] >> new_bits, place, rank_start))
+            key_start, rank_start = key_starts[-1], rank_starts[-1]
+            rank, is_read = rank + key_starts - rank_starts, rows[:, 1] + read > rows[:, 2]
+            are_unique = are_unique and not (is_read & (key_starts < place)).any()
+            named.push(np.column_stack([rows[:, 1], rank]).compress(is_read, axis=0))
+            yield np.column_stack([rank, rows[:, 1], rows[:, 2]]).compress(~is_read, axis=0)
+
+    named, pending, read, are_unique = SpillQueue(pool), Spool(pool, substrings()), 0, True
+    while pending.size:
+        step = (62 - (count.bit_length() if read else 0)) // bits
+        by_key = _sorted(pool, keyed(pending, range(read, read := read + step)))
+        pending = Spool(pool, unfinished(by_key, step * bits, read))
+    return Spool(pool, (rows[:, 1] for rows in named.drain()), for_lookups=True), are_unique
+
+
+def _induce(seeds: SpillQueue, links: Spool, pool: PagePool) -> Iterator[np.ndarray]:
+    """Sweep up from the valleys to get the larger suffixes, and down from those to get the rest."""
+    upward = _sweep(seeds, links, pool, 1)
+    larger = Spool(pool, (rows.compress(rows[:, _BUCKET] & _RUN_MASK <= _RUN_MASK // 2, axis=0) for rows in upward))
+    queue = SpillQueue(pool)
+    queue.push_sorted(_turned(larger, sign=-1), larger.size)
+    yield from _sweep(queue, links, pool, -1)
+    yield np.array([[0, links.size - 1, 0]])
 
 
-def _induce(seeds: SpillQueue, links: Spool, pool: PagePool, valleys_only: bool = False) -> Iterator[np.ndarray]:
-    """Sweep up from the valleys to get the larger suffixes, and down from those to get the rest."""
-    upward = (rows[rows[:, _BUCKET] & _RUN_MASK <= _RUN_MASK // 2] for rows, _ in _sweep(seeds, links, pool, 1))
-    larger, queue = Spool(pool, upward), SpillQueue(pool)
-    queue.push_sorted((rows * [-1, 1, 1, 1] for rows in _turned(larger)), larger.size)
-    del larger
-    carried = 0
-    for rows, stops in _sweep(queue, links, pool, -1):
-        if not valleys_only:
-            yield rows
-            continue
-        kept = np.flatnonzero(stops & (-rows[:, _BUCKET] & _RUN_MASK > _RUN_MASK // 2))
-        # Two valleys share the least of the prefixes of all tuples between them.
-        least = np.minimum.reduceat(np.append(rows[:, PREFIX], _RUN_MASK << _RUN_BITS), np.append(0, kept + 1))
-        least[0] = min(least[0], carried)
-        valleys, carried = rows.take(kept, axis=0), least[-1]
-        valleys[:, PREFIX] = least[:-1]
-        yield valleys
-    if not valleys_only:
-        yield np.array([[0, links.size - 1, 0, 0]])
-
-
-def _turned(tuples: Spool) -> Iterator[np.ndarray]:
+def _turned(tuples: Spool, sign: int = 1) -> Iterator[np.ndarray]:
     """The tuples in reverse, each with the prefix that it shares with its new predecessor."""
     for rows, before in with_previous(reversed(tuples)):
         rows = rows.copy()
+        rows[:, _BUCKET] *= sign
         rows[:, PREFIX] = before[:, PREFIX]
         yield rows
 
 
-def _sweep(queue: SpillQueue, links: Spool, pool: PagePool, sign: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Empty the queue, up or down by ``sign``. Yields tuples, and which follow a run that they do not induce."""
-    limit = most = max(pool.page_bytes // 32, 1)
+def _sweep(queue: SpillQueue, links: Spool, pool: PagePool, sign: int) -> Iterator[np.ndarray]:
+    """Pop all tuples, up or down by ``sign``, and push those that they induce."""
+    limit = most = pool.block_rows
     last_bucket, least_since = -1, {}
     while queue:
         rows = queue.peek(limit)
@@ -157,7 +169,7 @@ def _sweep(queue: SpillQueue, links: Spool, pool: PagePool, sign: int) -> Iterat
         horizon = np.where(induces, first_induced + (1 if sign > 0 else 1 - _RUN_MASK), rows[-1, _BUCKET]).min()
         final = int(rows[:, _BUCKET].searchsorted(horizon + 1))
         queue.drop(final)
-        limit = min(most, final + final // 4 + 16 if final < len(rows) else 2 * limit)
+        limit = min(most, 5 * limit * final // (4 * len(rows)) + 16 if final < len(rows) else 2 * limit)
         rows, link, induces = rows[:final], link[:final], induces[:final]
 
         # The first tuple of a bucket shares with the one before what their buckets have in common.
@@ -168,7 +180,7 @@ def _sweep(queue: SpillQueue, links: Spool, pool: PagePool, sign: int) -> Iterat
         last_bucket = buckets[-1]
 
         least_since = _push_runs(queue, rows, np.flatnonzero(induces), link, sign, least_since, most)
-        yield rows, ~induces & (link > 0)
+        yield rows
 
 
 def _push_runs(

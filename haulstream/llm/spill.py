@@ -13,6 +13,7 @@ import numpy as np
 from haulstream.llm.storage import open_store
 
 _CODEC = "lz4"
+_LOOKUP_BLOCKS = 64
 _MERGE_FACTOR = 4
 
 
@@ -25,18 +26,18 @@ class PagePool:
     def __init__(self, folder: str, memory_bytes: int):
         self._store, parent = open_store(folder)
         self._folder = f"{parent}/pages-{uuid.uuid4().hex}"
-        self._room, self.page_bytes = memory_bytes, max(memory_bytes // 48, 256)
+        self._room, self.block_rows = memory_bytes, max(memory_bytes // 3072, 8)
         self._cached: OrderedDict[int, np.ndarray] = OrderedDict()
         self._written: dict[int, tuple[np.dtype, tuple[int, ...]]] = {}
         self._numbers = count()
-        self.pages_written = 0
+        self.bytes_written = 0
 
     def __enter__(self) -> PagePool:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._written.clear()
-        if self.pages_written:
+        if self.bytes_written:
             self._store.delete_dir(self._folder)
 
     def add(self, page: np.ndarray) -> int:
@@ -66,23 +67,28 @@ class PagePool:
             oldest, evicted = self._cached.popitem(last=False)
             self._room += evicted.nbytes
             if oldest not in self._written:
-                if not self.pages_written:
+                if not self.bytes_written:
                     self._store.create_dir(self._folder)
                 with self._store.open_output_stream(f"{self._folder}/{oldest}", _CODEC) as file:
                     file.write(evicted.tobytes())
                 self._written[oldest] = evicted.dtype, evicted.shape
-                self.pages_written += 1
+                self.bytes_written += evicted.nbytes
         self._cached[number] = page
 
 
 class Spool:
-    """An array that is written once, from blocks of any size, and kept as pages of equal length."""
+    """An array that is written once, from blocks of any size, and kept as pages of equal length.
 
-    def __init__(self, pool: PagePool, blocks: Iterable[np.ndarray]):
-        self._pool, self._numbers, self.size, self._page_rows = pool, [], 0, 1
+    One that is meant ``for_lookups`` has fewer and larger pages.
+    """
+
+    def __init__(self, pool: PagePool, blocks: Iterable[np.ndarray], for_lookups: bool = False):
+        self._pool, self._numbers, self.size = pool, [], 0
+        self._block_rows = self._page_rows = 1
         held: list[np.ndarray] = []
         for block in filter(len, blocks):
-            self._page_rows = max(pool.page_bytes // max(block[0].nbytes, 8), 1)
+            self._block_rows = max(pool.block_rows * 3 // max(block[0].size, 3), 1)
+            self._page_rows = self._block_rows * (_LOOKUP_BLOCKS if for_lookups else 1)
             held.append(block)
             self.size += len(block)
             if full := self.size // self._page_rows - len(self._numbers):
@@ -97,12 +103,12 @@ class Spool:
             self._pool.release(number)
 
     def __iter__(self) -> Iterator[np.ndarray]:
-        for number in self._numbers:
-            yield self._pool.get(number)
+        for page in map(self._pool.get, self._numbers):
+            yield from np.split(page, range(self._block_rows, len(page), self._block_rows))
 
     def __reversed__(self) -> Iterator[np.ndarray]:
-        for number in reversed(self._numbers):
-            yield self._pool.get(number)[::-1]
+        for page in map(self._pool.get, reversed(self._numbers)):
+            yield page[::-1]
 
     def take(self, indices: np.ndarray) -> np.ndarray:
         """The elements of a flat spool at ``indices``. Each page is fetched once."""
@@ -161,11 +167,11 @@ class SpillQueue:
             self._runs.append(_Run(merged, merged.size))
 
     def push(self, rows: np.ndarray) -> None:
-        """Add rows whose keys all differ, in any order."""
+        """Add rows in any order; those of them with equal keys leave in any order too."""
         self.push_sorted(Spool(self._pool, [rows.take(np.argsort(rows[:, 0]), axis=0)]), len(rows))
 
     def peek(self, limit: int) -> np.ndarray:
-        """Some of the first rows: at least one, and at most ``limit``."""
+        """Some of the first rows: at least one, and at most ``limit`` of each run."""
         # Beyond the last row in view of a run that goes on, the order is not known yet.
         open_ends = (
             (int(run.rows[seen - 1, 0]), age)
@@ -177,7 +183,7 @@ class SpillQueue:
             key, age = horizon
             heads = [head[: head[:, 0].searchsorted(key + (n <= age))] for n, head in enumerate(heads)]
         rows = np.concatenate(heads)
-        order = np.argsort(rows[:, 0], kind="stable")[:limit]
+        order = np.argsort(rows[:, 0], kind="stable")
         self._sources = np.arange(len(heads)).repeat(list(map(len, heads)))[order]
         return rows.take(order, axis=0)
 
@@ -191,6 +197,6 @@ class SpillQueue:
     def drain(self) -> Iterator[np.ndarray]:
         """Remove all rows in order, block by block."""
         while self:
-            rows = self.peek(max(self._pool.page_bytes // self._runs[0].rows[0].nbytes, 1))
+            rows = self.peek(self._pool.block_rows)
             self.drop(len(rows))
             yield rows

@@ -174,7 +174,7 @@ def shard_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, pool: PageP
         yield np.zeros(1, np.int32)
 
     repeated = SpillQueue(pool)
-    for rows, before in with_previous(sorted_suffixes(Spool(pool, symbols()), pool)):
+    for rows, before in with_previous(sorted_suffixes(Spool(pool, symbols(), for_lookups=True), pool)):
         matching = rows[:, PREFIX] >= min_bytes
         opening = matching & (before[:, PREFIX] < min_bytes)
         positions = np.sort(np.append(rows[matching, POSITION], before[opening, POSITION]))

@@ -47,7 +47,7 @@ def test_removal_matches_brute_force_also_when_routes_outgrow_their_shards(spark
     assert keeps_callers_columns(found)
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=150, database=None)
 @given(
     runs=st.lists(st.tuples(st.integers(1, 4), st.sampled_from([1, 1, 1, 2, 3, 70])), max_size=30),
     copies=st.integers(1, 4),
@@ -74,7 +74,7 @@ def test_a_shard_far_larger_than_memory_is_sorted_through_files(tmp_path):
             previous, count = heads[-1], count + len(rows)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert count == size + 1 and pool.pages_written * pool.page_bytes > 10 * memory
+    assert count == size + 1 and pool.bytes_written > 10 * memory
     assert peak < 4 * memory
     assert not list(tmp_path.iterdir())
 
@@ -88,4 +88,4 @@ def test_the_queue_keeps_equal_keys_in_order_of_arrival(tmp_path):
             pushed += rows
             queue.push_sorted([np.array(rows)], len(rows))
         assert np.concatenate(list(queue.drain())).tolist() == sorted(pushed)
-        assert pool.pages_written
+        assert pool.bytes_written
