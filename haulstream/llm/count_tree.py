@@ -2,11 +2,14 @@
 
 A set's tokens are hashed into groups, and its point is the number of tokens in each group. Two sets overlap in at
 most the sum of their coordinate minima. The same sum over the upper corners of two boxes bounds all pairs in them.
+
+The bound is useless once groups hold many tokens each, so larger sets have two, four or more times as many groups.
+Adding up the halves of such a vector gives the vector for half as many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations_with_replacement, product
 
@@ -15,6 +18,10 @@ import numpy as np
 _LEAF_POINTS = 16
 _FAN_OUT = 4
 
+# The dimensions of the tree, and the length of the shortest vector.
+_GROUPS = 64
+_TOKENS_PER_GROUP = 4
+
 
 class _Box:
     """A node of the tree, bulk-loaded by cutting along the widest side; the size of a set counts as one more side."""
@@ -30,20 +37,34 @@ class _Box:
             self.children = [_Box(part, points, sizes) for part in parts]
 
 
+def count_vector(hashes: np.ndarray) -> np.ndarray:
+    """How many of a set's token hashes fall into each group."""
+    groups = _GROUPS << (len(hashes) // (_GROUPS * _TOKENS_PER_GROUP)).bit_length()
+    return np.bincount((hashes & np.uint64(groups - 1)).view(np.int64), minlength=groups).astype(np.int32)
+
+
 def is_enough(overlap, summed_sizes, threshold: Fraction):
     """Whether an overlap gives two sets a Jaccard similarity of at least ``threshold``, in exact integers."""
     return overlap * threshold.denominator >= threshold.numerator * (summed_sizes - overlap)
 
 
 def surviving_pairs(
-    points: np.ndarray, labels: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of row pairs that the bound lets pass, each pair once.
+    vectors: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """The pairs of vectors that the bound lets pass, each once.
 
     Pairs with equal ``labels`` are of no interest and are skipped, whole boxes at a time. The caller may merge
-    labels in place between batches.
+    labels in place as it goes.
     """
+    points = np.array([_folded(vector, _GROUPS) for vector in vectors])
     sizes = points.sum(axis=1, dtype=np.int64)
+
+    def passes_unfolded(a: int, b: int) -> bool:
+        if (groups := min(len(vectors[a]), len(vectors[b]))) == _GROUPS:
+            return True
+        bound = np.minimum(_folded(vectors[a], groups), _folded(vectors[b], groups)).sum()
+        return is_enough(bound, sizes[a] + sizes[b], threshold)
+
     root = _Box(np.arange(len(points)), points, sizes)
     pending = [(root, root)]
     while pending:
@@ -63,4 +84,9 @@ def surviving_pairs(
             passing = is_enough(bounds, sizes[left, None] + sizes[right], threshold)
             passing &= labels[left, None] != labels[right]
             rows, columns = np.nonzero(np.triu(passing) if one is other else passing)
-            yield left[rows], right[columns]
+            pairs = zip(left[rows].tolist(), right[columns].tolist())
+            yield from ((a, b) for a, b in pairs if labels[a] != labels[b] and passes_unfolded(a, b))
+
+
+def _folded(vector: np.ndarray, groups: int) -> np.ndarray:
+    return vector if len(vector) == groups else vector.reshape(-1, groups).sum(axis=0, dtype=vector.dtype)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from haulstream.llm.count_tree import is_enough, surviving_pairs
+from haulstream.llm.count_tree import count_vector, is_enough, surviving_pairs
 from haulstream.llm.joins import spread_join
 from haulstream.llm.rows import KEY, keyed, per_text, row_text, use_small_batches
 from haulstream.llm.storage import stage, total
@@ -41,8 +41,6 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    # Coordinates of a count vector.
-    groups: int = 128
     # The sketch of shingle frequencies has two to the power of this many counters.
     sketch_bits: int = 20
     # What a cell holds on average, at most; it has twice as much when two slices meet.
@@ -186,8 +184,8 @@ class _Search:
 
         def with_partner(cell: pa.Table) -> pa.Table:
             found = np.zeros(len(cell), bool)
-            for left, right in surviving_pairs(_points(cell), cell["label"].to_numpy(), join.ratio):
-                found[left] = found[right] = True
+            for a, b in surviving_pairs(_points(cell), cell["label"].to_numpy(), join.ratio):
+                found[a] = found[b] = True
             return cell.filter(found)
 
         def verified(cell: pa.Table) -> pa.Table:
@@ -212,15 +210,14 @@ class _Search:
             # Any fixed order of all shingles is right. Rare ones first, and of those long ones, makes blocks small.
             rank = levels.value[_counters(hashes, join)] << _LENGTH_BITS | (~hashes & _LENGTH_MASK).astype(np.uint16)
             prefix = np.argsort(rank, kind="stable")[: len(hashes) - math.ceil(threshold * len(hashes)) + 1]
-            group = (hashes >> np.uint64(_LENGTH_BITS)).astype(np.uint32) % np.uint32(join.groups)
             return {
                 "n_shingles": len(hashes),
                 "digest": xxh3_128_digest(hashes.tobytes()),
-                "point": np.bincount(group, minlength=join.groups).astype(np.int32),
+                "point": _packed(count_vector(hashes >> np.uint64(_LENGTH_BITS))),
                 "prefix": hashes[prefix].view(np.int64),
             }
 
-        result = per_text(profile, "n_shingles long, digest binary, point array<int>, prefix array<long>", row_text())
+        result = per_text(profile, "n_shingles long, digest binary, point binary, prefix array<long>", row_text())
         return self.rows.select(*KEY, "row.doc_id", result.alias("profile")).select(*KEY, "doc_id", "profile.*")
 
     def _frequency_levels(self) -> np.ndarray:
@@ -269,23 +266,26 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
-def _points(cell: pa.Table) -> np.ndarray:
-    return cell["point"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+def _packed(counts: np.ndarray) -> bytes:
+    """The counts in the narrowest type that holds them, after the letter of that type."""
+    narrowest = np.min_scalar_type(counts.max())
+    return narrowest.char.encode() + counts.astype(narrowest).tobytes()
+
+
+def _points(cell: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(data, chr(data[0]), offset=1).astype(np.int32) for data in cell["point"].to_pylist()]
 
 
 def _verified(cell: pa.Table, join: JaccardJoin, spanning: bool) -> pa.Table:
     sets = [join.shingles(data.as_py()) for data in cell["data"]]
     nodes, labels, threshold = cell["node"].to_pylist(), cell["label"].to_numpy().copy(), join.ratio
     links = []
-    for left, right in surviving_pairs(_points(cell), labels, threshold):
-        for a, b in zip(left.tolist(), right.tolist()):
-            if labels[a] == labels[b]:
-                continue
-            overlap, sizes = len(np.intersect1d(sets[a], sets[b], assume_unique=True)), len(sets[a]) + len(sets[b])
-            if is_enough(overlap, sizes, threshold):
-                source, target = sorted((nodes[a], nodes[b]))
-                links.append({"source": source, "target": target, "similarity": overlap / (sizes - overlap)})
-                if spanning:
-                    labels[labels == labels[b]] = labels[a]
+    for a, b in surviving_pairs(_points(cell), labels, threshold):
+        overlap, sizes = len(np.intersect1d(sets[a], sets[b], assume_unique=True)), len(sets[a]) + len(sets[b])
+        if is_enough(overlap, sizes, threshold):
+            source, target = sorted((nodes[a], nodes[b]))
+            links.append({"source": source, "target": target, "similarity": overlap / (sizes - overlap)})
+            if spanning:
+                labels[labels == labels[b]] = labels[a]
     schema = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
     return pa.Table.from_pylist(links, schema)

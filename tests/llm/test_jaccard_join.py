@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from haulstream.llm.count_tree import surviving_pairs
+from haulstream.llm.count_tree import count_vector, surviving_pairs
 from haulstream.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups, similar_sets
 from tests.llm.corpora import edited, keeps_callers_columns, odd_rows, prose, table
 
@@ -80,9 +80,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_tree_returns_exactly_the_pairs_within_the_bound():
     chance = np.random.default_rng(0)
-    points = chance.poisson(chance.integers(1, 9, (40, 1)), (40, 16)).repeat(8, axis=0) + chance.poisson(0.2, (320, 16))
+    points = chance.poisson(chance.integers(1, 9, (40, 1)), (40, 64)).repeat(8, axis=0) + chance.poisson(0.2, (320, 64))
     labels = np.arange(320) // 2
-    found = [sorted(pair) for batch in surviving_pairs(points, labels, Fraction(9, 10)) for pair in zip(*batch)]
+    found = [sorted(pair) for pair in surviving_pairs(points, labels, Fraction(9, 10))]
     expected = [
         [a, b]
         for a, b in combinations(range(320), 2)
@@ -90,3 +90,10 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
         and 10 * np.minimum(points[a], points[b]).sum() >= 9 * np.maximum(points[a], points[b]).sum()
     ]
     assert sorted(found) == expected and expected
+
+
+def test_large_sets_survive_only_if_they_are_alike_even_with_vectors_of_different_length():
+    tokens = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    vectors = [count_vector(tokens[start:end]) for start, end in [(0, 32_000), (0, 33_000), (50_000, 82_000)]]
+    assert len(vectors[0]) < len(vectors[1])
+    assert list(surviving_pairs(vectors, np.arange(3), Fraction(4, 5))) == [(0, 1)]
