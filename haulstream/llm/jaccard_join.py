@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from haulstream.llm.count_tree import count_vector, is_enough, surviving_pairs
-from haulstream.llm.joins import spread_join
+from haulstream.llm.joins import broadcast_if_small, spread_join
 from haulstream.llm.rows import KEY, keyed, per_text, row_text, use_small_batches
 from haulstream.llm.storage import stage, total
 from haulstream.operators.graph import connected_components
@@ -195,9 +195,10 @@ class _Search:
         members = cells.distinct().join(points, "node")
         survivors = stage(members.groupBy("cell").applyInArrow(with_partner, members.schema))
         schema = "source long, target long, similarity double"
-        if survivors.isEmpty():
+        if not (n_survivors := survivors.count()):
             return cells.sparkSession.createDataFrame([], schema)
-        texts = self.rows.select(*KEY, row_text().cast("binary").alias("data")).dropDuplicates(KEY)
+        wanted = self.rows.join(broadcast_if_small(survivors.select(*KEY), n_survivors), KEY, "left_semi")
+        texts = wanted.select(*KEY, row_text().cast("binary").alias("data")).dropDuplicates(KEY)
         return stage(survivors.hint("merge").join(texts, KEY).groupBy("cell").applyInArrow(verified, schema))
 
     def _profiles(self) -> DataFrame:
