@@ -46,7 +46,7 @@ def deliver_in_two_parts(files, inbox, flow):
         for part in (files[::2], files[1::2]):
             for file in part:
                 (inbox / f"file_id={file['file_id']} [copy].csv").write_bytes(file["csv_text"].encode())
-            assert restart_until_done(flow) == 4
+            assert restart_until_done(flow) == 5
         assert restart_until_done(flow) == 0
 
 
