@@ -27,7 +27,7 @@ from haulstream.llm.joins import spread_join
 from haulstream.llm.rows import KEY, keyed, per_text, row_text, unpack, use_small_batches
 from haulstream.llm.spans import let
 from haulstream.llm.spill import PagePool, SpillQueue, Spool
-from haulstream.llm.storage import stage, total
+from haulstream.llm.storage import qualified, stage, total
 from haulstream.staging import shared_folder
 
 # Texts are cut every so many windows, which bounds a piece.
@@ -147,7 +147,7 @@ def _pieces(texts: DataFrame, anchor_width: int, width: int, follow_documents: b
 
 def _sort_shards(pieces: DataFrame, size: int, dedup: SuffixDedup) -> DataFrame:
     spark = pieces.sparkSession
-    folder = shared_folder(spark)
+    folder = qualified(spark, shared_folder(spark))
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with PagePool(folder, dedup.memory_bytes) as pool:

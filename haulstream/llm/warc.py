@@ -18,9 +18,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session, and let Spark push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    # Spark looks for Python sources in the thread's active session, which need not be this one.
-    for session in {spark, SparkSession.active()}:
-        session.dataSource.register(WarcSource)
+    spark.dataSource.register(WarcSource)
+    # Spark looks for Python sources in the thread's active session, whichever session a DataFrame belongs to.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
