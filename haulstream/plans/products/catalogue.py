@@ -16,7 +16,7 @@ from haulstream.sources.datasets import read_table
 from haulstream.sources.polling import day_column
 from haulstream.sources.tables import AppendTable, KeyedTable
 from haulstream.sources.workspace import Workspace
-from haulstream.staging import materialize
+from haulstream.staging import materialize, new_path
 
 
 def append_requested_products(catalogue: AppendTable, requests: DataFrame) -> None:
@@ -54,11 +54,13 @@ def daily_states(products: DataFrame, updates: DataFrame) -> DataFrame:
 def daily_snapshots(products: DataFrame, updates: DataFrame) -> list[DataFrame]:
     """The table before the updates, and then at the end of each day with commits.
 
-    The join is done once for all, and stored in the order of ``last_updated``, so a poll skips what is older.
+    The join is done once for all, and stored by day, so a poll skips the files that are older than its mark.
     """
     changed_on = day_column("last_updated")
     dated = daily_states(products, updates).withColumn(changed_on, F.col("last_updated").cast("date"))
-    states = materialize(dated.orderBy(changed_on))
+    path = new_path(products.sparkSession, "daily-states")
+    dated.write.partitionBy("since").parquet(path)
+    states = products.sparkSession.read.schema(dated.schema).parquet(path)
 
     def at_end_of(day: date) -> DataFrame:
         begun, ended = F.col("since") <= day, F.col("until") <= day
