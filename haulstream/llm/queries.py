@@ -75,7 +75,7 @@ def run_warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what the archives hold."""
     path = new_path(spark, "archives")
     warc.archive_pages(read_table(spark, data_dir, "pages"), path)
-    listing = warc.archived_pages(spark, path)
+    listing = warc.archived_pages(spark, path, with_payloads=False)
     return listing.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 

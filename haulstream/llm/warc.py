@@ -71,12 +71,12 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, **opt
     records.write.format("warc").options(**options).mode("append").save(qualified(pages.sparkSession, path))
 
 
-def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+def archived_pages(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
     """One row per record that :func:`archive_pages` wrote, with the payload of a revisit taken from its response.
 
     The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's page id), ``payload``, and
-    its ``payload_bytes`` and ``payload_digest``, both computed from the stored bytes. Responses are not shuffled,
-    except for the columns that the caller selects for revisits.
+    its ``payload_bytes`` and ``payload_digest``, both computed from the stored bytes. Leaving the payloads out saves
+    shuffling them.
     """
 
     def records(kind: str, columns: str) -> DataFrame:
@@ -86,9 +86,10 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": payload_digest(F.col("payload"))}
     responses = records("response", "warc_record_id string, payload binary").withColumns(measures)
+    responses = responses if with_payloads else responses.drop("payload")
     revisits = stage(records("revisit", "warc_refers_to string").withColumnRenamed("warc_refers_to", "warc_record_id"))
     revisited = revisits.groupBy("warc_record_id").agg(F.count("*").alias("load"))
-    originals = responses.select("warc_record_id", F.col("page_id").alias("refers_to"), "payload", *measures)
+    originals = responses.drop("url", "record_type").withColumnRenamed("page_id", "refers_to")
     originals = stage(originals.join(stage(revisited), "warc_record_id").dropDuplicates(["warc_record_id"]))
     resolved = spread_join(revisits, originals, ["warc_record_id"], ["page_id"], "left")
     return resolved.unionByName(responses, allowMissingColumns=True).drop("warc_record_id")
