@@ -17,10 +17,14 @@ _BROADCAST_ROWS = 1_000_000
 _SMALLEST_SHARE = 32
 
 
+def is_small(table: DataFrame, n_rows: int) -> bool:
+    """Whether a table of so many rows, or entries in its arrays, may be broadcast."""
+    return n_rows <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a table for broadcast if it has few rows, or entries in its arrays. Otherwise it is shuffled."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(table) if n_rows <= limit else table.hint("merge")
+    """Mark a table for broadcast if it :func:`is_small`, and otherwise for a shuffle."""
+    return F.broadcast(table) if is_small(table, n_rows) else table.hint("merge")
 
 
 def spread_join(

@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are known by their form. They are also the seeds from
 which other identifiers are learnt: the words around seeds become patterns ("reach me at _"), patterns and the values
-they surround make a graph, and confidence flows through it in rounds. A value that a trusted pattern surrounds
-anywhere is personal data everywhere, and vouches for its other patterns in the next round.
+they surround make a graph, and confidence flows through it step by step. A value that a trusted pattern surrounds
+anywhere is personal data everywhere, and vouches for its other patterns in the next step.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulstream.llm.joins import broadcast_if_small
+from haulstream.llm.joins import broadcast_if_small, is_small
 from haulstream.llm.rows import KEY, keyed, row_text, unpack
 from haulstream.llm.spans import Rule, labelled, let, masked, matches
 from haulstream.llm.storage import stage, total
@@ -76,7 +76,7 @@ class Bootstrap:
     # The share of its words' occurrences in the corpus that have a value beside them. This rules out "the _".
     min_specificity: float = 0.05
     # How many steps a value may be away from the seeds; meaning drifts with every step.
-    rounds: int = 3
+    steps: int = 3
 
 
 def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -164,8 +164,9 @@ def _pattern_graph(rows: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
     placed = words.select("words", F.posexplode("words").alias("place", "word"))
     pair = F.when(F.col("place") > 0, F.xxhash64(F.get("words", F.col("place") - 1), "word"))
     phrases = placed.select(F.explode(F.array(F.xxhash64("word"), pair)).alias("phrase"))
-    wanted = stage(frequent.select("phrase").distinct())
-    occurrences = lookup_join(phrases, wanted, ["phrase"]).groupBy("phrase").count()
+    if is_small(frequent, frequent.count()):
+        phrases = phrases.join(F.broadcast(frequent.select("phrase")), "phrase", "left_semi")
+    occurrences = phrases.groupBy("phrase").count()
     is_specific = F.col("mentions") >= bootstrap.min_specificity * F.col("count")
     specific = frequent.join(occurrences, "phrase").where(is_specific)
     graph = lookup_join(edges, stage(specific.select("pattern")), ["pattern"])
@@ -176,7 +177,7 @@ def _discover(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """``instance`` and ``confidence`` of the values that are no seeds but stand in a trusted pattern."""
     unknown = graph.where(F.col("seed").isNull())
     scored, reached = graph.withColumn("confidence", F.lit(0.0)), 0
-    for _ in range(max(bootstrap.rounds, 1)):
+    for _ in range(max(bootstrap.steps, 1)):
         belief = F.coalesce("seed", "confidence", F.lit(0.0))
         patterns = scored.groupBy("pattern").agg(
             F.round(F.sum(belief) / (F.count("*") + 1), 9).alias("score"), F.count_if(belief > 0).alias("support")

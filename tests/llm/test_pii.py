@@ -56,8 +56,8 @@ def redacted(spark):
     # "the" stands before many seeds too, but before far more ordinary words.
     texts += [f"{prose(n, 1500)} the box{n}@example.org" for n in range(10)]
     cases = {
-        "first round": "Reach me at KX-40417 today",
-        "second round": "My alias is zed99x",
+        "first step": "Reach me at KX-40417 today",
+        "second step": "My alias is zed99x",
         "elsewhere": "😀 Ask KX-40417, or a@b.example.",
         "near miss": "Reach me at 4111111111111112 today",
         "common word": "the 2024-01-15",
@@ -70,8 +70,8 @@ def redacted(spark):
 
 
 def test_patterns_of_seeds_discover_identifiers_which_discover_further_patterns(redacted):
-    assert redacted["first round"] == "Reach me at [IDENTIFIER] today"
-    assert redacted["second round"] == "My alias is [IDENTIFIER]"
+    assert redacted["first step"] == "Reach me at [IDENTIFIER] today"
+    assert redacted["second step"] == "My alias is [IDENTIFIER]"
     assert redacted["elsewhere"] == "😀 Ask [IDENTIFIER], or [EMAIL]."
 
 
