@@ -22,6 +22,7 @@ _BUCKET, POSITION, PREFIX = range(3)
 # A bucket is the symbol, above the run length for larger suffixes or its complement for smaller ones.
 _RUN_BITS = 30
 _RUN_MASK = (1 << _RUN_BITS) - 1
+_KEY_BITS = 62
 
 
 def sorted_suffixes(text: Spool, pool: PagePool) -> Iterator[np.ndarray]:
@@ -37,6 +38,7 @@ def sorted_suffixes(text: Spool, pool: PagePool) -> Iterator[np.ndarray]:
     buckets, starts = (Spool(pool, (rows[:, n] for rows in valleys), for_lookups=True) for n in (_BUCKET, POSITION))
 
     def ranked_valleys() -> Iterator[np.ndarray]:
+        """Neighbours share the substrings whose names are equal, and then a part of the next."""
         for rows, before in with_previous(reduced):
             number, equal_names = rows[:, 0], rows[:, 1]
             position = starts.take(number)
@@ -60,7 +62,8 @@ def with_previous(blocks: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np
 def _numbered(spool: Spool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     start = 0
     for page in spool:
-        yield page, np.arange(start, start := start + len(page))
+        yield page, np.arange(start, start + len(page))
+        start += len(page)
 
 
 def _sorted(pool: PagePool, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -101,42 +104,54 @@ def _name_substrings(text: Spool, valleys: Spool, pool: PagePool) -> tuple[Spool
     counts as the highest symbol, since a larger one follows every valley.
     """
     end_mark = max(int(page.max()) for page in text) + 1
-    bits, count = end_mark.bit_length(), valleys.size
-
-    def substrings() -> Iterator[np.ndarray]:
-        for rows, before in with_previous(valleys):
-            start, end = before[:, POSITION], rows[:, POSITION] + _run_length(rows[:, _BUCKET])
-            yield np.column_stack([0 * start, start, end])[start < rows[:, POSITION]]
-        yield np.array([[0, text.size - 1, text.size]])
-
-    def keyed(blocks: Iterable[np.ndarray], offsets: range) -> Iterator[np.ndarray]:
-        for rows in blocks:
-            key, start, end = rows.T.copy()
-            for place in (start + offset for offset in offsets):
-                key = key << bits | np.where(place < end, text.take(np.minimum(place, end - 1)), end_mark)
-            yield np.column_stack([key, start, end])
-
-    def unfinished(by_key: Iterable[np.ndarray], new_bits: int, read: int) -> Iterator[np.ndarray]:
+    symbol_bits, rank_bits = end_mark.bit_length(), 0
+    named, pending, read, are_unique = SpillQueue(pool), Spool(pool, _substrings(valleys, text.size)), 0, True
+
+    def unfinished(ranked: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """Hand on the substrings that go on beyond what has been read. The rank of the others is their name."""
         nonlocal are_unique
-        seen = key_start = rank_start = 0
-        for rows, before in with_previous(by_key):
-            place, rank = np.arange(seen, seen := seen + len(rows)), rows[:, 0] >> new_bits
-            key_starts = np.maximum.accumulate(np.where(rows[:, 0] != before[:, 0], place, key_start))
-            rank_starts = np.maximum.accumulate(np.where(rank != before[:, 0] >> new_bits, place, rank_start))
-            key_start, rank_start = key_starts[-1], rank_starts[-1]
-            rank, is_read = rank + key_starts - rank_starts, rows[:, 1] + read > rows[:, 2]
-            are_unique = are_unique and not (is_read & (key_starts < place)).any()
-            named.push(np.column_stack([rows[:, 1], rank]).compress(is_read, axis=0))
-            yield np.column_stack([rank, rows[:, 1], rows[:, 2]]).compress(~is_read, axis=0)
-
-    named, pending, read, are_unique = SpillQueue(pool), Spool(pool, substrings()), 0, True
+        for rows, is_tied in ranked:
+            rank, start, end = rows.T
+            is_read = start + read > end
+            are_unique = are_unique and not (is_read & is_tied).any()
+            named.push(np.column_stack([start, rank]).compress(is_read, axis=0))
+            yield rows.compress(~is_read, axis=0)
+
     while pending.size:
-        step = (62 - (count.bit_length() if read else 0)) // bits
-        by_key = _sorted(pool, keyed(pending, range(read, read := read + step)))
-        pending = Spool(pool, unfinished(by_key, step * bits, read))
+        step = (_KEY_BITS - rank_bits) // symbol_bits
+        by_key = _sorted(pool, (_extended(rows, text, range(read, read + step), end_mark) for rows in pending))
+        read, rank_bits = read + step, valleys.size.bit_length()
+        pending = Spool(pool, unfinished(_ranked(by_key, step * symbol_bits)))
     return Spool(pool, (rows[:, 1] for rows in named.drain()), for_lookups=True), are_unique
 
 
+def _substrings(valleys: Spool, size: int) -> Iterator[np.ndarray]:
+    """Rows of a rank, which is 0 so far, a start and an end. A substring includes the whole run of the next valley."""
+    for rows, before in with_previous(valleys):
+        start, end = before[:, POSITION], rows[:, POSITION] + _run_length(rows[:, _BUCKET])
+        yield np.column_stack([np.zeros_like(start), start, end]).compress(start < rows[:, POSITION], axis=0)
+    yield np.array([[0, size - 1, size]])
+
+
+def _extended(substrings: np.ndarray, text: Spool, offsets: range, end_mark: int) -> np.ndarray:
+    """Turn each rank into a key, by appending the substring's symbols at ``offsets``."""
+    key, start, end = substrings.T.copy()
+    for place in (start + offset for offset in offsets):
+        key = key << end_mark.bit_length() | np.where(place < end, text.take(np.minimum(place, end - 1)), end_mark)
+    return np.column_stack([key, start, end])
+
+
+def _ranked(by_key: Iterable[np.ndarray], new_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Turn sorted keys back into ranks: the old rank plus the smaller keys that had it. Also marks repeated keys."""
+    seen = key_start = rank_start = 0
+    for rows, before in with_previous(by_key):
+        place, rank = np.arange(seen, seen + len(rows)), rows[:, 0] >> new_bits
+        key_starts = np.maximum.accumulate(np.where(rows[:, 0] != before[:, 0], place, key_start))
+        rank_starts = np.maximum.accumulate(np.where(rank != before[:, 0] >> new_bits, place, rank_start))
+        seen, key_start, rank_start = seen + len(rows), key_starts[-1], rank_starts[-1]
+        yield np.column_stack([rank + key_starts - rank_starts, rows[:, 1], rows[:, 2]]), key_starts < place
+
+
 def _induce(seeds: SpillQueue, links: Spool, pool: PagePool) -> Iterator[np.ndarray]:
     """Sweep up from the valleys to get the larger suffixes, and down from those to get the rest."""
     upward = _sweep(seeds, links, pool, 1)
@@ -192,7 +207,7 @@ def _push_runs(
     ``least_since`` carries that minimum from batch to batch, for the buckets where it has not yet dropped to 0.
     """
     prefixes = rows[:, PREFIX].copy()
-    least_after = np.append(np.minimum.accumulate(prefixes[::-1])[::-1], _RUN_MASK << _RUN_BITS)
+    least_after = np.append(np.minimum.accumulate(prefixes[::-1])[::-1], 1 << _KEY_BITS)
     floor = int(least_after[0])
     updated = {bucket: min(least, floor) for bucket, least in least_since.items()} if floor else {}
     done = 0
@@ -233,7 +248,7 @@ def _run_length(buckets: np.ndarray) -> np.ndarray:
 def _stable_order(symbols: np.ndarray, runs: np.ndarray, longest: int) -> np.ndarray:
     """The order by symbol, run and place. One plain sort does it if the three fit into a word."""
     place_bits, run_bits = len(runs).bit_length(), longest.bit_length()
-    if int(np.abs(symbols).max()).bit_length() + run_bits + place_bits > 62:
+    if int(np.abs(symbols).max()).bit_length() + run_bits + place_bits > _KEY_BITS:
         return np.lexsort((runs, symbols))
     return np.sort((symbols << run_bits | runs) << place_bits | np.arange(len(runs))) & (1 << place_bits) - 1
 
