@@ -1,3 +1,3 @@
 """Ingestion and analytics for truck trips, shop orders and product changes, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
