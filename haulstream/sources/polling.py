@@ -22,6 +22,9 @@ PollSource = DataFrame | Sequence[DataFrame]
 
 _EPOCH, _TICK = datetime(1970, 1, 1), timedelta(microseconds=1)
 
+# An extract of up to this many rows is delivered by one task, which then needs no shuffle to order them.
+_ONE_TASK_ROWS = 20_000
+
 
 def day_column(time_column: str) -> str:
     """The name under which a table may repeat the date of a time column. Spark skips files by dates, not by times."""
@@ -106,6 +109,7 @@ class Poller:
                 note |= seen.get
         saved = self._extracts.last_note()
         rows = table.sparkSession.read.schema(unread.schema).parquet(self._extracts.path(number))
+        rows = rows.coalesce(1) if saved["rows"] <= _ONE_TASK_ROWS else rows
         newest = None if saved["newest"] is None else _EPOCH + saved["newest"] * _TICK
         poll = Poll(number, f"poll-{number}", rows, saved["rows"], mark, advance_mark(mark, newest))
         if poll.row_count or not number:
