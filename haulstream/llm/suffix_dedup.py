@@ -156,7 +156,10 @@ def _sort_shards(pieces: DataFrame, size: int, dedup: SuffixDedup) -> DataFrame:
     # Small inputs are spread over all cores too.
     shards = max(math.ceil(size / dedup.shard_bytes), min(spark.sparkContext.defaultParallelism, size // 100_000), 1)
     dealt = pieces.select(*KEY, "data", F.pmod(F.hash("route"), F.lit(shards)).alias("shard"))
-    return dealt.groupBy("shard").applyInArrow(repeats, f"id long, variant long, spans {_SPANS}")
+    # Shards are few and heavy, so they go to the tasks in turn; by hash, some tasks would get several.
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    in_turn = dealt.repartitionById(tasks, "shard")
+    return in_turn.groupBy("shard").applyInArrow(repeats, f"id long, variant long, spans {_SPANS}")
 
 
 def shard_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, pool: PagePool) -> Iterator[pa.RecordBatch]:
