@@ -126,6 +126,7 @@ def test_reading_one_key_of_a_large_table_opens_one_bucket(spark, tmp_path):
         found = table.read(matching=session.range(1).select(F.lit(key).cast("int").alias("key")))
         rows, scanned = run_and_count(found, "Scan parquet", "numOutputRows")
         assert rows == [(key, value)] and scanned < 4000
+    assert table.read(matching=session.range(0).toDF("key")).isEmpty()
     assert table.read().count() == 100_000 and not list(tmp_path.glob("_staging*"))
 
 
