@@ -14,7 +14,7 @@ import os
 import pickle
 import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
@@ -37,6 +37,8 @@ _SHORT_WORD_BYTES = 128
 # The part at both ends of every row, and the rank of a boundary that stays.
 _EDGE, _NO_MERGE = -1, 2**32 - 1
 
+_BatchFunction = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
+
 
 class BytePairModel:
     """The vocabulary and merges of a byte-level BPE tokenizer."""
@@ -156,8 +158,39 @@ def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
     No token is added, but one that the text spells out, such as an end-of-text mark, gets its own id. A null or
     empty text gives no ids. Rows are independent of each other, so repeated rows stay and ids are not looked at.
     """
-    use_small_batches(docs.sparkSession)
-    pickled_model = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return unpack(pack(docs), token_ids=_from_text(_encoder(docs.sparkSession, model), "array<int>"))
+
+
+def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:
+    """``rows`` with ``decoded``, the text of their ``token_ids``.
+
+    Null and unknown ids are skipped, a null array is empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    decode = F.arrow_udf(_decoder(rows.sparkSession, model), "string")
+    return unpack(pack(rows), decoded=decode(F.col("row.token_ids").cast("array<int>")))
+
+
+def encode_and_decode(docs: DataFrame, model: BytePairModel) -> DataFrame:
+    """What :func:`decode_tokens` makes of :func:`encode_texts`, with one Python worker per task instead of two."""
+    encode, decode = _encoder(docs.sparkSession, model), _decoder(docs.sparkSession, model)
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(batches):
+            decoded = pa.concat_arrays(list(decode(iter([ids]))))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    coded = pack(docs).withColumn("coded", _from_text(there_and_back, "token_ids array<int>, decoded string"))
+    return unpack(coded, token_ids=F.col("coded.token_ids"), decoded=F.col("coded.decoded"))
+
+
+def _from_text(function: _BatchFunction, result_type: str) -> Column:
+    """Marked non-deterministic, or a filter on the result would make Spark encode a second time."""
+    return F.arrow_udf(function, result_type).asNondeterministic()(row_text().cast("binary"))
+
+
+def _encoder(spark: SparkSession, model: BytePairModel) -> _BatchFunction:
+    use_small_batches(spark)
+    pickled_model = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own_model = pickle.loads(pickled_model.value)
@@ -165,18 +198,12 @@ def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
             for chunk in chunks(pc.binary_length(batch)):
                 yield own_model.encode(data.decode(errors="replace") for data in batch[chunk].to_pylist())
 
-    # Marked non-deterministic, or a filter on the ids would make Spark encode a second time.
-    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()(row_text().cast("binary"))
-    return unpack(pack(docs), token_ids=token_ids)
+    return encode
 
 
-def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:
-    """``rows`` with ``decoded``, the text of their ``token_ids``.
-
-    Null and unknown ids are skipped, a null array is empty, and bytes that are not UTF-8 become U+FFFD.
-    """
-    use_small_batches(rows.sparkSession)
-    shared_pieces = rows.sparkSession.sparkContext.broadcast(model.pieces())
+def _decoder(spark: SparkSession, model: BytePairModel) -> _BatchFunction:
+    use_small_batches(spark)
+    shared_pieces = spark.sparkContext.broadcast(model.pieces())
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.concat_arrays([shared_pieces.value, pa.array([b""])])
@@ -190,8 +217,7 @@ def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:
                 joined = pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
                 yield pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
-    decoded = F.arrow_udf(decode, "string")(F.col("row.token_ids").cast("array<int>"))
-    return unpack(pack(rows), decoded=decoded)
+    return decode
 
 
 def _require_plain_byte_level(spec: dict) -> None:

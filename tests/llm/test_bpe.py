@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from haulstream.llm.bpe import DEFAULT_TOKENIZER, BytePairModel, decode_tokens, encode_texts
+from haulstream.llm.bpe import DEFAULT_TOKENIZER, BytePairModel, decode_tokens, encode_and_decode, encode_texts
 from tests.llm.corpora import keeps_callers_columns, odd_rows, prose, table
 
 TEXTS = [
@@ -29,15 +29,27 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
-def test_ids_match_the_tokenizers_library_and_decode_to_the_text(spark, model, library):
+def in_two_steps(docs, model):
+    return decode_tokens(encode_texts(docs, model), model)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, encode_and_decode])
+def test_ids_match_the_tokenizers_library_and_decode_to_the_text(spark, model, library, round_trip):
     rows = [*enumerate(TEXTS), *odd_rows()]
-    found = decode_tokens(encode_texts(table(spark, rows), model), model).collect()
+    found = round_trip(table(spark, rows), model).collect()
     assert len(found) == len(rows) and keeps_callers_columns(found)
     for row in found:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
 
 
+def test_a_round_trip_calls_python_once_even_when_its_result_is_filtered(spark, model, capsys):
+    coded = encode_and_decode(table(spark, odd_rows()), model)
+    coded.where("size(token_ids) > 0 AND decoded = text").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert encode_and_decode(table(spark, []), model).collect() == []
+
+
 @settings(deadline=None, max_examples=150, database=None)
 @given(st.lists(st.text() | st.text("aeinrst", min_size=100, max_size=300) | st.text(" \n'sd1.")))
 def test_any_texts_are_split_and_merged_as_the_library_does(model, library, texts):
