@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.llm.bpe import BytePairModel, decode_tokens, encode_texts
+from haulstream.llm.bpe import BytePairModel, encode_and_decode
 from haulstream.llm.decontamination import drop_contaminated
 from haulstream.llm.jaccard_join import drop_near_duplicates
 from haulstream.llm.pii import redact_pii
@@ -44,8 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to the text. Null is empty."""
-    model = BytePairModel()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), model), model)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), BytePairModel())
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("token_ids").cast("long")
     return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
