@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ class SentenceSpans:
     """What counts as a repeated passage."""
 
     sentences: int = 3
-    # A repeated stretch of fewer words is a stock phrase, and stays. Fewer sentences of this many words are a span too.
+    # Fewer sentences are a span too if they have this many words.
     min_words: int = 25
 
     def of(self, text: str) -> tuple[list[str], list[int], list[tuple[int, int, int]]]:
@@ -84,19 +84,14 @@ def _word_count(words: list[str]) -> int:
 
 
 def _cut(text: str, seen: set[int], spans: SentenceSpans) -> dict:
-    parts, before, hashed = spans.of(text)
+    parts, _, hashed = spans.of(text)
     covered = [False] * len(parts)
     # A span that overlaps its own first occurrence must leave that one whole.
     first_end: dict[int, int] = dict.fromkeys(seen, 0)
     for span, start, end in hashed:
         for sentence in range(max(start, first_end.setdefault(span, end)), end):
             covered[sentence] = True
-    kept, start = [], 0
-    for is_covered, stretch in groupby(covered):
-        end = start + len(list(stretch))
-        if not is_covered or before[end] - before[start] < spans.min_words:
-            kept += parts[start:end]
-        start = end
+    kept = [part for part, is_covered in zip(parts, covered) if not is_covered]
     left = "".join(kept)
     return {
         "text": left,

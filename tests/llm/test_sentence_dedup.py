@@ -31,7 +31,8 @@ def test_hand_worked_and_odd_rows(spark):
     cases = [
         (1, f"Hello. {passage} Yes. No. Maybe.", None),
         (2, f"Other start!\n{passage.upper().replace(' ', '  ')}\nOther end.", "Other start!\nOther end."),
-        (3, "Yes. No. Maybe. Stock phrases stay.", None),
+        (3, "Yes. No. Maybe. Short spans go too.", "Short spans go too."),
+        (8, "No. Maybe. Two short sentences are no span.", None),
         (4, f"{long_sentence} Between. {long_sentence}", f"{long_sentence} Between. "),
         (None, passage, ""),
         (5, long_text, None),
@@ -45,6 +46,17 @@ def test_hand_worked_and_odd_rows(spark):
     assert keeps_callers_columns(found)
 
 
+def test_a_passage_that_starts_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
+    opening, closing = (" ".join(f"{stem}{n}" for n in range(17)) for stem in ("opening", "closing"))
+    whole = "".join(f"{prose(n, 7)} " for n in range(3))
+    passage = f"{opening}. {whole}{closing}"
+    assert (len(passage.split()), len(whole.split())) == (55, 21)
+    first, later = f"First comes {passage} and ends.", f"Later comes {passage} once more."
+    found = remove_repeated_sentences(table(spark, [(1, first), (2, later)])).collect()
+    expected = [(1, first, 0), (2, later.replace(whole, ""), 3)]
+    assert sorted((row.doc_id, row.text, row.n_removed_sentences) for row in found) == expected
+
+
 def test_sentences_add_up_to_the_text():
     text = '\n  "One 1.5 a.b." Two?!  Three\n\nfour...'
     assert SentenceSpans().of(text)[0] == ['\n  "One 1.5 a.b." ', "Two?!  ", "Three\n\n", "four..."]
