@@ -5,6 +5,8 @@ item's word shingles that the document has. Both sides are sketched by bottom-k
 powers of two. A fixed k would hardly sample a short item in a long document; so, as in LSH Ensemble (Zhu and others,
 2016), the search is tuned for each pair of partitions, from the document's upper and the item's lower bound. Pairs
 whose sketches meet are verified on the shingles themselves.
+
+An item too short for a shingle is one shingle of its own width, and is searched for exactly, without a sketch.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from haulstream.llm.spans import let
 from haulstream.llm.storage import stage
 from haulstream.operators.lookup import lookup_join
 
+# In these scripts no space shows where a word ends, so a copy may start and end at any character.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -43,9 +48,10 @@ class Containment:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Containment = Containment()) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared``, ``n_item_shingles`` and ``containment`` of each item in a document.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case. A text that is
-    null or shorter than one shingle matches nothing, on either side, and so does an empty table. Rows that repeat
-    both id and text count once; null ids are reported as they are.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case. An item shorter
+    than a shingle counts as one, which a document has if it has all those words in a row. A text that is null or has
+    no words matches nothing, on either side, and so does an empty table. Rows that repeat both id and text count
+    once; null ids are reported as they are.
     """
     leaks = _leaks(keyed(docs), benchmark, search)
     containment = (F.col("n_shared") / F.col("n_item_shingles")).alias("containment")
@@ -61,15 +67,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Containment
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
     texts = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
+    is_short = F.size(_words(F.col("text"))).between(1, search.shingle_words - 1)
     items = stage(
         texts.select(
             F.monotonically_increasing_id().alias("item"),
             "item_id",
             _shingles(F.col("text"), search.shingle_words).alias("shingles"),
             _sorted_hashes(F.col("text"), search.shingle_words).alias("hashes"),
+            F.when(is_short, _units(F.col("text"))).alias("units"),
         )
-    ).where(F.size("shingles") > 0)
-    return _verify(rows, items, _candidates(rows, items, search), search)
+    )
+    shingled, short = items.where(F.size("shingles") > 0).drop("units"), items.where(F.col("units").isNotNull())
+    leaks = _verify(rows, shingled, _candidates(rows, shingled, search), search)
+    return leaks if short.isEmpty() else leaks.unionByName(_exact_copies(rows, short, search))
+
+
+def _exact_copies(rows: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
+    """The leaks of short items. One window of each is looked up among all of a document's, and hits are verified."""
+    sized = items.withColumn("width", F.least(F.size("units"), F.lit(search.shingle_words)))
+    widths = [width for (width,) in sized.select("width").distinct().collect()]
+    own_windows = F.coalesce(*[F.when(F.col("width") == n, _windows(F.col("units"), n, F.xxhash64)) for n in widths])
+    entry = F.struct("item", "item_id", _phrase(F.col("units")).alias("phrase"))
+    index = stage(sized.select(F.array_min(own_windows).alias("hash"), entry.alias("entry")))
+
+    windows = let(_units(row_text()), lambda units: F.concat(*[_windows(units, n, F.xxhash64) for n in widths]))
+    hits = lookup_join(rows.select(*KEY, F.explode(windows).alias("hash")), index, ["hash"])
+    candidates = stage(hits.groupBy(*KEY).agg(F.collect_set("entry").alias("sought")))
+
+    found = let(_phrase(_units(F.col("text"))), lambda text: F.filter("sought", lambda s: text.contains(s["phrase"])))
+    copies = _suspected_texts(rows, candidates).join(candidates, KEY).select(*KEY, "doc_id", F.inline(found))
+    one = F.lit(1).cast("long")
+    return copies.select(*KEY, "doc_id", "item_id", one.alias("n_shared"), one.alias("n_item_shingles"))
 
 
 def _candidates(rows: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
@@ -90,10 +118,16 @@ def _candidates(rows: DataFrame, items: DataFrame, search: Containment) -> DataF
     return stage(hits.where(within_sketch).groupBy(*KEY).agg(F.collect_set("item").alias("items")))
 
 
-def _verify(rows: DataFrame, items: DataFrame, candidates: DataFrame, search: Containment) -> DataFrame:
-    """Count the shingles, as strings, that each candidate pair shares. Only suspected documents are shuffled."""
+def _suspected_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The key, ``doc_id`` and ``text`` of each candidate document, once."""
     suspects = broadcast_if_small(candidates.select(*KEY), candidates.count())
     texts = rows.join(suspects, KEY).select(*KEY, F.col("row.doc_id").alias("doc_id"), row_text().alias("text"))
+    return texts.dropDuplicates(KEY)
+
+
+def _verify(rows: DataFrame, items: DataFrame, candidates: DataFrame, search: Containment) -> DataFrame:
+    """Count the shingles, as strings, that each candidate pair shares. Only suspected documents are shuffled."""
+    texts = _suspected_texts(rows, candidates)
     pairs = lookup_join(candidates.select(*KEY, F.explode("items").alias("item")), items.drop("hashes"), ["item"])
     sought = pairs.groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "shingles")).alias("sought"))
 
@@ -108,7 +142,7 @@ def _verify(rows: DataFrame, items: DataFrame, candidates: DataFrame, search: Co
         )
 
     lacking = F.array_except(F.flatten("sought.shingles"), _shingles(F.col("text"), search.shingle_words))
-    checked = texts.dropDuplicates(KEY).join(sought, KEY).select(*KEY, "doc_id", F.inline(let(lacking, counted)))
+    checked = texts.join(sought, KEY).select(*KEY, "doc_id", F.inline(let(lacking, counted)))
     return checked.where(F.col("n_shared") >= search.needed(F.col("n_item_shingles")))
 
 
@@ -126,6 +160,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
 
 
+def _units(text: Column) -> Column:
+    """The words, with each character of an unspaced script on its own."""
+    return _words(F.regexp_replace(text, _UNSPACED, " $0 "))
+
+
+def _phrase(units: Column) -> Column:
+    """With a space around every unit, so that one phrase contains another only at their bounds."""
+    return F.concat(F.lit(" "), F.array_join(units, " "), F.lit(" "))
+
+
 def _shingles(text: Column, width: int) -> Column:
     return _windows(_words(text), width, lambda *words: F.concat_ws(" ", *words))
 

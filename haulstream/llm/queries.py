@@ -62,12 +62,21 @@ WITH texts AS (
     SELECT DISTINCT doc_id, item_id, unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS shingle FROM texts
 ), items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
+), phrases AS (
+    SELECT doc_id, item_id, len(words) AS n_words, regexp_replace(regexp_replace(
+        ' ' || array_to_string(words, ' ') || ' ',
+        '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]', ' \0 ', 'g'), '  +', ' ', 'g') AS phrase
+    FROM texts
 )
 SELECT doc_id, items.item_id, count(*) AS n_shared, size AS n_item_shingles, count(*) / size AS containment
 FROM shingles JOIN items USING (shingle)
 WHERE doc_id IS NOT NULL
 GROUP BY doc_id, items.item_id, size
 HAVING 10 * count(*) >= 8 * size
+UNION ALL
+SELECT document.doc_id, item.item_id, 1, 1, 1
+FROM phrases document JOIN phrases item ON contains(document.phrase, item.phrase)
+WHERE document.doc_id IS NOT NULL AND item.item_id IS NOT NULL AND item.n_words BETWEEN 1 AND 4
 """
 
 

@@ -1,10 +1,12 @@
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
 from haulstream.llm.decontamination import drop_contaminated, find_leaks
 from haulstream.llm.joins import BROADCAST_ROWS_SETTING
+from haulstream.llm.queries import BENCHMARK_LEAKS_SQL
 from haulstream.operators.lookup import BROADCAST_SETTING
 from tests.llm.corpora import edited, keeps_callers_columns, odd_rows, prose, table
 
@@ -22,16 +24,21 @@ def corpus():
     return [*enumerate(texts), *odd_rows(), (None, items[3]), (9003, items[3]), (0, texts[0])]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force():
     for document in set(corpus()):
-        has = shingles(document[1])
         for item_id, item in set(ITEMS):
-            if (sought := shingles(item)) and 10 * len(sought & has) >= 8 * len(sought):
+            width = min(len(words_of(item)), 5)
+            sought, has = shingles(item, width), shingles(document[1], width)
+            if width and 10 * len(sought & has) >= 8 * len(sought):
                 yield document, item_id, len(sought & has), len(sought)
 
 
@@ -56,5 +63,27 @@ def test_only_rows_whose_own_text_leaks_are_dropped(spark):
     assert keeps_callers_columns(kept)
 
 
+def test_items_under_five_words_are_found_exactly(spark):
+    # The questions and the documents are made up for the test.
+    question = "哪一条河流经过这座城市，它有多长"
+    items = benchmark(spark, list(enumerate(["Quorble", "red kite", "Who wrote Blue Harbour?", f"{question}？", "?!"])))
+    cases = [
+        ("quorble", [0]),
+        ("A RED,\nkite and a red kite ask: who wrote blue harbour", [1, 2]),
+        (f"问题：{question}？", [3]),
+        (f"请问{question}呢", [3]),
+        ("Quorbles, a bored kite, a kite red. Who wrote Blue Moon Harbour?!", []),
+        (question[:-1], []),
+        (question[1:], []),
+    ]
+    docs = table(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    expected = [(n, item_id, 1, 1, 1.0) for n, (_, leaked) in enumerate(cases) for item_id in leaked]
+    assert sorted(map(tuple, find_leaks(docs, items).collect())) == expected
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [4, 5, 6]
+    with duckdb.connect() as sql:
+        sql.register("documents", docs.toArrow()).register("benchmark", items.toArrow())
+        assert sorted(sql.execute(BENCHMARK_LEAKS_SQL).fetchall()) == expected
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert find_leaks(table(spark, odd_rows()), benchmark(spark, [])).isEmpty()
