@@ -62,14 +62,16 @@ class Fusion:
 
 
 def fit_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:
-    """Count the trigrams of every row with a ``text`` and a ``lang``, for the most frequent languages.
+    """Count the trigrams of every row with a ``text`` and a ``lang``.
 
-    The model has 65,536 numbers per language, whatever the size of the corpus.
+    The model has 65,536 numbers per language, whatever the size of the corpus, and every worker holds it. More than
+    ``max_languages`` languages are a ``ValueError``, since a model without some would mislabel their pages.
     """
     use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), F.lower("text").cast("binary").alias("data")).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in sizes.collect())
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"The documents have more than {max_languages} languages; raise max_languages to fit them all")
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), _BUCKETS), np.int64)

@@ -50,8 +50,9 @@ class QualityRules:
     max_word_distance: float = 0.55
     joint_share: float = 0.35
     common_words: int = 24
-    # Languages with fewer distinct texts get no reference; nor do those beyond the most frequent ones.
+    # Languages with fewer distinct texts get no reference.
     min_reference_texts: int = 5
+    # Every worker holds the common words of all languages. Documents in more languages than this are refused.
     max_languages: int = 1000
 
 
@@ -63,7 +64,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     ``lang`` names the language. Where it is null, absent or plainly wrong, the language whose common words fit best
     is used. A distance is null, and rejects nothing, under the length guard or without a reference. A null text is
-    empty and so fails; repeated rows get the same verdict; an empty table gives an empty result.
+    empty and so fails; repeated rows get the same verdict; an empty table gives an empty result. More than
+    ``rules.max_languages`` languages are a ``ValueError``, so that none is judged by another's reference instead.
     """
     use_small_batches(docs.sparkSession)
     declared = F.col("row.lang") if "lang" in docs.columns else F.lit(None)
@@ -120,9 +122,14 @@ def _common_words(rows: DataFrame, rules: QualityRules) -> dict[str, list[bytes]
         .groupBy("declared")
         .agg(F.sum("count").alias("uses"), F.sort_array(F.collect_list("word")).alias("words"))
     )
-    found = languages.orderBy(F.desc("uses"), "declared").limit(rules.max_languages).collect()
+    # With room for the texts without a language, and for one language too many.
+    found = languages.orderBy(F.desc("uses"), "declared").take(rules.max_languages + 2)
     # Texts without a language are a mixture, which serves as a language only when there is no other.
     named = [row for row in found if row.declared] or found
+    if len(named) > rules.max_languages:
+        raise ValueError(
+            f"The documents have more than {rules.max_languages} languages; raise max_languages to judge them all"
+        )
     return {row.declared: [word.encode() for word in row.words] for row in named}
 
 

@@ -53,6 +53,14 @@ def test_held_out_documents_are_identified_by_their_text(spark, medium_data):
     assert np.mean([row.language == row.lang for row in found.select("language", "lang").collect()]) > 0.97
 
 
+def test_no_language_is_left_out_of_the_model(spark):
+    names = [f"l{n:03d}" for n in range(201)]
+    docs = table(spark, [(n, prose(n, 10), name) for n, name in enumerate([*names, None])])
+    with pytest.raises(ValueError, match="more than 200 languages"):
+        fit_text_model(docs)
+    assert fit_text_model(docs, max_languages=201).languages == names
+
+
 def test_a_model_without_languages_names_none(spark):
     pages = spark.createDataFrame([(1, *CRAWL[0])], PAGES)
     (row,) = identify_languages(pages, fit_text_model(table(spark, []))).collect()

@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulstream.llm.quality import BASE_COUNTS, jensen_shannon_distance, judge_quality, keep_good_documents
+from haulstream.llm.quality import (
+    BASE_COUNTS,
+    QualityRules,
+    jensen_shannon_distance,
+    judge_quality,
+    keep_good_documents,
+)
 from haulstream.sources.datasets import read_table
 from tests.llm.corpora import keeps_callers_columns, odd_rows, prose, table
 
@@ -58,6 +64,16 @@ def test_without_a_reference_only_the_counts_decide(spark):
     assert (row.doc_id, row.kept, list(row.asDict())) == (1, "mine", docs.columns)
 
 
+def test_no_language_is_judged_by_the_reference_of_another(spark):
+    texts = [(prose(n, 200), "en") for n in range(10)] + [(prose(n, lang="de").upper(), "de") for n in range(5)]
+    texts += [(f"w{n} " * 400, f"l{n}") for n in range(999)] + [("unlabelled " * 400, None)]
+    docs = table(spark, [(n, *row) for n, row in enumerate(texts)])
+    with pytest.raises(ValueError, match="more than 1000 languages"):
+        judge_quality(docs)
+    rarest = judge_quality(docs, QualityRules(max_languages=1001)).where("lang = 'de'").collect()
+    assert len(rarest) == 5 and all(row.kept and row.char_distance < 0.1 for row in rarest)
+
+
 def test_distance_of_known_distributions(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     found = spark.range(1).select(*[jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs]).first()
