@@ -81,6 +81,18 @@ def test_copies_of_one_row_are_spread_when_the_lookup_is_too_large_to_broadcast(
     assert max(per_task) < 0.15 * sum(per_task)
 
 
+def test_rows_exploded_from_a_small_file_are_not_broadcast_to_a_large_lookup(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    session.conf.set(BROADCAST_SETTING, "20000")
+    starts = materialize(session.range(0, 50_000, 500, numPartitions=1))
+    rows = starts.selectExpr("explode(sequence(id, id + 499)) AS key")
+    lookup = materialize(session.range(0, 100_000, 2).selectExpr("id AS key", "-id AS value"))
+    joined = lookup_join(rows, lookup, ["key"])
+    assert "Broadcast" not in plan(joined)
+    assert_same_rows(joined, [(key, -key) for key in range(0, 50_000, 2)])
+
+
 def test_a_flood_of_copies_is_reduced_before_it_reaches_the_stream_state(spark, tmp_path):
     spark.range(30_000, numPartitions=2).select(F.least("id", F.lit(100)).alias("id")).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
