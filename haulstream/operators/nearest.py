@@ -3,13 +3,16 @@
 A position meets only the sites within reach of its box. Where these are many, the box is split into ever finer
 ones, and a position follows only those that could hold its nearest site. So the work per position stays small
 however densely sites crowd together.
+
+A box is joined as one row, with a short list of its sites or finer boxes. A position picks from that list on the
+spot, so the pairs that it rejects are never sorted or shuffled.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.geo import cartesian_km, great_circle_km
@@ -39,16 +42,19 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
         crowded, crowded_count = materialize_and_measure(crowded.select("box"), F.count("*"))
         if not crowded_count:
             break
-        candidates.append(_measure(probes, materialize(sites.join(crowded, "box", "left_anti"))))
+        candidates.append(_measure(probes, sites.join(crowded, "box", "left_anti").groupBy("box")))
         edge /= 4
         finer = {"parent": F.col("box"), "box": F.xxhash64(*_cell(edge))}
         split = sites.join(crowded, "box", "left_semi").withColumns(finer)
-        probes = materialize(_descend(probes, split))
+        probes = _descend(probes, split)
+        # Up to the first split a position is in one box only.
+        probes = materialize(probes if len(candidates) == 1 else _share_bounds(probes)).drop("to_box")
         sites = materialize(split.drop("parent").distinct())
-    candidates.append(_measure(probes, sites))
+    # A box that is too small to split may hold any number of sites, so these are not gathered in one list.
+    candidates.append(_measure(probes, sites.groupBy("box") if edge > _MILLIMETRE else sites.groupBy("box", "site")))
 
-    nearest = F.min(F.when(F.col("site_km") <= radius_km, F.struct("site_km", "site_name"))).alias("nearest")
-    found = reduce(DataFrame.unionByName, candidates).groupBy("id").agg(nearest)
+    found = reduce(DataFrame.unionByName, candidates).groupBy("id").agg(F.min("nearest").alias("nearest"))
+    found = found.withColumn("nearest", F.when(F.col("nearest.site_km") <= radius_km, F.col("nearest")))
     return found.select("id", "nearest.site_name", "nearest.site_km")
 
 
@@ -62,10 +68,16 @@ def _boxes_in_reach(sites: DataFrame, reach: float, edge: float) -> DataFrame:
     return points.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{axis}" for axis in _AXES]).alias("box"))
 
 
-def _measure(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    """The distance from each probe to each site of its box. A probe that meets none keeps one row."""
-    site_km = great_circle_km(F.col("point"), F.col("site")).alias("site_km")
-    return lookup_join(probes, sites, ["box"], "left").select("id", "site_name", site_km)
+def _measure(probes: DataFrame, sites: GroupedData) -> DataFrame:
+    """For each probe, the nearest of each small group of sites in its box. A probe that meets none keeps one row."""
+
+    def measured(entry: Column) -> Column:
+        site_km = great_circle_km(F.col("point"), entry["site"])
+        return F.struct(site_km.alias("site_km"), entry["site_name"].alias("site_name"))
+
+    lists = sites.agg(F.collect_list(F.struct("site", "site_name")).alias("sites")).select("box", "sites")
+    met = lookup_join(probes, materialize(lists), ["box"], "left")
+    return met.select("id", F.array_min(F.transform("sites", measured)).alias("nearest"))
 
 
 def _cell(edge: float) -> list[Column]:
@@ -79,15 +91,22 @@ def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
         F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
         F.struct(*[F.min_by(axis, F.xxhash64(*_AXES)).alias(axis) for axis in _AXES]).alias("some_site"),
     )
+    lists = boxes.groupBy("parent").agg(
+        F.collect_list(F.struct("box", "low", "high")).alias("boxes"), F.collect_list("some_site").alias("some_sites")
+    )
     outside = [F.greatest(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
     to_box = F.sqrt(sum(F.greatest(offset, F.lit(0.0)) ** 2 for offset in outside))
-    to_site = F.sqrt(sum((F.col("some_site")[axis] - F.col(axis)) ** 2 for axis in _AXES))
-    in_bound = F.col("to_box") <= F.col("bound")
+    squares = F.transform("some_sites", lambda site: sum((site[axis] - F.col(axis)) ** 2 for axis in _AXES))
     return (
-        lookup_join(probes.withColumnRenamed("box", "parent"), materialize(boxes), ["parent"])
-        .withColumn("to_box", to_box)
-        .where(in_bound)
-        .withColumn("bound", F.least("bound", F.min(to_site + _MILLIMETRE).over(Window.partitionBy("id"))))
-        .where(in_bound)
-        .select(*probes.columns)
+        lookup_join(probes.withColumnRenamed("box", "parent"), materialize(lists), ["parent"])
+        .withColumn("bound", F.least("bound", F.sqrt(F.array_min(squares)) + _MILLIMETRE))
+        .select("*", F.inline("boxes"))
+        .select(*probes.columns, to_box.alias("to_box"))
+        .where(F.col("to_box") <= F.col("bound"))
     )
+
+
+def _share_bounds(probes: DataFrame) -> DataFrame:
+    """Give the probes of a position the lowest ``bound`` among them, and drop those whose box lies beyond it."""
+    lowest = F.min("bound").over(Window.partitionBy("id"))
+    return probes.withColumn("bound", lowest).where(F.col("to_box") <= F.col("bound"))

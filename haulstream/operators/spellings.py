@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.operators.graph import connected_components
-from haulstream.operators.lookup import lookup_join
-from haulstream.staging import materialize
+from haulstream.operators.lookup import lookup_join, salted_join
+from haulstream.staging import materialize, materialize_and_measure
 
 # Accented Latin letters and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -29,6 +29,9 @@ _SLIP_RARITY = 3
 _PART_LETTERS = 4
 _GAP_LETTERS = 4
 
+# Every letter makes several blocks, so the size of the spellings' files says little about the work.
+_LETTERS_PER_TASK = 100_000
+
 
 def fold_name(name: Column) -> Column:
     """The name without case, accents, spaces and punctuation; unchanged if nothing else is in it."""
@@ -68,7 +71,7 @@ def _usual_clues(tally: DataFrame, clues: Sequence[str]) -> DataFrame:
 
 
 def _blocks(name: Column, clues: Sequence[str]) -> Column:
-    """Hashes of the name less at most one letter; and under each clue, of nothing, each part and each remainder."""
+    """Hashes of the name less at most one letter, of each clue, and under a crowded one of each part and remainder."""
     places = F.sequence(F.lit(1), F.length(name) + 1)
 
     def without(letters: int) -> Column:
@@ -78,20 +81,36 @@ def _blocks(name: Column, clues: Sequence[str]) -> Column:
         # The last part is empty, and so stands for the clue alone.
         parts = F.transform(places, lambda at: F.xxhash64(F.substr(name, at, F.lit(_PART_LETTERS))))
         pieces = F.concat(parts, *[without(letters) for letters in range(1, _GAP_LETTERS + 1)])
+        pieces = F.when(F.col(f"_crowded_{clue}"), pieces).otherwise(F.array(F.xxhash64(F.lit(""))))
         hashed = F.transform(pieces, lambda piece: F.xxhash64(F.lit(clue), clue, piece))
         return F.when(F.isnotnull(clue), hashed).otherwise(F.array())
 
     return F.array_distinct(F.concat(without(1), *map(under, clues)))
 
 
+def _block_members(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
+    """Each spelling as ``own``, once for every ``block`` that it is in.
+
+    A clue is crowded if more than two spellings have it. Under any other, finer blocks would only repeat one pair.
+    """
+    marked = spellings
+    for clue in clues:
+        flag = f"_crowded_{clue}"
+        crowded = spellings.groupBy(clue).agg((F.count(clue) > 2).alias(flag)).where(F.col(flag))
+        marked = lookup_join(marked, materialize(crowded), [clue], "left", unjoined=spellings)
+    marked, letters = materialize_and_measure(marked, F.sum(F.length("folded")))
+    dealt = marked.repartition((letters or 0) // _LETTERS_PER_TASK + 1, "folded")
+    own = F.struct("mentions", "folded", *clues).alias("own")
+    return dealt.select(own, F.explode(_blocks(F.col("folded"), clues)).alias("block"))
+
+
 def _variant_links(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
     """Link each variant to the closest spelling that is used more.
 
     Spellings are compared with the most used one of each of their :func:`_blocks`, so a block costs no more than its
     size. One that the leader of a wide block does not claim still meets its likes in the finer ones.
     """
-    own = F.struct("mentions", "folded", *clues).alias("own")
-    members = spellings.select(own, F.explode(_blocks(F.col("folded"), clues)).alias("block"))
+    members = _block_members(spellings, clues)
     leaders = members.groupBy("block").agg(F.max("own").alias("leader"), F.count("*").alias("size")).where("size > 1")
 
     own, leader = F.col("own"), F.col("leader")
@@ -106,8 +125,9 @@ def _variant_links(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
         & (own["mentions"] * _SLIP_RARITY <= leader["mentions"])
         & (F.regexp_replace(own["folded"], r"\D", "") == F.regexp_replace(leader["folded"], r"\D", ""))
     )
+    # A name leads many blocks and is stored once, so leaders in small files can still be too large to broadcast.
     return (
-        lookup_join(members, materialize(leaders), ["block"])
+        salted_join(members, materialize(leaders), ["block"])
         .where(own["folded"] != leader["folded"])
         .withColumn("edits", F.levenshtein(own["folded"], leader["folded"]))
         .where(confirmed | slip)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, products, trips
+from haulstream.operators import spellings
 from haulstream.operators.graph import OutLinks
 from haulstream.operators.lookup import BROADCAST_SETTING, lookup_join
 from haulstream.plans.products.capture import read_daily_snapshots
@@ -165,3 +166,15 @@ def test_the_links_of_a_star_are_followed_by_many_tasks(spark):
     assert_same_rows(followed, links)
     per_task = [size for _, size in followed.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.15 * sum(per_task)
+
+
+def test_the_two_spellings_of_a_code_meet_in_one_block_and_no_block_is_broadcast(spark, plan):
+    # The names and their misspellings are made up for the test.
+    usual = spark.range(200).selectExpr("md5(string(id)) AS name", "string(id) AS code")
+    mentions = usual.union(usual).union(usual.selectExpr("substr(name, 4)", "code"))
+    with mock.patch.object(spellings, "materialize", side_effect=materialize) as stored:
+        matched = spellings.match_spellings(mentions, ["code"])
+    assert_same_rows(matched.where("name <> standard_name"), usual.selectExpr("substr(name, 4)", "name", "1"))
+    staged = {tuple(call.args[0].columns): call.args[0] for call in stored.call_args_list}
+    assert staged["block", "leader", "size"].count() == 200
+    assert "Broadcast" not in plan(staged["source", "target"])
