@@ -199,3 +199,13 @@ def test_busier_names_under_the_same_code_do_not_keep_a_variant_from_its_site(sp
     coded = spark.createDataFrame([(name, "000") for name in mentions], "name string, code string")
     matched = match_spellings(coded, ["code"])
     assert_same_rows(matched.where("name <> standard_name"), [("Northgate Warehse", "Northgate Warehouse", 1)])
+
+
+@pytest.mark.parametrize("busier", [[], ["Southfield Depot"]])
+def test_a_variant_finds_its_site_when_two_or_three_spellings_share_a_clue(spark, busier):
+    # The names and the misspelling are made up for the test.
+    mentions = [*busier * 50, *["Northgate Warehouse"] * 2, "Northgate Warehse"]
+    placed = spark.createDataFrame([(name, None, "1,2") for name in mentions], "name string, code string, place string")
+    matched = match_spellings(placed, ["code", "place"])
+    expected = [("Northgate Warehouse", "Northgate Warehouse", 2), ("Northgate Warehse", "Northgate Warehouse", 1)]
+    assert_same_rows(matched, expected + [(name, name, 50) for name in busier])
