@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, products, trips
-from haulstream.operators import spellings
+from haulstream.operators import nearest, spellings
 from haulstream.operators.graph import OutLinks
 from haulstream.operators.lookup import BROADCAST_SETTING, lookup_join
 from haulstream.plans.products.capture import read_daily_snapshots
@@ -178,3 +178,17 @@ def test_the_two_spellings_of_a_code_meet_in_one_block_and_no_block_is_broadcast
     staged = {tuple(call.args[0].columns): call.args[0] for call in stored.call_args_list}
     assert staged["block", "leader", "size"].count() == 200
     assert "Broadcast" not in plan(staged["source", "target"])
+
+
+@pytest.mark.parametrize("site_count", [30, 100])
+def test_a_position_is_joined_once_however_many_sites_are_in_its_box(spark, site_count):
+    session = plain_session(spark)
+    point = f"named_struct('lat', 12 + id % {site_count} / 4e3, 'lon', 77 + id % 10 / 4e2) AS point"
+    sites = session.range(site_count).selectExpr("string(id) AS name", point)
+    with mock.patch.object(nearest, "materialize", side_effect=materialize) as stored:
+        found = nearest.nearest_site(session.range(600).selectExpr("id", point), sites, 5.0)
+    descents = [call.args[0] for call in stored.call_args_list if "id" in call.args[0].columns]
+    assert bool(descents) == (site_count == 100)
+    _, joined = run_and_count(descents[0] if descents else found, "BroadcastHashJoin", "numOutputRows")
+    assert joined == 600
+    assert_same_rows(found, [(number, str(number % site_count), 0.0) for number in range(600)])
