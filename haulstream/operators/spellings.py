@@ -1,4 +1,8 @@
-"""Grouping the spellings of a name, without comparing all names with each other."""
+"""Grouping the spellings of a name, without comparing all names with each other.
+
+Tables of names and clues grow with the input, and similar names compress so well that their files say little about
+their size in memory. So they are shuffled for their joins instead of being broadcast.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.operators.graph import connected_components
-from haulstream.operators.lookup import lookup_join, salted_join
+from haulstream.operators.lookup import salted_join
 from haulstream.staging import materialize, materialize_and_measure
 
 # Accented Latin letters and the plain letters that people type for them.
@@ -52,12 +56,12 @@ def match_spellings(mentions: DataFrame, clues: Sequence[str]) -> DataFrame:
     names = materialize(
         tally.groupBy("folded", "name")
         .agg(F.sum("mentions").alias("mention_count"))
-        .join(groups.withColumnRenamed("node", "folded"), "folded", "left")
+        .join(groups.withColumnRenamed("node", "folded").hint("merge"), "folded", "left")
         .withColumn("component", F.coalesce("component", "folded"))
     )
     standard = F.min_by("name", F.struct(-F.col("mention_count"), "name")).alias("standard_name")
     standards = materialize(names.groupBy("component").agg(standard))
-    return lookup_join(names, standards, ["component"]).select("name", "standard_name", "mention_count")
+    return salted_join(names, standards, ["component"]).select("name", "standard_name", "mention_count")
 
 
 def _usual_clues(tally: DataFrame, clues: Sequence[str]) -> DataFrame:
@@ -66,7 +70,7 @@ def _usual_clues(tally: DataFrame, clues: Sequence[str]) -> DataFrame:
     for clue in clues:
         votes = tally.where(F.isnotnull(clue)).groupBy("folded", clue).agg(F.sum("mentions").alias("votes"))
         usual = votes.groupBy("folded").agg(F.max_by(clue, F.struct("votes", clue)).alias(clue))
-        spellings = spellings.join(usual, "folded", "left")
+        spellings = spellings.join(usual.hint("merge"), "folded", "left")
     return materialize(spellings)
 
 
@@ -97,7 +101,7 @@ def _block_members(spellings: DataFrame, clues: Sequence[str]) -> DataFrame:
     for clue in clues:
         flag = f"_crowded_{clue}"
         crowded = spellings.groupBy(clue).agg((F.count(clue) > 2).alias(flag)).where(F.col(flag))
-        marked = lookup_join(marked, materialize(crowded), [clue], "left", unjoined=spellings)
+        marked = salted_join(marked, materialize(crowded), [clue], "left", unjoined=spellings)
     marked, letters = materialize_and_measure(marked, F.sum(F.length("folded")))
     dealt = marked.repartition((letters or 0) // _LETTERS_PER_TASK + 1, "folded")
     own = F.struct("mentions", "folded", *clues).alias("own")

@@ -180,6 +180,17 @@ def test_the_two_spellings_of_a_code_meet_in_one_block_and_no_block_is_broadcast
     assert "Broadcast" not in plan(staged["source", "target"])
 
 
+def test_tables_of_names_and_clues_are_not_broadcast_however_small_their_files_are(spark, plan):
+    # The names and their misspellings are made up for the test.
+    usual = spark.range(50).selectExpr("md5(string(id)) AS name", "string(id) AS code")
+    variants = usual.selectExpr("explode(array(substr(name, 3), substr(name, 4))) AS variant", "code", "name")
+    with mock.patch.object(spellings, "materialize", side_effect=materialize) as stored:
+        matched = spellings.match_spellings(usual.union(usual).union(variants.drop("name")), ["code"])
+    assert_same_rows(matched, usual.selectExpr("name", "name", "2").union(variants.selectExpr("variant", "name", "1")))
+    for rows in [matched, *[call.args[0] for call in stored.call_args_list]]:
+        assert "Broadcast" not in plan(rows)
+
+
 @pytest.mark.parametrize("site_count", [30, 100])
 def test_a_position_is_joined_once_however_many_sites_are_in_its_box(spark, site_count):
     session = plain_session(spark)
