@@ -5,7 +5,8 @@ ones, and a position follows only those that could hold its nearest site. So the
 however densely sites crowd together.
 
 A box is joined as one row, with a short list of its sites or finer boxes. A position picks from that list on the
-spot, so the pairs that it rejects are never sorted or shuffled.
+spot, so the pairs that it rejects are never sorted or shuffled. Wherever positions are sorted, the number of tasks
+follows their count, so more of them do not take more memory in a task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _AXES = ("x", "y", "z")
 # Absorbs rounding in the bounds, and is the size below which boxes are not split.
 _MILLIMETRE = 1e-6
 
+_PROBES_PER_TASK = 200_000
+
 
 def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites_per_box: int = 32) -> DataFrame:
     """For each ``id`` and ``point`` of ``positions``: ``site_name`` and ``site_km`` of the nearest site in reach.
@@ -33,27 +36,32 @@ def nearest_site(positions: DataFrame, sites: DataFrame, radius_km: float, sites
     reach = radius_km + _MILLIMETRE
     edge = 2 * reach
     sites = materialize(_boxes_in_reach(sites, reach, edge))
-    probes = positions.select("id", "point").withColumns(cartesian_km(F.col("point")))
+    probes, probe_count = materialize_and_measure(positions.select("id", "point"), F.count("*"))
+    probes = probes.withColumns(cartesian_km(F.col("point")))
     probes = probes.withColumns({"box": F.xxhash64(*_cell(edge)), "bound": F.lit(reach)})
 
-    candidates = []
+    candidates, candidate_count = [], probe_count
     while edge > _MILLIMETRE:
         crowded = sites.groupBy("box").count().where(F.col("count") > sites_per_box)
         crowded, crowded_count = materialize_and_measure(crowded.select("box"), F.count("*"))
         if not crowded_count:
             break
-        candidates.append(_measure(probes, sites.join(crowded, "box", "left_anti").groupBy("box")))
+        candidates.append(_measure(probes, sites.join(crowded, "box", "left_anti").groupBy("box"), probe_count))
         edge /= 4
         finer = {"parent": F.col("box"), "box": F.xxhash64(*_cell(edge))}
         split = sites.join(crowded, "box", "left_semi").withColumns(finer)
-        probes = _descend(probes, split)
+        probes = _descend(probes, split, probe_count)
         # Up to the first split a position is in one box only.
-        probes = materialize(probes if len(candidates) == 1 else _share_bounds(probes)).drop("to_box")
+        probes = materialize(probes if len(candidates) == 1 else _share_bounds(probes, probe_count)).drop("to_box")
+        probe_count = probes.count()
+        candidate_count += probe_count
         sites = materialize(split.drop("parent").distinct())
     # A box that is too small to split may hold any number of sites, so these are not gathered in one list.
-    candidates.append(_measure(probes, sites.groupBy("box") if edge > _MILLIMETRE else sites.groupBy("box", "site")))
+    groups = sites.groupBy("box") if edge > _MILLIMETRE else sites.groupBy("box", "site")
+    candidates.append(_measure(probes, groups, probe_count))
 
-    found = reduce(DataFrame.unionByName, candidates).groupBy("id").agg(F.min("nearest").alias("nearest"))
+    dealt = reduce(DataFrame.unionByName, candidates).repartition(_tasks(candidate_count), "id")
+    found = dealt.groupBy("id").agg(F.min("nearest").alias("nearest"))
     found = found.withColumn("nearest", F.when(F.col("nearest.site_km") <= radius_km, F.col("nearest")))
     return found.select("id", "nearest.site_name", "nearest.site_km")
 
@@ -68,23 +76,37 @@ def _boxes_in_reach(sites: DataFrame, reach: float, edge: float) -> DataFrame:
     return points.select("site", "site_name", *_AXES, F.xxhash64(*[f"cell_{axis}" for axis in _AXES]).alias("box"))
 
 
-def _measure(probes: DataFrame, sites: GroupedData) -> DataFrame:
-    """For each probe, the nearest of each small group of sites in its box. A probe that meets none keeps one row."""
+def _measure(probes: DataFrame, sites: GroupedData, probe_count: int) -> DataFrame:
+    """For each probe, the nearest of each small group of sites in its box. A probe that meets none keeps one row.
+
+    Straight lines rank sites as great circles do and cost less, so they pick the sites that are worth measuring.
+    """
+    lists = sites.agg(F.collect_list(F.struct("site", "site_name", *_AXES)).alias("sites")).select("box", "sites")
+    entry = F.col("entry")
+    site_km = great_circle_km(F.col("point"), entry["site"])
+    measured = F.struct(site_km.alias("site_km"), entry["site_name"].alias("site_name"))
+    return (
+        lookup_join(probes, materialize(lists), ["box"], "left", tasks=_tasks(probe_count))
+        .withColumn("bound", F.array_min(F.transform("sites", _straight_km)) + _MILLIMETRE)
+        .withColumn("entry", F.explode_outer("sites"))
+        .where(F.isnull(entry) | (_straight_km(entry) <= F.col("bound")))
+        .select("id", F.when(F.isnotnull(entry), measured).alias("nearest"))
+    )
+
+
+def _straight_km(site: Column) -> Column:
+    return F.sqrt(sum((site[axis] - F.col(axis)) ** 2 for axis in _AXES))
 
-    def measured(entry: Column) -> Column:
-        site_km = great_circle_km(F.col("point"), entry["site"])
-        return F.struct(site_km.alias("site_km"), entry["site_name"].alias("site_name"))
 
-    lists = sites.agg(F.collect_list(F.struct("site", "site_name")).alias("sites")).select("box", "sites")
-    met = lookup_join(probes, materialize(lists), ["box"], "left")
-    return met.select("id", F.array_min(F.transform("sites", measured)).alias("nearest"))
+def _tasks(probe_count: int) -> int:
+    return probe_count // _PROBES_PER_TASK + 1
 
 
 def _cell(edge: float) -> list[Column]:
     return [F.floor(F.col(axis) / edge) for axis in _AXES]
 
 
-def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
+def _descend(probes: DataFrame, sites: DataFrame, probe_count: int) -> DataFrame:
     """Move each probe to the finer boxes that come within its ``bound``: the distance of the nearest site seen."""
     boxes = sites.groupBy("parent", "box").agg(
         F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
@@ -96,17 +118,18 @@ def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
     )
     outside = [F.greatest(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
     to_box = F.sqrt(sum(F.greatest(offset, F.lit(0.0)) ** 2 for offset in outside))
-    squares = F.transform("some_sites", lambda site: sum((site[axis] - F.col(axis)) ** 2 for axis in _AXES))
+    in_parents = probes.withColumnRenamed("box", "parent")
     return (
-        lookup_join(probes.withColumnRenamed("box", "parent"), materialize(lists), ["parent"])
-        .withColumn("bound", F.least("bound", F.sqrt(F.array_min(squares)) + _MILLIMETRE))
+        lookup_join(in_parents, materialize(lists), ["parent"], tasks=_tasks(probe_count))
+        .withColumn("bound", F.least("bound", F.array_min(F.transform("some_sites", _straight_km)) + _MILLIMETRE))
         .select("*", F.inline("boxes"))
         .select(*probes.columns, to_box.alias("to_box"))
         .where(F.col("to_box") <= F.col("bound"))
     )
 
 
-def _share_bounds(probes: DataFrame) -> DataFrame:
+def _share_bounds(probes: DataFrame, probe_count: int) -> DataFrame:
     """Give the probes of a position the lowest ``bound`` among them, and drop those whose box lies beyond it."""
     lowest = F.min("bound").over(Window.partitionBy("id"))
-    return probes.withColumn("bound", lowest).where(F.col("to_box") <= F.col("bound"))
+    dealt = probes.repartition(_tasks(probe_count), "id")
+    return dealt.withColumn("bound", lowest).where(F.col("to_box") <= F.col("bound"))

@@ -203,3 +203,17 @@ def test_a_position_is_joined_once_however_many_sites_are_in_its_box(spark, site
     _, joined = run_and_count(descents[0] if descents else found, "BroadcastHashJoin", "numOutputRows")
     assert joined == 600
     assert_same_rows(found, [(number, str(number % site_count), 0.0) for number in range(600)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_more_positions_are_sorted_by_more_tasks_whatever_the_shuffle_partitions(spark, plan, broadcast_bytes):
+    session = plain_session(spark, **{"shuffle.partitions": "1"})
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    point = "named_struct('lat', 12 + id % 100 / 4e0, 'lon', 77e0) AS point"
+    sites = session.range(100).selectExpr("string(id) AS name", point)
+    found = nearest.nearest_site(session.range(250_000).selectExpr("id", point), sites, 5.0)
+    placed = found.selectExpr("spark_partition_id() AS task", "site_name = string(id % 100) AND site_km = 0 AS exact")
+    per_task = [size for _, size in placed.groupBy("task").agg(F.count_if("exact")).collect()]
+    assert sum(per_task) == 250_000 and max(per_task) < 150_000
+    text = plan(found)
+    assert re.findall(r"Arguments: hashpartitioning\(.*?(\d+)\),", text) == ["2"] * steps(text, "Sort")
