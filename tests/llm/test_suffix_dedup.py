@@ -1,8 +1,10 @@
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulstream.llm.induced_sort import POSITION, PREFIX, sorted_suffixes
+from haulstream.llm.joins import BROADCAST_ROWS_SETTING, hash_if_small
 from haulstream.llm.spill import PagePool, SpillQueue, Spool
+from haulstream.llm.storage import stage
 from haulstream.llm.suffix_dedup import SuffixDedup, remove_repeated_bytes
 from tests.llm.corpora import edited, keeps_callers_columns, odd_rows, prose, table
 
@@ -47,6 +51,50 @@ def test_removal_matches_brute_force_also_when_routes_outgrow_their_shards(spark
     assert keeps_callers_columns(found)
 
 
+def test_bytes_are_sorted_only_into_shards_and_repeated_rows_share_their_spans(spark, monkeypatch, capsys):
+    staged = []
+
+    def explained_stage(rows):
+        rows.explain("formatted")
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr("haulstream.llm.suffix_dedup.stage", explained_stage)
+    rows = [(n, f"{prose(n)} {prose('passage')}") for n in range(2)] + [(None, prose("copied"))] * 200
+    cut = remove_repeated_bytes(table(spark, rows))
+    cut.explain("formatted")
+    sorted_columns = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    with_bytes = [columns for columns in sorted_columns if re.search(r"\b(data|text|row)#", columns)]
+    assert len(with_bytes) == 1 and "shard#" in with_bytes[0]
+    assert [len(row.spans) for row in staged[-1].collect()] == [1, 1, 1]
+    results = Counter((row.doc_id, len(row.removed_spans), bytes(row.kept_bytes)) for row in cut.collect())
+    assert results == Counter(brute_force(rows, 400))
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "128"), ("7", "7")])
+def test_texts_are_read_in_small_batches_unless_the_session_has_its_own_size(spark, monkeypatch, own, used):
+    session, setting, sizes = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize", set()
+    if own:
+        session.conf.set(setting, own)
+
+    def empty_stage(rows):
+        sizes.add(session.conf.get(setting))
+        return session.createDataFrame([], rows.schema).limit(0)
+
+    monkeypatch.setattr("haulstream.llm.suffix_dedup.stage", empty_stage)
+    remove_repeated_bytes(table(session, []))
+    assert sizes == {used} and session.conf.get(setting, None) == own
+
+
+@pytest.mark.parametrize(("n_rows", "join"), [(40, "ShuffledHashJoin"), (41, "SortMergeJoin")])
+def test_a_table_is_hashed_only_while_its_partitions_are_small(spark, capsys, n_rows, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set(BROADCAST_ROWS_SETTING, 10)
+    session.range(100).join(hash_if_small(session.range(n_rows), n_rows), "id", "left").explain()
+    assert join in capsys.readouterr().out
+
+
 @settings(deadline=None, max_examples=150, database=None)
 @given(
     runs=st.lists(st.tuples(st.integers(1, 4), st.sampled_from([1, 1, 1, 2, 3, 70])), max_size=30),
@@ -79,6 +127,22 @@ def test_a_shard_far_larger_than_memory_is_sorted_through_files(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def resident_bytes():
+    return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+
+def test_a_closed_pool_gives_its_memory_back_to_the_system(tmp_path):
+    memory, outliving = 64 << 20, []
+    with PagePool(str(tmp_path), memory) as pool:
+        for number in range(1024):
+            pool.add(np.ones(memory // 1024, np.uint8))
+            # What lives on between the pages keeps the allocator from shrinking by itself.
+            if number % 32 == 31:
+                outliving.append(np.ones(memory // 1024, np.uint8))
+        held = resident_bytes()
+    assert held - resident_bytes() > 0.75 * memory
+
+
 def test_the_queue_keeps_equal_keys_in_order_of_arrival(tmp_path):
     chance, pushed = random.Random(0), []
     with PagePool(str(tmp_path), 2000) as pool:
