@@ -55,15 +55,22 @@ def validate_trip_files(files: DataFrame) -> DataFrame:
 
 
 def publish_trips(
-    raw: DataFrame, topic: Topic, subject: Subject, quarantine: AppendSink, label: str, fault: Column | None = None
+    raw: DataFrame,
+    topic: Topic,
+    subject: Subject,
+    quarantine: AppendSink,
+    label: str,
+    fault: Column | None = None,
+    at_most: int | None = None,
 ) -> None:
     """Publish export rows, which carry a ``source_position``, keyed by vehicle so that its reports stay in order.
 
     Rows that the latest schema does not admit, or for which ``fault`` names a reason, are quarantined.
+    A caller that knows a bound on the number of rows saves a count by passing it as ``at_most``.
     """
     accepted, rejected = trips.prepare_trips(raw, ["source_position"], subject.latest.required, fault)
     quarantine.append(rejected, label)
-    topic.publish(encode_records(accepted, subject.latest), label)
+    topic.publish(encode_records(accepted, subject.latest), label, at_most)
 
 
 def load_trips(raw: DataFrame, store: AppendSink, quarantine: AppendSink, label: str) -> None:

@@ -104,10 +104,14 @@ class KafkaTopic:
         records = to_kafka_records(messages, self.partitions)
         records.write.format("kafka").options(topic=self.name, **self._options).save()
 
-    def read(self) -> DataFrame:
-        """The envelopes of all retained messages."""
+    def read(self, needed_from: Mapping[str, int] | None = None) -> DataFrame:
+        """The envelopes of all retained messages, needed or not."""
         return from_kafka_records(self._load(self.spark.read))
 
+    def noted_ends(self) -> dict[str, int]:
+        """Empty, since nothing is noted outside the brokers."""
+        return {}
+
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
         """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
         stream = self._load(self.spark.readStream.option("startingOffsets", start))

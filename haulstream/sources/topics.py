@@ -6,6 +6,7 @@ such as file and line; it is null in messages from other producers.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Protocol
@@ -17,7 +18,7 @@ from haulstream.functions.records import key_partition
 from haulstream.functions.times import epoch_micros, time_literal
 from haulstream.operators.ordered import ordered_scan, row_number
 from haulstream.sources.files import Folder, stream_files
-from haulstream.sources.journal import Journal
+from haulstream.sources.journal import DIGITS, Journal
 
 ENVELOPE = (
     "topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, "
@@ -37,8 +38,11 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
         """Send rows of ``msg_key``, ``msg_value`` and ``source_position``, in that position's order per key."""
 
-    def read(self) -> DataFrame:
-        """The envelopes of all messages so far."""
+    def read(self, needed_from: Mapping[str, int] | None = None) -> DataFrame:
+        """The envelopes of all messages so far. Those before their partition's ``needed_from`` may be left out."""
+
+    def noted_ends(self) -> dict[str, int]:
+        """The end offsets that partitions are known to have reached, without reading any message."""
 
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
         """A stream of envelopes. A new checkpoint starts at the ``earliest`` or after the ``latest`` message."""
@@ -103,15 +107,27 @@ class FileTopic:
         # Each batch notes where every partition ends after it, so the next one need not read the log.
         ends, written = self._ends(), Observation()
         maxima = ", ".join(f"max(if(msg_partition = {each}, msg_offset + 1, NULL))" for each in range(self.partitions))
+        # It also notes whether these ends cover all batches so far: another topic may have had more partitions.
+        was_covered = len(self._batches) == 0 or self._batches.last_note().get("covers_all", False)
+        is_covered = F.col("msg_partition").between(0, self.partitions - 1) & F.isnotnull("msg_offset")
+        measures = F.expr(f"array({maxima}) AS ends"), (F.count("*") - F.count_if(is_covered)).alias("strays")
         with self._batches.entry(label) as (hidden, note):
-            envelopes.observe(written, F.expr(f"array({maxima}) AS ends")).write.parquet(self.folder.child(hidden))
+            envelopes.observe(written, *measures).write.parquet(self.folder.child(hidden))
             reached = {str(each): end for each, end in enumerate(written.get["ends"]) if end is not None}
-            note["ends"] = ends | {each: max(end, ends.get(each, end)) for each, end in reached.items()}
+            note |= {"ends": _furthest(ends, reached), "covers_all": was_covered and not written.get["strays"]}
 
-    def read(self) -> DataFrame:
-        """The envelopes of all messages so far."""
+    def read(self, needed_from: Mapping[str, int] | None = None) -> DataFrame:
+        """The envelopes of all messages so far. Batches that lie wholly before ``needed_from`` are not opened."""
         self.folder.create()
-        return self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(self.folder.path)
+        envelopes = self.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(self.folder.path)
+        if not needed_from:
+            return envelopes
+        batch = F.regexp_extract("_metadata.file_path", rf"/batch-(\d{{{DIGITS}}})/[^/]+$", 1).try_cast("long")
+        return envelopes.where(batch.isNull() | (batch >= self._batches_before(needed_from)))
+
+    def noted_ends(self) -> dict[str, int]:
+        """Where the partitions ended after the newest batch."""
+        return self._batches.last_note().get("ends", {})
 
     def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
         """A stream of envelopes. The start position is fixed in the checkpoint, so a restart does not move it."""
@@ -127,19 +143,39 @@ class FileTopic:
             return note["ends"]
         return _read_ends(self) if self.folder.has_any("") else {}
 
+    def _batches_before(self, offsets: Mapping[str, int]) -> int:
+        """How many batches, from the oldest on, are known to hold only messages before their partition's offset."""
 
-def sent_from_now(topic: Topic, state: str) -> Column:
-    """Whether a message lies beyond where the topic ended when this was first asked for the folder ``state``."""
+        def may_reach(number: int) -> bool:
+            note = self._batches.last_note(before=number + 1)
+            return not note.get("covers_all") or _furthest(offsets, note["ends"]) != offsets
+
+        return bisect_left(range(len(self._batches)), True, key=may_reach)
+
+
+def ends_at_start(topic: Topic, state: str) -> dict[str, int]:
+    """Where each partition ended when this was first asked for the folder ``state``."""
     folder = Folder(topic.spark, state)
     if not folder.has("start.json"):
         folder.write_json("start.json", _read_ends(topic))
-    ends = folder.read_json("start.json").items()
+    return folder.read_json("start.json")
+
+
+def sent_from_now(topic: Topic, state: str) -> Column:
+    """Whether a message lies beyond the topic's :func:`ends_at_start`."""
+    ends = ends_at_start(topic, state).items()
     return F.expr(" AND ".join(["true", *(f"(msg_partition <> {int(n)} OR msg_offset >= {end})" for n, end in ends)]))
 
 
 def _read_ends(topic: Topic) -> dict[str, int]:
-    lasts = topic.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect()
-    return {str(partition): last + 1 for partition, last in lasts}
+    noted = topic.noted_ends()
+    lasts = topic.read(needed_from=noted).groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+    return _furthest(noted, {str(partition): last + 1 for partition, last in lasts})
+
+
+def _furthest(ends: Mapping[str, int], others: Mapping[str, int]) -> dict[str, int]:
+    """For each partition of either, the greater offset."""
+    return {**ends, **{each: max(end, ends.get(each, end)) for each, end in others.items()}}
 
 
 def _offset_of_partition(offsets: Mapping[str, int]) -> Column:

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.feeds import orders, trips
@@ -19,26 +19,34 @@ from haulstream.sources.files import Folder
 from haulstream.sources.frames import encode_records, value_hex
 from haulstream.sources.registry import Subject
 from haulstream.sources.tables import AppendSink
-from haulstream.sources.topics import Topic, sent_from_now
+from haulstream.sources.topics import Topic, ends_at_start, sent_from_now
 from haulstream.sources.workspace import Workspace
 from haulstream.streaming.subscription import batch_number, start_stream
 
 _QUEUE = "msg_key string, msg_value binary, source_position array<bigint>"
 
 
-def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int, pause: str = "0 seconds") -> None:
+def paced_replay(
+    messages: DataFrame,
+    topic: Topic,
+    state: str,
+    batch_limit: int,
+    pause: str = "0 seconds",
+    at_most: int | None = None,
+) -> None:
     """Publish messages in source order, at most ``batch_limit`` at a time and one batch per ``pause``.
 
     The first run queues the batches in the folder ``state``, beside one ticket file for each. A stream takes one
     ticket per trigger and sends the next batch, so a batch of any size is still sent by many tasks, and a later
     run goes on where the last one stopped. The batch number is added to the end of each ``source_position``.
+    A caller that knows a bound on the number of messages saves a count by passing it as ``at_most``.
     """
     if batch_limit < 1:
         raise ValueError("batch_limit must be at least 1")
     spark, folder = topic.spark, Folder(topic.spark, state)
     if not folder.has("plan"):
         with folder.staged("plan") as hidden:
-            _queue_batches(messages, batch_limit, folder.child(hidden))
+            _queue_batches(messages, batch_limit, folder.child(hidden), at_most)
             folder.write_json(f"{hidden}/_limit.json", batch_limit)
     if not folder.has("plan/queue/batch_no=0"):
         return
@@ -58,12 +66,14 @@ def paced_replay(messages: DataFrame, topic: Topic, state: str, batch_limit: int
         query.stop()
 
 
-def _queue_batches(messages: DataFrame, batch_limit: int, path: str) -> None:
-    total = messages.count()
-    numbered = ordered_scan(messages, [], ["source_position"], at_most=total, place=row_number())
+def _queue_batches(messages: DataFrame, batch_limit: int, path: str, at_most: int | None) -> None:
+    queued = Observation()
+    numbered = ordered_scan(messages, [], ["source_position"], at_most=at_most, place=row_number())
+    numbered = numbered.observe(queued, F.max("place").alias("total"))
     batch_no = F.expr(f"(place - 1) div {batch_limit}").alias("batch_no")
     queue = numbered.select("msg_key", "msg_value", "source_position", batch_no)
     queue.write.partitionBy("batch_no").parquet(f"{path}/queue")
+    total = queued.get["total"] or 0
     tickets = messages.sparkSession.range(math.ceil(total / batch_limit), numPartitions=1)
     tickets.select(F.col("id").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{path}/tickets")
 
@@ -82,7 +92,7 @@ class PacedTopic:
 
     def publish(self, messages: DataFrame, label: str, at_most: int | None = None) -> None:
         """Send the messages in several batches; after a stop, the same label goes on where it was."""
-        paced_replay(messages, self.topic, f"{self.state}/{label}", self.batch_limit, self.pause)
+        paced_replay(messages, self.topic, f"{self.state}/{label}", self.batch_limit, self.pause, at_most)
 
 
 def replay_orders(
@@ -104,13 +114,24 @@ def replay_orders(
 
 
 def deliver_trips(
-    raw: DataFrame, topic: PacedTopic, subject: Subject, quarantine: AppendSink, report: AppendSink
+    raw: DataFrame,
+    topic: PacedTopic,
+    subject: Subject,
+    quarantine: AppendSink,
+    report: AppendSink,
+    at_most: int | None = None,
 ) -> None:
-    """Send a trip export by ``row_id``, and write a :func:`delivery_report` of what the topic has gained since."""
+    """Send a trip export by ``row_id``, and write a :func:`delivery_report` of what the topic has gained since.
+
+    A caller that knows a bound on the number of rows saves a count by passing it as ``at_most``.
+    """
     is_new = sent_from_now(topic, topic.state)
-    publish_trips(raw.withColumn("source_position", F.array("row_id")), topic, subject, quarantine, "export")
+    publish_trips(
+        raw.withColumn("source_position", F.array("row_id")), topic, subject, quarantine, "export", at_most=at_most
+    )
     position = F.col("source_position")
-    logged = topic.read().where(is_new).withColumns({"source_id": position[0], "batch_no": F.get(position, 1)})
+    gained = topic.read(needed_from=ends_at_start(topic, topic.state)).where(is_new)
+    logged = gained.withColumns({"source_id": position[0], "batch_no": F.get(position, 1)})
     report.append(delivery_report(trip_keys(raw), logged), "export")
 
 
@@ -129,7 +150,8 @@ def run_trips_paced_delivery(spark: SparkSession, data_dir: str, batches: int =
     work = Workspace.new(spark, "trip-delivery")
     raw, topic, report = read_table(spark, data_dir, "trips_raw"), work.topic(trips.TOPIC), work.table("report")
     topic.append(read_messages(spark, data_dir, trips.TOPIC), "earlier")
-    paced = PacedTopic(topic, work.path("state"), max(1, math.ceil(raw.count() / batches)))
-    deliver_trips(raw, paced, read_subject(spark, data_dir, trips.TOPIC), work.table("rejects"), report)
+    total = raw.count()
+    paced = PacedTopic(topic, work.path("state"), max(1, math.ceil(total / batches)))
+    deliver_trips(raw, paced, read_subject(spark, data_dir, trips.TOPIC), work.table("rejects"), report, at_most=total)
     row_id = F.col("source_id").alias("row_id")
     return report.read().select(row_id, "msg_key", "delivered", "batch_no", "msg_partition", "msg_offset", value_hex())
