trips_end_to_end: stop starting nearly empty tasks for small CSV files

Symptom: The flow went over its inbox seven times, each time with one task for every four files, however small they were.
Evidence: On 1,000 files of 25 MB in all, seven stages had 250 tasks each, because Spark charges 4 MB for opening a file. One of them read nothing and only found that no file is large.
Fix: Plan the work from the file sizes in the listing: large files are found there without a job, and the file flows charge 256 KB a file unless the session sets its own cost. The limit on a task's input stays.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 848 -> 731 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.03 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 84 -> 67 MB; at 6 GB of input CPU 2442 -> 2415 s, shuffle 1.72 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 36.51 -> 24.33 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 92 -> 68 MB; with hot keys, at 1 GB of input CPU 681 -> 739 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.03 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 84 -> 67 MB.

@@ -28,6 +28,9 @@ from haulstream.staging import materialize
 # A file up to this size is cut by one task without a shuffle. Larger ones are read in blocks by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# What opening a file costs, in bytes that could be cut meanwhile. Spark's 4 MB is meant for much faster scans.
+_OPEN_COST_BYTES = 256 * 1024
+
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 # A cell is an optional quoted part and then plain text. A record is cells, up to a line end outside quotes.
 _CELL = rf'(?:"({_IN_QUOTES})")?+([^,]*+),'
@@ -52,6 +55,11 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def small_files_packed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill tasks with small files, where Spark would leave them nearly empty. The most that a task reads stays."""
+    return temporary_defaults(spark, {"spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES)})
+
+
 def csv_scan(
     spark: SparkSession,
     paths: str | list[str],
@@ -67,12 +75,13 @@ def csv_scan(
     """
     with quick_listing(spark):
         files = _reader(spark).format("binaryFile").load(paths)
-    is_small = F.col("length") <= whole_file_bytes
-    texts = files.where(is_small).select(*_file_columns(), F.col("content").cast("string").alias("csv_text"))
+    # A condition on metadata is answered from the listing, so no task starts for the files that fail it.
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    texts = files.where(~is_large).select(*_file_columns(), F.col("content").cast("string").alias("csv_text"))
     texts = texts.withColumn("file_position", _file_position())
     records = split_records(texts, fields, aliases).where(F.isnotnull("record_no"))
-    if files.where(~is_small).count():
-        lines = _reader(spark).text(paths, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+    if files.where(is_large).select("path").take(1):
+        lines = _reader(spark).text(paths, lineSep="\n").where(is_large)
         records = records.unionByName(_assemble_records(lines, fields, aliases))
     table = records.select(
         *_FILE,

@@ -43,7 +43,7 @@ def for_new_files(spark: SparkSession, folder: str, checkpoint: str, handle: Cal
         if paths:
             handle(paths, label)
 
-    with csv_files.quick_listing(spark):
+    with csv_files.quick_listing(spark), csv_files.small_files_packed(spark):
         start_stream(stream_files(spark, folder, "binaryFile", _FILE_LISTING).select("path"), process, checkpoint)
 
 

@@ -9,6 +9,7 @@ from haulstream.sources.csv_files import WHOLE_FILE_BYTES, csv_scan
 from tests.support import plain_csv
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import read_rows
+from tests.support.work_done import stages_run
 
 
 def scanned(files, fields):
@@ -70,6 +71,14 @@ def test_stray_quotes_read_the_same_at_every_size(sliced_spark, tmp_path, whole_
     assert_same_rows(table.drop("file_path", "absent_fields", "source_position"), expected)
 
 
+def test_no_task_is_needed_to_find_that_no_file_is_large(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text("a\n1\n")
+    with stages_run(spark) as stages:
+        table = csv_scan(spark, str(tmp_path), ["a"], whole_file_bytes=4)
+    assert stages == [] and table.count() == 3
+
+
 def test_files_of_the_same_time_are_ordered_by_path(spark, tmp_path):
     names = ["part", "part-0", "part-1", "part-10", "part-2", "part-2-continued", "part-3"]
     for name in names:

@@ -27,6 +27,7 @@ from tests.support import plain_csv
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import read_rows, write_table
 from tests.support.running import restart_until_done, stopping_after_every_write
+from tests.support.work_done import stages_run
 
 
 def expected_trips(files, folder):
@@ -73,6 +74,25 @@ def test_trip_flow_accounts_for_every_record(spark, odd_data, tmp_path):
     assert decode_records(topic.read(), subject).where("msg_key <> vehicle_no").isEmpty()
 
 
+def test_small_files_share_tasks_and_keep_their_own_headers(spark, odd_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "2")
+    texts = ["", *(file["csv_text"] for file in read_rows(odd_data, "trip_files"))]
+    files = [{"file_id": number, "csv_text": texts[number % len(texts)]} for number in range(60)]
+    (tmp_path / "inbox").mkdir()
+    for file in files:
+        (tmp_path / "inbox" / f"file_id={file['file_id']}.csv").write_bytes(file["csv_text"].encode())
+
+    work, subject = Workspace(session, str(tmp_path)), read_subject(session, odd_data, trips.TOPIC)
+    with stages_run(session) as stages:
+        flows.trip_flow(work.path("inbox"), work.topic(trips.TOPIC), work.table("store"), subject, work.path("state"))
+    assert max(stage.tasks for stage in stages) <= 8
+    assert_same_rows(work.read("store").select(*trips.COLUMNS), expected_trips(files, tmp_path))
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_order_flow_keeps_the_last_record_even_if_its_file_came_first(spark, odd_data, tmp_path):
     files, subject = read_rows(odd_data, "order_files"), read_subject(spark, odd_data, orders.TOPIC)
     topic, table = FileTopic(spark, f"{tmp_path}/topic", orders.TOPIC), order_table(spark, f"{tmp_path}/table")
