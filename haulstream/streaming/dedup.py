@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from haulstream.operators.lookup import salted_join
 from haulstream.sources.tables import KeyedTable
 from haulstream.sources.topics import MESSAGE_ID, drop_redeliveries
+from haulstream.staging import materialize_and_measure
 
 # One of Spark's bitmaps has 2 to the power of this many bits.
 _BLOCK_BITS = 15
 _BLOCK = ["offset_block", "topic", "msg_partition"]
-# The bitmaps of a batch are broadcast if it touches at most this many blocks, which makes 64 MB.
+# The bitmaps of a batch are broadcast if at most this many blocks hold a redelivery, which makes 64 MB.
 _BROADCAST_BLOCKS = 8192
 
 
 class SeenOffsets:
     """The messages that a consumer has had, as one bitmap for every 32,768 offsets of a partition.
 
-    Full bitmaps compress to almost nothing, so the state is a few bytes per block. Only offsets are shuffled, and the
-    few messages that come twice within one batch.
+    Full bitmaps compress to almost nothing, so the state is a few bytes per block. Only bitmaps are shuffled, unless
+    some message comes twice within one batch: then so are the batch's offsets, and those few messages.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,24 +30,42 @@ class SeenOffsets:
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """The messages of a batch that no earlier batch had, once each. A replay of the label gives them again."""
         block, bit = F.shiftright("msg_offset", _BLOCK_BITS), F.pmod("msg_offset", F.lit(2**_BLOCK_BITS))
-        copies = batch.groupBy(*MESSAGE_ID).count().withColumn(_BLOCK[0], block)
-        arrived = copies.groupBy(*_BLOCK).agg(
-            F.bitmap_construct_agg(bit).alias("seen"),
-            F.bitmap_construct_agg(F.when(F.col("count") > 1, bit)).alias("repeated"),
-        )
+        placed = batch.dropna(subset=list(MESSAGE_ID)).withColumn(_BLOCK[0], block)
+        self._note(placed, block, bit, label)
+        fresh = self._with_marks(placed, label).where(~_is_set("_marks.earlier", bit))
+        is_repeated = F.isnotnull("_marks") & _is_set("_marks.repeated", bit)
+        single, repeated = (fresh.where(side).select(*batch.columns) for side in (~is_repeated, is_repeated))
+        return single.union(drop_redeliveries(repeated))
+
+    def _note(self, placed: DataFrame, block: Column, bit: Column, label: str) -> None:
+        """Store per block all offsets ``seen``, and those of this batch that came ``earlier`` or are ``repeated``."""
+        # A task reads runs of offsets, so it builds few bitmaps. After a shuffle by message, every task would build
+        # one for every block, and both grow with the batch.
+        arrived = placed.groupBy(*_BLOCK).agg(F.bitmap_construct_agg(bit).alias("seen"), F.count("*").alias("rows"))
+        arrived, has_copies = materialize_and_measure(arrived, F.bool_or(F.col("rows") > F.bitmap_count("seen")))
         known = self.table.read(matching=arrived.select(*_BLOCK), before=label, like=arrived)
-        both = arrived.unionByName(known.select(*_BLOCK, "seen", F.col("seen").alias("earlier")), True)
-        bitmaps = [F.bitmap_or_agg(name).alias(name) for name in ("seen", "earlier", "repeated")]
-        self.table.upsert(both.groupBy(*_BLOCK).agg(*bitmaps).withColumn("batch", F.lit(label)), label)
+        parts = arrived.select(*_BLOCK, "seen").union(known.select(*_BLOCK, "seen"))
 
+        copies = (placed if has_copies else placed.limit(0)).groupBy(*MESSAGE_ID).count().where("count > 1")
+        parts = parts.unionByName(copies.withColumn(_BLOCK[0], block).select(*_BLOCK, bit.alias("copied")), True)
+        bitmaps = parts.repartition(*_BLOCK).groupBy(*_BLOCK).agg(
+            F.bitmap_or_agg("seen").alias("seen"),
+            F.when(F.count("seen") > 1, F.bitmap_and_agg("seen")).alias("earlier"),
+            F.bitmap_construct_agg("copied").alias("repeated"),
+        )
+        self.table.upsert(bitmaps.withColumn("batch", F.lit(label)), label)
+
+    def _with_marks(self, placed: DataFrame, label: str) -> DataFrame:
+        """Add the ``earlier`` and ``repeated`` of each message's block as ``_marks``, with null for empty bitmaps."""
         touched = self.table.written(label).where(F.col("batch") == label)
-        marks = touched.select(*_BLOCK, F.struct("earlier", "repeated").alias("_marks"))
-        placed, is_small = batch.withColumn(_BLOCK[0], block), touched.coalesce(1).count() <= _BROADCAST_BLOCKS
-        marked = placed.join(F.broadcast(marks), _BLOCK) if is_small else salted_join(placed, marks, _BLOCK)
-        fresh = marked.where(~_is_set("_marks.earlier", bit))
-        is_repeated = _is_set("_marks.repeated", bit)
-        single, repeated = (fresh.where(side).select(*batch.columns) for side in (~is_repeated, is_repeated))
-        return single.union(drop_redeliveries(repeated))
+        filled = [F.when(F.bitmap_count(name) > 0, F.col(name)).alias(name) for name in ("earlier", "repeated")]
+        marks = touched.select(*_BLOCK, F.struct(*filled).alias("_marks"))
+        marks = marks.where(F.isnotnull("_marks.earlier") | F.isnotnull("_marks.repeated"))
+        blocks = marks.coalesce(1).count()
+        if blocks > _BROADCAST_BLOCKS:
+            return salted_join(placed, marks, _BLOCK, "left")
+        # Told that there are no marks, Spark plans neither this join nor the search for copies.
+        return placed.join(F.broadcast(marks if blocks else marks.limit(0)), _BLOCK, "left")
 
 
 def new_rows(stream: DataFrame) -> DataFrame:
@@ -62,4 +81,4 @@ def new_rows(stream: DataFrame) -> DataFrame:
 
 def _is_set(bitmap: str, bit: Column) -> Column:
     byte = F.conv(F.hex(F.substr(bitmap, F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, bit % 8) == 1
+    return F.getbit(byte, bit % 8).eqNullSafe(1)
