@@ -91,6 +91,12 @@ def align_to_latest(messages: DataFrame, subject: Subject, fields: Sequence[str]
     )
 
 
+def shed_decoded_bytes(aligned: DataFrame) -> DataFrame:
+    """Empty the bytes of the messages that :func:`align_to_latest` could read. Only dead letters still need theirs."""
+    is_decoded = F.isnotnull("msg_value") & F.isnull("reason")
+    return aligned.withColumn("msg_value", F.when(is_decoded, F.lit(b"")).otherwise(F.col("msg_value")))
+
+
 def split_dead_letters(aligned: DataFrame) -> Split:
     """Split the output of :func:`align_to_latest` into records and dead letters, which keep their bytes."""
     records = skip_empty(aligned).where(F.isnull("reason")).drop("reason", "msg_value")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulstream.feeds import orders, products, trips
 from haulstream.functions.records import document_id, message_row_id
 from haulstream.plans.orders.ingest import BY_LOG, check_messages, order_table, upsert_checked
-from haulstream.sources.frames import align_to_latest, split_dead_letters
+from haulstream.sources.frames import align_to_latest, shed_decoded_bytes, split_dead_letters
 from haulstream.sources.tables import AppendSink, AppendTable, UpsertSink, json_lines_log
 from haulstream.sources.topics import MESSAGE_ID
 from haulstream.sources.workspace import Workspace
@@ -43,7 +43,7 @@ def consume_trips(subscription: Subscription, store: AppendSink, quarantine: App
         store.append(trip_documents(records), label)
 
     aligned = align_to_latest(subscription.messages(), subscription.subject, trips.FIELDS)
-    return subscription.run(aligned, subscription.once_each(write))
+    return subscription.run(shed_decoded_bytes(aligned), subscription.once_each(write))
 
 
 def consume_orders(

@@ -4,10 +4,16 @@ from unittest import mock
 
 import pytest
 
-from haulstream.sources.topics import MESSAGE_ID
+from haulstream.catalog import sql_statements
+from haulstream.feeds import trips
+from haulstream.sources.frames import align_to_latest, split_dead_letters
+from haulstream.sources.topics import MESSAGE_ID, drop_redeliveries
+from haulstream.sources.workspace import Workspace
 from haulstream.streaming import dedup
+from haulstream.streaming.consumers import consume_trips
 from haulstream.streaming.dedup import SeenOffsets
-from tests.support.compare import assert_same_rows
+from haulstream.streaming.subscription import subscribe
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.work_done import stages_run
 
 
@@ -53,3 +59,20 @@ def test_null_and_repeated_ids_are_dropped_in_any_batch_and_in_its_replay(spark,
         for label in [*batches, "copies"]:
             given, expected = batches[label]
             assert_same_rows(seen.admit(spark.createDataFrame(given, schema).localCheckpoint(), label), expected)
+
+
+def test_only_dead_letters_carry_their_bytes_into_the_search_for_copies(spark, odd_data, tmp_path):
+    work, shuffled = Workspace(spark, str(tmp_path)), []
+
+    def watched(messages):
+        shuffled.extend(messages.select("reason", "msg_value").collect())
+        return drop_redeliveries(messages)
+
+    subscription = subscribe(work, odd_data, trips.TOPIC)
+    with mock.patch.object(dedup, "drop_redeliveries", watched):
+        consume_trips(subscription, work.table("store"), work.table("dead"))
+    assert {len(value) for reason, value in shuffled if reason is None} == {0}
+
+    letters = split_dead_letters(align_to_latest(subscription.topic.read(), subscription.subject)).rejected
+    assert_same_rows(work.read("dead"), drop_redeliveries(letters))
+    assert_same_rows(work.read("store").drop("row_id"), run_sql(sql_statements()["trips_consume"], odd_data)[1])
